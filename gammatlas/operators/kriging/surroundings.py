@@ -1,0 +1,81 @@
+"""Bringing targets anywhere on the map together with the mesh samples around them."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gammatlas.geometry import GLOBE, NODE, Mesh
+from gammatlas.operators.blocks import BLOCK, Blocking
+from gammatlas.operators.groups import Arrays, answer_targets, slice_groups
+
+_SLICE_TARGETS = 10_000
+
+# Targets are handled in pieces whose surroundings have about this many entries.
+_PIECE_ENTRIES = 1 << 20
+
+# Targets without a position are moved here, out of reach of any sample.
+_NOWHERE = 1000.0
+
+
+class Stencil:
+    """The nodes that can lie within `radius_m` of a target, as steps from its nearest node."""
+
+    def __init__(self, mesh: Mesh, radius_m: float):
+        rows, columns = mesh.steps(radius_m + max(mesh.spacing_m))
+        least_m = mesh.metres((abs(rows) - 0.501).clip(0), (abs(columns) - 0.501).clip(0))
+        self.mesh = mesh
+        self.rows, self.columns = rows[least_m <= radius_m], columns[least_m <= radius_m]
+
+    def gather(self, targets: Arrays, samples: Arrays) -> tuple[np.ndarray, np.ndarray]:
+        """Per target and step: the sample's value, NaN where there is none, and its distance."""
+        i, j = targets["node_i"][:, None] + self.rows, targets["node_j"][:, None] + self.columns
+        south, west = i.min(), j.min()
+        dense = np.full((i.max() - south + 1, j.max() - west + 1), np.nan)
+        row, column = samples["node_i"] - south, samples["node_j"] - west
+        needed = (row >= 0) & (row < dense.shape[0]) & (column >= 0) & (column < dense.shape[1])
+        dense[row[needed], column[needed]] = samples["value"][needed]
+
+        per_degree, plane = self.mesh.per_degree, self.mesh.plane
+        north_m = (i / per_degree - targets["target_lat"][:, None]) * plane.lat_m
+        east_m = (j / per_degree - targets["target_lon"][:, None]) * plane.lon_m
+        return dense[i - south, j - west], np.sqrt(north_m**2 + east_m**2)
+
+
+def from_surroundings(
+    targets: DataFrame,
+    samples: DataFrame,
+    stencil: Stencil,
+    kernel: Callable[[Arrays, np.ndarray, np.ndarray], Arrays],
+    schema: str,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Add to distinct targets what `kernel(targets, values, distances)` makes of their stencils.
+
+    Samples are copied into the halos of mesh blocks. A block that is crowded with targets is dealt
+    into slices, each with its own copy of the block's samples.
+    """
+    halo = int(stencil.rows.max()), int(stencil.columns.max())
+    blocking = Blocking(3 * max(*halo, 1), halo)
+    position = {
+        f"target_{axis}": F.when(GLOBE.widened(1.0).covers(), F.col(axis)).otherwise(_NOWHERE)
+        for axis in ("lat", "lon")
+    }
+    placed = (
+        targets.withColumns(position)
+        .withColumns(stencil.mesh.node(*position))
+        .withColumns(blocking.owner())
+    )
+    copies, keys = blocking.copies(samples.select(*by, *NODE, "value")), [*by, *BLOCK]
+    placed, copies = slice_groups(placed, copies, keys, _SLICE_TARGETS, "slice")
+
+    def in_pieces(asked: Arrays, known: Arrays) -> Arrays:
+        size, answers = max(1, _PIECE_ENTRIES // len(stencil.rows)), []
+        for start in range(0, len(asked["slice"]), size):
+            piece = {name: values[start : start + size] for name, values in asked.items()}
+            answers.append(kernel(piece, *stencil.gather(piece, known)))
+        return {name: np.concatenate([each[name] for each in answers]) for name in answers[0]}
+
+    answered = answer_targets(placed, copies, [*keys, "slice"], in_pieces, schema)
+    return answered.select(*targets.columns, *answered.columns[len(placed.columns) :])
