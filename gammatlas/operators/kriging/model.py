@@ -1,5 +1,6 @@
 """The semivariogram model, the samples, and the dense kriging system."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,7 +39,7 @@ class Spherical:
         return self.psill * (1 - t * (1.5 - 0.5 * t * t)) + self.nugget * (distance_m == 0)
 
 
-def mesh_samples(readings: DataFrame, mesh: Mesh, by: tuple[str, ...] = ()) -> DataFrame:
+def mesh_samples(readings: DataFrame, mesh: Mesh, by: Sequence[str] = ()) -> DataFrame:
     """The mean count per group and node, as `value`. Repeated positions would be singular."""
     nodes = readings.withColumns(mesh.node()).groupBy(*by, *NODE)
     return nodes.agg(F.avg("gamma_cps").alias("value"))

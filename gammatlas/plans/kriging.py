@@ -120,7 +120,7 @@ def kriging_cross_validation(
 def daily_kriged_maps(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """Map the central campus for every day by ordinary kriging, which sparse days can support."""
     readings = extract(read_archive(spark, source), MAPPED_AREA, period, BACKGROUND_CAP)
-    samples = materialize(mesh_samples(with_utc_day(readings), TEN_METRE_MESH, ("utc_day",)))
+    samples = materialize(mesh_samples(with_utc_day(readings), TEN_METRE_MESH, ["utc_day"]))
     sites = CENTRAL_LATTICE.sites_for_each(samples.select("utc_day").distinct())
     return _krige(sites, samples, degree=0, by=["utc_day"]).drop("lat", "lon")
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gammatlas.geometry import TILE, Box, Period
+from gammatlas.geometry import NODE, TILE, Box, Period
 from gammatlas.operators import variogram
 from gammatlas.operators.cleaning import with_utc_day
 from gammatlas.operators.filters import extract
-from gammatlas.operators.kriging.model import with_position
+from gammatlas.operators.kriging.model import mesh_samples, with_position
+from gammatlas.operators.neighbours import close_pairs
 from gammatlas.operators.sampling import nested_samples
 from gammatlas.operators.summaries import statistic
 from gammatlas.operators.tiles import with_tile
@@ -27,6 +28,7 @@ from gammatlas.presets import (
     NINE_TILES,
     SAMPLING_SEED,
     SOUTH_WEST_TILE,
+    TEN_METRE_MESH,
     WEST_CAMPUS,
 )
 from gammatlas.sources.tables import Source, read_archive
@@ -122,6 +124,20 @@ def tile_variogram_curves(
     return curves.select(*TILE, "h_m", "n_pairs", *MODEL, "semivariance")
 
 
+def variogram_cloud(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
+    """List each day's close pairs of ten-metre samples, with their distance and disagreement."""
+    readings = with_utc_day(extract(read_archive(spark, source), CAMPUS, period, BACKGROUND_CAP))
+    samples = mesh_samples(readings, TEN_METRE_MESH, ["utc_day"])
+    ends = (
+        TEN_METRE_MESH.degrees(f"{index}_{end}").alias(f"{axis}_{end}")
+        for end in "ab"
+        for axis, index in zip(("lat", "lon"), NODE)
+    )
+    disagreement = (F.pow(F.col("value_a") - F.col("value_b"), 2) / 2).alias("half_sq_diff")
+    pairs = close_pairs(samples, TEN_METRE_MESH, MAX_LAG_M, ["utc_day"])
+    return pairs.select("utc_day", *ends, "distance_m", disagreement)
+
+
 def approx_archive_variogram(
     spark: SparkSession, source: Source, *, area: Box = CAMPUS, bin_m: float = 10, n_bins: int = 30
 ) -> DataFrame:
