@@ -5,23 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gammatlas.functions.numeric import ColumnOrName, as_column
+from gammatlas.functions.numeric import ColumnOrName, as_column, double_array
 
-
-def line_terms(x: Column, y: Column, weight: Column) -> dict[str, Column]:
-    """One observation's share of the sums that `nonnegative_line` needs."""
-    w = weight.cast("double")
-    return {"w": w, "x": w * x, "y": w * y, "xx": w * x * x, "xy": w * x * y, "yy": w * y * y}
+# The sum of the weights, and the weighted sums of x, y and their products.
+LINE_SUMS = ("w", "x", "y", "xx", "xy", "yy")
 
 
 def nonnegative_line(sums: Column) -> Column:
     """The weighted least-squares line through non-negative data, with no negative coefficient.
 
-    `sums` is a struct of summed `line_terms`. The result is a `struct<error, intercept, slope>`
+    `sums` is a struct of the `LINE_SUMS`. The result is a `struct<error, intercept, slope>`
     that orders by its summed squared error. The optimum is the free line if that is feasible and
     otherwise has one coefficient at zero, so three candidates cover every case.
     """
-    w, x, y, xx, xy, yy = (sums[name] for name in ("w", "x", "y", "xx", "xy", "yy"))
+    w, x, y, xx, xy, yy = (sums[name] for name in LINE_SUMS)
     zero = F.lit(0.0)
 
     def candidate(intercept: Column, slope: Column) -> Column:
@@ -61,12 +58,12 @@ def fit_spherical(bins: ColumnOrName, ranges_m: Sequence[float]) -> Column:
 
     def model_with(range_m: Column) -> Column:
         def add(sums: Column, lag: Column) -> Column:
-            rise = spherical_rise(lag["lag_m"], range_m)
-            terms = line_terms(rise, lag["semivariance"], lag["n_pairs"])
-            return F.struct(*((sums[name] + term).alias(name) for name, term in terms.items()))
+            w, y = lag["n_pairs"].cast("double"), lag["semivariance"]
+            x = spherical_rise(lag["lag_m"], range_m)
+            terms = zip(LINE_SUMS, (w, w * x, w * y, w * x * x, w * x * y, w * y * y))
+            return F.struct(*((sums[name] + term).alias(name) for name, term in terms))
 
-        nothing = line_terms(F.lit(0.0), F.lit(0.0), F.lit(0))
-        start = F.struct(*(term.alias(name) for name, term in nothing.items()))
+        start = F.struct(*(F.lit(0.0).alias(name) for name in LINE_SUMS))
         line = F.aggregate(bins, start, add, nonnegative_line)
         return F.struct(line.alias("line"), range_m.alias("range_m"))
 
@@ -78,5 +75,5 @@ def fit_spherical(bins: ColumnOrName, ranges_m: Sequence[float]) -> Column:
             fit["line"]["slope"].alias("psill"),
         )
 
-    fits = F.transform(F.lit([float(range_m) for range_m in ranges_m]), model_with)
+    fits = F.transform(double_array(ranges_m), model_with)
     return F.when(F.size(bins) > 0, F.array_min(F.transform(fits, named)))

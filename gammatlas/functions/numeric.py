@@ -15,6 +15,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of finite doubles, sent to the JVM in one call however long it is."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """True where every condition holds."""
     return reduce(operator.and_, conditions, F.lit(True))

@@ -19,7 +19,7 @@ from gammatlas.functions.numeric import quotient
 from gammatlas.geometry import CELL, Grid
 from gammatlas.operators.histograms import count_where, group_mean, histogram
 from gammatlas.operators.summaries import gamma_totals, statistic
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 
 def above_poisson_trigger(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
@@ -62,15 +62,17 @@ def cell_anomalies(readings: DataFrame, grid: Grid, cap: int, sigmas: float = SI
     A cell without such counts takes the background of all cells.
     """
     times = F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")
-    counts = materialize(histogram(readings.withColumns(grid.cell()), CELL, *times))
-    overall = statistic(counts, weighted_mean(background_count(cap), "n"))
+    counts, overall = materialize_and_measure(
+        histogram(readings.withColumns(grid.cell()), CELL, *times),
+        weighted_mean(background_count(cap), "n"),
+    )
     per_cell = {
         "background": group_mean(background_count(cap), CELL),
         "n_readings": F.sum("n").over(Window.partitionBy(*CELL)),
     }
     return (
         counts.withColumns(per_cell)
-        .withColumn("background", F.coalesce("background", overall))
+        .withColumn("background", F.coalesce("background", F.lit(overall)))
         .where(exceeds("gamma_cps", "background", sigmas))
         .groupBy(*CELL, *per_cell)
         .agg(

@@ -1,10 +1,11 @@
 """Relative detector gains from the places that several detectors have visited."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.functions.counts import weighted_mean
+from gammatlas.functions.numeric import double_array
 from gammatlas.geometry import Grid
 from gammatlas.operators.components import least_linked
 from gammatlas.operators.groups import Arrays, summarize
@@ -31,9 +32,10 @@ def calibrate_gains(readings: DataFrame, grid: Grid) -> DataFrame:
     detectors = materialize(_cell_profiles(readings, grid))
     levels, groups = _fit_levels(detectors, rows * columns)
 
-    exposure = F.zip_with("visits", F.lit(levels), lambda n, level: n * level)
+    exposure = F.zip_with("visits", double_array(levels), lambda n, level: n * level)
     raw_gain = F.col("gamma_sum") / F.aggregate(exposure, F.lit(0.0), lambda a, b: a + b)
-    unscaled = detectors.withColumns({"gain": raw_gain, "group": F.lit(groups)[F.col("a_cell")]})
+    group = double_array(groups)[F.col("a_cell")]
+    unscaled = detectors.withColumns({"gain": raw_gain, "group": group})
     scales = unscaled.groupBy("group").agg(weighted_mean("gain", "n_readings").alias("scale"))
     # There are no more groups than cells.
     return unscaled.join(F.broadcast(scales), "group").select(
@@ -46,7 +48,7 @@ def _cell_profiles(readings: DataFrame, grid: Grid) -> DataFrame:
     (rows, columns), key = grid.shape, grid.cell()
     cells = F.sequence(F.lit(0), F.lit(rows * columns - 1))
 
-    def dense(name: str):
+    def dense(name: str) -> Column:
         return F.transform(cells, lambda cell: F.coalesce(F.col("by_cell")[cell][name], F.lit(0)))
 
     entry = F.struct("cell", F.struct("n_readings", "gamma_sum"))

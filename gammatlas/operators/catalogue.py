@@ -1,25 +1,26 @@
 """A catalogue of the sources that came and went, found without knowing of any exercise.
 
 Each stage removes one innocent reason for a high count: weather and instrument sensitivity, then
-places that are always hot, then faults of a single instrument. What is left is linked into sources.
+places that are always hot, then faults of one instrument. What is left is linked into sources.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.functions import clock
-from gammatlas.functions.counts import exceeds, weighted_mean
-from gammatlas.functions.numeric import quotient
+from gammatlas.functions.counts import background_count, exceeds, weighted_mean
+from gammatlas.functions.numeric import any_of, quotient
 from gammatlas.geometry import CELL, Grid, Plane
 from gammatlas.operators.components import connected_components
 from gammatlas.operators.filters import below, on_globe, valid_counts
+from gammatlas.operators.neighbours import in_adjacent_cells
 from gammatlas.operators.spectra import is_sound, total_counts
-from gammatlas.operators.summaries import gamma_totals, pooled_mean, statistic
+from gammatlas.operators.summaries import gamma_totals
 from gammatlas.operators.weather import UNKNOWN, with_weather
 from gammatlas.sources.schemas import EXPORT_COLUMNS
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 # Weather and sensitivity factors are pulled towards 1 as if by so many ordinary readings.
 _PRIOR_READINGS = 50
@@ -31,11 +32,12 @@ class SearchRules:
 
     # Poisson deviations above the usual level of the place.
     sigmas: float = 5
-    # Days on which a cell must have been visited before its level is trusted.
-    min_days: int = 3
+    # Stonework reaches at most this multiple of the typical count.
+    stonework_ratio: float = 3
     # Alarms count only with another, from a different second or detector, in their cell and slot.
     slot_s: int = 120
-    # A detector that alarms in most of at least so many cells in an hour carries its cause along.
+    # A detector that alarms in this share of so many cells in an hour carries the cause with it.
+    faulty_share: float = 0.8
     faulty_cells: int = 30
     # Sightings in neighbouring cells and periods of this length are of one source.
     period_s: int = 12 * clock.HOUR
@@ -43,7 +45,7 @@ class SearchRules:
 
 
 def trusted_records(readings: DataFrame, spectral_readings: DataFrame) -> DataFrame:
-    """The distinct usable records of both tables, with ids in one spelling and times in seconds.
+    """The usable records of both tables, with ids in one spelling and times in seconds.
 
     A record whose spectrum is broken, or does not add up to its count, comes from a faulty
     instrument and is left out.
@@ -67,88 +69,86 @@ def catalogue_sources(
     rules: SearchRules = SearchRules(),
 ) -> DataFrame:
     """One row per source, with its place, its active period and the evidence for it."""
-    placed = records.withColumns({**grid.cell(), "utc_day": clock.utc_day()})
-    adjusted, typical = _with_factor(with_weather(placed, weather, UNKNOWN), cap)
-    usual = F.greatest("level", typical) * F.col("factor")
+    dated = with_weather(records.withColumn("utc_day", clock.utc_day()), weather, UNKNOWN)
+    records, typical = materialize_and_measure(dated, F.avg(background_count(cap)))
+    factors = _factors(below(records, cap), typical)
+    adjusted = (
+        records.join(factors, ["detector_id", "weather"], "left")
+        .fillna({"factor": 1.0})
+        .withColumns(grid.cell())
+    )
+    levels = _place_levels(adjusted, F.lit(typical) * rules.stonework_ratio)
     judged = (
-        adjusted.join(_place_levels(adjusted, rules), list(CELL), "left")
-        .withColumn("usual", usual)
+        adjusted.join(levels, list(CELL), "left")
+        .withColumn("usual", F.greatest("level", F.lit(typical)) * F.col("factor"))
         .withColumn("is_alarm", exceeds("gamma_cps", "usual", rules.sigmas))
     )
-    sightings = materialize(_without_faults(judged, rules))
-    return _describe(_with_source(sightings, rules), plane).where(
-        F.col("n_alarms") >= rules.min_alarms
-    )
-
-
-def _with_factor(records: DataFrame, cap: int):
-    """Add the `factor` by which weather and instrument raise counts; also give the typical count."""
-    by_both = below(records, cap).groupBy("detector_id", "weather")
-    totals = materialize(by_both.agg(*gamma_totals()))
-    typical = statistic(totals, pooled_mean())
+    sources = _describe(_with_source(_without_faults(judged, rules), rules), plane)
+    return sources.where(F.col("n_alarms") >= rules.min_alarms)
 
-    def factors(rows: DataFrame, key: str, known) -> DataFrame:
-        seen = F.sum(F.col("gamma_sum") / typical) + _PRIOR_READINGS
-        expected = F.sum(F.col("n_readings") * known) + _PRIOR_READINGS
-        return rows.groupBy(key).agg((seen / expected).alias(f"{key}_factor"))
 
-    of_weather = factors(totals, "weather", F.lit(1.0))
-    totals = totals.join(of_weather, "weather")
-    of_detector = factors(totals, "detector_id", F.col("weather_factor"))
-    both = (F.col("weather_factor") * F.col("detector_id_factor")).alias("factor")
-    combined = totals.join(of_detector, "detector_id").select("detector_id", "weather", both)
-    adjusted = records.join(materialize(combined), ["detector_id", "weather"], "left")
-    return adjusted.fillna({"factor": 1.0}), typical
+def _factors(background: DataFrame, typical: float | None) -> DataFrame:
+    """The `factor` by which each kind of weather and each detector raise the typical count."""
+    totals = background.groupBy("detector_id", "weather").agg(*gamma_totals())
+    factors = totals.withColumn("factor", F.lit(1.0))
+    # These windows run over one row per detector and kind of weather.
+    for group in map(Window.partitionBy, ("weather", "detector_id")):
+        seen = F.sum(F.col("gamma_sum") / typical).over(group) + _PRIOR_READINGS
+        expected = F.sum(F.col("n_readings") * F.col("factor")).over(group) + _PRIOR_READINGS
+        factors = factors.withColumn("factor", F.col("factor") * seen / expected)
+    return materialize(factors.select("detector_id", "weather", "factor"))
 
 
-def _place_levels(records: DataFrame, rules: SearchRules) -> DataFrame:
+def _place_levels(records: DataFrame, ceiling: Column) -> DataFrame:
     """Per cell, the highest `level` in or beside it that holds on most days, as stonework's does.
 
-    Taking in the neighbours forgives a position that is a few metres off.
+    A cell seen on one day only gets the benefit of the doubt, and none can claim more than
+    `ceiling`. Taking in the neighbours forgives a position that is a few metres off.
     """
+    lower_median = F.percentile_approx("level", 0.5)
     levels = (
         records.groupBy(*CELL, "utc_day")
         .agg(F.avg(F.col("gamma_cps") / F.col("factor")).alias("level"))
         .groupBy(*CELL)
-        .agg(F.median("level").alias("level"), F.count("*").alias("n_days"))
-        .where(F.col("n_days") >= rules.min_days)
+        .agg(F.least(lower_median, ceiling).alias("level"))
     )
-    return materialize(_around(levels, CELL).groupBy(*CELL).agg(F.max("level").alias("level")))
+    widened = in_adjacent_cells(levels, CELL).groupBy(*CELL).agg(F.max("level").alias("level"))
+    return materialize(widened)
 
 
 def _without_faults(judged: DataFrame, rules: SearchRules) -> DataFrame:
     """The distinct alarms that are neither lone spikes nor from a detector that is high anywhere."""
     shift, voxel = ["detector_id", "hour"], [*CELL, "slot"]
-    judged = judged.withColumn("hour", quotient("epoch_s", clock.HOUR))
-    columns = *EXPORT_COLUMNS, *CELL, "hour", "usual", quotient("epoch_s", rules.slot_s).alias("slot")
-    alarms = materialize(judged.where("is_alarm").select(*columns).distinct())
+    timed = judged.withColumns(
+        {"hour": quotient("epoch_s", clock.HOUR), "slot": quotient("epoch_s", rules.slot_s)}
+    )
+    alarms = timed.where("is_alarm").select(*EXPORT_COLUMNS, *voxel, "hour", "usual")
+    alarms = materialize(alarms.distinct())
+    is_high_anywhere = F.count_if("is_alarm") >= rules.faulty_share * F.count("*")
     faulty = (
-        judged.join(alarms, shift, "semi")
+        timed.join(alarms, shift, "semi")
         .groupBy(*shift, *CELL)
         .agg(F.max("is_alarm").alias("is_alarm"))
         .groupBy(*shift)
-        .agg(F.count_if("is_alarm").alias("n_alarming"), F.count("*").alias("n_visited"))
-        .where(F.col("n_alarming") >= F.greatest(F.lit(rules.faulty_cells), 0.8 * F.col("n_visited")))
-    )
-    repeated = (
-        alarms.groupBy(*voxel)
-        .agg(F.count_distinct("detector_id", "epoch_s").alias("n_moments"))
-        .where(F.col("n_moments") > 1)
+        .agg(((F.count("*") >= rules.faulty_cells) & is_high_anywhere).alias("is_faulty"))
+        .where("is_faulty")
     )
-    return alarms.join(faulty, shift, "anti").join(repeated, voxel, "semi")
+    is_repeated = any_of(F.min(name) < F.max(name) for name in ("detector_id", "epoch_s"))
+    repeated = alarms.groupBy(*voxel).agg(is_repeated.alias("is_repeated")).where("is_repeated")
+    return materialize(alarms.join(faulty, shift, "anti").join(repeated, voxel, "semi"))
 
 
 def _with_source(sightings: DataFrame, rules: SearchRules) -> DataFrame:
-    """Add a `source` that sightings share if a chain of neighbouring cells and periods links them."""
+    """Add a `source`, shared where a chain of neighbouring cells and periods links sightings."""
     axes = {
-        **{f"wide_{key}": F.shiftright(key, 1) for key in CELL},
+        **{f"double_{key}": F.shiftright(key, 1) for key in CELL},
         "period": quotient("epoch_s", rules.period_s),
     }
     vertex = F.xxhash64(*axes)
     placed = sightings.withColumns(axes).withColumn("vertex", vertex)
     occupied = placed.select(*axes, "vertex").distinct()
-    edges = _around(occupied, axes).join(occupied, list(axes), "semi").select("vertex", vertex)
-    linked = placed.join(connected_components(edges), "vertex", "left")
+    touching = in_adjacent_cells(occupied, list(axes)).join(occupied, list(axes), "semi")
+    linked = placed.join(connected_components(touching.select("vertex", vertex)), "vertex", "left")
     return linked.withColumn("source", F.coalesce("component", "vertex"))
 
 
@@ -168,10 +168,3 @@ def _describe(sightings: DataFrame, plane: Plane) -> DataFrame:
         (n_detectors > 1).alias("confirmed"),
     )
     return described.drop("source")
-
-
-def _around(cells: DataFrame, axes) -> DataFrame:
-    """Each row in its own cell and in every cell that touches it."""
-    for axis in axes:
-        cells = cells.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    return cells

@@ -9,20 +9,18 @@ from gammatlas.geometry import CELL, NODE, Grid, Mesh
 from gammatlas.operators.blocks import Block, Blocking, map_blocks
 from gammatlas.operators.components import BLOCK_NODES, label_touching, node_of
 from gammatlas.operators.groups import Arrays
-from gammatlas.operators.summaries import gamma_totals, pooled_mean, statistic
-from gammatlas.sources.workspace import materialize
+from gammatlas.operators.summaries import gamma_totals, pooled_mean
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 _NO_CLUSTER = 2**63 - 1
 
 
 def hot_regions(readings: DataFrame, grid: Grid) -> DataFrame:
     """One row per group of touching cells whose mean count is an alarm, named by its first cell."""
-    cells = materialize(
-        readings.withColumns(dict(zip(NODE, grid.cell().values())))
-        .groupBy(*NODE)
-        .agg(*gamma_totals(), F.max("gamma_cps").alias("peak_gamma"))
-    )
-    is_hot = exceeds(F.col("gamma_sum") / F.col("n_readings"), statistic(cells, pooled_mean()))
+    by_cell = readings.withColumns(dict(zip(NODE, grid.cell().values()))).groupBy(*NODE)
+    cells = by_cell.agg(*gamma_totals(), F.max("gamma_cps").alias("peak_gamma"))
+    cells, overall = materialize_and_measure(cells, pooled_mean())
+    is_hot = exceeds(F.col("gamma_sum") / F.col("n_readings"), F.lit(overall))
     first_cell = (key.cast("int").alias(name) for key, name in zip(node_of("component"), CELL))
     return (
         label_touching(cells.where(is_hot), np.ones((3, 3), bool))

@@ -1,12 +1,12 @@
 """Connected components, of graphs in general and of nodes that touch on a mesh."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.operators.blocks import Block, Blocking, map_blocks
 from gammatlas.operators.groups import Arrays, map_groups
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 BLOCK_NODES = 128
 
@@ -78,11 +78,10 @@ def least_linked(names: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.nd
 
 
 def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
-    size = Observation()
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     distinct = ordered.where(F.col("a") != F.col("b")).distinct()
-    edges = materialize(distinct.observe(size, F.count("*").alias("n_edges")))
-    if size.get["n_edges"] <= task_edges:
+    edges, n_edges = materialize_and_measure(distinct, F.count("*"))
+    if n_edges <= task_edges:
         small, schema = edges.withColumn("graph", F.lit(0)), "vertex bigint, component bigint"
         return map_groups(small, ["graph"], _finish, schema).drop("graph")
 

@@ -9,23 +9,26 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 Arrays = dict[str, np.ndarray]
 
 # Summaries of all partitions are merged down to at most this many before they are fetched.
 _FETCHED_SUMMARIES = 64
 
+# Shifting each row of groups by this share of the tasks keeps neighbours furthest apart.
+_GOLDEN_SECTION = 0.382
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle by `keys` to the session's full width, ahead of work that is heavy per row.
 
     Adaptive execution sizes tasks by bytes and would hand such work to a few of them.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(_shuffle_width(rows), *keys)
 
 
 def map_groups(
@@ -38,16 +41,17 @@ def map_groups(
     key_fields = rows.select(*keys).schema.toNullable()
     answer_fields = StructType.fromDDL(schema)
     key_types, answer_types = to_arrow_schema(key_fields), to_arrow_schema(answer_fields)
+    columns = [name for name in rows.columns if name not in keys]
 
     def run(key, group):
         named_key = {name: value.as_py() for name, value in zip(keys, key)}
-        answer = to_table(kernel(named_key, to_arrays(group.drop_columns(keys))), answer_types)
+        answer = to_table(kernel(named_key, to_arrays(group.select(columns))), answer_types)
         for position, (field, value) in enumerate(zip(key_types, key)):
             answer = answer.add_column(position, field, pa.repeat(value, answer.num_rows))
         return answer
 
-    groups = spread(rows, *keys).groupBy(*keys)
-    return groups.applyInArrow(run, StructType(key_fields.fields + answer_fields.fields))
+    result = StructType(key_fields.fields + answer_fields.fields)
+    return _dealt_evenly(rows, keys).applyInArrow(run, result)
 
 
 def answer_targets(
@@ -64,17 +68,31 @@ def answer_targets(
     answer_fields = StructType.fromDDL(schema)
     answer_types = to_arrow_schema(answer_fields)
 
-    def run(asked, known):
+    def run(group):
+        asked, known = (
+            pa.Table.from_struct_array(group[side].combine_chunks().drop_null())
+            for side in ("target", "sample")
+        )
         arrays = kernel(to_arrays(asked), to_arrays(known)) if asked.num_rows else {}
         answer = to_table(arrays, answer_types)
         return pa.table(asked.columns + answer.columns, asked.column_names + answer.column_names)
 
-    def grouped(rows: DataFrame):
-        # Fresh column identities keep the two sides apart when they share a lineage.
-        return spread(rows.toDF(*rows.columns), *keys).groupBy(*keys)
-
+    both = targets.select(*keys, F.struct("*").alias("target")).unionByName(
+        samples.select(*keys, F.struct("*").alias("sample")), allowMissingColumns=True
+    )
     result = StructType(targets.schema.toNullable().fields + answer_fields.fields)
-    return grouped(targets).cogroup(grouped(samples)).applyInArrow(run, result)
+    return _dealt_evenly(both, keys).applyInArrow(run, result)
+
+
+def map_batches(rows: DataFrame, kernel: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
+    """The `schema` columns that `kernel` returns for each batch of rows, without any shuffle."""
+    answer_types = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches):
+        for batch in batches:
+            yield from to_table(kernel(to_arrays(batch)), answer_types).to_batches()
+
+    return rows.mapInArrow(run, schema)
 
 
 def slice_groups(
@@ -121,6 +139,17 @@ def summarize(
     return reduce(merge, unpack(to_arrays(folding(gathered, unpack).toArrow())), empty)
 
 
+def split(rows: Arrays, starts: Sequence[int]) -> list[Arrays]:
+    """The rows cut into pieces, with a new piece beginning at each of `starts`."""
+    pieces = (np.split(values, starts) for values in rows.values())
+    return [dict(zip(rows, piece)) for piece in zip(*pieces)]
+
+
+def concatenate(pieces: Sequence[Arrays]) -> Arrays:
+    """The inverse of `split`."""
+    return {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
+
+
 def to_arrays(rows: pa.Table | pa.RecordBatch) -> Arrays:
     """Arrow columns as NumPy arrays. Lists of equal length become the rows of a matrix."""
     arrays = {}
@@ -142,6 +171,24 @@ def to_table(arrays: Arrays, schema: pa.Schema) -> pa.Table:
     return pa.table([_to_column(arrays[field.name], field.type) for field in schema], schema=schema)
 
 
+def _dealt_evenly(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group rows so that groups with consecutive keys, such as blocks, go to different tasks.
+
+    Hashing a few dozen heavy groups leaves some task with several times its share.
+    """
+    width = _shuffle_width(rows)
+    stride, task = max(1, round(_GOLDEN_SECTION * width)), F.lit(0).cast("long")
+    for key in keys:
+        number = F.col(key) if isinstance(rows.schema[key].dataType, IntegralType) else F.hash(key)
+        task = F.pmod(task * stride + F.coalesce(number % width, F.lit(0)), F.lit(width))
+    dealt = rows.withColumn("task", task.cast("int")).repartitionById(width, "task")
+    return dealt.groupBy(*keys, "task")
+
+
+def _shuffle_width(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _to_column(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     if not pa.types.is_list(kind):
         return pa.array(values, kind, from_pandas=True)

@@ -2,21 +2,21 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gammatlas.functions.fitting import spherical_semivariance
 from gammatlas.geometry import NODE, Mesh
 from gammatlas.operators.filters import on_globe
-from gammatlas.operators.groups import Arrays, summarize
-from gammatlas.operators.kriging.model import Spherical, with_model, with_position, with_sill
+from gammatlas.operators.groups import Arrays, map_batches, summarize
+from gammatlas.operators.kriging.model import Spherical, with_sill
 from gammatlas.operators.kriging.solver import solve_covariance
 from gammatlas.operators.kriging.surroundings import Stencil, from_surroundings
-from gammatlas.operators.trend import TERMS, fit_trend, polynomial_terms, quadratic
+from gammatlas.operators.trend import TERMS, Trend, fit_trend, polynomial_terms
 from gammatlas.operators.variogram import MODEL, single_moments, variogram_models
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize_and_measure
 
 # Every variance costs a further right-hand side in the system of all samples.
 MAX_VARIANCE_TARGETS = 64
@@ -31,22 +31,18 @@ class JointKriging:
     """Mesh samples with their least-squares quadratic trend, ready to be kriged as one system."""
 
     def __init__(self, samples: DataFrame, mesh: Mesh):
-        stored = with_position(materialize(samples), mesh)
-        extent = stored.agg(*(end(axis) for axis in NODE for end in (F.min, F.max))).first()
-        south, north, west, east = (end or 0 for end in extent)
-        self._mesh = mesh
-        self._centre = (south + north) / 2, (west + east) / 2
-        self._half_width = max(north - south, east - west, 1) / 2
-        placed = stored.withColumns(dict(zip("xy", self._plane(*map(F.col, NODE)))))
-        self.trend = fit_trend(placed, F.col("x"), F.col("y"), "value")
-        residual = F.col("value") - self.trend.at(F.col("x"), F.col("y"))
-        self._samples = placed.withColumn("residual", residual)
+        ends = (F.coalesce(end(axis), F.lit(0)) for axis in NODE for end in (F.min, F.max))
+        self._samples, *extent = materialize_and_measure(samples.select(*NODE, "value"), *ends)
+        self._mesh, self._frame = mesh, _Frame(*extent)
+        self._xy = self._frame.xy(*map(F.col, NODE))
+        self.trend = fit_trend(self._samples, *self._xy, "value")
 
     def fit_model(self, max_lag_m: float, ranges_m: Sequence[float]) -> Spherical | None:
         """A spherical model of the residuals, or None if the samples cannot determine the trend."""
         if not self.trend.is_determined:
             return None
-        moments = single_moments(self._samples, "residual")
+        residuals = self._samples.withColumn("value", F.col("value") - self.trend.at(*self._xy))
+        moments = single_moments(residuals, "value")
         shape = variogram_models(moments, self._mesh, max_lag_m, ranges_m)
         model = with_sill(shape, F.lit(self.trend.residual_variance))
         return Spherical(*model.select(*MODEL).first())
@@ -64,83 +60,97 @@ class JointKriging:
         if model is None or not self.trend.is_determined:
             return counted.withColumns({name: F.lit(None).cast("double") for name in estimates})
 
-        places = self._few_places(targets) if with_variance else []
-        # Drift terms that are orthonormal over the samples keep a thin cloud well conditioned.
-        basis = np.linalg.inv(self.trend.factor) * math.sqrt(self.trend.n_rows)
-        deviation = math.sqrt(self.trend.residual_variance) or 1.0
-        systems = self._right_hand_sides(model, basis, deviation, places)
-        solved = solve_covariance(systems, self._mesh, model)
+        places = _few_places(targets) if with_variance else []
+        system = _System(self._mesh, model, self._frame, self.trend, places)
+        solved = solve_covariance(self._samples, system.right_hand_sides, self._mesh, model)
         products = summarize(
-            solved.select("rhs", "solution"),
-            lambda batch: batch["rhs"].T @ batch["solution"],
+            solved,
+            lambda batch: system.right_hand_sides(batch).T @ batch["solution"],
             np.add,
             np.zeros((_TARGETS.start + len(places),) * 2),
         )
-
+        # What the trend must change by, now that close samples are known to say the same thing.
         correction = np.linalg.solve(products[_DRIFT, _DRIFT], products[_DRIFT, _RESIDUAL])
-        solution = F.col("solution")
-        weight = solution[_RESIDUAL] - sum(solution[k] * float(c) for k, c in enumerate(correction))
-        weights = solved.select(*NODE, (weight * deviation).alias("value"))
-        coefficients = self.trend.coefficients + basis @ correction * deviation
-        drift = quadratic(coefficients, *self._plane_of_degrees(F.col("lat"), F.col("lon")))
-        predicted = _with_weighted_covariance(counted, weights, self._mesh, model)
-        predicted = predicted.withColumn("prediction", drift + F.col("local"))
-        if with_variance:
-            variance = self._variance(model, basis, products, places)
-            predicted = predicted.withColumn("variance", variance)
-        return predicted.drop("local")
-
-    def _plane(self, i, j):
-        """Node rows and columns as x and y that run from about -1 to 1 across the samples."""
-        return (j - self._centre[1]) / self._half_width, (i - self._centre[0]) / self._half_width
-
-    def _plane_of_degrees(self, lat, lon):
-        return self._plane(lat * self._mesh.per_degree, lon * self._mesh.per_degree)
-
-    def _right_hand_sides(
-        self, model: Spherical, basis: np.ndarray, deviation: float, places: list
-    ) -> DataFrame:
-        def correlation(lat: float, lon: float) -> Column:
-            distance = self._mesh.plane.length(F.col("lat") - lat, F.col("lon") - lon)
-            return 1 - spherical_semivariance(distance) / model.sill
-
-        rhs = F.array(
-            *(quadratic(column, F.col("x"), F.col("y")) for column in basis.T),
-            F.col("residual") / deviation,
-            *(correlation(*place) for place in places),
-        )
-        return with_model(self._samples, model).withColumn("rhs", rhs)
+        variances = dict(zip(places, system.variances(products)))
+
+        def weigh(batch: Arrays) -> Arrays:
+            solution = batch["solution"]
+            return {**batch, "value": solution[:, _RESIDUAL] - solution[:, _DRIFT] @ correction}
+
+        def estimate(asked: Arrays, weights: np.ndarray, distance_m: np.ndarray) -> Arrays:
+            target, step = np.nonzero(~np.isnan(weights))
+            pulls = weights[target, step] * model.covariance(distance_m[target, step])
+            trend, drift = system.trend_and_drift(asked["lat"], asked["lon"])
+            residual = drift @ correction + np.bincount(target, pulls, len(weights))
+            variance = [variances.get(place, np.nan) for place in zip(asked["lat"], asked["lon"])]
+            return {"prediction": trend + residual * system.deviation, "variance": variance}
+
+        weights = map_batches(solved, weigh, "node_i bigint, node_j bigint, value double")
+        stencil = Stencil(self._mesh, model.range_m)
+        schema = ", ".join(f"{name} double" for name in estimates)
+        return from_surroundings(counted, weights, stencil, estimate, schema)
+
+
+@dataclass(frozen=True)
+class _Frame:
+    """The outermost rows and columns of nodes that hold a sample."""
 
-    def _variance(
-        self, model: Spherical, basis: np.ndarray, products: np.ndarray, places: list
-    ) -> Column:
+    south: int
+    north: int
+    west: int
+    east: int
+
+    def xy(self, i, j):
+        """Rows and columns, as Spark columns or arrays, on axes that run from -1 to 1 across."""
+        size = max(self.north - self.south, self.east - self.west, 1)
+        return (2 * j - self.west - self.east) / size, (2 * i - self.south - self.north) / size
+
+
+@dataclass(frozen=True)
+class _System:
+    """What tasks need to know about the system. `places` are the targets that want a variance."""
+
+    mesh: Mesh
+    model: Spherical
+    frame: _Frame
+    trend: Trend
+    places: Sequence[tuple[float, float]]
+
+    @property
+    def deviation(self) -> float:
+        """The unit in which residuals enter the system."""
+        return math.sqrt(self.trend.residual_variance) or 1.0
+
+    def trend_and_drift(self, lat: np.ndarray, lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The fitted trend, and drift terms that are orthonormal over the samples.
+
+        Those keep the system well conditioned even if the samples form a thin cloud.
+        """
+        xy = self.frame.xy(lat * self.mesh.per_degree, lon * self.mesh.per_degree)
+        terms = np.column_stack(polynomial_terms(*xy))
+        basis = np.linalg.inv(self.trend.factor) * math.sqrt(self.trend.n_rows)
+        return terms @ self.trend.coefficients, terms @ basis
+
+    def right_hand_sides(self, samples: Arrays) -> np.ndarray:
+        """Per sample: its drift terms, its residual, and its correlation with each place."""
+        lat, lon = (samples[axis] / self.mesh.per_degree for axis in NODE)
+        trend, drift = self.trend_and_drift(lat, lon)
+        offsets = np.column_stack([lat, lon])[:, None] - np.reshape(self.places, (-1, 2))
+        distance_m = self.mesh.metres(*np.moveaxis(offsets * self.mesh.per_degree, 2, 0))
+        correlations = self.model.covariance(distance_m) / self.model.sill
+        return np.column_stack([drift, (samples["value"] - trend) / self.deviation, correlations])
+
+    def variances(self, products: np.ndarray) -> np.ndarray:
         """The simple kriging variance at each place, plus that of having to estimate the drift."""
-        variances = []
-        for k, (lat, lon) in enumerate(places, _TARGETS.start):
-            terms = np.array(polynomial_terms(*self._plane_of_degrees(lat, lon))) @ basis
-            unmatched = terms - model.sill * products[_DRIFT, k]
-            of_drift = unmatched @ np.linalg.solve(products[_DRIFT, _DRIFT], unmatched)
-            variance = max(float(model.sill - model.sill**2 * products[k, k] + of_drift), 0.0)
-            variances.append(F.when((F.col("lat") == lat) & (F.col("lon") == lon), variance))
-        return F.coalesce(*variances, F.lit(None).cast("double"))
-
-    @staticmethod
-    def _few_places(targets: DataFrame) -> list:
-        positions = on_globe(targets).select("lat", "lon")
-        places = positions.limit(MAX_VARIANCE_TARGETS + 1).collect()
-        if len(places) > MAX_VARIANCE_TARGETS:
-            raise ValueError("too many targets for joint variances; use krige_nearby for those")
-        return places
-
-
-def _with_weighted_covariance(
-    targets: DataFrame, weights: DataFrame, mesh: Mesh, model: Spherical
-) -> DataFrame:
-    """Add `local`: the sum of each sample's `value` times its covariance with the target."""
-
-    def add_up(_: Arrays, values: np.ndarray, distance_m: np.ndarray) -> Arrays:
-        target, step = np.nonzero(~np.isnan(values))
-        terms = values[target, step] * model.covariance(distance_m[target, step])
-        return {"local": np.bincount(target, terms, len(values))}
-
-    return from_surroundings(targets, weights, Stencil(mesh, model.range_m), add_up, "local double")
+        sill = self.model.sill
+        _, drift = self.trend_and_drift(*np.reshape(self.places, (-1, 2)).T)
+        unmatched = drift.T - sill * products[_DRIFT, _TARGETS]
+        of_drift = np.sum(unmatched * np.linalg.solve(products[_DRIFT, _DRIFT], unmatched), axis=0)
+        return np.maximum(sill - sill**2 * products.diagonal()[_TARGETS] + of_drift, 0)
+
+
+def _few_places(targets: DataFrame) -> list[tuple[float, float]]:
+    places = on_globe(targets).select("lat", "lon").limit(MAX_VARIANCE_TARGETS + 1).collect()
+    if len(places) > MAX_VARIANCE_TARGETS:
+        raise ValueError("too many targets for joint variances; use krige_nearby for those")
+    return list(map(tuple, places))

@@ -6,58 +6,62 @@ such sweeps converge to the solution of the whole system (restricted additive Sc
 Sarkis, 1999). The matrix is never stored: on a mesh, multiplying by it is a convolution.
 """
 
-import math
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.geometry import NODE, Mesh
 from gammatlas.operators.blocks import Block, Blocking, fast_fft_length, map_blocks
 from gammatlas.operators.groups import Arrays
 from gammatlas.operators.kriging.model import Spherical
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize_and_measure
 
 # The side of a block and the first overlap, in ranges. The overlap widens if progress is slow.
 _BLOCK_RANGES = 5
 _MIN_BLOCK_NODES = 32
 _OVERLAP_RANGES = 2
+_SLOW_SHRINKAGE = 0.25
 _MAX_SWEEPS = 12
 
 # Up to this many samples a block's system is solved directly.
 _DIRECT_SAMPLES = 1200
 
 # A sweep need not solve a block better than its border allows.
-_SWEEP_REDUCTION = 5e-4
+_SWEEP_REDUCTION = 2e-3
 
-_SCHEMA = "node_i bigint, node_j bigint, rhs array<double>, solution array<double>, misfit double"
+_SCHEMA = "node_i bigint, node_j bigint, value double, solution array<double>, misfit double"
+
+# Gives some samples a row each, with an entry of order 1 for every system to be solved.
+RightHandSides = Callable[[Arrays], np.ndarray]
 
 
 def solve_covariance(
-    samples: DataFrame, mesh: Mesh, model: Spherical, tolerance: float = 1e-5
+    samples: DataFrame, rhs: RightHandSides, mesh: Mesh, model: Spherical, tolerance: float = 1e-7
 ) -> DataFrame:
-    """Add `solution`, such that covariance × solution = `rhs` to within `tolerance` everywhere.
-
-    `samples` has one row per node. `rhs` is an array with an entry of order 1 per system.
-    """
-    zeros = F.array_repeat(F.lit(0.0), F.size("rhs"))
-    state = samples.select(*NODE, "rhs", zeros.alias("solution"))
-    overlap, misfit = _OVERLAP_RANGES, math.inf
+    """Add the array `solution`, for which covariance × solution = `rhs` to about `tolerance`."""
+    state, overlap, previous = samples.select(*NODE, "value"), _OVERLAP_RANGES, None
     for _ in range(_MAX_SWEEPS):
-        progress = Observation()
-        swept = _sweep(state, mesh, model, overlap, tolerance)
-        state = materialize(swept.observe(progress, F.max("misfit").alias("misfit")).drop("misfit"))
-        previous, misfit = misfit, progress.get["misfit"] or 0.0
-        if misfit <= tolerance:
-            return state
-        if misfit > previous / 4:
+        swept = _sweep(state, rhs, mesh, model, overlap, tolerance)
+        state, misfit = materialize_and_measure(swept, F.max("misfit"))
+        # The misfit was taken before this sweep, which shrank it about as much as the last did.
+        shrinkage = misfit / previous if previous else 1
+        if not misfit or misfit * shrinkage <= tolerance:
+            return state.drop("misfit")
+        if previous and shrinkage > _SLOW_SHRINKAGE:
             overlap += 1
+        previous = misfit
     raise ArithmeticError(f"the kriging system is still off by {misfit} after {_MAX_SWEEPS} sweeps")
 
 
 def _sweep(
-    state: DataFrame, mesh: Mesh, model: Spherical, overlap: int, tolerance: float
+    state: DataFrame,
+    rhs: RightHandSides,
+    mesh: Mesh,
+    model: Spherical,
+    overlap: int,
+    tolerance: float,
 ) -> DataFrame:
     """Improve the solution in every block, and report the `misfit` that it had before."""
     rows, columns = mesh.reach(model.range_m)
@@ -66,15 +70,15 @@ def _sweep(
     blocking = Blocking(size, ((overlap + 1) * rows, (overlap + 1) * columns))
 
     def improve(block: Block) -> Arrays:
-        nodes, solved = block.nodes, block.within(overlap * rows, overlap * columns)
-        solution, misfit = nodes["solution"].copy(), nodes["rhs"]
+        misfit = rhs(block.nodes)
+        solution = np.zeros_like(misfit) + block.nodes.get("solution", 0)
         if solution.any():
             multiply = _multiplier(block.row, block.column, mesh, model, np.float64)
-            misfit = misfit - np.apply_along_axis(multiply, 0, solution)
-        if np.abs(misfit[solved]).max() > tolerance:
-            i, j = block.row[solved], block.column[solved]
-            solution[solved] += _solve_block(i, j, misfit[solved], mesh, model, tolerance)
-        result = {**nodes, "solution": solution, "misfit": np.abs(misfit).max(axis=1)}
+            misfit -= np.apply_along_axis(multiply, 0, solution)
+        solved = block.within(overlap * rows, overlap * columns)
+        i, j = block.row[solved], block.column[solved]
+        solution[solved] += _solve_block(i, j, misfit[solved], mesh, model, tolerance)
+        result = {**block.nodes, "solution": solution, "misfit": np.abs(misfit).max(axis=1)}
         return {name: values[block.owned] for name, values in result.items()}
 
     return map_blocks(state, blocking, improve, _SCHEMA)
@@ -90,7 +94,7 @@ def _solve_block(
     multiply = _multiplier(i, j, mesh, model, np.float32)
 
     def conjugate_gradients(misfit: np.ndarray) -> np.ndarray:
-        goal = max(np.abs(misfit).max() * _SWEEP_REDUCTION, tolerance / 8)
+        goal = max(np.abs(misfit).max() * _SWEEP_REDUCTION, tolerance / 2)
         solution, direction, energy = np.zeros(len(misfit)), misfit, misfit @ misfit
         for _ in range(len(misfit)):
             if np.abs(misfit).max() <= goal:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gammatlas.geometry import GLOBE, NODE, Mesh
 from gammatlas.operators.blocks import BLOCK, Blocking
-from gammatlas.operators.groups import Arrays, answer_targets, slice_groups
+from gammatlas.operators.groups import Arrays, answer_targets, concatenate, slice_groups, split
 
 _SLICE_TARGETS = 10_000
 
@@ -71,11 +71,9 @@ def from_surroundings(
     placed, copies = slice_groups(placed, copies, keys, _SLICE_TARGETS, "slice")
 
     def in_pieces(asked: Arrays, known: Arrays) -> Arrays:
-        size, answers = max(1, _PIECE_ENTRIES // len(stencil.rows)), []
-        for start in range(0, len(asked["slice"]), size):
-            piece = {name: values[start : start + size] for name, values in asked.items()}
-            answers.append(kernel(piece, *stencil.gather(piece, known)))
-        return {name: np.concatenate([each[name] for each in answers]) for name in answers[0]}
+        size = max(1, _PIECE_ENTRIES // len(stencil.rows))
+        pieces = split(asked, range(size, len(asked["slice"]), size))
+        return concatenate([kernel(piece, *stencil.gather(piece, known)) for piece in pieces])
 
     answered = answer_targets(placed, copies, [*keys, "slice"], in_pieces, schema)
     return answered.select(*targets.columns, *answered.columns[len(placed.columns) :])

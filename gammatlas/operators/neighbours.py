@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.geometry import GLOBE, NODE, Lattice, Mesh, Plane
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 # Searches are widened by this share, so that rounding cannot hide a point on their rim.
 _SLACK = 1.000001
@@ -18,6 +18,13 @@ _LEAF_SAMPLES = 128
 _CELL = ["level", "cell_row", "cell_col"]
 
 
+def in_adjacent_cells(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Each row in its own cell, and again in every cell that touches it on the given axes."""
+    for axis in axes:
+        rows = rows.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    return rows
+
+
 def sites_in_reach(points: DataFrame, lattice: Lattice, plane: Plane, radius_m: float) -> DataFrame:
     """Each point once per lattice site `i`, `j` at most `radius_m` away, with `distance_m`.
 
@@ -138,10 +145,7 @@ def nearest(
         .groupBy(*located.columns)
         .agg(F.least(F.min(far_m), F.lit(float(radius_m))).alias("bound_m"))
     )
-    frontier = in_cells(bounded, "lat", "lon", [0])
-    for axis in ("cell_row", "cell_col"):
-        around = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
-        frontier = frontier.withColumn(axis, F.explode(around))
+    frontier = in_adjacent_cells(in_cells(bounded, "lat", "lon", [0]), ["cell_row", "cell_col"])
 
     by_far = Window.partitionBy("site_id").orderBy("far_m")
     enough_within_m = F.min(F.when(F.col("n_within") >= k, F.col("far_m")))
@@ -179,9 +183,8 @@ def _pyramid(samples_in_cells: DataFrame) -> tuple[DataFrame, int]:
         F.min("sample_lon").alias("west"),
         F.max("sample_lon").alias("east"),
     )
-    crowding = Observation()
-    depth = F.max(F.when(F.col("n") > _LEAF_SAMPLES, F.col("level") + 1)).alias("depth")
-    return materialize(cells.observe(crowding, depth)), crowding.get["depth"] or 0
+    depth = F.max(F.when(F.col("n") > _LEAF_SAMPLES, F.col("level") + 1))
+    return materialize_and_measure(cells, F.coalesce(depth, F.lit(0)))
 
 
 def _below_parents(cells: DataFrame, level: int) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.functions.colours import HEAT_RAMP, Colour, ramp_colour, rgba, source_over
-from gammatlas.functions.numeric import quotient
+from gammatlas.functions.numeric import double_array, quotient
 from gammatlas.geometry import PIXEL, Canvas
 from gammatlas.operators.groups import spread
-from gammatlas.operators.summaries import gamma_totals, statistic
-from gammatlas.sources.workspace import materialize
+from gammatlas.operators.summaries import gamma_totals
+from gammatlas.sources.workspace import materialize_and_measure
 
 
 def rasterize_points(
@@ -90,7 +90,7 @@ def blur(
     each inside the task that holds the line, so the spread-out pixels are never shuffled.
     """
     weights = [math.exp(-4.5 * (step / radius) ** 2) for step in range(-radius, radius + 1)]
-    kernel = F.lit([weight / (sum(weights) if normalize else 1) for weight in weights])
+    kernel = double_array(weight / (sum(weights) if normalize else 1) for weight in weights)
     pixels = pixels.select(*PIXEL, *keep, *(F.col(old).alias(new) for old, new in layers.items()))
     is_centre = (F.col("tap") == radius).cast("int")
     for axis, line, size in (("px", "py", canvas.width), ("py", "px", canvas.height)):
@@ -110,8 +110,8 @@ def blur(
 
 def with_heat(pixels: DataFrame, value: str) -> DataFrame:
     """Add `heat`: `value` as a share of its maximum."""
-    pixels = materialize(pixels)
-    return pixels.withColumn("heat", F.col(value) / statistic(pixels, F.max(value)))
+    pixels, hottest = materialize_and_measure(pixels, F.max(value))
+    return pixels.withColumn("heat", F.col(value) / hottest)
 
 
 def paint_heat(pixels: DataFrame, ramp: Sequence[Colour] = HEAT_RAMP) -> DataFrame:
@@ -125,9 +125,8 @@ def paint_points(
     """Add `rgba`: `colour`, with one channel (green) fading to 0 at the highest `n_points`."""
     channels = list(colour)
     if fading_channel is not None:
-        pixels, full = materialize(pixels), colour[fading_channel]
-        faded = quotient(full * F.col("n_points"), statistic(pixels, F.max("n_points")))
-        channels[fading_channel] = full - faded
+        pixels, most = materialize_and_measure(pixels, F.max("n_points"))
+        channels[fading_channel] -= quotient(colour[fading_channel] * F.col("n_points"), most)
     return pixels.withColumn("rgba", rgba(*channels))
 
 

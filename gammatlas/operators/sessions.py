@@ -1,52 +1,52 @@
 """Cutting each detector's time line at its gaps.
 
-Readings are first summed up in slots no longer than the gap, inside which no session can end.
-The window that links the slots is then bounded by the calendar, not by the detector's readings.
+Readings are first summed up into pieces inside which no session can end, by tasks that share even
+a single detector's rows. Only those pieces meet in a window per detector, which links them.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gammatlas.functions.numeric import quotient
 from gammatlas.geometry import Plane
+from gammatlas.operators.groups import Arrays, map_batches
 from gammatlas.operators.summaries import gamma_totals, pooled_mean
 
+_LEG = """detector_id string, start_s bigint, end_s bigint, n_readings bigint, gamma_sum bigint,
+    max_gamma int, path_m double, entry array<double>, exit array<double>"""
+
 
 def outings(readings: DataFrame, plane: Plane, gap_s: int) -> DataFrame:
     """One row per run of a detector's readings with no pause above `gap_s`, with `path_m`."""
 
-    def metres(here: Column, there: Column) -> Column:
-        return plane.length(here["lat"] - there["lat"], here["lon"] - there["lon"])
-
-    in_slot = Window.partitionBy("detector_id", "slot").orderBy("epoch_s", "lat", "lon")
-    position = F.struct("lat", "lon")
-    steps = (
-        readings.groupBy("detector_id", "epoch_s", "lat", "lon")
-        .agg(*gamma_totals(), F.max("gamma_cps").alias("max_gamma"))
-        .withColumn("slot", quotient("epoch_s", gap_s))
-        .withColumns(
-            {
-                "step_m": metres(position, F.lag(position).over(in_slot)),
-                "is_last": F.lead("epoch_s").over(in_slot).isNull(),
-            }
-        )
-    )
-
-    def position_where(condition: Column) -> Column:
-        return F.struct(*(F.max(F.when(condition, F.col(a))).alias(a) for a in ("lat", "lon")))
-
-    slots = steps.groupBy("detector_id", "slot").agg(
-        *_extent("epoch_s", "epoch_s"),
-        F.sum("n_readings").alias("n_readings"),
-        F.sum("gamma_sum").alias("gamma_sum"),
-        F.max("max_gamma").alias("max_gamma"),
-        F.coalesce(F.sum("step_m"), F.lit(0.0)).alias("path_m"),
-        position_where(F.isnull("step_m")).alias("entry"),
-        position_where(F.col("is_last")).alias("exit"),
-    )
-    approach_m = metres(F.col("entry"), F.lag("exit").over(_timeline()))
+    def legs_of(track: Arrays) -> Arrays:
+        detector, time = track["detector_id"], track["epoch_s"]
+        position = np.column_stack([track["lat"], track["lon"]])
+        goes_on = (detector[1:] == detector[:-1]) & (np.diff(time) <= gap_s)
+        step_m = np.hypot(*(np.diff(position, axis=0) * [plane.lat_m, plane.lon_m]).T)
+        first, last = np.flatnonzero(np.r_[True, ~goes_on]), np.flatnonzero(np.r_[~goes_on, True])
+        return {
+            "detector_id": detector[first],
+            "start_s": time[first],
+            "end_s": time[last],
+            "n_readings": np.add.reduceat(track["n_readings"], first),
+            "gamma_sum": np.add.reduceat(track["gamma_sum"], first),
+            "max_gamma": np.maximum.reduceat(track["max_gamma"], first),
+            "path_m": np.add.reduceat(np.r_[0, step_m * goes_on], first),
+            "entry": position[first],
+            "exit": position[last],
+        }
+
+    fix = ["detector_id", "epoch_s", "lat", "lon"]
+    fixes = readings.groupBy(*fix).agg(*gamma_totals(), F.max("gamma_cps").alias("max_gamma"))
+    # Sorting cuts the tracks into ranges of equal size, also through a second with a stuck clock.
+    legs = map_batches(fixes.orderBy(*fix), legs_of, _LEG)
+    timeline = Window.partitionBy("detector_id").orderBy("start_s", "entry")
+    entry, previous_exit = F.col("entry"), F.lag("exit").over(timeline)
+    approach_m = plane.length(entry[0] - previous_exit[0], entry[1] - previous_exit[1])
     return (
-        link_spans(slots, gap_s)
+        _with_session(legs, timeline, gap_s)
         .withColumn("approach_m", F.when(F.col("opens"), 0.0).otherwise(approach_m))
         .groupBy("detector_id", "session")
         .agg(
@@ -72,7 +72,8 @@ def episode_pieces(readings: DataFrame, gap_s: int) -> DataFrame:
 
 def merge_episodes(episodes: DataFrame, gap_s: int) -> DataFrame:
     """Join a detector's episodes wherever they overlap or lie at most `gap_s` apart."""
-    sessions = link_spans(episodes, gap_s).groupBy("detector_id", "session")
+    timeline = Window.partitionBy("detector_id").orderBy("start_s", "end_s")
+    sessions = _with_session(episodes, timeline, gap_s).groupBy("detector_id", "session")
     return sessions.agg(
         *_extent("start_s", "end_s"),
         F.sum("n_readings").alias("n_readings"),
@@ -80,16 +81,12 @@ def merge_episodes(episodes: DataFrame, gap_s: int) -> DataFrame:
     ).drop("session")
 
 
-def link_spans(spans: DataFrame, gap_s: int) -> DataFrame:
+def _with_session(spans: DataFrame, timeline: WindowSpec, gap_s: int) -> DataFrame:
     """Add each span's `session` number within its detector, and whether the span `opens` it."""
-    earlier = _timeline().rowsBetween(Window.unboundedPreceding, -1)
-    so_far = _timeline().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens = F.coalesce(F.col("start_s") - F.max("end_s").over(earlier) > gap_s, F.lit(True))
-    return spans.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(so_far))
-
-
-def _timeline():
-    return Window.partitionBy("detector_id").orderBy("start_s", "end_s")
+    latest_end = F.max("end_s").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start_s") - latest_end > gap_s, F.lit(True))
+    marked = spans.withColumn("opens", opens)
+    return marked.withColumn("session", F.count_if("opens").over(timeline))
 
 
 def _extent(start: str, end: str) -> tuple[Column, Column]:

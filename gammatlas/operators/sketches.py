@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from gammatlas.functions import clock
 from gammatlas.geometry import Mesh
 from gammatlas.operators.components import node_id
-from gammatlas.operators.summaries import statistic
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize_and_measure
 
 # 2^15 registers give a standard error of about 0.6%.
 _REGISTER_BITS = 15
@@ -45,8 +44,9 @@ def heavy_hitters(rows: DataFrame, key: Sequence[str], one_in: int) -> DataFrame
     """
     bucket = F.pmod(F.xxhash64(*key), F.lit(_BUCKETS_PER_SHARE * one_in))
     hashed = rows.select(*key, bucket.alias("bucket"))
-    buckets = materialize(hashed.groupBy("bucket").agg(F.count("*").alias("n_rows")))
-    is_heavy = F.col("n_rows") * one_in >= statistic(buckets, F.sum("n_rows"))
+    buckets = hashed.groupBy("bucket").agg(F.count("*").alias("n_rows"))
+    buckets, total = materialize_and_measure(buckets, F.sum("n_rows"))
+    is_heavy = F.col("n_rows") * one_in >= total
     return (
         hashed.join(F.broadcast(buckets.where(is_heavy)), "bucket", "semi")
         .groupBy(*key)

@@ -8,11 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gammatlas.functions.numeric import ColumnOrName
+from gammatlas.functions.numeric import ColumnOrName, double_array
 from gammatlas.operators.least_squares import triangular_factor
-from gammatlas.operators.summaries import statistic
 from gammatlas.sources.schemas import SPECTRUM_CHANNELS
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 
 def hit_counts(spectrum: ColumnOrName = "spectrum") -> Column:
@@ -65,15 +64,15 @@ def summed_spectra(records: DataFrame, by: str) -> DataFrame:
 def net_spectrum(records: DataFrame, cap: int) -> DataFrame:
     """Per channel: the totals of records from `cap` up and of the others, and their mean excess."""
     sound = records.where(is_sound()).withColumn("is_high", F.col("gamma_cps") >= cap)
-    totals = materialize(_channel_totals(sound, "is_high", F.count("*").alias("n_records")))
     groups = {"high_counts": F.col("is_high"), "background_counts": ~F.col("is_high")}
+    totals, *group_sizes = materialize_and_measure(
+        _channel_totals(sound, "is_high", F.count("*").alias("n_records")),
+        *(F.max(F.when(member, F.col("n_records"))) for member in groups.values()),
+    )
     side_by_side = totals.groupBy("channel").agg(
         *(F.sum(F.when(member, F.col("counts"))).alias(name) for name, member in groups.items())
     )
-    high_cps, background_cps = (
-        F.col(name) / statistic(totals, F.max(F.when(member, F.col("n_records"))))
-        for name, member in groups.items()
-    )
+    high_cps, background_cps = (F.col(name) / size for name, size in zip(groups, group_sizes))
     channels = records.sparkSession.range(SPECTRUM_CHANNELS)
     return (
         channels.select(F.col("id").cast("int").alias("channel"))
@@ -118,7 +117,7 @@ def shape_anomalies(
         along = sum(direction[band] * F.col("centred")[band] for band in range(bands))
         return score + F.pow(along, 2)
 
-    directions = F.array(*map(F.lit, unusual_directions))
+    directions = F.array(*map(double_array, unusual_directions))
     score = F.aggregate(directions, F.lit(0.0), add_square)
     return counted.withColumn("centred", centred).select(*kept, score.alias("score"))
 

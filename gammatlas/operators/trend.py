@@ -38,12 +38,7 @@ class Trend:
 
     def at(self, x: Column, y: Column) -> Column:
         """The fitted value."""
-        return quadratic(self.coefficients, x, y)
-
-
-def quadratic(coefficients: Sequence[float], x: Column, y: Column) -> Column:
-    """The surface with these coefficients of the `TERMS`."""
-    return sum(term * float(c) for c, term in zip(coefficients, polynomial_terms(x, y)))
+        return sum(term * c for c, term in zip(self.coefficients, polynomial_terms(x, y)))
 
 
 def fit_trend(

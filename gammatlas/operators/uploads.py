@@ -15,7 +15,10 @@ _TIME = "1[0-9]{9}"
 
 # Possessive quantifiers let the matcher run through thousands of channels without a stack.
 _CHANNEL = " *+[0-9]{1,9}+ *+"
-_CHANNELS = f"(?:{_CHANNEL},){{{SPECTRUM_CHANNELS - 1}}}+{_CHANNEL}"
+_CHANNELS = f"(?:{_CHANNEL},)*+{_CHANNEL}"
+
+# Most channels are empty. Cutting out runs of them leaves the matcher a tenth of the text.
+_EMPTY_RUNS = (",0" * 32 + ",", ",0" * 4 + ",")
 
 # Kinds of field from narrowest to widest, with the column type that each calls for.
 _FIELD_KINDS = {
@@ -36,27 +39,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     width = len(READING_COLUMNS)
     field = {name: F.trim(F.get("fields", k)) for k, name in enumerate(READING_COLUMNS)}
     channels = F.get("fields", width)
-    n_commas = F.octet_length(channels) - F.octet_length(F.replace(channels, F.lit(",")))
-    has_all_channels = F.col("channels_fit") | (n_commas == SPECTRUM_CHANNELS - 1)
+    shortened = channels
+    for run in _EMPTY_RUNS:
+        shortened = F.replace(shortened, F.lit(run), F.lit(","))
+    n_cut_out = (F.octet_length(channels) - F.octet_length("shortened")) / 2
+    n_commas = F.octet_length("shortened") - F.octet_length(F.replace("shortened", F.lit(",")))
+    has_all_channels = channels.isNull() | (n_cut_out + n_commas + 1 == SPECTRUM_CHANNELS)
     checks = {
         "field_count": (F.size("fields") >= width) & has_all_channels,
         "detector": field["detector_id"] != "",
         "position": _is(field["lat"], _COORDINATE) & _is(field["lon"], _COORDINATE),
         "counts": _is(field["gamma_cps"], _COUNT) & _is(field["neutron_cps"], f"({_COUNT})?"),
         "time": _is(field["epoch_s"], _TIME),
-        "spectrum": F.col("channels_fit"),
+        "spectrum": channels.isNull() | _is(F.col("shortened"), _CHANNELS),
     }
     verdict = F.coalesce(*(F.when(~passed, name) for name, passed in checks.items()), F.lit(OK))
     typed = {name: field[name].try_cast(kind) for name, kind in READING_TYPES.items()}
     is_ok = F.col("verdict") == OK
     return (
         lines.withColumn("fields", F.split("raw_text", ",", width + 1))
-        .withColumn("channels_fit", channels.isNull() | _is(channels, _CHANNELS))
+        .withColumn("shortened", shortened)
         # Later filters cannot be pushed below a generator, where they would repeat the checks.
         .withColumn("verdict", F.explode(F.array(verdict)))
         .withColumns({name: F.when(is_ok, value) for name, value in typed.items()})
         .withColumn("channels", F.when(is_ok, channels))
-        .drop("fields", "channels_fit")
+        .drop("fields", "shortened")
     )
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.functions import clock
-from gammatlas.operators.summaries import gamma_totals, pooled_mean, statistic
-from gammatlas.sources.workspace import materialize
+from gammatlas.operators.summaries import gamma_totals, pooled_mean
+from gammatlas.sources.workspace import materialize_and_measure
 
 UNKNOWN = "unknown"
 
@@ -32,7 +32,7 @@ def compare_weather(readings: DataFrame, notes: DataFrame) -> DataFrame:
     """Per kind of weather: days, readings, their mean and spread, and the ratio to all readings."""
     squares = F.sum(F.pow("gamma_cps", 2)).alias("squares")
     by_day = readings.groupBy(clock.utc_day().alias("utc_day"))
-    days = materialize(by_day.agg(*gamma_totals(), squares))
+    days, overall = materialize_and_measure(by_day.agg(*gamma_totals(), squares), pooled_mean())
     variance = F.sum("squares") / F.sum("n_readings") - F.pow(pooled_mean(), 2)
     return (
         with_weather(days, notes, UNKNOWN)
@@ -43,5 +43,5 @@ def compare_weather(readings: DataFrame, notes: DataFrame) -> DataFrame:
             pooled_mean().alias("avg_gamma"),
             F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev_gamma"),
         )
-        .withColumn("ratio_to_all", F.col("avg_gamma") / statistic(days, pooled_mean()))
+        .withColumn("ratio_to_all", F.col("avg_gamma") / overall)
     )

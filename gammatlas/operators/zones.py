@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from gammatlas.functions.numeric import is_finite
 from gammatlas.geometry import GLOBE
 from gammatlas.operators.boxes import Axis, BoxIndex, with_scale
-from gammatlas.operators.summaries import statistic
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize_and_measure
 
-_LAT = Axis("lat", "south", "north", 0.0002, (GLOBE.south, GLOBE.north))
-_LON = Axis("lon", "west", "east", 0.0002, (GLOBE.west, GLOBE.east))
-_CELLS_PER_SIDE = 96
+_LAT = Axis("lat", "south", "north", 0.0001, (GLOBE.south, GLOBE.north))
+_LON = Axis("lon", "west", "east", 0.0001, (GLOBE.west, GLOBE.east))
+_CELLS_PER_SIDE = 48
 
 _ENTRY_BYTES = 96
 _EDGE_BYTES = 80
@@ -33,13 +32,10 @@ def join_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
 
 def choropleth(readings: DataFrame, zones: DataFrame, classes: int) -> DataFrame:
     """Every zone with its readings, their mean count and one of `classes` equally wide classes."""
-    levels = materialize(
-        join_zones(readings, zones)
-        .groupBy("zone_id")
-        .agg(F.count("*").alias("n_readings"), F.avg("gamma_cps").alias("avg_gamma"))
-    )
-    low, high = statistic(levels, F.min("avg_gamma")), statistic(levels, F.max("avg_gamma"))
-    steps = F.floor(F.try_divide(classes * (F.col("avg_gamma") - low), high - low))
+    totals = F.count("*").alias("n_readings"), F.avg("gamma_cps").alias("avg_gamma")
+    levels = join_zones(readings, zones).groupBy("zone_id").agg(*totals)
+    levels, low, high = materialize_and_measure(levels, F.min("avg_gamma"), F.max("avg_gamma"))
+    steps = F.floor(F.try_divide(classes * (F.col("avg_gamma") - low), F.lit(high) - low))
     colour_class = F.least(1 + F.coalesce(steps, F.lit(0)), F.lit(classes)).cast("int")
     return (
         zones.select("zone_id", "zone_name")

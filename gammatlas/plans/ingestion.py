@@ -7,11 +7,12 @@ from gammatlas.presets import BACKGROUND_CAP, COARSE_GRID
 from gammatlas.sources import files
 from gammatlas.sources.schemas import READING_COLUMNS
 from gammatlas.sources.sinks import write_parquet
-from gammatlas.sources.tables import Source, read_archive, read_table
+from gammatlas.sources.tables import Source, read_archive, read_table, reads_spectra
 from gammatlas.sources.versioned import VersionedTable
-from gammatlas.sources.workspace import output_folder
+from gammatlas.sources.workspace import materialize, output_folder
 
 
+@reads_spectra
 def ingest_with_quarantine(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -22,6 +23,7 @@ def ingest_with_quarantine(
     return archive.ingest(read_table(spark, source, "upload_lines"), accepted, quarantine)
 
 
+@reads_spectra
 def read_spectrum_records(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -37,11 +39,13 @@ def read_spectrum_records(
     )
 
 
+@reads_spectra
 def infer_column_types(spark: SparkSession, source: Source) -> DataFrame:
     """Infer the type of every CSV column from all lines, and count what forces a wider one."""
-    return uploads.column_types(read_table(spark, source, "upload_lines"))
+    return materialize(uploads.column_types(read_table(spark, source, "upload_lines")))
 
 
+@reads_spectra
 def merge_uploads_into_archive(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -52,6 +56,7 @@ def merge_uploads_into_archive(
     return table.read().select(*READING_COLUMNS, "origin")
 
 
+@reads_spectra
 def incremental_heatmap_update(
     spark: SparkSession, source: Source, output: str | None = None, *, updates: int = 2
 ) -> DataFrame:

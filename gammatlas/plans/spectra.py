@@ -5,15 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from gammatlas.operators import spectra
 from gammatlas.operators.filters import identified, valid_counts
 from gammatlas.presets import BACKGROUND_CAP
-from gammatlas.sources.tables import Source, read_table
+from gammatlas.sources.tables import Source, read_table, reads_spectra
+from gammatlas.sources.workspace import materialize
 
 
+@reads_spectra
 def detector_summed_spectra(spark: SparkSession, source: Source) -> DataFrame:
     """Validate spectra and add them up per detector, to check calibration and electronic noise."""
     records = identified(read_table(spark, source, "spectral_readings"))
-    return spectra.summed_spectra(records, "detector_id")
+    return materialize(spectra.summed_spectra(records, "detector_id"))
 
 
+@reads_spectra
 def alarm_net_spectrum(
     spark: SparkSession, source: Source, *, cap: int = BACKGROUND_CAP
 ) -> DataFrame:
@@ -21,6 +24,7 @@ def alarm_net_spectrum(
     return spectra.net_spectrum(valid_counts(read_table(spark, source, "spectral_readings")), cap)
 
 
+@reads_spectra
 def spectrum_anomaly_scores(
     spark: SparkSession, source: Source, *, cap: int = BACKGROUND_CAP
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Finding and reading a job's input tables."""
 
-from collections.abc import Iterable, Mapping
+import functools
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,11 @@ _FORMATS = ("parquet", "csv")
 # The tables that a bare path may stand for. The others only ever accompany one of these.
 _MAIN_TABLES = ("readings", "spectral_readings", "upload_lines", "map_points", "map_boxes")
 
+_FINE_SPLITS = {
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.files.maxPartitionBytes": "32m",
+}
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -93,6 +99,26 @@ def sites_from_pairs(spark: SparkSession, pairs: Iterable[tuple[float, float]])
     return spark.createDataFrame(rows, SCHEMAS["target_sites"])
 
 
+def reads_spectra(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job so that files are split finely while it runs, unless the session says how.
+
+    Spectra compress a hundredfold, so a split of the usual size is far too much for one task.
+    """
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        unset = [name for name in _FINE_SPLITS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, _FINE_SPLITS[name])
+            return job(spark, *arguments, **options)
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+    return run
+
+
 def _as_inputs(source: Source) -> Inputs:
     return source if isinstance(source, Inputs) else Inputs(str(source))
 

@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gammatlas.sources import files
 
@@ -40,3 +40,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = files.join(files.new_temporary_folder(spark, shared_folder(spark)), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
+    """The materialized rows, followed by the values of aggregates taken while they are written."""
+    observation = Observation()
+    named = (aggregate.alias(f"measure_{k}") for k, aggregate in enumerate(aggregates))
+    stored = materialize(rows.observe(observation, *named))
+    return stored, *observation.get.values()

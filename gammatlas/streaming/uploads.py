@@ -14,7 +14,7 @@ from gammatlas.sources import files
 from gammatlas.sources.schemas import READING_COLUMNS
 from gammatlas.sources.tables import Source, read_archive
 from gammatlas.sources.versioned import VersionedTable
-from gammatlas.sources.workspace import materialize, output_folder
+from gammatlas.sources.workspace import materialize_and_measure, output_folder
 from gammatlas.streaming.runner import Schedule, keep_current, read_stream, run
 
 
@@ -56,14 +56,15 @@ def stream_background_alarms(
     """Append the uploads that are alarms against the archive's background map to a table."""
     output = output_folder(spark, output, "stream_background_alarms")
     archive = extract(read_archive(spark, source), CAMPUS, cap=BACKGROUND_CAP)
-    cells = materialize(archive.withColumns(COARSE_GRID.cell()).groupBy(*CELL).agg(*gamma_totals()))
-    overall = F.lit(cells.agg(pooled_mean()).first()[0])
+    cells = archive.withColumns(COARSE_GRID.cell()).groupBy(*CELL).agg(*gamma_totals())
+    cells, overall = materialize_and_measure(cells, pooled_mean())
+    background = F.coalesce(F.col("gamma_sum") / F.col("n_readings"), F.lit(overall))
     uploads = extract(valid_lines(read_stream(spark, source, "upload_lines", schedule)), CAMPUS)
     alarms = (
         uploads.withColumns(COARSE_GRID.cell())
         # The grid has 240 cells, whatever the size of the archive.
         .join(F.broadcast(cells), list(CELL), "left")
-        .withColumn("background", F.coalesce(F.col("gamma_sum") / F.col("n_readings"), overall))
+        .withColumn("background", background)
         .where(exceeds("gamma_cps", "background"))
         .select(*LINE, "detector_id", "epoch_s", "lat", "lon", "gamma_cps", "background")
     )

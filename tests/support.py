@@ -3,7 +3,10 @@
 import math
 import re
 from collections import namedtuple
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -11,6 +14,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from gammatlas.sources import files
+
 _READING = {
     "detector_id": pa.string(),
     "lat": pa.float64(),
@@ -66,6 +71,31 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
+def lines_in(folder: Path) -> list[str]:
+    """The sorted lines of the part files in a folder."""
+    return sorted(line for part in folder.glob("part-*") for line in part.read_text().splitlines())
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def crashing(after: int = 0, late: bool = False):
+    """Let so many table changes succeed, then crash just before the next, or `late` just after."""
+    publish, attempts = files.publish_text, count()
+
+    def failing(*arguments) -> None:
+        is_fatal = next(attempts) >= after
+        if late or not is_fatal:
+            publish(*arguments)
+        if is_fatal:
+            raise Stopped
+
+    with mock.patch.object(files, "publish_text", failing):
+        yield
+
+
 def connect(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection that holds those of the folder's tables which `sql` names.
 
