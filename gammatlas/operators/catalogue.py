@@ -102,35 +102,40 @@ def _factors(background: DataFrame, typical: float | None) -> DataFrame:
 def _place_levels(records: DataFrame, ceiling: Column) -> DataFrame:
     """Per cell, the highest `level` in or beside it that holds on most days, as stonework's does.
 
-    A cell seen on one day only gets the benefit of the doubt, and none can claim more than
-    `ceiling`. Taking in the neighbours forgives a position that is a few metres off.
+    Taking in the neighbours forgives a position that is a few metres off. A cell seen on one day
+    only gets the benefit of the doubt for itself alone, and none can claim more than `ceiling`.
     """
     lower_median = F.percentile_approx("level", 0.5)
     levels = (
         records.groupBy(*CELL, "utc_day")
         .agg(F.avg(F.col("gamma_cps") / F.col("factor")).alias("level"))
         .groupBy(*CELL)
-        .agg(F.least(lower_median, ceiling).alias("level"))
+        .agg(F.least(lower_median, ceiling).alias("level"), F.count("*").alias("n_days"))
+        .withColumn("home", F.struct(*CELL))
+    )
+    return materialize(
+        in_adjacent_cells(levels, CELL)
+        .where((F.col("n_days") > 1) | (F.col("home") == F.struct(*CELL)))
+        .groupBy(*CELL)
+        .agg(F.max("level").alias("level"))
     )
-    widened = in_adjacent_cells(levels, CELL).groupBy(*CELL).agg(F.max("level").alias("level"))
-    return materialize(widened)
 
 
 def _without_faults(judged: DataFrame, rules: SearchRules) -> DataFrame:
-    """The distinct alarms that are neither lone spikes nor from a detector that is high anywhere."""
+    """The distinct alarms, less lone spikes and those of detectors that are high everywhere."""
     shift, voxel = ["detector_id", "hour"], [*CELL, "slot"]
     timed = judged.withColumns(
         {"hour": quotient("epoch_s", clock.HOUR), "slot": quotient("epoch_s", rules.slot_s)}
     )
     alarms = timed.where("is_alarm").select(*EXPORT_COLUMNS, *voxel, "hour", "usual")
     alarms = materialize(alarms.distinct())
-    is_high_anywhere = F.count_if("is_alarm") >= rules.faulty_share * F.count("*")
+    is_high_everywhere = F.count_if("is_alarm") >= rules.faulty_share * F.count("*")
     faulty = (
         timed.join(alarms, shift, "semi")
         .groupBy(*shift, *CELL)
         .agg(F.max("is_alarm").alias("is_alarm"))
         .groupBy(*shift)
-        .agg(((F.count("*") >= rules.faulty_cells) & is_high_anywhere).alias("is_faulty"))
+        .agg(((F.count("*") >= rules.faulty_cells) & is_high_everywhere).alias("is_faulty"))
         .where("is_faulty")
     )
     is_repeated = any_of(F.min(name) < F.max(name) for name in ("detector_id", "epoch_s"))

@@ -77,7 +77,7 @@ def approx_cell_quartiles(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sigma_clipped_background(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate each cell's background without a fixed cap, by removing alarms until none is left."""
+    """Estimate each cell's background without a fixed cap, removing alarms until none is left."""
     readings = extract(read_archive(spark, source), CAMPUS).withColumns(COARSE_GRID.cell())
     return histograms.sigma_clip(readings, CELL)
 
@@ -88,7 +88,9 @@ def detector_gain_calibration(spark: SparkSession, source: Source) -> DataFrame:
     return calibrate_gains(readings, COARSE_GRID)
 
 
-def quadratic_trend_fit(spark: SparkSession, source: Source, *, area: Box = MAPPED_AREA) -> DataFrame:
+def quadratic_trend_fit(
+    spark: SparkSession, source: Source, *, area: Box = MAPPED_AREA
+) -> DataFrame:
     """Fit a quadratic surface to the background, with x and y in kilometres east and north."""
     readings = extract(read_archive(spark, source), area, cap=BACKGROUND_CAP)
     x, y = (metres / 1000 for metres in CAMPUS_PLANE.east_north(*MAP_ORIGIN))

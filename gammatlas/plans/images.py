@@ -110,5 +110,6 @@ def _scatter_layer(spark: SparkSession, source: Source, canvas: Canvas) -> DataF
 def _heat_layer(spark: SparkSession, source: Source, canvas: Canvas) -> DataFrame:
     rectangles = order_corners(read_table(spark, source, "map_boxes"))
     covered = rasters.rasterize_rectangles(rectangles, canvas)
-    blurred = rasters.blur(covered, canvas, BLUR_RADIUS, {"n_covering": "intensity"}, ["n_covering"])
+    layers = {"n_covering": "intensity"}
+    blurred = rasters.blur(covered, canvas, BLUR_RADIUS, layers, keep=["n_covering"])
     return rasters.paint_heat(rasters.with_heat(blurred, "intensity"))

@@ -117,7 +117,9 @@ def kriging_cross_validation(
     return _krige(targets, samples, leave_out_own=True)
 
 
-def daily_kriged_maps(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
+def daily_kriged_maps(
+    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+) -> DataFrame:
     """Map the central campus for every day by ordinary kriging, which sparse days can support."""
     readings = extract(read_archive(spark, source), MAPPED_AREA, period, BACKGROUND_CAP)
     samples = materialize(mesh_samples(with_utc_day(readings), TEN_METRE_MESH, ["utc_day"]))

@@ -5,8 +5,8 @@ WITH ordered AS (
     WHERE isfinite(x1) AND isfinite(y1) AND isfinite(x2) AND isfinite(y2)
 ),
 spans AS (
-    SELECT least(greatest(floor((w + 126.790180e0) / (126.790180e0 - 64.630926e0) * 800), 0), 799)::INT
-            AS first_px,
+    SELECT least(greatest(floor((w + 126.790180e0) / (126.790180e0 - 64.630926e0) * 800), 0), 799)
+            ::INT AS first_px,
         least(floor((e + 126.790180e0) / (126.790180e0 - 64.630926e0) * 800), 799)::INT AS last_px,
         least(greatest(floor((50 - n) / (50 - 24.863836e0) * 500), 0), 499)::INT AS first_py,
         least(floor((50 - s) / (50 - 24.863836e0) * 500), 499)::INT AS last_py

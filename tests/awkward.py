@@ -67,7 +67,7 @@ def _spectral_readings(chance: random.Random) -> list[tuple]:
             spectrum[min(int(chance.expovariate(1 / typical_channel)), 4096)] += 1
         return (*Reading(detector, gamma_cps=count), spectrum)
 
-    rows = [record(chance.choice(["A", "a", None]), chance.randrange(25, 91), 900) for _ in range(40)]
+    rows = [record(name, chance.randrange(25, 91), 900) for name in ["A", "a", None] * 14]
     rows += [record("B", count, 2500) for count in (91, 300, 800)]
     broken = [None, [], [1] * 100, [1] * 4098, [None] + [1] * 4096, [0] * 4096 + [-1]]
     rows += [(*Reading(detector), spectrum) for spectrum in broken for detector in "AC"]
@@ -115,7 +115,8 @@ def _upload_lines(readings: list[Reading]) -> list[tuple]:
     arrival = datetime(2016, 3, 12)
     lines = [("b.csv", k, arrival, line) for k, line in enumerate(texts, 1)]
     lines += [("a.csv", 1, arrival + timedelta(days=2), good.replace("40.1119", "40.1117"))]
-    return lines + [("c.csv", 1, arrival, good), ("c.csv", 2, arrival, texts[61].replace("7 ", "8"))]
+    corrected = texts[61].replace("7 ", "8")
+    return lines + [("c.csv", 1, arrival, good), ("c.csv", 2, arrival, corrected)]
 
 
 def _map_points(chance: random.Random) -> list[tuple]:
@@ -169,7 +170,7 @@ def _zones() -> list[tuple]:
 
 
 def _weather() -> list[tuple]:
-    notes = {11: ["Rain", " CLEAR ", None, ""], 12: ["  ", None], 20: ["Snow", "Snow"], 2: ["clear"]}
+    notes = {11: ["Rain", " CLEAR ", None, ""], 12: ["  ", None], 20: ["Snow"] * 2, 2: ["clear"]}
     march = [(date(2016, 3, day), label) for day, labels in notes.items() for label in labels]
     return march + [(date(1970, 1, 1), "Rain"), (date(2016, 3, 14), "Unknown")]
 

@@ -118,7 +118,7 @@ def assert_matches_sql(result, folder: str, sql: str) -> None:
     with connect(folder, sql) as connection:
         expected = connection.sql(sql)
         actual = connection.from_arrow(result.toArrow())
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
+        assert (actual.columns, actual.types) == (expected.columns, expected.types)
         assert_same_rows(actual.fetchall(), expected.fetchall())
 
 

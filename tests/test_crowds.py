@@ -62,8 +62,8 @@ def test_crowded_bands_of_points_and_rectangles_are_sliced(spark, tables):
 
 def test_nearest_samples_in_and_beside_a_dense_crowd(spark, tables):
     chance = random.Random(8)
-    crowd = [Reading("A", chance.gauss(40.112, 1e-6), chance.gauss(-88.227, 1e-6)) for _ in range(3000)]
-    ties = [Reading("A", 40.115 + i / 2**15, -88.225 + j / 2**15) for i in range(5) for j in range(5)]
+    crowd = [Reading("A", *(chance.gauss(x, 1e-6) for x in (40.112, -88.227))) for _ in range(3000)]
+    ties = [Reading("A", 40.115 + k // 5 / 2**15, -88.225 + k % 5 / 2**15) for k in range(25)]
     sites = [(k, 40.112 + k**3 / 2e6, -88.227) for k in range(12)] + [(99, *ties[12][1:3])]
     folder = tables(readings=crowd + ties, target_sites=sites)
     assert_matches_sql(JOBS["nearest_samples"](spark, folder), folder, SQL["nearest_samples"])
@@ -72,10 +72,12 @@ def test_nearest_samples_in_and_beside_a_dense_crowd(spark, tables):
 def test_an_outing_with_a_stuck_clock_is_stitched_across_batches(spark, tables):
     chance = random.Random(9)
     seconds = [NOON] * 400 + [NOON + 300, NOON + 601]
-    folder = tables(readings=[Reading(lat=chance.uniform(40.11, 40.116), epoch_s=s) for s in seconds])
+    track = [Reading(lat=chance.uniform(40.11, 40.116), epoch_s=second) for second in seconds]
+    folder = tables(readings=track)
     small_batches = spark.newSession()
     small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    assert_matches_sql(JOBS["detector_outings"](small_batches, folder), folder, SQL["detector_outings"])
+    result = JOBS["detector_outings"](small_batches, folder)
+    assert_matches_sql(result, folder, SQL["detector_outings"])
 
 
 def test_sparse_alarms_are_confirmed_across_voxel_borders(spark, tables):

@@ -34,7 +34,8 @@ def test_rounding_follows_the_printed_decimal_on_and_beside_every_kind_of_midpoi
 def test_labels_are_in_utc_unless_a_zone_is_named(evaluate):
     time = F.lit(1457676000)
     day = clock.utc_day(time)
-    labels = day, clock.day_label(day), clock.time_of_day(time), clock.time_of_day(time, "Asia/Kolkata")
+    in_india = clock.time_of_day(time, "Asia/Kolkata")
+    labels = day, clock.day_label(day), clock.time_of_day(time), in_india
     assert evaluate(*labels) == (date(2016, 3, 11), "11-03-2016 ", "06:00:00", "11:30:00")
 
 

@@ -45,14 +45,15 @@ def test_a_folder_of_csv_files_is_stored_by_day_with_a_quarantine(spark, tmp_pat
     spectrum = [0] * 4096 + [7]
     full = ",".join(map(str, ["B", 40, -88, 7, 0, NOON + 86400, *spectrum]))
     # The second line is corrupted on purpose for this test.
-    (uploads / "one.csv").write_text(f"A,40.1,-88.2,43,0,{NOON}\nA,40.1°,-88.2,43,0,{NOON}\n{full}\n")
+    lines = [f"A,40.1,-88.2,43,0,{NOON}", f"A,40.1°,-88.2,43,0,{NOON}", full]
+    (uploads / "one.csv").write_text("\n".join(lines), encoding="utf-8")
 
     result = ingestion.ingest_with_quarantine(spark, str(uploads), str(output))
     assert [row.verdict for row in sorted(result.collect())] == ["ok", "position", "ok"]
     days = sorted(folder.name for folder in output.glob("readings/data/*/utc_day=*"))
     assert days == ["utc_day=2016-03-11", "utc_day=2016-03-12"]
     quarantined = VersionedTable(spark, str(output / "quarantine")).read().collect()
-    assert quarantined == [("one.csv", 2, f"A,40.1°,-88.2,43,0,{NOON}", "position")]
+    assert quarantined == [("one.csv", 2, lines[1], "position")]
 
     ingestion.read_spectrum_records(spark, str(uploads), str(output / "spectra"))
     (record,) = spark.read.parquet(str(output / "spectra")).collect()

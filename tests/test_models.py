@@ -18,7 +18,8 @@ READING = "detector_id, epoch_s, lat, lon, gamma_cps"
 
 
 def with_cell(rows: pd.DataFrame) -> pd.DataFrame:
-    row, column = np.floor((rows.lat - 40.109028) / 0.0005), np.floor((rows.lon + 88.230338) / 0.0005)
+    row = np.floor((rows.lat - 40.109028) / 0.0005)
+    column = np.floor((rows.lon + 88.230338) / 0.0005)
     return rows.assign(cell=(row * 16 + column).astype(int))
 
 
@@ -39,8 +40,8 @@ def test_trend_equals_dense_least_squares(spark, data):
 
 @pytest.mark.parametrize("n_readings", [0, 5, 300])
 def test_trend_of_a_straight_path_is_null(spark, tables, n_readings):
-    path = [Reading("A", 40.11 + k * 7e-6, -88.229 + k * 3e-6, 30 + k % 9) for k in range(n_readings)]
-    rows = background.quadratic_trend_fit(spark, tables(readings=path)).collect()
+    path = [Reading("A", 40.11 + k * 7e-6, -88.229 + k * 3e-6, 30 + k % 9) for k in range(300)]
+    rows = background.quadratic_trend_fit(spark, tables(readings=path[:n_readings])).collect()
     assert [row[1:] for row in rows] == [(None, n_readings, None)] * 6
 
 
@@ -84,7 +85,8 @@ def test_filled_cells_are_the_mean_of_their_neighbours(spark, small_data):
 
 
 def test_located_sources_fit_as_well_as_the_best_candidate(spark, small_data):
-    inside = query(small_data, f"FROM readings JOIN source_trials ON {INSIDE_TRIAL} AND gamma_cps > 0")
+    inside = query(small_data, f"FROM readings JOIN source_trials ON {INSIDE_TRIAL}")
+    inside = inside[inside.gamma_cps > 0]
     trials = {trial: rows for trial, rows in inside.groupby("trial_id") if len(rows) >= 20}
     found = source_search.source_localization(spark, small_data).collect()
     assert found and sorted(row.trial_id for row in found) == sorted(trials)
@@ -98,13 +100,15 @@ def test_located_sources_fit_as_well_as_the_best_candidate(spark, small_data):
         places = pd.DataFrame({"lat": [row.source_lat, *lat], "lon": [row.source_lon, *lon]})
         own, *candidates = 1 / (brute.distances(places, rows) ** 2 + 9)
         best = min(brute.least_error(falloff, counts, np.ones(len(rows))) for falloff in candidates)
-        assert row.rmse**2 == pytest.approx(np.mean((row.background + row.strength * own - counts) ** 2))
+        misses = row.background + row.strength * own - counts
+        assert row.rmse**2 == pytest.approx(np.mean(misses**2))
         assert row.rmse**2 == pytest.approx(best)
 
 
 def test_spectrum_scores_equal_dense_principal_components(spark, data):
     sound = "len(spectrum) = 4097 AND len([n FOR n IN spectrum IF n >= 0]) = 4097"
-    used = query(data, f"FROM spectral_readings WHERE gamma_cps > 0 AND {sound} AND list_sum(spectrum) > 0")
+    positive = "gamma_cps > 0 AND list_sum(spectrum) > 0"
+    used = query(data, f"FROM spectral_readings WHERE {sound} AND {positive}")
     bands = np.add.reduceat(np.stack(used.spectrum).astype(float), range(0, 4096, 256), axis=1)
     shapes = bands / bands.sum(axis=1, keepdims=True)
     training = shapes[used.gamma_cps < 91]
@@ -138,7 +142,8 @@ def test_regression_predicts_every_odd_row_and_ignores_held_out_counts(spark, aw
 
     result = background.background_regression(spark, awkward)
     held_out = f"{BACKGROUND} AND {CAMPUS} AND {PLAUSIBLE} AND epoch_s // 86400 % 5 = 0"
-    assert_matches_sql(result.drop("prediction"), awkward, f"SELECT {READING} FROM readings WHERE {held_out}")
+    expected = f"SELECT {READING} FROM readings WHERE {held_out}"
+    assert_matches_sql(result.drop("prediction"), awkward, expected)
     assert np.isfinite(result.toPandas().prediction).all()
 
     rows = awkward_tables()
@@ -149,8 +154,8 @@ def test_regression_predicts_every_odd_row_and_ignores_held_out_counts(spark, aw
 
 def test_classifier_beats_the_raw_count_on_held_out_days(spark, fleet):
     result = source_search.source_presence_classifier(spark, fleet).toPandas()
-    learned, raw = (area_under_roc(result[name], result.in_trial) for name in ("score", "gamma_cps"))
-    assert learned > raw + 0.05
+    learned = area_under_roc(result.score, result.in_trial)
+    assert learned > area_under_roc(result.gamma_cps, result.in_trial) + 0.05
 
 
 def test_classifier_scores_every_odd_row_and_ignores_held_out_labels(spark, awkward, tables):

@@ -89,7 +89,8 @@ def test_a_missing_table_is_named_but_weather_is_optional(spark, csv_file, tmp_p
 
 
 def test_text_export_has_brackets_and_never_overwrites(spark, tmp_path):
-    rows = spark.createDataFrame([(40.11, 43, None, "x", "")], "a double, b int, c int, d string, e string")
+    schema = "a double, b int, c int, d string, e string"
+    rows = spark.createDataFrame([(40.11, 43, None, "x", "")], schema)
     sinks.write_text(rows, str(tmp_path / "out"))
     with pytest.raises(AnalysisException, match="already exists"):
         sinks.write_text(rows, str(tmp_path / "out"))

@@ -97,7 +97,7 @@ def test_detrended_variogram(spark, data):
 
 
 def test_detrending_a_straight_path_uses_its_unique_fitted_values(spark, tables):
-    path = [Reading("A", 40.112 + k / 50000, -88.227 + k / 25000, 30 + k**3 % 17) for k in range(40)]
+    path = [Reading("A", 40.112 + k * 2e-5, -88.227 + k * 4e-5, 30 + k**3 % 17) for k in range(40)]
     _assert_detrended(spark, tables(readings=path + path[:5]))
 
 
