@@ -22,6 +22,7 @@ from gammatlas.plans import (
     source_search,
     spectra,
     variograms,
+    views,
 )
 from gammatlas.session import build_session
 from gammatlas.sources import sinks
@@ -32,6 +33,7 @@ from gammatlas.streaming.runner import Schedule
 _JOB_MODULES = (
     ingestion,
     preparation,
+    views,
     activity,
     background,
     alarms,

@@ -18,14 +18,17 @@ from gammatlas.functions.counts import (
 from gammatlas.functions.numeric import quotient
 from gammatlas.geometry import CELL, Grid
 from gammatlas.operators.histograms import count_where, group_mean, histogram
-from gammatlas.operators.summaries import gamma_totals, statistic
+from gammatlas.operators.summaries import gamma_totals, with_statistics
 from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 
-def above_poisson_trigger(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
-    """The readings more than `sigmas` Poisson deviations above the mean of all readings."""
-    trigger = statistic(readings, poisson_trigger(F.avg("gamma_cps"), sigmas))
-    return readings.where(F.col("gamma_cps") > trigger)
+def above_poisson_trigger(
+    readings: DataFrame, sigmas: float = SIGMAS, by: Sequence[str] = ()
+) -> DataFrame:
+    """The readings more than `sigmas` Poisson deviations above the mean of all, or their group."""
+    trigger = {"trigger": poisson_trigger(F.avg("gamma_cps"), sigmas)}
+    compared = with_statistics(readings, trigger, by)
+    return compared.where(F.col("gamma_cps") > F.col("trigger")).drop("trigger")
 
 
 def above_stddev_trigger(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from gammatlas.functions.counts import weighted_mean
 from gammatlas.functions.numeric import double_array
-from gammatlas.geometry import Grid
+from gammatlas.geometry import CELL, Grid
 from gammatlas.operators.components import least_linked
 from gammatlas.operators.groups import Arrays, summarize
-from gammatlas.operators.summaries import gamma_totals
+from gammatlas.operators.summaries import gamma_totals, pooled_mean
 from gammatlas.sources.workspace import materialize
 
 # The model has a parameter per cell, and a square of them is added up across tasks.
@@ -43,6 +43,22 @@ def calibrate_gains(readings: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def calibrated_means(readings: DataFrame, gains: DataFrame, grid: Grid) -> DataFrame:
+    """Per cell: readings, detectors, the plain mean, and what a detector of gain 1 would show."""
+    visits = readings.withColumns(grid.cell()).groupBy(*CELL, "detector_id").agg(*gamma_totals())
+    exposure = F.sum(F.col("n_readings") * F.col("gain"))
+    return (
+        visits.join(gains.select("detector_id", "gain"), "detector_id")
+        .groupBy(*CELL)
+        .agg(
+            F.sum("n_readings").alias("n_readings"),
+            F.count("*").alias("n_detectors"),
+            pooled_mean().alias("avg_gamma"),
+            (F.sum("gamma_sum") / exposure).alias("calibrated_gamma"),
+        )
+    )
+
+
 def _cell_profiles(readings: DataFrame, grid: Grid) -> DataFrame:
     """One row per detector, with its `visits` and `counts` as arrays over all cells."""
     (rows, columns), key = grid.shape, grid.cell()

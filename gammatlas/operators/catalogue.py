@@ -6,7 +6,7 @@ places that are always hot, then faults of one instrument. What is left is linke
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.functions import clock
@@ -17,7 +17,7 @@ from gammatlas.operators.components import connected_components
 from gammatlas.operators.filters import below, on_globe, valid_counts
 from gammatlas.operators.neighbours import in_adjacent_cells
 from gammatlas.operators.spectra import is_sound, total_counts
-from gammatlas.operators.summaries import gamma_totals
+from gammatlas.operators.summaries import gamma_totals, with_statistics
 from gammatlas.operators.weather import UNKNOWN, with_weather
 from gammatlas.sources.schemas import EXPORT_COLUMNS
 from gammatlas.sources.workspace import materialize, materialize_and_measure
@@ -89,13 +89,13 @@ def catalogue_sources(
 
 def _factors(background: DataFrame, typical: float | None) -> DataFrame:
     """The `factor` by which each kind of weather and each detector raise the typical count."""
-    totals = background.groupBy("detector_id", "weather").agg(*gamma_totals())
+    totals = materialize(background.groupBy("detector_id", "weather").agg(*gamma_totals()))
+    seen = F.sum(F.col("gamma_sum") / typical) + _PRIOR_READINGS
+    expected = F.sum(F.col("n_readings") * F.col("factor")) + _PRIOR_READINGS
     factors = totals.withColumn("factor", F.lit(1.0))
-    # These windows run over one row per detector and kind of weather.
-    for group in map(Window.partitionBy, ("weather", "detector_id")):
-        seen = F.sum(F.col("gamma_sum") / typical).over(group) + _PRIOR_READINGS
-        expected = F.sum(F.col("n_readings") * F.col("factor")).over(group) + _PRIOR_READINGS
-        factors = factors.withColumn("factor", F.col("factor") * seen / expected)
+    for cause in ("weather", "detector_id"):
+        compared = with_statistics(factors, {"ratio": seen / expected}, by=[cause])
+        factors = compared.withColumn("factor", F.col("factor") * F.col("ratio")).drop("ratio")
     return materialize(factors.select("detector_id", "weather", "factor"))
 
 

@@ -12,6 +12,7 @@ from gammatlas.operators.blocks import Block, Blocking, map_blocks
 from gammatlas.operators.groups import Arrays
 from gammatlas.operators.neighbours import nearest, position_samples, sites_in_reach
 from gammatlas.operators.ranking import top
+from gammatlas.operators.surroundings import Stencil, from_surroundings
 
 _BLOCK_NODES = 128
 
@@ -50,6 +51,23 @@ def idw_from_nearest(
     return sites.select("site_id").join(estimates, "site_id", "left").fillna({"n_samples": 0})
 
 
+def idw_from_mesh(
+    targets: DataFrame, samples: DataFrame, mesh: Mesh, radius_m: float, power: float = 2
+) -> DataFrame:
+    """Add to distinct targets the `prediction` from all mesh samples within `radius_m`."""
+
+    def estimate(_: Arrays, values: np.ndarray, distance_m: np.ndarray) -> Arrays:
+        used = ~np.isnan(values) & (distance_m <= radius_m)
+        on_site = used & (distance_m == 0)
+        falloff = np.where(used & ~on_site, distance_m, np.inf) ** -power
+        weights = np.where(on_site.any(axis=1, keepdims=True), on_site, falloff)
+        total = np.where(used.any(axis=1), weights.sum(axis=1), np.nan)
+        return {"prediction": np.nansum(weights * values, axis=1) / total}
+
+    stencil = Stencil(mesh, radius_m)
+    return from_surroundings(targets, samples, stencil, estimate, "prediction double")
+
+
 def compare_exponents(
     samples: DataFrame, mesh: Mesh, radius_m: float, exponents: Sequence[int]
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from gammatlas.operators.filters import on_globe
 from gammatlas.operators.groups import Arrays, map_batches, summarize
 from gammatlas.operators.kriging.model import Spherical, with_sill
 from gammatlas.operators.kriging.solver import solve_covariance
-from gammatlas.operators.kriging.surroundings import Stencil, from_surroundings
+from gammatlas.operators.surroundings import Stencil, from_surroundings
 from gammatlas.operators.trend import TERMS, Trend, fit_trend, polynomial_terms
 from gammatlas.operators.variogram import MODEL, single_moments, variogram_models
 from gammatlas.sources.workspace import materialize_and_measure

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from gammatlas.geometry import NODE, Mesh
 from gammatlas.operators.groups import Arrays, answer_targets, map_groups
 from gammatlas.operators.kriging.model import Spherical, solve_system, with_sill
-from gammatlas.operators.kriging.surroundings import Stencil, from_surroundings
 from gammatlas.operators.least_squares import has_full_rank
+from gammatlas.operators.surroundings import Stencil, from_surroundings
 from gammatlas.operators.trend import polynomial_terms
 from gammatlas.operators.variogram import MODEL, single_moments, variogram_models
 from gammatlas.sources.workspace import materialize

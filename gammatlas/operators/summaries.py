@@ -1,6 +1,7 @@
 """Counts, means and spreads of readings, overall and by detector or day."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +99,29 @@ def profile(rows: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) ->
     return described.select(*by, F.inline("measures"))
 
 
+def compare_estimates(estimates: Mapping[str, DataFrame], key: Sequence[str]) -> DataFrame:
+    """Per `method`: how far its `prediction` is from `value`, over the keys that all predict."""
+    error = (F.col("prediction") - F.col("value")).alias("error")
+    per_method = (
+        rows.dropna().select(*key, F.struct(F.lit(method).alias("method"), error).alias("miss"))
+        for method, rows in estimates.items()
+    )
+    return (
+        reduce(lambda one, other: one.union(other), per_method)
+        .groupBy(*key)
+        .agg(F.collect_list("miss").alias("misses"))
+        .where(F.size("misses") == len(estimates))
+        .select(F.inline("misses"))
+        .groupBy("method")
+        .agg(
+            F.count("*").alias("n_scored"),
+            F.avg("error").alias("bias"),
+            F.avg(F.abs("error")).alias("mae"),
+            F.sqrt(F.avg(F.pow("error", 2))).alias("rmse"),
+        )
+    )
+
+
 def weekly_cycle(readings: DataFrame, zone: str) -> DataFrame:
     """Readings, days and mean count per local weekday (1 is Monday) and hour in `zone`."""
     # Every zone's offset is a multiple of a quarter of an hour, so quarters convert as a whole.

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from gammatlas.functions import clock
 from gammatlas.geometry import Box, Period
 from gammatlas.operators import summaries
+from gammatlas.operators.cleaning import with_labels
 from gammatlas.operators.filters import extract, identified, on_globe
 from gammatlas.operators.ranking import number_rows, top
 from gammatlas.operators.sessions import outings
 from gammatlas.operators.sketches import distinct_spots, heavy_hitters
 from gammatlas.operators.weather import with_weather
 from gammatlas.presets import ALL_TIME, CAMPUS, CAMPUS_PLANE, METRE_MESH, WEST_CAMPUS
+from gammatlas.sources.schemas import EXPORT_COLUMNS
 from gammatlas.sources.tables import Source, read_archive, read_weather
 
 
@@ -27,6 +29,17 @@ def busiest_and_quietest_days(
     return ranked.select("ranking", "place", "utc_day", label, "n_readings", "weather")
 
 
+def day_counts(spark: SparkSession, source: Source, *, area: Box = WEST_CAMPUS) -> DataFrame:
+    """Count the readings of every day, beside its weather."""
+    days = summaries.day_counts(extract(read_archive(spark, source), area, ALL_TIME))
+    return with_weather(days, read_weather(spark, source))
+
+
+def detector_counts(spark: SparkSession, source: Source, *, area: Box = CAMPUS) -> DataFrame:
+    """Count the clean readings of every detector."""
+    return summaries.detector_counts(extract(read_archive(spark, source), area))
+
+
 def top_detectors(
     spark: SparkSession, source: Source, *, area: Box = CAMPUS, n: int = 10
 ) -> DataFrame:
@@ -40,6 +53,12 @@ def detector_profiles(spark: SparkSession, source: Source, *, area: Box = CAMPUS
     return summaries.profile(readings, ["lat", "lon", "gamma_cps", "epoch_s"], by=["detector_id"])
 
 
+def detector_describe(spark: SparkSession, source: Source, *, area: Box = CAMPUS) -> DataFrame:
+    """Describe every column of the busiest detector's labelled readings, as text for a reader."""
+    readings = summaries.of_busiest_detector(extract(read_archive(spark, source), area))
+    return with_labels(readings.select(*EXPORT_COLUMNS)).describe()
+
+
 def busiest_detector_track(spark: SparkSession, source: Source, *, area: Box = CAMPUS) -> DataFrame:
     """Number the busiest detector's readings in order of time."""
     readings = summaries.of_busiest_detector(extract(read_archive(spark, source), area))

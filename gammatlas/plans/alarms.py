@@ -11,7 +11,6 @@ from gammatlas.operators.corroboration import corroborate
 from gammatlas.operators.filters import extract, identified
 from gammatlas.operators.kriging.local import krige_nearby
 from gammatlas.operators.kriging.model import mesh_samples
-from gammatlas.plans.kriging import NEIGHBOURHOOD_M, STANDARD_MODEL
 from gammatlas.presets import (
     ALL_TIME,
     BACKGROUND_CAP,
@@ -21,6 +20,8 @@ from gammatlas.presets import (
     FINE_GRID,
     MAPPED_AREA,
     MARCH_11,
+    NEIGHBOURHOOD_M,
+    STANDARD_MODEL,
     TEN_METRE_MESH,
 )
 from gammatlas.sources.sinks import write_text
@@ -73,7 +74,7 @@ def kriged_background_alarms(
     """
     archive = read_archive(spark, source)
     history = extract(archive, area, Period(ALL_TIME.after_s, period.after_s + 1), BACKGROUND_CAP)
-    tested = extract(archive, area, period)
+    tested = materialize(extract(archive, area, period).select(*_READING))
     positions = tested.groupBy("lat", "lon").agg(F.max("gamma_cps").alias("peak"))
     samples = mesh_samples(history, TEN_METRE_MESH)
     alarming = (

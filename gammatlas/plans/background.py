@@ -69,6 +69,18 @@ def iqr_background_caps(
     return caps
 
 
+def filter_iqr(
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = CAMPUS,
+    spread: float = histograms.TUKEY_FENCE,
+) -> DataFrame:
+    """Keep the readings below one cap for the whole fleet, derived from its quartiles."""
+    readings = extract(read_archive(spark, source), area)
+    return histograms.below_caps(readings, histograms.iqr_caps(readings, [], spread), [])
+
+
 def approx_cell_quartiles(spark: SparkSession, source: Source) -> DataFrame:
     """Map the quartiles and background cap of ten-metre cells, which outliers cannot distort."""
     readings = extract(read_archive(spark, source), CAMPUS).withColumns(FINE_GRID.cell())

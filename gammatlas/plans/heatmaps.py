@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gammatlas.geometry import Box, Grid, Period
+from gammatlas.operators.calibration import calibrate_gains, calibrated_means
 from gammatlas.operators.cleaning import with_rounded_position, with_utc_day
-from gammatlas.operators.filters import below, extract, for_detector, on_globe, within
+from gammatlas.operators.filters import below, extract, for_detector, identified, on_globe, within
 from gammatlas.operators.heatmaps import filled_heatmaps, grid_mean, pyramid
 from gammatlas.operators.summaries import of_busiest_detector
-from gammatlas.presets import ALL_TIME, BACKGROUND_CAP, CAMPUS, CENTRAL_LAWN, COARSE_GRID
+from gammatlas.presets import ALL_TIME, BACKGROUND_CAP, CAMPUS, CENTRAL_LAWN, COARSE_GRID, FINE_GRID
 from gammatlas.sources.sinks import write_parquet, write_text
 from gammatlas.sources.tables import Source, read_archive
 from gammatlas.sources.workspace import materialize, output_folder
@@ -52,6 +53,25 @@ def busiest_detector_position_means(
     return positions
 
 
+def fleet_heatmap(
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = CAMPUS,
+    period: Period = ALL_TIME,
+    step: float = COARSE_GRID.step,
+) -> DataFrame:
+    """Map the mean background that all detectors saw, for any area, period and cell size."""
+    readings = extract(read_archive(spark, source), area, period, BACKGROUND_CAP)
+    return grid_mean(readings, Grid(area, step))
+
+
+def calibrated_heatmap(spark: SparkSession, source: Source) -> DataFrame:
+    """Map the background in ten-metre cells, corrected for the gains of those who measured it."""
+    readings = identified(extract(read_archive(spark, source), CAMPUS, cap=BACKGROUND_CAP))
+    return calibrated_means(readings, calibrate_gains(readings, COARSE_GRID), FINE_GRID)
+
+
 def heatmap_pyramid(
     spark: SparkSession,
     source: Source,

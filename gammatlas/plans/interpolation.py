@@ -1,11 +1,15 @@
 """Jobs that estimate the background by inverse distance weighting, and show what supports it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gammatlas.geometry import Box, Period
+from gammatlas.geometry import NODE, Box, Period
 from gammatlas.operators import idw, neighbours
 from gammatlas.operators.filters import extract
-from gammatlas.operators.kriging.model import mesh_samples
+from gammatlas.operators.kriging.local import krige_nearby
+from gammatlas.operators.kriging.model import mesh_samples, with_position
+from gammatlas.operators.sampling import split
+from gammatlas.operators.summaries import compare_estimates, statistic
 from gammatlas.presets import (
     BACKGROUND_CAP,
     CAMPUS,
@@ -14,8 +18,13 @@ from gammatlas.presets import (
     MAPPED_AREA,
     MARCH_11,
     METRE_MESH,
+    NEIGHBOURHOOD_M,
+    SAMPLING_SEED,
+    STANDARD_MODEL,
+    TEN_METRE_MESH,
 )
 from gammatlas.sources.tables import Source, read_archive, read_table
+from gammatlas.sources.workspace import materialize
 
 _EXPONENTS = (1, 2, 3, 4)
 
@@ -61,6 +70,34 @@ def idw_power_selection(
     return idw.compare_exponents(samples, METRE_MESH, radius_m, _EXPONENTS)
 
 
+def interpolation_holdout_errors(
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = MARCH_11,
+    test_fraction: float = 0.1,
+    seed: int = SAMPLING_SEED,
+) -> DataFrame:
+    """Compare kriging, inverse distance weighting and the plain mean on held-out places of one day.
+
+    All methods are scored on the same places: those for which each has an estimate.
+    """
+    mesh = TEN_METRE_MESH
+    samples = mesh_samples(_background(spark, source, MAPPED_AREA, period), mesh)
+    samples = materialize(split(samples, test_fraction, seed, key=NODE))
+    training = samples.where(F.col("subset") == "train")
+    targets = with_position(samples.where(F.col("subset") == "test"), mesh).drop(*NODE, "subset")
+    estimates = {
+        "mean": targets.withColumn("prediction", statistic(training, F.avg("value"))),
+        "idw": idw.idw_from_mesh(targets, training, mesh, NEIGHBOURHOOD_M),
+        **{
+            method: krige_nearby(targets, training, mesh, STANDARD_MODEL, NEIGHBOURHOOD_M, degree)
+            for method, degree in (("ordinary_kriging", 0), ("universal_kriging", 2))
+        },
+    }
+    return compare_estimates(estimates, key=["lat", "lon"])
+
+
 def _background(
     spark: SparkSession, source: Source, area: Box, period: Period | None = None
 ) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gammatlas.geometry import TILE, Box, Mesh, Period
+from gammatlas.geometry import TILE, Box, Canvas, Lattice, Mesh, Period
 from gammatlas.operators.cleaning import with_utc_day
 from gammatlas.operators.filters import extract, within
 from gammatlas.operators.kriging.joint import JointKriging
 from gammatlas.operators.kriging.local import fit_group_models, krige_groups, krige_nearby
-from gammatlas.operators.kriging.model import Spherical, mesh_samples, with_model, with_position
+from gammatlas.operators.kriging.model import mesh_samples, with_model, with_position
 from gammatlas.operators.neighbours import sites_in_reach
+from gammatlas.operators.rasters import paint_heat, with_heat
 from gammatlas.operators.tiles import assign_tiles, tile_lattices
 from gammatlas.operators.variogram import MODEL
 from gammatlas.presets import (
@@ -24,16 +25,16 @@ from gammatlas.presets import (
     MAPPED_AREA,
     MARCH_11,
     METRE_MESH,
+    NEIGHBOURHOOD_M,
     NINE_TILES,
     SOUTH_WEST_LATTICE,
+    STANDARD_MODEL,
     TEN_METRE_MESH,
     TILE_HALO,
 )
+from gammatlas.sources.images import png_tiles, write_tiles
 from gammatlas.sources.tables import Source, read_archive, read_table, sites_from_pairs
-from gammatlas.sources.workspace import materialize
-
-STANDARD_MODEL = Spherical(nugget=1.0, psill=4.0, range_m=30.0)
-NEIGHBOURHOOD_M = 50
+from gammatlas.sources.workspace import materialize, output_folder
 
 # Fitted models use the pairs up to this distance, and choose their range among these.
 _FIT_LAG_M = 100
@@ -103,6 +104,7 @@ def kriging_at_observed_positions(
 ) -> DataFrame:
     """Krige a day back onto the positions where it was measured, beside what was observed."""
     readings = extract(read_archive(spark, source), area, period, BACKGROUND_CAP)
+    readings = materialize(readings.select("lat", "lon", "gamma_cps"))
     positions = readings.groupBy("lat", "lon").agg(F.avg("gamma_cps").alias("observed"))
     return _krige(positions, mesh_samples(readings, TEN_METRE_MESH))
 
@@ -127,6 +129,28 @@ def daily_kriged_maps(
     return _krige(sites, samples, degree=0, by=["utc_day"]).drop("lat", "lon")
 
 
+def kriged_map_image(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    area: Box = CAMPUS,
+    step: float = 0.00005,
+) -> DataFrame:
+    """Draw and save the long-term background, with a pixel every `step` degrees.
+
+    Ordinary kriging keeps the rim of the measured ground from running wild. Pixels without a sample
+    in reach stay clear.
+    """
+    lattice = Lattice.over(area, step)
+    surface = _krige(lattice.sites(spark), _samples(spark, source, area), degree=0).dropna()
+    position = F.col("j").alias("px"), (lattice.rows - 1 - F.col("i")).alias("py")
+    pixels = with_heat(surface.select(*position, "lat", "lon", *_ESTIMATE), "prediction")
+    tiles = png_tiles(paint_heat(pixels), Canvas(lattice.box, lattice.columns, lattice.rows))
+    write_tiles(tiles, output_folder(spark, output, "kriged_map_image"))
+    return pixels
+
+
 def _samples(
     spark: SparkSession,
     source: Source,

@@ -12,7 +12,6 @@ from gammatlas.operators.filters import extract
 from gammatlas.operators.kriging.model import mesh_samples, with_position
 from gammatlas.operators.neighbours import close_pairs
 from gammatlas.operators.sampling import nested_samples
-from gammatlas.operators.summaries import statistic
 from gammatlas.operators.tiles import with_tile
 from gammatlas.operators.trend import fit_trend
 from gammatlas.operators.variogram import MODEL, node_moments
@@ -32,7 +31,7 @@ from gammatlas.presets import (
     WEST_CAMPUS,
 )
 from gammatlas.sources.tables import Source, read_archive
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 # Pairs are binned by the metre up to this distance. Models may have a range of up to twice that.
 MAX_LAG_M = 30
@@ -66,9 +65,11 @@ def variogram_sample_sweep(
     readings = extract(read_archive(spark, source), area, period)
     samples = nested_samples(readings, _SAMPLE_PERCENTAGES, seed)
     shares = spark.range(1).select(F.explode(F.lit(list(_SAMPLE_PERCENTAGES))).alias("sample_pct"))
-    return shares.join(_models(samples, MAX_LAG_M, ["sample_pct"]), "sample_pct", "left").select(
+    models = _models(samples, MAX_LAG_M, ["sample_pct"])
+    models, whole_sample = materialize_and_measure(models, F.max("n_readings"))
+    return shares.join(models, "sample_pct", "left").select(
         "sample_pct",
-        statistic(readings, F.count("*")).alias("population"),
+        F.lit(whole_sample or 0).cast("long").alias("population"),
         F.coalesce("n_readings", F.lit(0)).alias("sample_size"),
         F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"),
         *MODEL,

@@ -2,6 +2,7 @@
 
 from gammatlas.functions.clock import EARLIEST_S, LATEST_S
 from gammatlas.geometry import Box, Grid, Lattice, Mesh, Period, Plane, Tiling
+from gammatlas.operators.kriging.model import Spherical
 
 # Study areas, as south, north, west and east in degrees.
 CAMPUS = Box(40.109028, 40.116430, -88.230338, -88.222401)
@@ -51,4 +52,8 @@ MAP_LATTICE = Lattice.over(Box(40.109028, 40.116430, -88.23033, -88.223750), 0.0
 SOUTH_WEST_LATTICE = Lattice.over(Box(40.109028, 40.111495, -88.23033, -88.228137), 0.001)
 CENTRAL_LATTICE = Lattice.over(Box(40.109880, 40.114380, -88.228750, -88.224250), 0.0005)
 
+# The semivariogram of jobs that fit none, and how far kriging looks around a site.
+STANDARD_MODEL = Spherical(nugget=1.0, psill=4.0, range_m=30.0)
+NEIGHBOURHOOD_M = 50
+
 SAMPLING_SEED = 1234

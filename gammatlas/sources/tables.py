@@ -11,8 +11,8 @@ from gammatlas.sources.schemas import SCHEMAS
 
 _FORMATS = ("parquet", "csv")
 
-# The tables that a bare path may stand for. The others only ever accompany one of these.
-_MAIN_TABLES = ("readings", "spectral_readings", "upload_lines", "map_points", "map_boxes")
+# These only ever accompany a job's main table, so a bare path never stands for them.
+SIDE_TABLES = ("daily_weather", "target_sites", "survey_zones", "source_trials")
 
 _FINE_SPLITS = {
     "spark.sql.files.openCostInBytes": "64k",
@@ -50,7 +50,7 @@ def locate(spark: SparkSession, source: Source, table: str) -> tuple[str, str]:
         path = files.join(inputs.path, f"{table}.{file_format}")
         if files.exists(spark, path):
             return path, file_format
-    if table in _MAIN_TABLES and not _holds_tables(spark, inputs.path):
+    if table not in SIDE_TABLES and not _holds_tables(spark, inputs.path):
         return inputs.path, _format_of(spark, inputs.path)
     raise MissingTable(f"no table {table} in {inputs.path}")
 

@@ -44,7 +44,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:
     """The materialized rows, followed by the values of aggregates taken while they are written."""
-    observation = Observation()
-    named = (aggregate.alias(f"measure_{k}") for k, aggregate in enumerate(aggregates))
+    observation, names = Observation(), [f"measure_{k}" for k in range(len(aggregates))]
+    named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names))
     stored = materialize(rows.observe(observation, *named))
-    return stored, *observation.get.values()
+    measures = observation.get
+    return stored, *(measures[name] for name in names)

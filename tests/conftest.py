@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
         # A zone far from UTC exposes any result that depends on the session's.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
+        # A join that degenerates into all pairs fails the test that runs it.
+        .config("spark.sql.crossJoin.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -5,12 +5,14 @@ import pandas as pd
 import pytest
 
 from gammatlas.geometry import Mesh, Plane
-from gammatlas.operators.kriging import surroundings
+from gammatlas.operators import surroundings
 from gammatlas.operators.kriging.joint import JointKriging
 from gammatlas.operators.kriging.local import krige_nearby
 from gammatlas.operators.kriging.model import Spherical
+from gammatlas.operators.sampling import split
 from gammatlas.plans import kriging
 from gammatlas.plans.alarms import kriged_background_alarms
+from gammatlas.plans.interpolation import interpolation_holdout_errors
 from tests import brute_force as brute
 from tests.brute_force import BACKGROUND, CAMPUS, MAPPED, MARCH_11, PLAUSIBLE
 from tests.support import Reading, assert_same_rows, query
@@ -163,6 +165,37 @@ def test_alarms_against_a_kriged_background(spark, small_data):
     assert_same_rows(result.collect(), alarms[result.columns].itertuples(index=False))
 
 
+def test_map_image_has_north_at_the_top(spark, awkward, tmp_path):
+    known = brute.samples(brute.readings(awkward, BACKGROUND, CAMPUS))
+    pixels = kriging.kriged_map_image(spark, awkward, str(tmp_path), step=0.0002).toPandas()
+    np.testing.assert_allclose(pixels.lat, 40.116428 - 0.0002 * pixels.py, rtol=1e-14)
+    expected = brute.krige_within_50_m(known, pixels, terms=1)[:, 1:]
+    np.testing.assert_allclose(pixels[["prediction", "variance"]], expected, rtol=1e-6)
+    assert pixels.heat.max() == 1 and (tmp_path / "png" / "0_0.png").exists()
+
+
+def test_held_out_errors(spark, fleet):
+    known = day_samples(fleet)
+    nodes = (known[["lat", "lon"]] * 1e4).round().astype(int)
+    drawn = split(spark.createDataFrame(nodes), 0.1, 1234).toPandas().subset == "test"
+    training, tested = known[~drawn], known[drawn]
+    distance = brute.distances(tested, training)
+    weights = np.ma.masked_greater(distance, 50) ** -2
+    predictions = {
+        "mean": training.value.mean(),
+        "idw": ((weights * training.value.to_numpy()).sum(1) / weights.sum(1)).filled(np.nan),
+        "ordinary_kriging": brute.krige_within_50_m(training, tested, terms=1)[:, 1],
+        "universal_kriging": brute.krige_within_50_m(training, tested)[:, 1],
+    }
+    errors = pd.DataFrame(predictions, tested.index).sub(tested.value, axis=0).dropna()
+    expected = [
+        (method, len(error), error.mean(), error.abs().mean(), (error**2).mean() ** 0.5)
+        for method, error in errors.items()
+    ]
+    assert_same_rows(interpolation_holdout_errors(spark, fleet).collect(), expected)
+    assert errors.abs().mean().idxmax() == "mean"
+
+
 @pytest.mark.parametrize(
     ("job", "n_rows"),
     [

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from gammatlas.plans import background, source_search
-from gammatlas.plans.heatmaps import gap_filled_daily_heatmaps
+from gammatlas.plans.heatmaps import calibrated_heatmap, gap_filled_daily_heatmaps
 from gammatlas.plans.spectra import spectrum_anomaly_scores
 from tests import brute_force as brute
 from tests.awkward import awkward_tables
@@ -69,6 +69,14 @@ def test_gains_follow_a_single_linking_reading_and_keep_groups_apart(spark, tabl
     assert gains == pytest.approx({"low": 0.5, "high": 1.5, "alone": 1})
 
 
+def test_calibration_removes_the_mark_of_a_sensitive_detector_from_the_map(spark, tables):
+    low = [Reading("low", lat, gamma_cps=30) for lat in (40.110, 40.112)]
+    high = [Reading("high", lat, gamma_cps=50) for lat in (40.112, 40.114)]
+    cells = calibrated_heatmap(spark, tables(readings=low + high)).orderBy("lat_key").toPandas()
+    assert list(cells.avg_gamma) == [30, 40, 50] and list(cells.n_detectors) == [1, 2, 1]
+    np.testing.assert_allclose(cells.calibrated_gamma, 40)
+
+
 def test_filled_cells_are_the_mean_of_their_neighbours(spark, small_data):
     kept = with_cell(brute.readings(small_data, BACKGROUND, CAMPUS, PLAUSIBLE))
     days = kept.groupby(kept.epoch_s.astype("datetime64[s]").dt.date)
