@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
+from gammatlas.session import shuffle_width
+
 Arrays = dict[str, np.ndarray]
 
 # Summaries of all partitions are merged down to at most this many before they are fetched.
@@ -28,7 +30,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes and would hand such work to a few of them.
     """
-    return rows.repartition(_shuffle_width(rows), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def map_groups(
@@ -176,7 +178,7 @@ def _dealt_evenly(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
 
     Hashing a few dozen heavy groups leaves some task with several times its share.
     """
-    width = _shuffle_width(rows)
+    width = shuffle_width(rows.sparkSession)
     stride, task = max(1, round(_GOLDEN_SECTION * width)), F.lit(0).cast("long")
     for key in keys:
         number = F.col(key) if isinstance(rows.schema[key].dataType, IntegralType) else F.hash(key)
@@ -185,10 +187,6 @@ def _dealt_evenly(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return dealt.groupBy(*keys, "task")
 
 
-def _shuffle_width(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _to_column(values: np.ndarray, kind: pa.DataType) -> pa.Array:
     if not pa.types.is_list(kind):
         return pa.array(values, kind, from_pandas=True)

@@ -18,18 +18,23 @@ from gammatlas.operators.groups import Arrays
 from gammatlas.operators.kriging.model import Spherical
 from gammatlas.sources.workspace import materialize_and_measure
 
-# The side of a block and the first overlap, in ranges. The overlap widens if progress is slow.
-_BLOCK_RANGES = 5
-_MIN_BLOCK_NODES = 32
-_OVERLAP_RANGES = 2
+# The side of a block and the first overlap, in ranges and at least in nodes.
+_BLOCK_RANGES, _MIN_BLOCK_NODES = 5, 32
+_OVERLAP_RANGES, _MIN_OVERLAP_NODES = 2, 48
+
+# The overlap widens after a sweep that leaves more than this share of the misfit.
 _SLOW_SHRINKAGE = 0.25
 _MAX_SWEEPS = 12
 
 # Up to this many samples a block's system is solved directly.
 _DIRECT_SAMPLES = 1200
 
-# A sweep need not solve a block better than its border allows.
-_SWEEP_REDUCTION = 2e-3
+# A border disturbs a block about this much less per range of overlap. No sweep solves a block more
+# exactly than that, nor than single precision can.
+_FADING = 0.05
+_SINGLE_PRECISION = 1e-5
+
+_MAX_COARSE_NODES = 700
 
 _SCHEMA = "node_i bigint, node_j bigint, value double, solution array<double>, misfit double"
 
@@ -41,7 +46,8 @@ def solve_covariance(
     samples: DataFrame, rhs: RightHandSides, mesh: Mesh, model: Spherical, tolerance: float = 1e-7
 ) -> DataFrame:
     """Add the array `solution`, for which covariance × solution = `rhs` to about `tolerance`."""
-    state, overlap, previous = samples.select(*NODE, "value"), _OVERLAP_RANGES, None
+    overlap = max(_OVERLAP_RANGES, _MIN_OVERLAP_NODES // max(*mesh.reach(model.range_m), 1))
+    state, previous = samples.select(*NODE, "value"), None
     for _ in range(_MAX_SWEEPS):
         swept = _sweep(state, rhs, mesh, model, overlap, tolerance)
         state, misfit = materialize_and_measure(swept, F.max("misfit"))
@@ -68,6 +74,7 @@ def _sweep(
     size = max(_MIN_BLOCK_NODES, _BLOCK_RANGES * max(rows, columns))
     # Misfits in the overlap depend on the samples one range further out.
     blocking = Blocking(size, ((overlap + 1) * rows, (overlap + 1) * columns))
+    reduction = max(_FADING**overlap, _SINGLE_PRECISION)
 
     def improve(block: Block) -> Arrays:
         misfit = rhs(block.nodes)
@@ -77,7 +84,8 @@ def _sweep(
             misfit -= np.apply_along_axis(multiply, 0, solution)
         solved = block.within(overlap * rows, overlap * columns)
         i, j = block.row[solved], block.column[solved]
-        solution[solved] += _solve_block(i, j, misfit[solved], mesh, model, tolerance)
+        goals = np.maximum(reduction * np.abs(misfit[solved]).max(axis=0), tolerance / 2)
+        solution[solved] += _solve_block(i, j, misfit[solved], goals, mesh, model)
         result = {**block.nodes, "solution": solution, "misfit": np.abs(misfit).max(axis=1)}
         return {name: values[block.owned] for name, values in result.items()}
 
@@ -85,28 +93,61 @@ def _sweep(
 
 
 def _solve_block(
-    i: np.ndarray, j: np.ndarray, rhs: np.ndarray, mesh: Mesh, model: Spherical, tolerance: float
+    i: np.ndarray, j: np.ndarray, rhs: np.ndarray, goals: np.ndarray, mesh: Mesh, model: Spherical
 ) -> np.ndarray:
+    """Solve the system of some nodes until no entry of a column is off by more than its goal."""
     if len(i) <= _DIRECT_SAMPLES:
         return np.linalg.solve(model.covariance(mesh.metres(i[:, None] - i, j[:, None] - j)), rhs)
 
     # Single precision is enough for a correction, as the next sweep measures the misfit in double.
     multiply = _multiplier(i, j, mesh, model, np.float32)
+    precondition = _preconditioner(i, j, mesh, model)
 
-    def conjugate_gradients(misfit: np.ndarray) -> np.ndarray:
-        goal = max(np.abs(misfit).max() * _SWEEP_REDUCTION, tolerance / 2)
-        solution, direction, energy = np.zeros(len(misfit)), misfit, misfit @ misfit
+    def conjugate_gradients(misfit: np.ndarray, goal: float) -> np.ndarray:
+        solution, direction, energy = np.zeros(len(misfit)), np.zeros(len(misfit)), 1.0
         for _ in range(len(misfit)):
             if np.abs(misfit).max() <= goal:
                 break
+            guess = precondition(misfit)
+            previous, energy = energy, misfit @ guess
+            direction = guess + energy / previous * direction
             response = multiply(direction)
             length = energy / (direction @ response)
             solution, misfit = solution + length * direction, misfit - length * response
-            previous, energy = energy, misfit @ misfit
-            direction = misfit + energy / previous * direction
         return solution
 
-    return np.apply_along_axis(conjugate_gradients, 0, rhs)
+    return np.column_stack(list(map(conjugate_gradients, rhs.T, goals)))
+
+
+def _preconditioner(
+    i: np.ndarray, j: np.ndarray, mesh: Mesh, model: Spherical
+) -> Callable[[np.ndarray], np.ndarray]:
+    """A cheap near-inverse of the covariance matrix, which saves two thirds of the iterations.
+
+    It takes the field for white noise plus a surface interpolated from nodes half a range apart,
+    whose covariance the Woodbury identity inverts. A short range needs no such help.
+    """
+    half_range = model.range_m / 2
+    y, x = ((k - k.min()) * metres / half_range for k, metres in zip((i, j), mesh.spacing_m))
+    shape = int(y.max()) + 2, int(x.max()) + 2
+    size = shape[0] * shape[1]
+    if size > _MAX_COARSE_NODES:
+        return lambda misfit: misfit
+    row, column = y.astype(int) + [[0], [0], [1], [1]], x.astype(int) + [[0], [1], [0], [1]]
+    corners, weights = row * shape[1] + column, (1 - abs(y - row)) * (1 - abs(x - column))
+
+    corner_pairs, products = corners[:, None] * size + corners, weights[:, None] * weights
+    overlaps = np.bincount(corner_pairs.ravel(), products.ravel(), size**2).reshape(size, size)
+    steps = (np.subtract.outer(index, index) for index in np.indices(shape).reshape(2, -1))
+    coarse = model.covariance(half_range * np.hypot(*steps)) - model.nugget * np.eye(size)
+    noise = (model.nugget + model.psill / 2) * np.eye(size)
+    smoother = np.linalg.solve(noise + coarse @ overlaps, coarse)
+
+    def precondition(misfit: np.ndarray) -> np.ndarray:
+        surface = smoother @ np.bincount(corners.ravel(), (weights * misfit).ravel(), size)
+        return misfit - np.sum(weights * surface[corners], axis=0)
+
+    return precondition
 
 
 def _multiplier(

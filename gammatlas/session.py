@@ -1,4 +1,7 @@
-"""A Spark session for running the jobs from the command line."""
+"""Spark sessions and their settings."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,3 +24,28 @@ def build_session(name: str = "gammatlas", local_cores: int | None = None) -> Sp
             .config("spark.driver.memory", f"{max(2, local_cores)}g")
         )
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs inside one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The tasks of a full shuffle; on one machine, no more than it has cores."""
+    width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(width, spark.sparkContext.defaultParallelism) if is_local(spark) else width
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Tune the session for a while. Settings that its owner has chosen are left alone."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

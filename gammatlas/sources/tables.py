@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gammatlas.session import defaults
 from gammatlas.sources import csv, files
 from gammatlas.sources.schemas import SCHEMAS
 
@@ -107,14 +108,8 @@ def reads_spectra(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @functools.wraps(job)
     def run(spark: SparkSession, *arguments, **options) -> DataFrame:
-        unset = [name for name in _FINE_SPLITS if spark.conf.get(name, None) is None]
-        try:
-            for name in unset:
-                spark.conf.set(name, _FINE_SPLITS[name])
+        with defaults(spark, _FINE_SPLITS):
             return job(spark, *arguments, **options)
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
     return run
 

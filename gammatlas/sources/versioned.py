@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gammatlas.functions.numeric import all_of
+from gammatlas.session import defaults
 from gammatlas.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Opening files is most of the work of a small change, so even that is shared among tasks.
+_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 class VersionedTable:
     """The table at `path`, optionally divided by one date or integer column with few values.
@@ -110,7 +114,8 @@ class VersionedTable:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         else:
             writer = rows.write
-        writer.parquet(files.join(self._data, commit))
+        with defaults(rows.sparkSession, _SMALL_WRITES):
+            writer.parquet(files.join(self._data, commit))
         return self._folders_of(commit)
 
     def _folders_of(self, commit: str) -> list[str]:

@@ -12,12 +12,13 @@ from gammatlas.operators.uploads import LINE, OK, judged_lines, rejected_lines,
 from gammatlas.presets import BACKGROUND_CAP, CAMPUS, COARSE_GRID
 from gammatlas.sources import files
 from gammatlas.sources.schemas import READING_COLUMNS
-from gammatlas.sources.tables import Source, read_archive
+from gammatlas.sources.tables import Source, read_archive, reads_spectra
 from gammatlas.sources.versioned import VersionedTable
 from gammatlas.sources.workspace import materialize_and_measure, output_folder
 from gammatlas.streaming.runner import Schedule, keep_current, read_stream, run
 
 
+@reads_spectra
 def stream_ingest_uploads(
     spark: SparkSession,
     source: Source,
@@ -46,6 +47,7 @@ def stream_ingest_uploads(
     return stored.read().select(*READING_COLUMNS)
 
 
+@reads_spectra
 def stream_background_alarms(
     spark: SparkSession,
     source: Source,
