@@ -43,10 +43,9 @@ def ingest(lines: DataFrame, accepted: VersionedTable, quarantine: VersionedTabl
 
 
 def create_archive(archive: VersionedTable, readings: DataFrame) -> None:
-    """Fill a new archive table with `readings`. An existing table stays as it is."""
-    if not archive.has():
-        provenance = {"origin": F.lit("archive"), "upload": F.lit(None).cast(_UPLOAD_TYPE)}
-        archive.replace(with_utc_day(readings.withColumns(provenance)))
+    """Make `readings` the first version of an archive table."""
+    provenance = {"origin": F.lit("archive"), "upload": F.lit(None).cast(_UPLOAD_TYPE)}
+    archive.replace(with_utc_day(readings.withColumns(provenance)), version=0)
 
 
 def merge_uploads(archive: VersionedTable, lines: DataFrame) -> None:
@@ -88,10 +87,9 @@ class StoredHeatmap:
         self._cells, self._ledger, self._grid, self._cap = cells, ledger, grid, cap
 
     def create(self, readings: DataFrame) -> None:
-        """Build the map from the archive, unless it exists; then the archive is not read."""
-        if not self._cells.has():
-            none = F.lit(0).cast("long")
-            self._cells.replace(self._totals(readings).withColumn("n_uploaded", none))
+        """Make the map of the archived `readings` its first version."""
+        cells = self._totals(readings).withColumn("n_uploaded", F.lit(0).cast("long"))
+        self._cells.replace(cells, version=0)
 
     def add(self, lines: DataFrame, updates: int = 1) -> None:
         """Apply the files not seen before, in so many updates by their time of arrival."""

@@ -7,7 +7,7 @@ from gammatlas.presets import BACKGROUND_CAP, COARSE_GRID
 from gammatlas.sources import files
 from gammatlas.sources.schemas import READING_COLUMNS
 from gammatlas.sources.sinks import write_parquet
-from gammatlas.sources.tables import Source, read_archive, read_table, reads_spectra
+from gammatlas.sources.tables import Source, read_archive_beside_uploads, read_table, reads_spectra
 from gammatlas.sources.versioned import VersionedTable
 from gammatlas.sources.workspace import materialize, output_folder
 
@@ -51,7 +51,8 @@ def merge_uploads_into_archive(
 ) -> DataFrame:
     """Upsert late, resent and corrected uploads into a stored archive, by detector and second."""
     table = VersionedTable(spark, output_folder(spark, output, "archive"), "utc_day")
-    archive.create_archive(table, read_archive(spark, source))
+    if not table.has():
+        archive.create_archive(table, read_archive_beside_uploads(spark, source))
     archive.merge_uploads(table, read_table(spark, source, "upload_lines"))
     return table.read().select(*READING_COLUMNS, "origin")
 
@@ -65,6 +66,7 @@ def incremental_heatmap_update(
     cells = VersionedTable(spark, files.join(output, "cells"))
     ledger = VersionedTable(spark, files.join(output, "ledger"), "update_no")
     heatmap = archive.StoredHeatmap(cells, ledger, COARSE_GRID, BACKGROUND_CAP)
-    heatmap.create(read_archive(spark, source))
+    if not cells.has():
+        heatmap.create(read_archive_beside_uploads(spark, source))
     heatmap.add(read_table(spark, source, "upload_lines"), updates)
     return heatmap.read()

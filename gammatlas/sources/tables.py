@@ -83,6 +83,13 @@ def read_archive(spark: SparkSession, source: Source) -> DataFrame:
     return read_table(spark, source, "readings")
 
 
+def read_archive_beside_uploads(spark: SparkSession, source: Source) -> DataFrame:
+    """The archive for a job whose main table is the uploads, which must not pass for both."""
+    if locate(spark, source, "readings") == locate(spark, source, "upload_lines"):
+        raise MissingTable("the table readings needs a path of its own beside the uploads")
+    return read_archive(spark, source)
+
+
 def read_weather(spark: SparkSession, source: Source) -> DataFrame:
     """The weather notes. They are optional: without the table, no day has any."""
     try:

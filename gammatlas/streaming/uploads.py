@@ -12,7 +12,7 @@ from gammatlas.operators.uploads import LINE, OK, judged_lines, rejected_lines,
 from gammatlas.presets import BACKGROUND_CAP, CAMPUS, COARSE_GRID
 from gammatlas.sources import files
 from gammatlas.sources.schemas import READING_COLUMNS
-from gammatlas.sources.tables import Source, read_archive, reads_spectra
+from gammatlas.sources.tables import Source, read_archive_beside_uploads, reads_spectra
 from gammatlas.sources.versioned import VersionedTable
 from gammatlas.sources.workspace import materialize_and_measure, output_folder
 from gammatlas.streaming.runner import Schedule, keep_current, read_stream, run
@@ -57,7 +57,7 @@ def stream_background_alarms(
 ) -> DataFrame:
     """Append the uploads that are alarms against the archive's background map to a table."""
     output = output_folder(spark, output, "stream_background_alarms")
-    archive = extract(read_archive(spark, source), CAMPUS, cap=BACKGROUND_CAP)
+    archive = extract(read_archive_beside_uploads(spark, source), CAMPUS, cap=BACKGROUND_CAP)
     cells = archive.withColumns(COARSE_GRID.cell()).groupBy(*CELL).agg(*gamma_totals())
     cells, overall = materialize_and_measure(cells, pooled_mean())
     background = F.coalesce(F.col("gamma_sum") / F.col("n_readings"), F.lit(overall))

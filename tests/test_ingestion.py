@@ -4,9 +4,10 @@ import pytest
 
 from gammatlas.plain_sql import statements
 from gammatlas.plans import ingestion
+from gammatlas.sources.tables import MissingTable
 from gammatlas.sources.versioned import VersionedTable
 from tests.awkward import awkward_tables
-from tests.support import NOON, Stopped, assert_matches_sql, crashing
+from tests.support import NOON, Reading, Stopped, assert_matches_sql, crashing
 
 SQL = statements()
 
@@ -39,6 +40,16 @@ def test_an_older_upload_may_come_in_a_later_run(spark, awkward, tables, tmp_pat
     assert_matches_sql(result, awkward, SQL[job.__name__])
 
 
+def test_bare_uploads_update_an_archive_but_cannot_found_one(spark, tables, tmp_path):
+    uploads, archive = tmp_path / "one.csv", str(tmp_path / "archive")
+    uploads.write_text(f"A,40.1,-88.2,43,0,{NOON}")
+    with pytest.raises(MissingTable):
+        ingestion.merge_uploads_into_archive(spark, str(uploads), archive)
+    ingestion.merge_uploads_into_archive(spark, tables(readings=[Reading()] * 2), archive)
+    merged = ingestion.merge_uploads_into_archive(spark, str(uploads), archive)
+    assert merged.collect() == [("A", 40.1, -88.2, 43, 0, NOON, "updated")]
+
+
 def test_a_folder_of_csv_files_is_stored_by_day_with_a_quarantine(spark, tmp_path):
     uploads, output = tmp_path / "uploads", tmp_path / "out"
     uploads.mkdir()
