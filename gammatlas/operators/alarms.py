@@ -18,8 +18,9 @@ from gammatlas.functions.counts import (
 from gammatlas.functions.numeric import quotient
 from gammatlas.geometry import CELL, Grid
 from gammatlas.operators.histograms import count_where, group_mean, histogram
+from gammatlas.operators.lookup import Lookup
 from gammatlas.operators.summaries import gamma_totals, with_statistics
-from gammatlas.sources.workspace import materialize, materialize_and_measure
+from gammatlas.sources.workspace import materialize_and_measure
 
 
 def above_poisson_trigger(
@@ -139,7 +140,7 @@ def above_rolling_baseline(readings: DataFrame, lookback_s: int, min_baseline: i
         .where(exceeds("peak", "baseline_gamma"))
         .select(*second, "n_baseline", "baseline_gamma")
     )
-    in_those_seconds = readings.join(materialize(alarming_seconds), second)
+    in_those_seconds = Lookup(alarming_seconds, second).join(readings)
     return in_those_seconds.where(exceeds("gamma_cps", "baseline_gamma"))
 
 

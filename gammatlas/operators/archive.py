@@ -7,6 +7,7 @@ from gammatlas.functions.numeric import quotient
 from gammatlas.geometry import CELL, Grid
 from gammatlas.operators.cleaning import with_utc_day
 from gammatlas.operators.filters import extract
+from gammatlas.operators.lookup import Lookup
 from gammatlas.operators.summaries import gamma_totals, statistic
 from gammatlas.operators.uploads import LINE, OK, judged_lines, rejected_lines, valid_lines
 from gammatlas.sources.schemas import READING_COLUMNS
@@ -56,24 +57,21 @@ def merge_uploads(archive: VersionedTable, lines: DataFrame) -> None:
     """
     upload = F.struct(F.struct(*_UPLOAD_ORDER).alias("upload"), *READING_COLUMNS)
     latest = valid_lines(lines).groupBy(*_SECOND).agg(F.max(upload).alias("latest"))
-    winners = materialize(with_utc_day(latest.select("latest.*")))
-    days = archive.partitions_of(winners)
+    winners = Lookup(with_utc_day(latest.select("latest.*")), _SECOND)
+    days = archive.partitions_of(winners.table)
     stored = archive.read(days)
 
     held = (
-        stored.join(winners, _SECOND, "semi")
+        winners.join(stored, "semi")
         .groupBy(*_SECOND)
         .agg(F.max("upload").alias("held_upload"), F.max("origin").alias("held_origin"))
     )
     origin = F.when(F.col("held_origin") != "inserted", "updated").otherwise("inserted")
-    changes = materialize(
-        winners.join(held, _SECOND, "left")
-        .where(F.isnull("held_upload") | (F.col("upload") > F.col("held_upload")))
-        .withColumn("origin", origin)
-        .select(*stored.columns)
-    )
-    if not changes.isEmpty():
-        archive.replace(changes.unionByName(stored.join(changes, _SECOND, "anti")), days)
+    is_newer = F.isnull("held_upload") | (F.col("upload") > F.col("held_upload"))
+    newer = winners.table.join(held, _SECOND, "left").where(is_newer).withColumn("origin", origin)
+    changes = Lookup(newer.select(*stored.columns), _SECOND)
+    if not changes.table.isEmpty():
+        archive.replace(changes.table.unionByName(changes.join(stored, "anti")), days)
 
 
 class StoredHeatmap:
@@ -95,7 +93,8 @@ class StoredHeatmap:
         """Apply the files not seen before, in so many updates by their time of arrival."""
         self._catch_up()
         if self._ledger.has():
-            lines = lines.join(self._ledger.read().select("file_name"), "file_name", "anti")
+            applied = self._ledger.read().select("file_name").distinct()
+            lines = Lookup(applied, ["file_name"]).join(lines, "anti")
         files = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         files = files.withColumn("arrival_s", F.timestamp_diff("SECOND", epoch, "received_at"))

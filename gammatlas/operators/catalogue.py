@@ -15,6 +15,7 @@ from gammatlas.functions.numeric import any_of, quotient
 from gammatlas.geometry import CELL, Grid, Plane
 from gammatlas.operators.components import connected_components
 from gammatlas.operators.filters import below, on_globe, valid_counts
+from gammatlas.operators.lookup import Lookup
 from gammatlas.operators.neighbours import in_adjacent_cells
 from gammatlas.operators.spectra import is_sound, total_counts
 from gammatlas.operators.summaries import gamma_totals, with_statistics
@@ -72,14 +73,10 @@ def catalogue_sources(
     dated = with_weather(records.withColumn("utc_day", clock.utc_day()), weather, UNKNOWN)
     records, typical = materialize_and_measure(dated, F.avg(background_count(cap)))
     factors = _factors(below(records, cap), typical)
-    adjusted = (
-        records.join(factors, ["detector_id", "weather"], "left")
-        .fillna({"factor": 1.0})
-        .withColumns(grid.cell())
-    )
+    adjusted = factors.join(records, "left").fillna({"factor": 1.0}).withColumns(grid.cell())
     levels = _place_levels(adjusted, F.lit(typical) * rules.stonework_ratio)
     judged = (
-        adjusted.join(levels, list(CELL), "left")
+        levels.join(adjusted, "left")
         .withColumn("usual", F.greatest("level", F.lit(typical)) * F.col("factor"))
         .withColumn("is_alarm", exceeds("gamma_cps", "usual", rules.sigmas))
     )
@@ -87,19 +84,20 @@ def catalogue_sources(
     return sources.where(F.col("n_alarms") >= rules.min_alarms)
 
 
-def _factors(background: DataFrame, typical: float | None) -> DataFrame:
+def _factors(background: DataFrame, typical: float | None) -> Lookup:
     """The `factor` by which each kind of weather and each detector raise the typical count."""
-    totals = materialize(background.groupBy("detector_id", "weather").agg(*gamma_totals()))
+    causes = ["weather", "detector_id"]
+    totals = materialize(background.groupBy(*causes).agg(*gamma_totals()))
     seen = F.sum(F.col("gamma_sum") / typical) + _PRIOR_READINGS
     expected = F.sum(F.col("n_readings") * F.col("factor")) + _PRIOR_READINGS
     factors = totals.withColumn("factor", F.lit(1.0))
-    for cause in ("weather", "detector_id"):
+    for cause in causes:
         compared = with_statistics(factors, {"ratio": seen / expected}, by=[cause])
         factors = compared.withColumn("factor", F.col("factor") * F.col("ratio")).drop("ratio")
-    return materialize(factors.select("detector_id", "weather", "factor"))
+    return Lookup(factors.select(*causes, "factor"), causes)
 
 
-def _place_levels(records: DataFrame, ceiling: Column) -> DataFrame:
+def _place_levels(records: DataFrame, ceiling: Column) -> Lookup:
     """Per cell, the highest `level` in or beside it that holds on most days, as stonework's does.
 
     Taking in the neighbours forgives a position that is a few metres off. A cell seen on one day
@@ -113,12 +111,9 @@ def _place_levels(records: DataFrame, ceiling: Column) -> DataFrame:
         .agg(F.least(lower_median, ceiling).alias("level"), F.count("*").alias("n_days"))
         .withColumn("home", F.struct(*CELL))
     )
-    return materialize(
-        in_adjacent_cells(levels, CELL)
-        .where((F.col("n_days") > 1) | (F.col("home") == F.struct(*CELL)))
-        .groupBy(*CELL)
-        .agg(F.max("level").alias("level"))
-    )
+    applies = (F.col("n_days") > 1) | (F.col("home") == F.struct(*CELL))
+    offered = in_adjacent_cells(levels, CELL).where(applies)
+    return Lookup(offered.groupBy(*CELL).agg(F.max("level").alias("level")), CELL)
 
 
 def _without_faults(judged: DataFrame, rules: SearchRules) -> DataFrame:
@@ -131,8 +126,7 @@ def _without_faults(judged: DataFrame, rules: SearchRules) -> DataFrame:
     alarms = materialize(alarms.distinct())
     is_high_everywhere = F.count_if("is_alarm") >= rules.faulty_share * F.count("*")
     faulty = (
-        timed.join(alarms, shift, "semi")
-        .groupBy(*shift, *CELL)
+        timed.groupBy(*shift, *CELL)
         .agg(F.max("is_alarm").alias("is_alarm"))
         .groupBy(*shift)
         .agg(((F.count("*") >= rules.faulty_cells) & is_high_everywhere).alias("is_faulty"))
@@ -140,7 +134,8 @@ def _without_faults(judged: DataFrame, rules: SearchRules) -> DataFrame:
     )
     is_repeated = any_of(F.min(name) < F.max(name) for name in ("detector_id", "epoch_s"))
     repeated = alarms.groupBy(*voxel).agg(is_repeated.alias("is_repeated")).where("is_repeated")
-    return materialize(alarms.join(faulty, shift, "anti").join(repeated, voxel, "semi"))
+    from_sound_detectors = Lookup(faulty, shift).join(alarms, "anti")
+    return Lookup(repeated, voxel).join(from_sound_detectors, "semi")
 
 
 def _with_source(sightings: DataFrame, rules: SearchRules) -> DataFrame:
@@ -153,7 +148,8 @@ def _with_source(sightings: DataFrame, rules: SearchRules) -> DataFrame:
     placed = sightings.withColumns(axes).withColumn("vertex", vertex)
     occupied = placed.select(*axes, "vertex").distinct()
     touching = in_adjacent_cells(occupied, list(axes)).join(occupied, list(axes), "semi")
-    linked = placed.join(connected_components(touching.select("vertex", vertex)), "vertex", "left")
+    components = connected_components(touching.select("vertex", vertex))
+    linked = Lookup(components, ["vertex"]).join(placed, "left")
     return linked.withColumn("source", F.coalesce("component", "vertex"))
 
 

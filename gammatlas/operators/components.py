@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from gammatlas.operators.blocks import Block, Blocking, map_blocks
 from gammatlas.operators.groups import Arrays, map_groups
+from gammatlas.operators.lookup import Lookup
 from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 BLOCK_NODES = 128
@@ -89,22 +90,20 @@ def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
         return F.struct(F.xxhash64(vertex, F.lit(depth)).alias("hash"), F.col(vertex).alias("id"))
 
     least = F.least(ranked("a"), ranked("b")).alias("least")
-    leaders = materialize(
+    leaders = Lookup(
         edges.select(F.explode(F.array("a", "b")).alias("vertex"), least)
         .groupBy("vertex")
-        .agg(F.min("least")["id"].alias("leader"))
+        .agg(F.min("least")["id"].alias("leader")),
+        ["vertex"],
     )
     for end in ("a", "b"):
-        edges = edges.join(leaders.toDF(end, "leader"), end).withColumn(end, F.col("leader"))
-        edges = edges.drop("leader")
+        led = leaders.join(edges.withColumnRenamed(end, "vertex"))
+        edges = led.withColumnRenamed("leader", end).drop("vertex")
     of_leaders = _components(edges, task_edges, depth + 1).toDF("leader", "group")
-    groups = materialize(
-        leaders.join(of_leaders, "leader", "left").select(
-            "vertex", F.coalesce("group", "leader").alias("group")
-        )
-    )
+    grouped = Lookup(of_leaders, ["leader"]).join(leaders.table, "left")
+    groups = materialize(grouped.select("vertex", F.coalesce("group", "leader").alias("group")))
     names = groups.groupBy("group").agg(F.min("vertex").alias("component"))
-    return groups.join(names, "group").drop("group")
+    return Lookup(names, ["group"]).join(groups).drop("group")
 
 
 def _finish(_: dict, edges: Arrays) -> Arrays:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.geometry import Plane
+from gammatlas.operators.lookup import Lookup
 from gammatlas.sources.workspace import materialize
 
 _ALARM = ["detector_id", "epoch_s", "lat", "lon"]
@@ -35,7 +36,7 @@ def corroborate(alarms: DataFrame, plane: Plane, radius_m: float, within_s: int)
         *(F.max(axis).alias(f"{axis}_high") for axis in _AXES),
     )
     voxels = visits.groupBy(*_VOXEL).agg((F.count("*") > 1).alias("is_shared"))
-    judged = distinct.join(voxels, _VOXEL)
+    judged = Lookup(voxels.where("is_shared"), _VOXEL).join(distinct, "left").fillna(False)
 
     def gap(axis: str) -> Column:
         value = F.col(axis)

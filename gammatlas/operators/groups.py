@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
+from gammatlas.operators.lookup import Lookup
 from gammatlas.session import shuffle_width
 
 Arrays = dict[str, np.ndarray]
@@ -104,15 +105,13 @@ def slice_groups(
 
     Both sides get the slice number in column `name`. Every slice receives a copy of the group's
     `partner` rows; partner rows whose group has no crowded rows are not needed and left out.
+    No key may be null.
     """
-    keys = list(keys)
-    sizes = crowded.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("n_slices"))
-    dealt = crowded.join(sizes, keys).withColumn(
-        name, F.pmod(F.xxhash64(*crowded.columns), "n_slices")
-    )
-    copied = partner.join(sizes, keys).withColumn(
-        name, F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-    )
+    n_slices = F.ceil(F.count("*") / slice_rows).alias("n_slices")
+    sizes = Lookup(crowded.groupBy(*keys).agg(n_slices), keys)
+    dealt = sizes.join(crowded).withColumn(name, F.pmod(F.xxhash64(*crowded.columns), "n_slices"))
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
+    copied = sizes.join(partner).withColumn(name, every_slice)
     return dealt.drop("n_slices"), copied.drop("n_slices")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gammatlas.functions.counts import SIGMAS, poisson_trigger, weighted_mean
 from gammatlas.functions.numeric import ColumnOrName, as_column
+from gammatlas.operators.lookup import Lookup
 
 TUKEY_FENCE = 1.5
 
@@ -76,7 +77,7 @@ def below_caps(readings: DataFrame, caps: DataFrame, by: Sequence[str]) -> DataF
     """The readings strictly below the `cap` of their group, or below the one cap without `by`."""
     if not by:
         return readings.where(F.col("gamma_cps") < caps.select("cap").scalar())
-    capped = readings.join(caps.select(*by, "cap"), list(by))
+    capped = Lookup(caps.select(*by, "cap"), by).join(readings)
     return capped.where(F.col("gamma_cps") < F.col("cap")).select(*readings.columns)
 
 

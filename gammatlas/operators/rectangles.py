@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gammatlas.functions.numeric import is_finite
 from gammatlas.operators.groups import Arrays, answer_targets, slice_groups
+from gammatlas.operators.lookup import Lookup
 from gammatlas.operators.rasters import running_totals
 from gammatlas.sources.workspace import materialize
 
@@ -102,12 +103,9 @@ def _count_in_middle(
         for row, flip in ((F.col("last_row") - 1, 1), (F.col("first_row"), -1))
     )
     spans = F.col("last_column") - F.col("first_column"), F.col("last_row") - F.col("first_row")
-    signed = (
-        rectangles.where(F.least(*spans) > 1)
-        .select("*", F.inline(F.array(*corners)))
-        .join(totals, ["column", "row"])
-        .select(*rectangles.columns, (F.col("sign") * F.col("weight")).alias("n_points"))
-    )
+    asked = rectangles.where(F.least(*spans) > 1).select("*", F.inline(F.array(*corners)))
+    found = Lookup(totals, ["column", "row"]).join(asked)
+    signed = found.select(*rectangles.columns, (F.col("sign") * F.col("weight")).alias("n_points"))
     return signed.union(rectangles.withColumn("n_points", F.lit(0)))
 
 

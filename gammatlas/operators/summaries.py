@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from gammatlas.functions import clock
 from gammatlas.functions.counts import SIGMAS, poisson_trigger
-from gammatlas.functions.numeric import all_of
 from gammatlas.operators.filters import for_detector, identified
+from gammatlas.operators.lookup import Lookup
 from gammatlas.operators.ranking import top
 
 
@@ -24,11 +24,10 @@ def with_statistics(
     """Add named aggregates of a row's group, or of all rows, without gathering any group."""
     if not by:
         return rows.withColumns({name: statistic(rows, agg) for name, agg in aggregates.items()})
-    keys = {f"group_{name}": F.col(name) for name in by}
-    groups = rows.withColumns(keys).groupBy(*keys)
-    values = groups.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    same_group = all_of(key.eqNullSafe(F.col(name)) for name, key in keys.items())
-    return rows.join(values, same_group).drop(*keys)
+    # Inside a struct, a null key joins like any other value.
+    keyed = rows.withColumn("group_key", F.struct(*by))
+    values = keyed.groupBy("group_key").agg(*(agg.alias(name) for name, agg in aggregates.items()))
+    return Lookup(values, ["group_key"]).join(keyed).drop("group_key")
 
 
 def gamma_totals() -> list[Column]:

@@ -11,6 +11,7 @@ from gammatlas.operators.corroboration import corroborate
 from gammatlas.operators.filters import extract, identified
 from gammatlas.operators.kriging.local import krige_nearby
 from gammatlas.operators.kriging.model import mesh_samples
+from gammatlas.operators.lookup import Lookup
 from gammatlas.presets import (
     ALL_TIME,
     BACKGROUND_CAP,
@@ -82,7 +83,7 @@ def kriged_background_alarms(
         .where((F.col("prediction") >= 1) & exceeds("peak", "prediction"))
         .select("lat", "lon", F.col("prediction").alias("background"))
     )
-    at_those_positions = tested.join(materialize(alarming), ["lat", "lon"])
+    at_those_positions = Lookup(alarming, ["lat", "lon"]).join(tested)
     found = at_those_positions.where(exceeds("gamma_cps", "background"))
     return found.select(*_READING, "background")
 

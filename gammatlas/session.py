@@ -16,6 +16,7 @@ def build_session(name: str = "gammatlas", local_cores: int | None = None) -> Sp
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     )
     if local_cores:
         builder = (

@@ -6,14 +6,16 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gammatlas.cli import JOBS
-from gammatlas.operators import boxes
+from gammatlas.operators import lookup
 from gammatlas.operators.components import connected_components, label_touching, least_linked
 from gammatlas.operators.rectangles import count_points
 from gammatlas.plain_sql import statements
+from gammatlas.session import defaults
 from gammatlas.sources.tables import read_table
-from tests.support import NOON, Reading, assert_matches_sql
+from tests.support import NOON, Reading, assert_matches_sql, assert_same_rows
 
 SQL = statements()
 
@@ -92,7 +94,36 @@ def test_sparse_alarms_are_confirmed_across_voxel_borders(spark, tables):
     assert_matches_sql(result, folder, SQL["corroborated_alarms"])
 
 
-@pytest.mark.parametrize("job", ["zone_assignment", "alarm_threshold_sweep"])
-def test_boxes_too_large_to_broadcast_are_shuffled(spark, awkward, monkeypatch, job):
-    monkeypatch.setattr(boxes, "BROADCAST_BYTES", 0)
+@pytest.fixture
+def nothing_is_small(monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_flood_of_copies_is_joined_by_many_tasks(spark, how):
+    number = F.col("id")
+    key = F.when(number % 3 == 0, 8).when(number % 3 == 1, number).cast("int")
+    rows = spark.range(30_000, numPartitions=32).select(key.alias("key"))
+    table = spark.range(0, 30_000, 2).select(number.alias("key"), (-number).alias("value"))
+    with defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup.Lookup(table, ["key"]).join(rows, how)
+        per_task = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert per_task.max() < per_task.sum() / 3
+    assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    "job",
+    [
+        "alarm_threshold_sweep",
+        "corroborated_alarms",
+        "merge_uploads_into_archive",
+        "points_in_rectangles",
+        "rolling_baseline_alarms",
+        "zone_assignment",
+    ],
+)
+def test_tables_too_large_to_broadcast_are_shuffled(spark, awkward, job):
     assert_matches_sql(JOBS[job](spark, awkward), awkward, SQL[job])
