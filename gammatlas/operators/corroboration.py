@@ -31,10 +31,9 @@ def corroborate(alarms: DataFrame, plane: Plane, radius_m: float, within_s: int)
         .agg(F.max("gamma_cps").alias("peak_gamma"))
         .withColumns({f"{axis}_voxel": F.floor(F.col(axis) / side[axis]) for axis in _AXES})
     )
-    visits = distinct.groupBy(*_VOXEL, F.col("detector_id").alias("witness")).agg(
-        *(F.min(axis).alias(f"{axis}_low") for axis in _AXES),
-        *(F.max(axis).alias(f"{axis}_high") for axis in _AXES),
-    )
+    bounds = [F.min(axis).alias(f"{axis}_low") for axis in _AXES]
+    bounds += [F.max(axis).alias(f"{axis}_high") for axis in _AXES]
+    visits = distinct.groupBy(*_VOXEL, F.col("detector_id").alias("witness")).agg(*bounds)
     voxels = visits.groupBy(*_VOXEL).agg((F.count("*") > 1).alias("is_shared"))
     judged = Lookup(voxels.where("is_shared"), _VOXEL).join(distinct, "left").fillna(False)
 
@@ -55,15 +54,14 @@ def corroborate(alarms: DataFrame, plane: Plane, radius_m: float, within_s: int)
 
     in_reach = (plane.length(gap("lat"), gap("lon")) <= radius_m) & (gap("epoch_s") <= within_s)
     leads = (
-        lone.join(announced, _DISTRICT)
+        Lookup(announced, _DISTRICT)
+        .join(lone)
         .where((F.col("witness") != F.col("detector_id")) & in_reach)
         .select(*_ALARM, F.struct(*_VOXEL, F.col("witness").alias("detector_id")).alias("lead"))
     )
     # A voxel lasts no longer than the reach, so a stop's first and last second stand for all.
-    stops = distinct.groupBy(F.struct(*_VOXEL, "detector_id").alias("visit"), "lat", "lon").agg(
-        *(F.min(axis).alias(f"{axis}_low") for axis in _AXES),
-        *(F.max(axis).alias(f"{axis}_high") for axis in _AXES),
-    )
+    visit = F.struct(*_VOXEL, "detector_id").alias("visit")
+    stops = distinct.groupBy(visit, "lat", "lon").agg(*bounds)
     witnessed = (
         leads.join(stops.drop("lat", "lon"), (F.col("lead") == F.col("visit")) & in_reach, "semi")
         .select(*_ALARM, F.lit(True).alias("is_witnessed"))

@@ -1,4 +1,4 @@
-"""Joining rows, of which a single key may hold any share, to a table with one row per key.
+"""Joining rows, of which a single key may hold any share, to a table with few rows per key.
 
 Adaptive execution is no safeguard here. It judges partitions by their compressed size, so it
 overlooks a flood of copies, and it cannot split a join against a fresh aggregate.
@@ -23,35 +23,39 @@ _BUCKETS_PER_TASK = 8
 
 
 class Lookup:
-    """A `table` with one row per value of `keys`, computed once and measured."""
+    """A `table` with few rows per value of `keys`, computed once and measured."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.table, self._bytes = materialize_and_measure(table, F.sum(_row_bytes(table)))
         self._keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """An 'inner', 'left', 'semi' or 'anti' join of `rows` to the table.
-
-        A small table is broadcast. For a large one, a pass over the keys of `rows` finds the
-        crowded ones. Their rows are dealt to several tasks, each with a copy of the table's row.
-        """
+        """Join `rows` to the table: by a broadcast if it is small, and else by `salted_join`."""
         if (self._bytes or 0) <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self._keys, how)
-        n_salts = self._salts_per_key(rows)
-        # Copies are alike in every column, but still lie in different partitions.
-        dealt = rows.withColumn("salt", F.spark_partition_id() % n_salts)
-        copied = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        return dealt.join(copied.hint("merge"), [*self._keys, "salt"], how).drop("salt")
-
-    def _salts_per_key(self, rows: DataFrame) -> Column:
-        """Into how many parts a key's hash bucket must go for none to be twice the usual size."""
-        n_buckets = _BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)
-        typed_keys = (F.col(key).cast(self.table.schema[key].dataType) for key in self._keys)
-        bucket = F.pmod(F.hash(*typed_keys), F.lit(n_buckets))
-        counts = dict(rows.groupBy(bucket).count().collect())
-        fair_share = max(2 * sum(counts.values()) / n_buckets, 1)
-        salts = (math.ceil(counts.get(number, 1) / fair_share) for number in range(n_buckets))
-        return double_array(salts)[bucket].cast("int")
+        return salted_join(rows, self.table, self._keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An 'inner', 'left', 'semi' or 'anti' join that no crowded key of `rows` can hold up.
+
+    A first pass counts the rows in a fixed number of hash buckets. A bucket of more than twice the
+    usual size is dealt to several tasks, each with a copy of its part of the table.
+    """
+    n_buckets = _BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)
+    typed_keys = (F.col(key).cast(table.schema[key].dataType) for key in keys)
+    bucket = F.pmod(F.hash(*typed_keys), F.lit(n_buckets))
+    counts = dict(rows.groupBy(bucket).count().collect())
+    part_rows = max(2 * sum(counts.values()) / n_buckets, 1)
+    parts = (math.ceil(counts.get(number, 1) / part_rows) for number in range(n_buckets))
+    n_salts = double_array(parts)[bucket].cast("int")
+
+    # Copies are alike in every column, but still lie in different partitions.
+    dealt = rows.withColumn("salt", F.spark_partition_id() % n_salts)
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -25,8 +25,7 @@ def join_zones(points: DataFrame, zones: DataFrame) -> DataFrame:
     entries = _cells_of(_outlines(zones))
     name_bytes = F.coalesce(F.octet_length("zone_name"), F.lit(0))
     row_bytes = _ENTRY_BYTES + name_bytes + F.size("edges").cast("long") * _EDGE_BYTES
-    is_inside = F.col("is_interior") | _encloses(F.col("edges"), F.col("lat"), F.col("lon"))
-    matched = BoxIndex(entries, (_LAT, _LON), row_bytes).join(points, is_inside)
+    matched = BoxIndex(entries, (_LAT, _LON), _cell_contains, row_bytes).join(points)
     return matched.select("zone_id", "zone_name", *points.columns)
 
 
@@ -93,6 +92,10 @@ def _cells_of(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _cell_contains(lat: Column, lon: Column) -> Column:
+    return F.col("is_interior") | _encloses(F.col("edges"), lat, lon)
+
+
 def _encloses(edges: Column, lat: Column, lon: Column) -> Column:
     """Whether a ray east from a point crosses an odd number of edges, and starts on none."""
 

@@ -116,10 +116,18 @@ def query(folder: str, sql: str) -> pd.DataFrame:
 def assert_matches_sql(result, folder: str, sql: str) -> None:
     """Check a Spark result's columns, types and rows against a DuckDB statement."""
     with connect(folder, sql) as connection:
-        expected = connection.sql(sql)
-        actual = connection.from_arrow(result.toArrow())
+        expected, actual = connection.sql(sql), connection.from_arrow(result.toArrow())
         assert (actual.columns, actual.types) == (expected.columns, expected.types)
-        assert_same_rows(actual.fetchall(), expected.fetchall())
+        # Rows that agree to eleven digits cancel here, which leaves few to compare one by one.
+        columns = ", ".join(
+            f"printf('%.10e', \"{name}\")::DOUBLE" if kind == "DOUBLE" else f'"{name}"'
+            for name, kind in zip(actual.columns, actual.types)
+        )
+        actual.select(columns).create("actual")
+        expected.select(columns).create("expected")
+        surplus = connection.sql("FROM actual EXCEPT ALL FROM expected").fetchall()
+        missing = connection.sql("FROM expected EXCEPT ALL FROM actual").fetchall()
+    assert_same_rows(surplus, missing)
 
 
 def assert_same_rows(actual, expected) -> None:
