@@ -1,71 +1,112 @@
 """Finding out whether a second detector saw the same thing, without pairing up all alarms."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.geometry import Plane
 from gammatlas.operators.lookup import Lookup
-from gammatlas.sources.workspace import materialize
+from gammatlas.operators.neighbours import distance_bounds
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 _ALARM = ["detector_id", "epoch_s", "lat", "lon"]
-_AXES = ("lat", "lon", "epoch_s")
-_VOXEL = [f"{axis}_voxel" for axis in _AXES]
-_DISTRICT = [f"{axis}_district" for axis in _AXES]
+
+# The axes of space and time, with the columns that bound some alarms on each.
+_BOUNDS = {"lat": ("south", "north"), "lon": ("west", "east"), "epoch_s": ("first_s", "last_s")}
 
 # A district is this many times the reach wide, so that most visits are announced in few of them.
 _DISTRICT_REACHES = 3
 
+# A visit with more alarms is not searched, but divided into four by four parts.
+_SEARCHED_ALARMS = 256
+_MAX_DIVISIONS = 12
+
 
 def corroborate(alarms: DataFrame, plane: Plane, radius_m: float, within_s: int) -> DataFrame:
     """Each distinct alarm with its `peak_gamma`, and `confirmed` if another detector's is near.
 
     Space and time are cut into voxels so small that any two alarms in one are near each other. A
-    voxel with two detectors therefore confirms all its alarms at once, which settles every crowd.
-    The alarms of lone detectors look up the visits of others by their bounding boxes, and only
-    those that come in reach are searched, up to the first witness.
+    voxel with two detectors therefore confirms all its alarms at once. The alarms of lone detectors
+    look up the visits of others by their bounding boxes, and search only those in reach.
     """
-    reach = {"lat": radius_m / plane.lat_m, "lon": radius_m / plane.lon_m, "epoch_s": within_s}
-    side = {"lat": reach["lat"] / 1.5, "lon": reach["lon"] / 1.5, "epoch_s": within_s}
-    distinct = materialize(
-        alarms.groupBy(*_ALARM)
-        .agg(F.max("gamma_cps").alias("peak_gamma"))
-        .withColumns({f"{axis}_voxel": F.floor(F.col(axis) / side[axis]) for axis in _AXES})
-    )
-    bounds = [F.min(axis).alias(f"{axis}_low") for axis in _AXES]
-    bounds += [F.max(axis).alias(f"{axis}_high") for axis in _AXES]
-    visits = distinct.groupBy(*_VOXEL, F.col("detector_id").alias("witness")).agg(*bounds)
-    voxels = visits.groupBy(*_VOXEL).agg((F.count("*") > 1).alias("is_shared"))
-    judged = Lookup(voxels.where("is_shared"), _VOXEL).join(distinct, "left").fillna(False)
-
-    def gap(axis: str) -> Column:
-        value = F.col(axis)
-        return F.greatest(F.col(f"{axis}_low") - value, value - F.col(f"{axis}_high"), F.lit(0))
-
-    def district(axis: str, value: Column) -> Column:
-        return F.floor(value / (_DISTRICT_REACHES * reach[axis]))
-
-    lone, announced = judged.where(~F.col("is_shared")).select(*_ALARM), visits
-    for axis, name in zip(_AXES, _DISTRICT):
-        margin = 1.001 * reach[axis]
-        ends = F.col(f"{axis}_low") - margin, F.col(f"{axis}_high") + margin
-        districts = F.sequence(*(district(axis, end) for end in ends))
-        announced = announced.withColumn(name, F.explode(districts))
-        lone = lone.withColumn(name, district(axis, F.col(axis)))
-
-    in_reach = (plane.length(gap("lat"), gap("lon")) <= radius_m) & (gap("epoch_s") <= within_s)
-    leads = (
-        Lookup(announced, _DISTRICT)
-        .join(lone)
-        .where((F.col("witness") != F.col("detector_id")) & in_reach)
-        .select(*_ALARM, F.struct(*_VOXEL, F.col("witness").alias("detector_id")).alias("lead"))
-    )
-    # A voxel lasts no longer than the reach, so a stop's first and last second stand for all.
-    visit = F.struct(*_VOXEL, "detector_id").alias("visit")
-    stops = distinct.groupBy(visit, "lat", "lon").agg(*bounds)
-    witnessed = (
-        leads.join(stops.drop("lat", "lon"), (F.col("lead") == F.col("visit")) & in_reach, "semi")
-        .select(*_ALARM, F.lit(True).alias("is_witnessed"))
-        .distinct()
+    reach = _Reach(plane, radius_m, within_s)
+    distinct = materialize(alarms.groupBy(*_ALARM).agg(F.max("gamma_cps").alias("peak_gamma")))
+    in_voxels = distinct.withColumn("voxel", F.struct(*reach.voxel()))
+    is_shared = (F.min("detector_id") < F.max("detector_id")).alias("is_shared")
+    shared = in_voxels.groupBy("voxel").agg(is_shared).where("is_shared")
+    marked = Lookup(shared, ["voxel"]).join(in_voxels, "left")
+
+    witnessed = _witnessed(marked.where(F.isnull("is_shared")).select(*_ALARM), distinct, reach)
+    confirmed = F.coalesce("is_shared", "is_witnessed", F.lit(False)).alias("confirmed")
+    return marked.join(witnessed, _ALARM, "left").select(*_ALARM, "peak_gamma", confirmed)
+
+
+class _Reach:
+    """How near two alarms must be, and the cells of space and time that follow from it."""
+
+    def __init__(self, plane: Plane, radius_m: float, within_s: int):
+        self.near_m, self.far_m = distance_bounds(plane)
+        self.on = dict(zip(_BOUNDS, (radius_m / plane.lat_m, radius_m / plane.lon_m, within_s)))
+        # A voxel lasts no longer than the reach, so its first and last second stand for all.
+        in_time = F.col("epoch_s").between(F.col("first_s") - within_s, F.col("last_s") + within_s)
+        self.meets_bounds = (self.near_m <= radius_m) & in_time
+
+    def voxel(self, divisions: int = 0) -> list[Column]:
+        """An alarm's voxel, or its part of it after so many divisions of the ground."""
+        parts = {"lat": 1.5 * 4**divisions, "lon": 1.5 * 4**divisions, "epoch_s": 1}
+        return [F.floor(F.col(a) / self.on[a] * parts[a]).alias(a) for a in _BOUNDS]
+
+    def visit(self, divisions: int = 0) -> Column:
+        """The key of one detector's alarms in a voxel, or in a part of it."""
+        return F.struct("detector_id", *self.voxel(divisions))
+
+    def district(self, axis: str, value: Column) -> Column:
+        """The district of a value on one axis."""
+        return F.floor(value / (_DISTRICT_REACHES * self.on[axis]))
+
+
+def _witnessed(lone: DataFrame, alarms: DataFrame, reach: _Reach) -> DataFrame:
+    """The `lone` alarms that have another detector's among `alarms` in reach.
+
+    Crowded visits are divided until they are small, and an alarm follows only the parts that may
+    hold its nearest witness. So two crowds just out of each other's reach stay cheap.
+    """
+    visits, crowd = materialize_and_measure(_bounded(alarms, visit=reach.visit()), F.max("n"))
+    leads, divisions = _first_leads(lone, visits, reach), 0
+    nearest_within_m = F.min(reach.far_m).over(Window.partitionBy(*_ALARM))
+    while (crowd or 0) > _SEARCHED_ALARMS and divisions < _MAX_DIVISIONS:
+        divisions += 1
+        parts = _bounded(alarms, visit=reach.visit(divisions - 1), part=reach.visit(divisions))
+        parts, crowd = materialize_and_measure(parts, F.max("n"))
+        leads = (
+            Lookup(parts, ["visit"])
+            .join(leads)
+            .where(reach.meets_bounds)
+            .withColumn("is_promising", reach.near_m <= nearest_within_m)
+            .where("is_promising")
+            .select(*_ALARM, F.col("part").alias("visit"))
+        )
+    stops = _bounded(alarms, own_visit=reach.visit(divisions), place=F.struct("lat", "lon"))
+    found = leads.join(stops, (F.col("visit") == F.col("own_visit")) & reach.meets_bounds, "semi")
+    return found.select(*_ALARM, F.lit(True).alias("is_witnessed")).distinct()
+
+
+def _first_leads(lone: DataFrame, visits: DataFrame, reach: _Reach) -> DataFrame:
+    """Each lone alarm with every `visit` of another detector whose bounds are in reach."""
+    districts = [f"{axis}_district" for axis in _BOUNDS]
+    for name, (axis, (low, high)) in zip(districts, _BOUNDS.items()):
+        margin = 1.001 * reach.on[axis]
+        ends = (reach.district(axis, end) for end in (F.col(low) - margin, F.col(high) + margin))
+        visits = visits.withColumn(name, F.explode(F.sequence(*ends)))
+        lone = lone.withColumn(name, reach.district(axis, F.col(axis)))
+    is_other = F.col("visit.detector_id") != F.col("detector_id")
+    nearby = Lookup(visits, districts).join(lone)
+    return nearby.where(is_other & reach.meets_bounds).select(*_ALARM, "visit")
+
+
+def _bounded(alarms: DataFrame, **keys: Column) -> DataFrame:
+    """Groups of alarms with their number `n` and their bounds."""
+    return alarms.groupBy(*(key.alias(name) for name, key in keys.items())).agg(
+        F.count("*").alias("n"),
+        *(F.min(axis).alias(low) for axis, (low, _) in _BOUNDS.items()),
+        *(F.max(axis).alias(high) for axis, (_, high) in _BOUNDS.items()),
     )
-    confirmed = F.coalesce("is_witnessed", "is_shared").alias("confirmed")
-    return judged.join(witnessed, _ALARM, "left").select(*_ALARM, "peak_gamma", confirmed)

@@ -137,7 +137,7 @@ def nearest(
             break
     depth = min(depth, deepest)
 
-    near_m, far_m = _distance_bounds(plane)
+    near_m, far_m = distance_bounds(plane)
     located = sites.where(GLOBE.widened(1.0).covers()).select("site_id", "lat", "lon")
     bounded = (
         in_cells(located, "lat", "lon", range(depth + 1))
@@ -174,6 +174,14 @@ def nearest(
     )
 
 
+def distance_bounds(plane: Plane) -> tuple[Column, Column]:
+    """The least and greatest distance from a row's position to the box in its side columns."""
+    beyond_lat = F.col("south") - F.col("lat"), F.col("lat") - F.col("north")
+    beyond_lon = F.col("west") - F.col("lon"), F.col("lon") - F.col("east")
+    near = plane.length(F.greatest(*beyond_lat, F.lit(0.0)), F.greatest(*beyond_lon, F.lit(0.0)))
+    return near, plane.length(F.least(*beyond_lat), F.least(*beyond_lon))
+
+
 def _pyramid(samples_in_cells: DataFrame) -> tuple[DataFrame, int]:
     """The cells with their count and bounding box, and the first level without a crowded one."""
     cells = samples_in_cells.groupBy(*_CELL).agg(
@@ -192,11 +200,3 @@ def _below_parents(cells: DataFrame, level: int) -> DataFrame:
     parent = {axis: F.shiftright(axis, _LEVEL_BITS if level else 0) for axis in _CELL[1:]}
     on_level = cells.where(F.col("level") == level).drop("level")
     return on_level.withColumns({"child": F.struct(*parent), **parent})
-
-
-def _distance_bounds(plane: Plane) -> tuple[Column, Column]:
-    """The least and greatest distance from a site to a cell's bounding box."""
-    beyond_lat = F.col("south") - F.col("lat"), F.col("lat") - F.col("north")
-    beyond_lon = F.col("west") - F.col("lon"), F.col("lon") - F.col("east")
-    near = plane.length(F.greatest(*beyond_lat, F.lit(0.0)), F.greatest(*beyond_lon, F.lit(0.0)))
-    return near, plane.length(F.least(*beyond_lat), F.least(*beyond_lon))

@@ -94,6 +94,20 @@ def test_sparse_alarms_are_confirmed_across_voxel_borders(spark, tables):
     assert_matches_sql(result, folder, SQL["corroborated_alarms"])
 
 
+def test_two_crowds_of_alarms_on_the_edge_of_each_others_reach(spark, tables):
+    chance = random.Random(12)
+
+    def alarm(detector: str, lat: float, lon: float, start_s: int) -> Reading:
+        position = chance.gauss(lat, 6e-6), chance.gauss(lon, 6e-6)
+        return Reading(detector, *position, 300, 0, start_s + chance.randrange(50))
+
+    crowds = [("A", 40.112, -88.227, NOON), ("B", 40.1122, -88.22673, NOON + 70)] * 1500
+    folder = tables(readings=[Reading()] * 9000 + [alarm(*crowd) for crowd in crowds])
+    result = JOBS["corroborated_alarms"](spark, folder)
+    assert_matches_sql(result, folder, SQL["corroborated_alarms"])
+    assert 300 < result.where("confirmed").count() < 2700
+
+
 @pytest.fixture
 def nothing_is_small(monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
