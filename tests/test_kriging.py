@@ -214,6 +214,17 @@ def test_straight_paths_cannot_determine_the_drift(spark, tables, job, n_rows, n
     assert result.filter([*MODEL, "prediction", "variance"]).isna().all(axis=None)
 
 
+def test_samples_too_far_apart_for_any_pair_get_a_pure_nugget(spark, tables):
+    steps = [(i, j) for i in range(3) for j in range(3)]
+    readings = [Reading("A", 40.11 + i / 400, -88.23 + j / 400, 30 + i**j) for i, j in steps]
+    folder = tables(readings=readings)
+    result = kriging.kriging_day_lattice(spark, folder).toPandas()
+    (model,) = set(result[MODEL].itertuples(index=False))
+    assert model.psill == 0
+    assert_sill_matches(model, day_samples(folder))
+    assert_estimates(result, brute.krige(day_samples(folder), result, model))
+
+
 def test_a_quadratic_surface_is_reproduced(spark, tables):
     def surface(i, j):
         return 20 + i * j + j * j - 2 * i
