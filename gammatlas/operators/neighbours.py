@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.geometry import GLOBE, NODE, Lattice, Mesh, Plane
+from gammatlas.operators.lookup import Lookup
 from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 # Searches are widened by this share, so that rounding cannot hide a point on their rim.
@@ -16,6 +17,7 @@ _LEVEL_BITS = 2
 _DEPTHS = (3, 6, 12)
 _LEAF_SAMPLES = 128
 _CELL = ["level", "cell_row", "cell_col"]
+_POSITION = ["lat", "lon"]
 
 
 def in_adjacent_cells(rows: DataFrame, axes: Sequence[str]) -> DataFrame:
@@ -114,10 +116,29 @@ def nearest(
 ) -> DataFrame:
     """For each `site_id`, its `k` nearest `position_samples` in reach, with `place`, `distance_m`.
 
-    The search is exact, with ties going south and then west. Every site descends a pyramid of
-    cells that know their sample count and bounding box. On each level it works out how far it can
-    possibly have to look, and drops the cells beyond. It thus meets a few cells per level, however
-    dense the samples are and however close it lies to a crowd.
+    The search is exact, with ties going south and then west. Sites at one position share it.
+    """
+    located = sites.where(GLOBE.widened(1.0).covers()).select("site_id", *_POSITION)
+    found = _search(located.select(*_POSITION).distinct(), samples, plane, k, radius_m)
+    return Lookup(found, _POSITION).join(located).drop(*_POSITION)
+
+
+def distance_bounds(plane: Plane) -> tuple[Column, Column]:
+    """The least and greatest distance from a row's position to the box in its side columns."""
+    beyond_lat = F.col("south") - F.col("lat"), F.col("lat") - F.col("north")
+    beyond_lon = F.col("west") - F.col("lon"), F.col("lon") - F.col("east")
+    near = plane.length(F.greatest(*beyond_lat, F.lit(0.0)), F.greatest(*beyond_lon, F.lit(0.0)))
+    return near, plane.length(F.least(*beyond_lat), F.least(*beyond_lon))
+
+
+def _search(
+    positions: DataFrame, samples: DataFrame, plane: Plane, k: int, radius_m: float
+) -> DataFrame:
+    """The nearest samples of distinct positions.
+
+    Every position descends a pyramid of cells that know their sample count and bounding box. On
+    each level it works out how far it can possibly have to look, and drops the cells beyond. So it
+    meets a few cells per level, however dense the samples are and however close it is to a crowd.
     """
     samples = materialize(samples)
     finest_m = radius_m * _SLACK / 2 ** (_LEVEL_BITS * _DEPTHS[-1])
@@ -138,50 +159,41 @@ def nearest(
     depth = min(depth, deepest)
 
     near_m, far_m = distance_bounds(plane)
-    located = sites.where(GLOBE.widened(1.0).covers()).select("site_id", "lat", "lon")
     bounded = (
-        in_cells(located, "lat", "lon", range(depth + 1))
+        in_cells(positions, "lat", "lon", range(depth + 1))
         .join(cells.where(F.col("n") >= k), _CELL, "left")
-        .groupBy(*located.columns)
+        .groupBy(*_POSITION)
         .agg(F.least(F.min(far_m), F.lit(float(radius_m))).alias("bound_m"))
     )
     frontier = in_adjacent_cells(in_cells(bounded, "lat", "lon", [0]), ["cell_row", "cell_col"])
 
-    by_far = Window.partitionBy("site_id").orderBy("far_m")
+    by_far = Window.partitionBy(*_POSITION).orderBy("far_m")
     enough_within_m = F.min(F.when(F.col("n_within") >= k, F.col("far_m")))
-    whole_site = by_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    all_cells = by_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for level in range(depth + 1):
         frontier = (
             frontier.join(_below_parents(cells, level), ["cell_row", "cell_col"])
             .withColumns({"near_m": near_m, "far_m": far_m})
             .where(F.col("near_m") <= F.col("bound_m"))
             .withColumn("n_within", F.sum("n").over(by_far))
-            .withColumn("bound_m", F.least("bound_m", enough_within_m.over(whole_site)))
+            .withColumn("bound_m", F.least("bound_m", enough_within_m.over(all_cells)))
             .where(F.col("near_m") <= F.col("bound_m"))
             .select(*bounded.columns, "child.*")
         )
 
     leaves = in_cells(samples, "sample_lat", "sample_lon", [depth])
     distance = plane.length(F.col("lat") - F.col("sample_lat"), F.col("lon") - F.col("sample_lon"))
-    closest_first = Window.partitionBy("site_id").orderBy("distance_m", "sample_lat", "sample_lon")
+    closest_first = Window.partitionBy(*_POSITION).orderBy("distance_m", "sample_lat", "sample_lon")
     return (
         frontier.join(leaves, ["cell_row", "cell_col"])
         .withColumn("distance_m", distance)
         .where(F.col("distance_m") <= F.col("bound_m"))
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= k)
-        .select("site_id", "place", "distance_m", *samples.columns)
+        .select(*_POSITION, "place", "distance_m", *samples.columns)
     )
 
 
-def distance_bounds(plane: Plane) -> tuple[Column, Column]:
-    """The least and greatest distance from a row's position to the box in its side columns."""
-    beyond_lat = F.col("south") - F.col("lat"), F.col("lat") - F.col("north")
-    beyond_lon = F.col("west") - F.col("lon"), F.col("lon") - F.col("east")
-    near = plane.length(F.greatest(*beyond_lat, F.lit(0.0)), F.greatest(*beyond_lon, F.lit(0.0)))
-    return near, plane.length(F.least(*beyond_lat), F.least(*beyond_lon))
-
-
 def _pyramid(samples_in_cells: DataFrame) -> tuple[DataFrame, int]:
     """The cells with their count and bounding box, and the first level without a crowded one."""
     cells = samples_in_cells.groupBy(*_CELL).agg(
