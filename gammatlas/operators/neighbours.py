@@ -119,7 +119,8 @@ def nearest(
     The search is exact, with ties going south and then west. Sites at one position share it.
     """
     located = sites.where(GLOBE.widened(1.0).covers()).select("site_id", *_POSITION)
-    found = _search(located.select(*_POSITION).distinct(), samples, plane, k, radius_m)
+    positions = located.groupBy(*_POSITION).agg(F.min("site_id").alias("position_id"))
+    found = _search(positions, samples, plane, k, radius_m)
     return Lookup(found, _POSITION).join(located).drop(*_POSITION)
 
 
@@ -134,7 +135,7 @@ def distance_bounds(plane: Plane) -> tuple[Column, Column]:
 def _search(
     positions: DataFrame, samples: DataFrame, plane: Plane, k: int, radius_m: float
 ) -> DataFrame:
-    """The nearest samples of distinct positions.
+    """The nearest samples of distinct positions, whose `position_id` sorts faster than they do.
 
     Every position descends a pyramid of cells that know their sample count and bounding box. On
     each level it works out how far it can possibly have to look, and drops the cells beyond. So it
@@ -162,12 +163,13 @@ def _search(
     bounded = (
         in_cells(positions, "lat", "lon", range(depth + 1))
         .join(cells.where(F.col("n") >= k), _CELL, "left")
-        .groupBy(*_POSITION)
+        .groupBy(*positions.columns)
         .agg(F.least(F.min(far_m), F.lit(float(radius_m))).alias("bound_m"))
     )
     frontier = in_adjacent_cells(in_cells(bounded, "lat", "lon", [0]), ["cell_row", "cell_col"])
 
-    by_far = Window.partitionBy(*_POSITION).orderBy("far_m")
+    per_position = Window.partitionBy("position_id")
+    by_far = per_position.orderBy("far_m")
     enough_within_m = F.min(F.when(F.col("n_within") >= k, F.col("far_m")))
     all_cells = by_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for level in range(depth + 1):
@@ -183,7 +185,7 @@ def _search(
 
     leaves = in_cells(samples, "sample_lat", "sample_lon", [depth])
     distance = plane.length(F.col("lat") - F.col("sample_lat"), F.col("lon") - F.col("sample_lon"))
-    closest_first = Window.partitionBy(*_POSITION).orderBy("distance_m", "sample_lat", "sample_lon")
+    closest_first = per_position.orderBy("distance_m", "sample_lat", "sample_lon")
     return (
         frontier.join(leaves, ["cell_row", "cell_col"])
         .withColumn("distance_m", distance)
