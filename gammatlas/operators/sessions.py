@@ -61,7 +61,10 @@ def outings(readings: DataFrame, plane: Plane, gap_s: int) -> DataFrame:
 
 
 def episode_pieces(readings: DataFrame, gap_s: int) -> DataFrame:
-    """Readings summed up into short episodes, which `merge_episodes` joins into whole ones."""
+    """Readings summed up into short episodes, which `merge_episodes` joins into whole ones.
+
+    A detector has at most one piece per `gap_s` seconds, however many readings it sends.
+    """
     slots = readings.groupBy("detector_id", quotient("epoch_s", gap_s).alias("slot"))
     return slots.agg(
         *_extent("epoch_s", "epoch_s"),

@@ -128,7 +128,7 @@ def tile_variogram_curves(
 def variogram_cloud(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """List each day's close pairs of ten-metre samples, with their distance and disagreement."""
     readings = with_utc_day(extract(read_archive(spark, source), CAMPUS, period, BACKGROUND_CAP))
-    samples = mesh_samples(readings, TEN_METRE_MESH, ["utc_day"])
+    samples = materialize(mesh_samples(readings, TEN_METRE_MESH, ["utc_day"]))
     ends = (
         TEN_METRE_MESH.degrees(f"{index}_{end}").alias(f"{axis}_{end}")
         for end in "ab"
