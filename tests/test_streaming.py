@@ -1,5 +1,7 @@
 """Streams give the same tables however their input is cut, delayed or interrupted."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
 import pytest
@@ -7,10 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from gammatlas.plain_sql import statements
 from gammatlas.sources.tables import Inputs
+from gammatlas.sources.versioned import VersionedTable
 from gammatlas.streaming import readings, uploads
 from gammatlas.streaming.runner import Schedule
 from tests.awkward import awkward_tables
-from tests.support import Reading, assert_matches_sql, crashing, write_table
+from tests.support import NOON, Reading, assert_matches_sql, crashing, write_table
 
 SQL = statements()
 
@@ -72,3 +75,22 @@ def test_a_late_reading_joins_episodes_of_different_weeks(spark, empty, tmp_path
     feed.deliver([Reading(gamma_cps=200, epoch_s=middle)])
     joined, apart = ("A", middle - 30, middle + 30, 3, 200), ("A", middle + 61, middle + 61, 1, 100)
     assert sorted(feed.run().collect()) == [joined, apart]
+
+
+def test_a_running_stream_picks_up_csv_files_as_they_arrive(spark, tmp_path):
+    arrivals, output = tmp_path / "arrivals", tmp_path / "out"
+    arrivals.mkdir()
+    table = VersionedTable(spark, str(output / "days"))
+    with ThreadPoolExecutor(1) as pool:
+        paths, schedule = (str(arrivals), str(output)), Schedule(every_s=1)
+        job = pool.submit(readings.stream_day_counts, spark, *paths, schedule=schedule)
+        for number in (1, 2):
+            (tmp_path / "draft").write_text(f"A,40.112,-88.227,43,0,{NOON + number}\n")
+            (tmp_path / "draft").rename(arrivals / f"{number}.csv")
+            deadline = time.monotonic() + 120
+            while not (table.has(number) or job.done() or time.monotonic() > deadline):
+                time.sleep(0.2)
+        for stream in spark.streams.active:
+            stream.processAllAvailable()
+            stream.stop()
+    assert job.result().first()[1:] == (2, NOON + 1, NOON + 2)
