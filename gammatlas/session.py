@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 def build_session(name: str = "gammatlas", local_cores: int | None = None) -> SparkSession:
     """The session of `spark-submit`, or one sized for this machine if `local_cores` is given.
 
-    The jobs depend on none of these settings and run in any session.
+    The jobs depend on none of these settings. All they ask of a cluster's session is a folder
+    that its executors share, named by `spark.checkpoint.dir` or else by the warehouse.
     """
     builder = (
         SparkSession.builder.appName(name)

@@ -80,6 +80,13 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of `new_temporary_folder` early. Any other path is left alone."""
+    system, location = _locate(spark, folder)
+    if system.cancelDeleteOnExit(location):
+        system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

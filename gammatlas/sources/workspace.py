@@ -1,26 +1,35 @@
 """Working storage in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import logging
-import tempfile
 import uuid
+import weakref
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from gammatlas.session import is_local
+from gammatlas.session import defaults, is_local
 from gammatlas.sources import files
 
 _log = logging.getLogger(__name__)
 
+# Nothing reads the shuffles behind a table again once the table is written.
+_DROP_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scratch_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_folders_of_step: ContextVar[list[str]] = ContextVar("folders_of_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
+    """The session's checkpoint folder; a session that names none gets one in its warehouse."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gammatlas-"))
+    context.setCheckpointDir(files.new_temporary_folder(spark, warehouse))
     return context.getCheckpointDir()
 
 
@@ -35,12 +44,35 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back from a table in the shared folder.
 
     This cuts the lineage in a way that survives the loss of executors, and tells the optimizer
-    the true size of the result. The table is removed when the application ends.
+    the true size of the result. The table lasts until it is released or the application ends.
     """
     spark = rows.sparkSession
-    path = files.join(files.new_temporary_folder(spark, shared_folder(spark)), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.new_temporary_folder(spark, shared_folder(spark))
+    with defaults(spark, _DROP_SHUFFLES):
+        rows.write.parquet(files.join(folder, "rows"))
+    stored = spark.read.schema(rows.schema).parquet(files.join(folder, "rows"))
+    _scratch_folders[stored] = folder
+    _folders_of_step.get([]).append(folder)
+    return stored
+
+
+def materialize_result(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize `step(*arguments)`, then remove the tables that the step stored on its way."""
+    token = _folders_of_step.set(folders := [])
+    try:
+        rows = step(*arguments)
+    finally:
+        _folders_of_step.reset(token)
+    stored = materialize(rows)
+    for folder in folders:
+        files.remove_temporary_folder(stored.sparkSession, folder)
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Remove the tables behind results of `materialize`, which nothing may read afterwards."""
+    for rows in stored:
+        files.remove_temporary_folder(rows.sparkSession, _scratch_folders.pop(rows))
 
 
 def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple:

@@ -106,7 +106,8 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        conf = {"spark.sql.warehouse.dir": "file:/warehouse"}
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
 
 
 def test_fine_splits_last_only_while_the_job_runs(spark):
