@@ -49,15 +49,28 @@ def salted_join(
     bucket = F.pmod(F.hash(*typed_keys), F.lit(n_buckets))
     counts = dict(rows.groupBy(bucket).count().collect())
     part_rows = max(2 * sum(counts.values()) / n_buckets, 1)
-    parts = (math.ceil(counts.get(number, 1) / part_rows) for number in range(n_buckets))
-    n_salts = double_array(parts)[bucket].cast("int")
+    parts = [math.ceil(counts.get(number, 1) / part_rows) for number in range(n_buckets)]
+    if max(parts) == 1:
+        return rows.join(table.hint("merge"), list(keys), how)
 
-    # Copies are alike in every column, but still lie in different partitions.
-    dealt = rows.withColumn("salt", F.spark_partition_id() % n_salts)
+    n_salts = double_array(parts)[bucket].cast("int")
+    dealt = with_serial(rows, "salt").withColumn("salt", (F.col("salt") % n_salts).cast("int"))
     copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def with_serial(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number by which even identical rows of one partition can be dealt out in turn.
+
+    Each partition is sorted by content first, so a retried task numbers its rows the same way in
+    whatever order they reach it.
+    """
+    content = F.struct("*")
+    hashable = content.cast("string") if "map<" in rows.schema.simpleString() else content
+    serial = F.monotonically_increasing_id() + F.spark_partition_id()
+    return rows.sortWithinPartitions(F.xxhash64(hashable)).withColumn(name, serial)
+
+
 def _row_bytes(table: DataFrame) -> Column:
     """A generous estimate of the memory that a row takes in a hash table."""
     others = (field.name for field in table.schema if not isinstance(field.dataType, NumericType))
