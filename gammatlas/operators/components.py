@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from gammatlas.operators.blocks import Block, Blocking, map_blocks
 from gammatlas.operators.groups import Arrays, map_groups
 from gammatlas.operators.lookup import Lookup
-from gammatlas.sources.workspace import materialize, materialize_and_measure
+from gammatlas.sources.workspace import materialize, materialize_and_measure, release
 
 BLOCK_NODES = 128
-
-# A graph with at most this many edges is finished in one task.
-_TASK_EDGES = 1_000_000
+TASK_EDGES = 1_000_000
 
 
 def node_id() -> Column:
@@ -54,14 +52,14 @@ def label_touching(
     return relabelled.select(*nodes.columns, component)
 
 
-def connected_components(edges: DataFrame, task_edges: int = _TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each `vertex` that has a neighbour, with the least vertex of its `component`.
 
-    `edges` has two bigint columns. A graph too large for one task is shrunk first: every vertex
-    merges into its neighbour of least hash, which removes a constant share of them whatever the
-    shape of the graph (Bögeholz et al., 2020).
+    `edges` has two bigint columns. They are dealt to tasks of about `task_edges`, and each task
+    merges what its edges connect into one root. A vertex that got several roots links them in a
+    smaller graph, which is contracted in the same way until no edge is left.
     """
-    return _components(edges.toDF("a", "b"), task_edges, depth=0)
+    return _contract(edges, task_edges, depth=0)
 
 
 def least_linked(names: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -78,34 +76,49 @@ def least_linked(names: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.nd
     return names[order][root[rank]]
 
 
-def _components(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _contract(edges: DataFrame, task_edges: int, depth: int) -> DataFrame:
+    """Components named by one of their vertices, which at depth 0 is the least."""
+    ordered = edges.toDF("a", "b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
     distinct = ordered.where(F.col("a") != F.col("b")).distinct()
     edges, n_edges = materialize_and_measure(distinct, F.count("*"))
-    if n_edges <= task_edges:
-        small, schema = edges.withColumn("graph", F.lit(0)), "vertex bigint, component bigint"
-        return map_groups(small, ["graph"], _finish, schema).drop("graph")
-
-    def ranked(vertex: str) -> Column:
-        return F.struct(F.xxhash64(vertex, F.lit(depth)).alias("hash"), F.col(vertex).alias("id"))
-
-    least = F.least(ranked("a"), ranked("b")).alias("least")
-    leaders = Lookup(
-        edges.select(F.explode(F.array("a", "b")).alias("vertex"), least)
-        .groupBy("vertex")
-        .agg(F.min("least")["id"].alias("leader")),
-        ["vertex"],
+    roots = _roots(edges, n_edges // task_edges + 1, depth)
+    per_vertex = roots.groupBy("vertex").agg(
+        F.min_by("root", _rank("root", depth)).alias("leader"),
+        (F.min("root") != F.max("root")).alias("is_split"),
     )
-    for end in ("a", "b"):
-        led = leaders.join(edges.withColumnRenamed(end, "vertex"))
-        edges = led.withColumnRenamed("leader", end).drop("vertex")
-    of_leaders = _components(edges, task_edges, depth + 1).toDF("leader", "group")
-    grouped = Lookup(of_leaders, ["leader"]).join(leaders.table, "left")
+    leaders, n_split = materialize_and_measure(per_vertex, F.count_if("is_split"))
+    if not n_split:
+        release(edges)
+        return leaders.select("vertex", F.col("leader").alias("component"))
+
+    between = roots.join(leaders.where("is_split"), "vertex").select("root", "leader")
+    of_leaders = _contract(between, task_edges, depth + 1).toDF("leader", "group")
+    grouped = Lookup(of_leaders, ["leader"]).join(leaders, "left")
     groups = materialize(grouped.select("vertex", F.coalesce("group", "leader").alias("group")))
+    release(edges, leaders)
+    if depth:
+        return groups.toDF("vertex", "component")
     names = groups.groupBy("group").agg(F.min("vertex").alias("component"))
     return Lookup(names, ["group"]).join(groups).drop("group")
 
 
-def _finish(_: dict, edges: Arrays) -> Arrays:
-    vertices, ends = np.unique(np.concatenate([edges["a"], edges["b"]]), return_inverse=True)
-    return {"vertex": vertices, "component": least_linked(vertices, *ends.reshape(2, -1))}
+def _rank(vertex: str, depth: int) -> Column:
+    """What makes a vertex a root. Fresh hashes shrink a graph of any shape by a constant share."""
+    return F.xxhash64(F.lit(depth), vertex) if depth else F.col(vertex)
+
+
+def _roots(edges: DataFrame, n_parts: int, depth: int) -> DataFrame:
+    """For each part of the edges, every `vertex` in it with the `root` that it merges into."""
+
+    def merge(_: dict, part: Arrays) -> Arrays:
+        ranks, first, ends = np.unique(part["ranks"], return_index=True, return_inverse=True)
+        vertices = part["ends"].ravel()[first]
+        roots = least_linked(np.arange(len(ranks)), *ends.reshape(-1, 2).T)
+        return {"vertex": vertices, "root": vertices[roots]}
+
+    dealt = edges.select(
+        F.pmod(F.xxhash64("a", "b"), F.lit(n_parts)).alias("part"),
+        F.array("a", "b").alias("ends"),
+        F.array(_rank("a", depth), _rank("b", depth)).alias("ranks"),
+    )
+    return map_groups(dealt, ["part"], merge, "vertex bigint, root bigint")
