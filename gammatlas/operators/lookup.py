@@ -68,7 +68,8 @@ def with_serial(rows: DataFrame, name: str) -> DataFrame:
     content = F.struct("*")
     hashable = content.cast("string") if "map<" in rows.schema.simpleString() else content
     serial = F.monotonically_increasing_id() + F.spark_partition_id()
-    return rows.sortWithinPartitions(F.xxhash64(hashable)).withColumn(name, serial)
+    by_content = rows.select("*", F.xxhash64(hashable).alias(name)).sortWithinPartitions(name)
+    return by_content.withColumn(name, serial)
 
 
 def _row_bytes(table: DataFrame) -> Column:
