@@ -19,7 +19,7 @@ from gammatlas.llm.arrays import count_below, let
 from gammatlas.llm.documents import body
 
 # The symbols of a text are its words. Long ones are cut, and an ideograph or kana stands alone.
-_IDEOGRAPHS = r"぀-ヿ㐀-鿿"
+_IDEOGRAPHS = r"\u3040-\u30FF\u3400-\u9FFF"
 SYMBOL = rf"[^\s{_IDEOGRAPHS}]{{1,16}}|[{_IDEOGRAPHS}]"
 
 _DIGITS = 4
@@ -52,11 +52,15 @@ class OrderMinHash:
         A component agrees only if all its picks do, hence the root of the share that agrees.
         """
 
-        def agrees(at: Column) -> Column:
-            return F.substring(one, at, _DIGITS) == F.substring(other, at, _DIGITS)
+        def n_agreeing(both: Column) -> Column:
+            def agrees(at: Column) -> Column:
+                return F.substring(both[0], at, _DIGITS) == F.substring(both[1], at, _DIGITS)
 
-        places = F.sequence(F.lit(1), F.lit(self.n_components * _DIGITS), F.lit(_DIGITS))
-        return F.pow(F.size(F.filter(places, agrees)) / self.n_components, 1 / self.n_picks)
+            places = F.sequence(F.lit(1), F.lit(self.n_components * _DIGITS), F.lit(_DIGITS))
+            return F.size(F.filter(places, agrees))
+
+        as_bytes = F.array(one, other).cast("array<binary>")
+        return F.pow(let(as_bytes, n_agreeing) / self.n_components, 1 / self.n_picks)
 
     def _k_mers(self, symbols: Column) -> Column:
         def k_mer(at: Column) -> Column:
