@@ -7,7 +7,9 @@ Nothing is deleted; `unused_folders` tells a retention policy what can go. A tab
 
 import json
 import uuid
-from collections.abc import Collection, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,9 @@ from gammatlas.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# So many appended folders of one partition and tier are merged into one of the next tier.
+FOLDERS_PER_MERGE = 4
+
 # Opening files is most of the work of a small change, so even that is shared among tasks.
 _SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
 
@@ -34,11 +39,14 @@ class VersionedTable:
         self._spark = spark
         self._data = files.join(path, "data")
         self._log = files.join(path, "_versions")
+        self._published: tuple[int, dict] | None = None
         self.partition_by = partition_by
 
     @property
     def version(self) -> int:
         """The number of the last change, or -1 before the first."""
+        if self._published:
+            return self._published[0]
         names = files.names_in(self._spark, self._log)
         published = (name.removesuffix(".json") for name in names if name.endswith(".json"))
         return max(map(int, published), default=-1)
@@ -62,9 +70,7 @@ class VersionedTable:
         if not live:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self._spark.range(0).select(*nulls).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._data)
-        stored = reader.parquet(*(files.join(self._data, folder) for folder in live))
-        return stored.select(*schema.names)
+        return self._read_folders(live, schema)
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partition values that occur in `rows`."""
@@ -77,11 +83,29 @@ class VersionedTable:
         live = self._state()["folders"]
         replaced = live if partitions is None else self._among(live, partitions)
         folders = sorted(set(live) - set(replaced)) + self._write(rows)
-        self._publish(self.version + 1 if version is None else version, rows.schema, folders)
+        self._publish(version, rows.schema, folders)
 
-    def append(self, rows: DataFrame, version: int | None = None) -> None:
-        """Add `rows` to the table."""
-        self.replace(rows, partitions=(), version=version)
+    def append(
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add `rows` to the table, and merge small folders so that they do not pile up.
+
+        After n appends a partition has O(log n) folders, and a row has been rewritten O(log n)
+        times. `condense` may shrink the rows of the folders that are merged.
+        """
+        folders = self._state()["folders"] + self._write(rows, "t0")
+        for tier in count():
+            alike = [folder for folder in folders if folder.startswith(f"commit=t{tier}-")]
+            sizes = Counter(folder.partition("/")[2] for folder in alike)
+            due = [one for one in alike if sizes[one.partition("/")[2]] >= FOLDERS_PER_MERGE]
+            if not due:
+                break
+            merged = self._write(condense(self._read_folders(due, rows.schema)), f"t{tier + 1}")
+            folders = sorted(set(folders) - set(due)) + merged
+        self._publish(version, rows.schema, folders)
 
     def append_new(self, rows: DataFrame, key: Sequence[str], version: int | None = None) -> None:
         """Add the rows whose key is not yet in their partition. Null keys equal each other."""
@@ -107,8 +131,13 @@ class VersionedTable:
     def _touched_by(self, rows: DataFrame) -> list | None:
         return self.partitions_of(rows) if self.partition_by else None
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        commit = f"commit=c{uuid.uuid4().hex}"
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self._spark.read.schema(schema).option("basePath", self._data)
+        stored = reader.parquet(*(files.join(self._data, folder) for folder in folders))
+        return stored.select(*schema.names)
+
+    def _write(self, rows: DataFrame, tier: str = "whole") -> list[str]:
+        commit = f"commit={tier}-{uuid.uuid4().hex}"
         if self.partition_by:
             # Rebalancing gathers a small partition into one file and splits a crowded one.
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
@@ -124,11 +153,17 @@ class VersionedTable:
             return [commit]
         return [f"{commit}/{name}" for name in names if "=" in name]
 
-    def _publish(self, version: int, schema: StructType, folders: list[str]) -> None:
-        state = json.dumps({"schema": schema.jsonValue(), "folders": folders})
-        files.publish_text(self._spark, self._state_file(version), state)
+    def _publish(self, version: int | None, schema: StructType, folders: list[str]) -> None:
+        version = self.version + 1 if version is None else version
+        state = {"schema": schema.jsonValue(), "folders": folders}
+        # As the one writer, this object need not list the versions again unless publishing fails.
+        self._published = None
+        files.publish_text(self._spark, self._state_file(version), json.dumps(state))
+        self._published = version, state
 
     def _state(self) -> dict:
+        if self._published:
+            return self._published[1]
         version = self.version
         if version < 0:
             return {"schema": None, "folders": []}

@@ -59,3 +59,13 @@ def test_untouched_partitions_keep_their_files_and_nothing_is_deleted(spark, tmp
     assert len(untouched) == 2 and set(untouched) < set(table.read().inputFiles())
     (replaced,) = table.unused_folders()
     assert replaced.endswith("part=1") and Path(replaced).exists()
+
+
+def test_many_small_appends_leave_few_folders_and_are_seldom_rewritten(spark, tmp_path, rows):
+    table, most_folders = VersionedTable(spark, str(tmp_path), "part"), 0
+    for number in range(20):
+        table.append(rows(("a", 1, number)).coalesce(1))
+        most_folders = max(most_folders, len(table.read().inputFiles()))
+    assert sorted(row.value for row in table.read().collect()) == list(range(20))
+    assert most_folders == 6
+    assert spark.read.parquet(str(tmp_path / "data")).count() <= 3 * 20
