@@ -1,6 +1,6 @@
 """Applying uploads to stored tables. Every step can be repeated after a stop without harm."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.functions.numeric import quotient
@@ -8,14 +8,18 @@ from gammatlas.geometry import CELL, Grid
 from gammatlas.operators.cleaning import with_utc_day
 from gammatlas.operators.filters import extract
 from gammatlas.operators.lookup import Lookup
+from gammatlas.operators.ranking import number_rows
 from gammatlas.operators.summaries import gamma_totals, statistic
 from gammatlas.operators.uploads import LINE, OK, judged_lines, rejected_lines, valid_lines
 from gammatlas.sources.schemas import READING_COLUMNS
 from gammatlas.sources.versioned import VersionedTable
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize, materialize_and_measure
 
 _SECOND = ["detector_id", "epoch_s"]
 
+# Phones reuse file names, so a file is known by where it lies and by what it holds.
+_FILE = ["file_path", "checksum"]
+
 # Of two uploads of one reading, the one that is greater in these columns counts.
 _UPLOAD_ORDER = ("received_at", *LINE)
 _UPLOAD_TYPE = "struct<received_at timestamp_ntz, file_name string, line_no bigint>"
@@ -24,22 +28,29 @@ _UPLOAD_TYPE = "struct<received_at timestamp_ntz, file_name string, line_no bigi
 def ingest(lines: DataFrame, accepted: VersionedTable, quarantine: VersionedTable) -> DataFrame:
     """Store each line that is new, as a reading or in quarantine, and check that none is lost.
 
-    Returns every input line as stored, with its `verdict` and typed fields.
+    A line is new unless a file at the same path had the same text under the same number. Returns
+    every input line as stored, with its `verdict` and typed fields.
     """
-    parsed = materialize(judged_lines(lines))
-    readings = with_utc_day(parsed.where(F.col("verdict") == OK).select(*LINE, *READING_COLUMNS))
-    accepted.append_new(readings, LINE)
-    quarantine.append_new(rejected_lines(parsed), LINE)
+    line_id = F.unhex(F.md5(F.concat_ws("\n", "file_path", "line_no", "raw_text")))
+    key = [*LINE, "file_path", "line_id"]
+    fields = [*LINE, "verdict", *READING_COLUMNS]
+    measures = F.count("*"), _checksum(*fields)
+    judged = judged_lines(lines.withColumn("line_id", line_id), key)
+    parsed, *received = materialize_and_measure(judged, *measures)
+    readings = with_utc_day(parsed.where(F.col("verdict") == OK).select(*key, *READING_COLUMNS))
+    accepted.append_new(readings, ["line_id"])
+    quarantine.append_new(rejected_lines(parsed, key), ["line_id"])
 
     stored = accepted.read(accepted.partitions_of(readings)).withColumn("reason", F.lit(OK))
-    outcome = materialize(
+    outcome, *kept = materialize_and_measure(
         stored.unionByName(quarantine.read(), allowMissingColumns=True)
-        .join(parsed, list(LINE), "semi")
-        .select(*LINE, F.col("reason").alias("verdict"), *READING_COLUMNS)
+        .join(parsed, "line_id", "semi")
+        .withColumnRenamed("reason", "verdict")
+        .select(*fields),
+        *measures,
     )
-    n_stored, n_lines = outcome.count(), lines.count()
-    if n_stored != n_lines:
-        raise RuntimeError(f"{n_lines} lines came in, but {n_stored} are stored or quarantined")
+    if kept != received:
+        raise RuntimeError(f"the {kept[0]} stored lines differ from the {received[0]} that came in")
     return outcome
 
 
@@ -90,19 +101,19 @@ class StoredHeatmap:
         self._cells.replace(cells, version=0)
 
     def add(self, lines: DataFrame, updates: int = 1) -> None:
-        """Apply the files not seen before, in so many updates by their time of arrival."""
+        """Apply the files not seen before, by time of arrival, in so many even updates."""
         self._catch_up()
+        files = lines.groupBy("file_path").agg(
+            _checksum("line_no", "raw_text").alias("checksum"), F.min("received_at").alias("arrival")
+        )
         if self._ledger.has():
-            applied = self._ledger.read().select("file_name").distinct()
-            lines = Lookup(applied, ["file_name"]).join(lines, "anti")
-        files = lines.groupBy("file_name").agg(F.min("received_at").alias("received_at"))
-        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        files = files.withColumn("arrival_s", F.timestamp_diff("SECOND", epoch, "received_at"))
-        first, last = statistic(files, F.min("arrival_s")), statistic(files, F.max("arrival_s"))
-        turn = quotient((F.col("arrival_s") - first) * updates, last - first + 1)
-        numbered = files.select("file_name", (self._cells.version + 1 + turn).alias("update_no"))
-        added = self._totals(valid_lines(lines), "file_name")
-        self._ledger.append(numbered.join(added, "file_name", "left"))
+            files = files.join(self._ledger.read().select(*_FILE).distinct(), _FILE, "anti")
+        files = materialize(number_rows(files, ["arrival", *_FILE]))
+        turn = quotient((F.col("seq") - 1) * updates, statistic(files, F.count("*")))
+        numbered = files.select(*_FILE, (self._cells.version + 1 + turn).alias("update_no"))
+        new_lines = Lookup(files.select("file_path"), ["file_path"]).join(lines, "semi")
+        added = self._totals(valid_lines(new_lines), "file_path")
+        self._ledger.append(numbered.join(added, "file_path", "left"))
         self._catch_up()
 
     def read(self) -> DataFrame:
@@ -124,3 +135,8 @@ class StoredHeatmap:
             both = cells.union(added.select(*cells.columns).dropna())
             sums = (F.sum(name).alias(name) for name in cells.drop(*CELL).columns)
             self._cells.replace(both.groupBy(*CELL).agg(*sums), version=update_no)
+
+
+def _checksum(*columns: str) -> Column:
+    """Aggregate: a number that changes with any row's values, but not with the order of rows."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(28)"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.functions.numeric import ColumnOrName
-from gammatlas.sources.workspace import materialize
+from gammatlas.sources.workspace import materialize, release
 
 
 def top(rows: DataFrame, order: Sequence[ColumnOrName], n: int) -> DataFrame:
@@ -30,6 +30,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "seq
             F.monotonically_increasing_id().alias("serial"),
         )
     )
+    release(unique)
     rows_so_far = F.sum("n_rows").over(Window.orderBy("range_no"))
     shift_per_range = (
         ranges.groupBy("range_no")

@@ -1,5 +1,7 @@
 """Checking raw upload lines against the record layout. No line can stop a job."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,16 +69,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def judged_lines(lines: DataFrame) -> DataFrame:
+def judged_lines(lines: DataFrame, key: Sequence[str] = LINE) -> DataFrame:
     """Each line's key, `verdict` and typed fields, with its bulky text only if it is rejected."""
     text_if_rejected = F.when(F.col("verdict") != OK, F.col("raw_text")).alias("raw_text")
-    return parse_lines(lines).select(*LINE, "verdict", *READING_COLUMNS, text_if_rejected)
+    return parse_lines(lines).select(*key, "verdict", *READING_COLUMNS, text_if_rejected)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(judged: DataFrame, key: Sequence[str] = LINE) -> DataFrame:
     """The quarantine rows among `judged_lines`: file, line number, text and `reason`."""
     rejected = judged.where(F.col("verdict") != OK)
-    return rejected.select(*LINE, "raw_text", F.col("verdict").alias("reason"))
+    return rejected.select(*key, "raw_text", F.col("verdict").alias("reason"))
 
 
 def valid_lines(lines: DataFrame) -> DataFrame:

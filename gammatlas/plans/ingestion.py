@@ -7,7 +7,13 @@ from gammatlas.presets import BACKGROUND_CAP, COARSE_GRID
 from gammatlas.sources import files
 from gammatlas.sources.schemas import READING_COLUMNS
 from gammatlas.sources.sinks import write_parquet
-from gammatlas.sources.tables import Source, read_archive_beside_uploads, read_table, reads_spectra
+from gammatlas.sources.tables import (
+    Source,
+    read_archive_beside_uploads,
+    read_table,
+    read_uploads,
+    reads_spectra,
+)
 from gammatlas.sources.versioned import VersionedTable
 from gammatlas.sources.workspace import materialize, output_folder
 
@@ -20,7 +26,7 @@ def ingest_with_quarantine(
     output = output_folder(spark, output, "ingest_with_quarantine")
     accepted = VersionedTable(spark, files.join(output, "readings"), "utc_day")
     quarantine = VersionedTable(spark, files.join(output, "quarantine"))
-    return archive.ingest(read_table(spark, source, "upload_lines"), accepted, quarantine)
+    return archive.ingest(read_uploads(spark, source), accepted, quarantine)
 
 
 @reads_spectra
@@ -68,5 +74,5 @@ def incremental_heatmap_update(
     heatmap = archive.StoredHeatmap(cells, ledger, COARSE_GRID, BACKGROUND_CAP)
     if not cells.has():
         heatmap.create(read_archive_beside_uploads(spark, source))
-    heatmap.add(read_table(spark, source, "upload_lines"), updates)
+    heatmap.add(read_uploads(spark, source), updates)
     return heatmap.read()

@@ -1,8 +1,8 @@
-"""Headerless CSV files, whose columns are known by position."""
+"""Headerless CSV files, whose columns are known by position. Subfolders are read too."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,7 +17,8 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 
     Without a schema all columns are read, as `_c0`, `_c1`, ..., and an extra pass infers types.
     """
-    return spark.read.csv(path, schema=schema, inferSchema=schema is None, mode="PERMISSIVE")
+    options = {"inferSchema": schema is None, "mode": "PERMISSIVE", "recursiveFileLookup": True}
+    return spark.read.csv(path, schema=schema, **options)
 
 
 def label_columns(rows: DataFrame, names: Mapping[int, str]) -> DataFrame:
@@ -41,7 +42,7 @@ def read_readings(spark: SparkSession, path: str, time_unit: str = "s") -> DataF
 def read_spectral_readings(spark: SparkSession, path: str) -> DataFrame:
     """Full records, with all channels in one `spectrum` array that is null for short records."""
     width = len(READING_COLUMNS)
-    lines = spark.read.text(path).where(F.col("value") != "")
+    lines = spark.read.text(path, recursiveFileLookup=True).where(F.col("value") != "")
     head = F.from_csv(F.substring_index("value", ",", width), READINGS)
     channels = F.split(F.get(F.split("value", ",", width + 1), width), ",")
     records = lines.select(head.alias("head"), channels.try_cast("array<int>").alias("spectrum"))
@@ -59,19 +60,18 @@ def read_rectangles(spark: SparkSession, path: str, offset: int = 0) -> DataFram
 
 
 def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every raw line with its file name, its number from 1 and the file's time of arrival.
+    """Every raw line with its number from 1, and its file's name, path and time of arrival.
 
     A large file is read in several splits. Lines are numbered within their split and shifted by
     the lengths of the splits before it, so no task has to hold a whole file.
     """
-    since_1970 = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(path, recursiveFileLookup=True).select(
             "_metadata.file_path",
             "_metadata.file_name",
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("serial"),
-            (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).alias("received_at"),
+            _received_at(),
             F.col("value").alias("raw_text"),
         )
     )
@@ -83,7 +83,25 @@ def read_upload_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(*split, (F.sum("n_lines").over(in_file) - F.col("last_serial")).alias("shift"))
     )
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, split).select("file_name", line_no, "received_at", "raw_text")
+    numbered = lines.join(shifts, split)
+    return numbered.select("file_name", line_no, "received_at", "raw_text", "file_path")
+
+
+def lines_of_files(whole_files: DataFrame) -> DataFrame:
+    """The same rows from text files that were read as one row each, as a stream must read them."""
+    text = F.regexp_replace("value", r"\A\uFEFF|(\r\n|\r|\n)\z", "")
+    lines = whole_files.where(F.col("value") != "").select(
+        "_metadata.file_name",
+        F.posexplode(F.split(text, r"\r\n|\r|\n")).alias("line_no", "raw_text"),
+        _received_at(),
+        "_metadata.file_path",
+    )
+    return lines.withColumn("line_no", F.col("line_no").cast("long") + 1)
+
+
+def _received_at() -> Column:
+    since_1970 = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))
+    return (F.lit("1970-01-01").cast("timestamp_ntz") + since_1970).alias("received_at")
 
 
 def _read_doubles(spark: SparkSession, path: str, names: Sequence[str], offset: int) -> DataFrame:

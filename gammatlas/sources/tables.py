@@ -5,10 +5,15 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gammatlas.geometry import Period
+from gammatlas.operators.filters import during
 from gammatlas.session import defaults
 from gammatlas.sources import csv, files
 from gammatlas.sources.schemas import SCHEMAS
+from gammatlas.sources.versioned import VersionedTable
 
 _FORMATS = ("parquet", "csv")
 
@@ -27,7 +32,8 @@ class Inputs:
 
     `path` is a folder that holds them as `<table>.parquet` or `<table>.csv`, or else the Parquet
     or CSV data of the job's main table itself. `tables` gives single tables a path of their own,
-    and `offsets` says in which CSV column `map_points` and `map_boxes` start.
+    and `offsets` says in which CSV column `map_points` and `map_boxes` start. Any of them may be a
+    table that a job keeps up to date, of which the current version is read.
     """
 
     path: str
@@ -43,14 +49,14 @@ class MissingTable(FileNotFoundError):
 
 
 def locate(spark: SparkSession, source: Source, table: str) -> tuple[str, str]:
-    """The path of `table`, and its format: 'parquet' or 'csv'."""
+    """The path of `table`, and its format: 'parquet', 'csv' or 'versioned'."""
     inputs = _as_inputs(source)
     if table in inputs.tables:
         return inputs.tables[table], _format_of(spark, inputs.tables[table])
     for file_format in _FORMATS:
         path = files.join(inputs.path, f"{table}.{file_format}")
         if files.exists(spark, path):
-            return path, file_format
+            return path, "versioned" if VersionedTable(spark, path).has() else file_format
     if table not in SIDE_TABLES and not _holds_tables(spark, inputs.path):
         return inputs.path, _format_of(spark, inputs.path)
     raise MissingTable(f"no table {table} in {inputs.path}")
@@ -58,29 +64,28 @@ def locate(spark: SparkSession, source: Source, table: str) -> tuple[str, str]:
 
 def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
     """One input table with its declared schema."""
-    path, file_format = locate(spark, source, table)
-    if file_format == "parquet":
-        stored = spark.read.schema(SCHEMAS[table]).parquet(path)
-        return csv.conform(stored, SCHEMAS[table])
-    offset = _as_inputs(source).offsets.get(table, 0)
-    match table:
-        case "readings":
-            return csv.read_readings(spark, path)
-        case "spectral_readings":
-            return csv.read_spectral_readings(spark, path)
-        case "upload_lines":
-            return csv.read_upload_lines(spark, path)
-        case "map_points":
-            return csv.read_points(spark, path, offset)
-        case "map_boxes":
-            return csv.read_rectangles(spark, path, offset)
-        case _:
-            return csv.read_csv(spark, path, SCHEMAS[table])
+    return csv.conform(_read_as_stored(spark, source, table), SCHEMAS[table])
+
+
+def read_archive(spark: SparkSession, source: Source, period: Period | None = None) -> DataFrame:
+    """The archive of readings, typed but not cleaned, or its part strictly inside `period`.
+
+    If the archive is divided by day, the files of other days are not opened.
+    """
+    stored = _read_as_stored(spark, source, "readings")
+    return csv.conform(stored if period is None else during(stored, period), SCHEMAS["readings"])
 
 
-def read_archive(spark: SparkSession, source: Source) -> DataFrame:
-    """The archive of readings, typed but not cleaned."""
-    return read_table(spark, source, "readings")
+def read_uploads(spark: SparkSession, source: Source) -> DataFrame:
+    """The upload lines with a `file_path`, which tells apart the files that share a name."""
+    stored = _read_as_stored(spark, source, "upload_lines")
+    has_paths = "file_path" in stored.columns
+    return stored if has_paths else stored.withColumn("file_path", F.col("file_name"))
+
+
+def has_plain_subfolders(spark: SparkSession, path: str) -> bool:
+    """Whether any folders in `path` merely hold more files, and are not named for column values."""
+    return not any("=" in name for name in files.names_in(spark, path))
 
 
 def read_archive_beside_uploads(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,6 +126,32 @@ def reads_spectra(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def _read_as_stored(spark: SparkSession, source: Source, table: str) -> DataFrame:
+    """The declared columns of a table, and any that its storage adds."""
+    path, file_format = locate(spark, source, table)
+    if file_format == "versioned":
+        stored = VersionedTable(spark, path).read()
+        lacking = (f for f in StructType.fromDDL(SCHEMAS[table]) if f.name not in stored.columns)
+        return stored.withColumns({f.name: F.lit(None).cast(f.dataType) for f in lacking})
+    if file_format == "parquet":
+        reader = spark.read.option("recursiveFileLookup", has_plain_subfolders(spark, path))
+        return reader.schema(SCHEMAS[table]).parquet(path)
+    offset = _as_inputs(source).offsets.get(table, 0)
+    match table:
+        case "readings":
+            return csv.read_readings(spark, path)
+        case "spectral_readings":
+            return csv.read_spectral_readings(spark, path)
+        case "upload_lines":
+            return csv.read_upload_lines(spark, path)
+        case "map_points":
+            return csv.read_points(spark, path, offset)
+        case "map_boxes":
+            return csv.read_rectangles(spark, path, offset)
+        case _:
+            return csv.read_csv(spark, path, SCHEMAS[table])
+
+
 def _as_inputs(source: Source) -> Inputs:
     return source if isinstance(source, Inputs) else Inputs(str(source))
 
@@ -131,5 +162,7 @@ def _holds_tables(spark: SparkSession, folder: str) -> bool:
 
 
 def _format_of(spark: SparkSession, path: str) -> str:
+    if VersionedTable(spark, path).has():
+        return "versioned"
     names = path.rstrip("/"), files.first_data_file(spark, path)
     return "parquet" if any(name.endswith(".parquet") for name in names) else "csv"

@@ -1,13 +1,17 @@
 """What the upload jobs store, also when they stop halfway and run again."""
 
+import os
+
 import pytest
 
 from gammatlas.plain_sql import statements
 from gammatlas.plans import ingestion
-from gammatlas.sources.tables import MissingTable
+from gammatlas.plans.background import background_summary
+from gammatlas.sources.tables import Inputs, MissingTable
 from gammatlas.sources.versioned import VersionedTable
+from gammatlas.streaming.readings import stream_day_counts
 from tests.awkward import awkward_tables
-from tests.support import NOON, Reading, Stopped, assert_matches_sql, crashing
+from tests.support import NOON, Reading, Stopped, assert_matches_sql, assert_same_rows, crashing
 
 SQL = statements()
 
@@ -63,9 +67,50 @@ def test_a_folder_of_csv_files_is_stored_by_day_with_a_quarantine(spark, tmp_pat
     assert [row.verdict for row in sorted(result.collect())] == ["ok", "position", "ok"]
     days = sorted(folder.name for folder in output.glob("readings/data/*/utc_day=*"))
     assert days == ["utc_day=2016-03-11", "utc_day=2016-03-12"]
-    quarantined = VersionedTable(spark, str(output / "quarantine")).read().collect()
-    assert quarantined == [("one.csv", 2, lines[1], "position")]
+    quarantined = VersionedTable(spark, str(output / "quarantine")).read()
+    assert quarantined.drop("file_path", "line_id").collect() == [("one.csv", 2, lines[1], "position")]
 
     ingestion.read_spectrum_records(spark, str(uploads), str(output / "spectra"))
     (record,) = spark.read.parquet(str(output / "spectra")).collect()
     assert (record.line_no, record.spectrum) == (3, spectrum)
+
+
+@pytest.fixture
+def phones(tmp_path):
+    """Three uploads of one name and one arrival time: two in subfolders and one beside them."""
+    folder = tmp_path / "uploads"
+    for place, detector, count in (("p1", "A", 40), ("p2", "B", 80), (".", "C", 30)):
+        (folder / place).mkdir(parents=True, exist_ok=True)
+        (folder / place / "log.csv").write_text(f"{detector},40.112,-88.227,{count},0,{NOON}\n")
+        os.utime(folder / place / "log.csv", (NOON, NOON))
+    return folder
+
+
+def test_files_of_one_name_are_each_stored_once(spark, phones, tmp_path):
+    def ingest(place: str) -> list[str]:
+        result = ingestion.ingest_with_quarantine(spark, str(phones / place), str(tmp_path / "out"))
+        return sorted(row.detector_id for row in result.collect())
+
+    assert [ingest(place) for place in ("p1", "p2", ".")] == [["A"], ["B"], ["A", "B", "C"]]
+    (phones / "p1" / "log.csv").write_text(f"D,40.112,-88.227,40,0,{NOON}\n")
+    assert ingest(".") == ["B", "C", "D"]
+    stored = VersionedTable(spark, str(tmp_path / "out" / "readings")).read().collect()
+    assert sorted(row.detector_id for row in stored) == ["A", "B", "C", "D"]
+
+
+def test_files_of_one_name_and_time_enter_the_map_once_in_two_updates(spark, phones, empty, tmp_path):
+    inputs = Inputs(empty, {"upload_lines": str(phones)})
+    for _ in range(2):
+        (cell,) = ingestion.incremental_heatmap_update(spark, inputs, str(tmp_path / "out")).collect()
+        assert cell[2:] == (3, 3, 50)
+        assert VersionedTable(spark, str(tmp_path / "out" / "cells")).version == 2
+
+
+def test_jobs_read_only_the_live_rows_of_a_merged_archive(spark, awkward, phones, tables, tmp_path):
+    archive = str(tmp_path / "archive")
+    for source in (awkward, str(phones)):
+        live = ingestion.merge_uploads_into_archive(spark, source, archive).collect()
+    expected = background_summary(spark, tables(readings=live)).collect()
+    assert_same_rows(background_summary(spark, archive).collect(), expected)
+    with pytest.raises(ValueError, match="cannot be read as a stream"):
+        stream_day_counts(spark, archive)

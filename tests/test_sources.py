@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from gammatlas.plans.alarms import poisson_alarms
-from gammatlas.sources import csv, sinks, workspace
+from gammatlas.sources import csv, files, sinks, workspace
 from gammatlas.sources.tables import (
     Inputs,
     MissingTable,
@@ -16,7 +16,7 @@ from gammatlas.sources.tables import (
     read_weather,
     reads_spectra,
 )
-from tests.support import NOON, assert_same_rows, lines_in
+from tests.support import NOON, assert_same_rows, lines_in, write_table
 
 RECORD = f"A,40.112,-88.227,43,,{NOON}"
 READING = ("A", 40.112, -88.227, 43, None, NOON)
@@ -103,10 +103,27 @@ def test_intermediate_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert stored.count() == 3 and all(file.startswith(folder) for file in stored.inputFiles())
 
 
+def test_only_scratch_tables_are_ever_removed(spark, tmp_path):
+    stored = workspace.materialize(spark.range(3))
+    file = stored.inputFiles()[0]
+    workspace.release(stored)
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert not files.exists(spark, file) and tmp_path.exists()
+
+
+def test_files_in_subfolders_are_read_beside_those_above_them(spark, tmp_path):
+    for name in ("one", "phone/two", "phone/old/three"):
+        write_table(tmp_path / "typed" / f"{name}.parquet", "readings", [READING])
+        (tmp_path / "raw" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "raw" / f"{name}.csv").write_text(RECORD)
+    for folder in ("typed", "raw"):
+        assert read_archive(spark, str(tmp_path / folder)).collect() == [READING] * 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    conf = {"spark.sql.warehouse.dir": "file:/warehouse"}
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        conf = {"spark.sql.warehouse.dir": "file:/warehouse"}
         workspace.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
 
 
