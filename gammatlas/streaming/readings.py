@@ -72,7 +72,11 @@ def stream_sliding_detector_rates(
     schedule: Schedule = Schedule(),
     window_minutes: int = 5,
 ) -> DataFrame:
-    """Keep each detector's count rate over five minutes, starting every minute, current."""
+    """Keep each detector's count rate over five minutes, starting every minute, current.
+
+    A batch stores only what it adds to its windows. Those parts are summed up when the table's
+    folders are merged, and by whoever reads it.
+    """
     output = output_folder(spark, output, "stream_sliding_detector_rates")
     stream = read_stream(spark, source, "readings", schedule)
     readings = identified(extract(stream, period=ALL_TIME))
@@ -93,17 +97,19 @@ def stream_sliding_detector_rates(
             .drop("minute_s")
         )
 
-    def add(batch: DataFrame, version: int) -> None:
-        added = minutes_in_windows(batch)
-        days = table.partitions_of(added)
+    def summed(parts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("n_readings", "gamma_sum", "n_high"))
-        windows = added.unionByName(table.read(days)).groupBy("detector_id", "window_s", "utc_day")
-        table.replace(windows.agg(*sums, F.max("max_gamma").alias("max_gamma")), days, version)
+        windows = parts.groupBy("detector_id", "window_s", "utc_day")
+        return windows.agg(*sums, F.max("max_gamma").alias("max_gamma"))
+
+    def add(batch: DataFrame, version: int) -> None:
+        table.append(summed(minutes_in_windows(batch)), version, condense=summed)
 
     table.create(minutes_in_windows(readings).schema)
     keep_current(_counts_over_time(readings), {table: add}, output, schedule)
     mean = (F.col("gamma_sum") / F.col("n_readings")).alias("avg_gamma")
-    return table.read().select("detector_id", "window_s", "n_readings", mean, "max_gamma", "n_high")
+    windows = summed(table.read())
+    return windows.select("detector_id", "window_s", "n_readings", mean, "max_gamma", "n_high")
 
 
 def stream_alarm_episodes(

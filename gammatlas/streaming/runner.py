@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from gammatlas.sources import files
-from gammatlas.sources.csv import conform
+from gammatlas.sources.csv import conform, lines_of_files
 from gammatlas.sources.schemas import SCHEMAS
-from gammatlas.sources.tables import Source, locate
+from gammatlas.sources.tables import Source, has_plain_subfolders, locate
 from gammatlas.sources.versioned import VersionedTable
 
 # Receives a micro-batch and the table version that it must publish.
@@ -27,15 +27,18 @@ class Schedule:
 def read_stream(spark: SparkSession, source: Source, table: str, schedule: Schedule) -> DataFrame:
     """The files of an input table as a stream with its declared schema."""
     path, file_format = locate(spark, source, table)
-    if file_format == "csv" and table != "readings":
-        raise ValueError(f"{table} can be streamed from Parquet files only")
+    if file_format == "versioned":
+        raise ValueError(f"{path} is rewritten as it changes, and so cannot be read as a stream")
+    reader = spark.readStream.option("recursiveFileLookup", has_plain_subfolders(spark, path))
     if files.is_file(spark, path):
         # A stream watches a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.option("maxFilesPerTrigger", schedule.files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", schedule.files_per_batch)
     # A file counts however old it is when it appears.
     reader = reader.option("maxFileAge", "36500d")
+    if (file_format, table) == ("csv", "upload_lines"):
+        return conform(lines_of_files(reader.text(path, wholetext=True)), SCHEMAS[table])
     return conform(reader.load(path, file_format, SCHEMAS[table]), SCHEMAS[table])
 
 

@@ -57,6 +57,34 @@ def test_stops_before_and_after_a_table_change_lose_and_double_nothing(
     assert_matches_sql(feed.run(), awkward, SQL[job.__name__])
 
 
+def test_raw_files_are_streamed_and_quarantined_once_despite_a_stop(spark, tables, tmp_path):
+    arrivals, output = tmp_path / "arrivals", tmp_path / "out"
+    (arrivals / "phone").mkdir(parents=True)
+    # The last line of each file is corrupted on purpose for this test.
+    (arrivals / "log.csv").write_text(f"A,40.112,-88.227,43,0,{NOON}\nGPS lost\n")
+    (arrivals / "phone" / "log.csv").write_text(f"\r\nB,40.112,-88.227,900,0,{NOON}\r\nB,40")
+    with crashing(after=3, late=True), pytest.raises(StreamingQueryException):
+        uploads.stream_ingest_uploads(spark, str(arrivals), str(output))
+    stored = uploads.stream_ingest_uploads(spark, str(arrivals), str(output))
+    assert sorted(row.gamma_cps for row in stored.collect()) == [43, 900]
+    quarantined = VersionedTable(spark, str(output / "quarantine")).read().collect()
+    texts = enumerate(["", "GPS lost", "B,40"], 1)
+    assert sorted(quarantined) == [("log.csv", *line, "field_count") for line in texts]
+
+    inputs = Inputs(tables(readings=[Reading()]), {"upload_lines": str(arrivals)})
+    (alarm,) = uploads.stream_background_alarms(spark, inputs, str(tmp_path / "alarms")).collect()
+    assert alarm[:3] == ("log.csv", 2, "B")
+
+
+def test_a_batch_of_rates_does_not_rewrite_its_whole_day(spark, empty, tmp_path):
+    feed = Feed(spark, readings.stream_sliding_detector_rates, "readings", empty, tmp_path)
+    for number in range(9):
+        feed.deliver([Reading(f"D{number}"), Reading("A", gamma_cps=10 + number)])
+    windows = feed.run().where("detector_id = 'A'").collect()
+    assert [row[2:] for row in windows] == [(9, 14, 18, 0)] * 5
+    assert spark.read.parquet(str(tmp_path / "out" / "windows" / "data")).count() < 2 * 9 * 10
+
+
 def test_alarms_are_appended_once_across_restarts(spark, awkward, tmp_path):
     rows = awkward_tables()["upload_lines"]
     feed = Feed(spark, uploads.stream_background_alarms, "upload_lines", awkward, tmp_path)
