@@ -1,10 +1,13 @@
 """Universal kriging from all samples at once, free of the seams that tiles leave."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +19,10 @@ from gammatlas.operators.kriging.solver import solve_covariance
 from gammatlas.operators.surroundings import Stencil, from_surroundings
 from gammatlas.operators.trend import TERMS, Trend, fit_trend, polynomial_terms
 from gammatlas.operators.variogram import MODEL, single_moments, variogram_models
-from gammatlas.sources.workspace import materialize_and_measure
+from gammatlas.sources.workspace import materialize, materialize_and_measure, release
 
-# Every variance costs a further right-hand side in the system of all samples.
-MAX_VARIANCE_TARGETS = 64
+# Every variance costs a further right-hand side, and one solve takes on this many.
+VARIANCES_PER_SOLVE = 64
 
 # The right-hand sides, in order: the drift terms, the residuals, then one per variance target.
 _DRIFT = slice(len(TERMS))
@@ -53,25 +56,19 @@ class JointKriging:
         """Add `n_samples` and `prediction` to distinct targets, and on request `variance`.
 
         Estimates are null if the samples cannot determine the drift. Any number of targets can be
-        predicted from one solution, but variances are offered for a few only.
+        predicted from one solution, but each batch of variances needs a solve of its own.
         """
         counted = targets.withColumn("n_samples", F.lit(self.trend.n_rows).cast("long"))
         estimates = ["prediction", "variance"] if with_variance else ["prediction"]
         if model is None or not self.trend.is_determined:
             return counted.withColumns({name: F.lit(None).cast("double") for name in estimates})
 
-        places = _few_places(targets) if with_variance else []
-        system = _System(self._mesh, model, self._frame, self.trend, places)
-        solved = solve_covariance(self._samples, system.right_hand_sides, self._mesh, model)
-        products = summarize(
-            solved,
-            lambda batch: system.right_hand_sides(batch).T @ batch["solution"],
-            np.add,
-            np.zeros((_TARGETS.start + len(places),) * 2),
-        )
+        places = _places(targets) if with_variance else iter(())
+        batches = iter(lambda: list(islice(places, VARIANCES_PER_SOLVE)), [])
+        system = _System(self._mesh, model, self._frame, self.trend, next(batches, []))
+        solved, products = self._solve(system)
         # What the trend must change by, now that close samples are known to say the same thing.
         correction = np.linalg.solve(products[_DRIFT, _DRIFT], products[_DRIFT, _RESIDUAL])
-        variances = dict(zip(places, system.variances(products)))
 
         def weigh(batch: Arrays) -> Arrays:
             solution = batch["solution"]
@@ -82,13 +79,37 @@ class JointKriging:
             pulls = weights[target, step] * model.covariance(distance_m[target, step])
             trend, drift = system.trend_and_drift(asked["lat"], asked["lon"])
             residual = drift @ correction + np.bincount(target, pulls, len(weights))
-            variance = [variances.get(place, np.nan) for place in zip(asked["lat"], asked["lon"])]
-            return {"prediction": trend + residual * system.deviation, "variance": variance}
+            return {"prediction": trend + residual * system.deviation}
 
         weights = map_batches(solved, weigh, "node_i bigint, node_j bigint, value double")
         stencil = Stencil(self._mesh, model.range_m)
-        schema = ", ".join(f"{name} double" for name in estimates)
-        return from_surroundings(counted, weights, stencil, estimate, schema)
+        predicted = from_surroundings(counted, weights, stencil, estimate, "prediction double")
+        if not with_variance:
+            return predicted
+
+        variances = [self._variances(system, products)]
+        for batch in batches:
+            further = replace(system, places=batch)
+            spent, products = self._solve(further)
+            variances.append(materialize(self._variances(further, products)))
+            release(spent)
+        joined = predicted.join(reduce(lambda a, b: a.union(b), variances), ["lat", "lon"], "left")
+        return joined.select(*predicted.columns, "variance")
+
+    def _solve(self, system: "_System") -> tuple[DataFrame, np.ndarray]:
+        """The samples with their solutions, and the product of each right-hand side with each."""
+        solved = solve_covariance(self._samples, system.right_hand_sides, self._mesh, system.model)
+        return solved, summarize(
+            solved,
+            lambda batch: system.right_hand_sides(batch).T @ batch["solution"],
+            np.add,
+            np.zeros((_TARGETS.start + len(system.places),) * 2),
+        )
+
+    def _variances(self, system: "_System", products: np.ndarray) -> DataFrame:
+        lat, lon = np.reshape(system.places, (-1, 2)).T
+        table = pa.table({"lat": lat, "lon": lon, "variance": system.variances(products)})
+        return self._samples.sparkSession.createDataFrame(table)
 
 
 @dataclass(frozen=True)
@@ -149,8 +170,6 @@ class _System:
         return np.maximum(sill - sill**2 * products.diagonal()[_TARGETS] + of_drift, 0)
 
 
-def _few_places(targets: DataFrame) -> list[tuple[float, float]]:
-    places = on_globe(targets).select("lat", "lon").limit(MAX_VARIANCE_TARGETS + 1).collect()
-    if len(places) > MAX_VARIANCE_TARGETS:
-        raise ValueError("too many targets for joint variances; use krige_nearby for those")
-    return list(map(tuple, places))
+def _places(targets: DataFrame) -> Iterator[tuple[float, float]]:
+    """The distinct positions of the targets, fetched one partition at a time."""
+    return map(tuple, on_globe(targets).select("lat", "lon").distinct().toLocalIterator())

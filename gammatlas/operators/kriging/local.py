@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from gammatlas.geometry import NODE, Mesh
 from gammatlas.operators.groups import Arrays, answer_targets, map_groups
-from gammatlas.operators.kriging.model import Spherical, solve_system, with_sill
+from gammatlas.operators.kriging.model import Spherical, with_sill
+from gammatlas.operators.kriging.solver import solve_nodes
 from gammatlas.operators.least_squares import has_full_rank
 from gammatlas.operators.surroundings import Stencil, from_surroundings
 from gammatlas.operators.trend import polynomial_terms
@@ -17,8 +18,8 @@ from gammatlas.sources.workspace import materialize
 
 _ESTIMATE = "n_samples bigint, prediction double, variance double"
 
-# The matrix of a dense system of this many samples takes 128 MB.
-_MAX_DENSE_SAMPLES = 4000
+# A group's targets are solved in pieces that have about this many weights together.
+_PIECE_WEIGHTS = 1 << 22
 
 
 def krige_nearby(
@@ -41,8 +42,6 @@ def krige_nearby(
     """
     stencil = Stencil(mesh, radius_m)
     rows, columns = stencil.rows, stencil.columns
-    _require_dense(len(rows))
-    among = model.covariance(mesh.metres(rows[:, None] - rows, columns[:, None] - columns))
     scale = max(rows.max(), columns.max(), 1)
     drift = _drift(rows / scale, columns / scale, degree)
 
@@ -56,9 +55,10 @@ def krige_nearby(
         results = np.empty((2, len(used)))
         for alike in _equal_rows(used):
             steps = np.flatnonzero(used[alike[0]])
-            results[:, alike] = solve_system(
+            results[:, alike] = _solve_system(
+                mesh,
                 model,
-                among[steps][:, steps],
+                (rows[steps], columns[steps]),
                 drift[steps],
                 distance_m[alike][:, steps],
                 target_drift[alike],
@@ -80,21 +80,22 @@ def krige_groups(
 
     def estimate(asked: Arrays, known: Arrays) -> Arrays:
         i, j, n_targets = known["node_i"], known["node_j"], len(asked["lat"])
-        _require_dense(len(i))
         results = np.full((2, n_targets), np.nan)
         if len(i) and not np.isnan(asked["nugget"][0]):
             model = Spherical(*(asked[name][0] for name in MODEL))
-            north = (asked["lat"][:, None] - i / mesh.per_degree) * mesh.per_degree
-            east = (asked["lon"][:, None] - j / mesh.per_degree) * mesh.per_degree
-            scale = _extent(known)
-            results = solve_system(
-                model,
-                model.covariance(mesh.metres(i[:, None] - i, j[:, None] - j)),
-                _drift((i - i[0]) / scale, (j - j[0]) / scale, degree),
-                mesh.metres(north, east),
-                _drift(north[:, 0] / scale, east[:, 0] / scale, degree),
-                np.broadcast_to(known["value"], north.shape),
-            )
+            scale, step = _extent(known), max(1, _PIECE_WEIGHTS // len(i))
+            for piece in (slice(first, first + step) for first in range(0, n_targets, step)):
+                north = (asked["lat"][piece, None] - i / mesh.per_degree) * mesh.per_degree
+                east = (asked["lon"][piece, None] - j / mesh.per_degree) * mesh.per_degree
+                results[:, piece] = _solve_system(
+                    mesh,
+                    model,
+                    (i, j),
+                    _drift((i - i[0]) / scale, (j - j[0]) / scale, degree),
+                    mesh.metres(north, east),
+                    _drift(north[:, 0] / scale, east[:, 0] / scale, degree),
+                    np.broadcast_to(known["value"], north.shape),
+                )
         n_samples = np.full(n_targets, len(i))
         return {"n_samples": n_samples, "prediction": results[0], "variance": results[1]}
 
@@ -143,6 +144,34 @@ def _equal_rows(mask: np.ndarray) -> list[np.ndarray]:
     return np.split(order, np.flatnonzero(changes) + 1)
 
 
-def _require_dense(n_samples: int) -> None:
-    if n_samples > _MAX_DENSE_SAMPLES:
-        raise ValueError(f"{n_samples} samples are too many for one system; use krige_jointly")
+def _solve_system(
+    mesh: Mesh,
+    model: Spherical,
+    nodes: tuple[np.ndarray, np.ndarray],
+    sample_drift: np.ndarray,
+    to_targets_m: np.ndarray,
+    target_drift: np.ndarray,
+    values: np.ndarray,
+) -> np.ndarray:
+    """Predictions and variances, as two rows, of targets that share one layout of `nodes`.
+
+    `to_targets_m` and `values` have a row per target and a column per sample. Results are NaN if
+    the samples cannot determine the drift.
+    """
+    if not has_full_rank(sample_drift):
+        return np.full((2, len(target_drift)), np.nan)
+    # Orthonormal drift terms keep the system well conditioned even if the samples form a thin cloud.
+    drift, triangle = np.linalg.qr(sample_drift)
+    wanted_drift = np.linalg.solve(triangle.T, target_drift.T)
+    correlations = model.covariance(to_targets_m).T / model.sill
+    solved = model.sill * solve_nodes(*nodes, np.hstack([drift, correlations]), mesh, model)
+    of_drift, simple_weights = np.hsplit(solved, [drift.shape[1]])
+    multipliers = np.linalg.solve(drift.T @ of_drift, drift.T @ simple_weights - wanted_drift)
+    weights = simple_weights - of_drift @ multipliers
+
+    prediction = np.sum(weights * values.T, axis=0)
+    explained = np.sum(weights * correlations, axis=0) + np.sum(multipliers * wanted_drift, axis=0)
+    variance = model.sill * np.maximum(1 - explained, 0)
+    target, sample = np.nonzero(to_targets_m == 0)
+    prediction[target], variance[target] = values[target, sample], 0
+    return np.array([prediction, variance])

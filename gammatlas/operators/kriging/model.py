@@ -1,4 +1,4 @@
-"""The semivariogram model, the samples, and the dense kriging system."""
+"""The semivariogram model and the samples."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gammatlas.functions.numeric import ColumnOrName, as_column
 from gammatlas.geometry import NODE, Mesh
-from gammatlas.operators.least_squares import has_full_rank
 from gammatlas.operators.variogram import MODEL
 
 # Residuals with a smaller variance are the rounding noise of an exact fit.
@@ -69,32 +68,3 @@ def with_sill(models: DataFrame, variance: ColumnOrName) -> DataFrame:
             "range_m": F.coalesce("range_m", F.lit(1.0)),
         }
     )
-
-
-def solve_system(
-    model: Spherical,
-    among_samples: np.ndarray,
-    sample_drift: np.ndarray,
-    to_targets_m: np.ndarray,
-    target_drift: np.ndarray,
-    values: np.ndarray,
-) -> np.ndarray:
-    """Predictions and variances, as two rows, of targets that share one layout of samples.
-
-    `among_samples` holds covariances; `to_targets_m` and `values` have a row per target and a
-    column per sample. Results are NaN if the samples cannot determine the drift.
-    """
-    if not has_full_rank(sample_drift):
-        return np.full((2, len(target_drift)), np.nan)
-    n_samples, n_terms = sample_drift.shape
-    system = np.zeros((n_samples + n_terms,) * 2)
-    system[:n_samples, :n_samples] = among_samples / model.sill
-    system[:n_samples, n_samples:], system[n_samples:, :n_samples] = sample_drift, sample_drift.T
-    wanted = np.hstack([model.covariance(to_targets_m) / model.sill, target_drift])
-    weights = np.linalg.solve(system, wanted.T).T
-
-    prediction = np.sum(weights[:, :n_samples] * values, axis=1)
-    variance = model.sill * np.maximum(1 - np.sum(weights * wanted, axis=1), 0)
-    target, sample = np.nonzero(to_targets_m == 0)
-    prediction[target], variance[target] = values[target, sample], 0
-    return np.array([prediction, variance])

@@ -6,6 +6,7 @@ such sweeps converge to the solution of the whole system (restricted additive Sc
 Sarkis, 1999). The matrix is never stored: on a mesh, multiplying by it is a convolution.
 """
 
+import logging
 from collections.abc import Callable
 
 import numpy as np
@@ -16,7 +17,9 @@ from gammatlas.geometry import NODE, Mesh
 from gammatlas.operators.blocks import Block, Blocking, fast_fft_length, map_blocks
 from gammatlas.operators.groups import Arrays
 from gammatlas.operators.kriging.model import Spherical
-from gammatlas.sources.workspace import materialize_and_measure
+from gammatlas.sources.workspace import materialize_and_measure, release
+
+_log = logging.getLogger(__name__)
 
 # The side of a block and the first overlap, in ranges and at least in nodes.
 _BLOCK_RANGES, _MIN_BLOCK_NODES = 5, 32
@@ -36,6 +39,9 @@ _SINGLE_PRECISION = 1e-5
 
 _MAX_COARSE_NODES = 700
 
+# A system with many right-hand sides is worth its matrix up to this size, which takes 128 MB.
+DENSE_SAMPLES = 4000
+
 _SCHEMA = "node_i bigint, node_j bigint, value double, solution array<double>, misfit double"
 
 # Gives some samples a row each, with an entry of order 1 for every system to be solved.
@@ -45,22 +51,45 @@ RightHandSides = Callable[[Arrays], np.ndarray]
 def solve_covariance(
     samples: DataFrame, rhs: RightHandSides, mesh: Mesh, model: Spherical, tolerance: float = 1e-7
 ) -> DataFrame:
-    """Add the array `solution`, for which covariance × solution = `rhs` to about `tolerance`."""
+    """Add the array `solution`, for which covariance × solution is within `tolerance` of `rhs`.
+
+    A sweep measures the misfit of the solution that it starts from. That solution is returned if
+    it proves good enough, and is otherwise released.
+    """
     overlap = max(_OVERLAP_RANGES, _MIN_OVERLAP_NODES // max(*mesh.reach(model.range_m), 1))
     state, previous = samples.select(*NODE, "value"), None
     for _ in range(_MAX_SWEEPS):
         swept = _sweep(state, rhs, mesh, model, overlap, tolerance)
-        state, misfit = materialize_and_measure(swept, F.max("misfit"))
-        # The misfit was taken before this sweep, which shrank it about as much as the last did.
-        shrinkage = misfit / previous if previous else 1
-        if not misfit or misfit * shrinkage <= tolerance:
-            return state.drop("misfit")
-        if previous and shrinkage > _SLOW_SHRINKAGE:
-            overlap += 1
-        previous = misfit
+        improved, misfit = materialize_and_measure(swept, F.coalesce(F.max("misfit"), F.lit(0.0)))
+        if previous is not None:
+            if misfit <= tolerance:
+                _log.info("the kriging system is solved to a misfit of %.1e", misfit)
+                release(improved)
+                return state
+            release(state)
+            if misfit > _SLOW_SHRINKAGE * previous:
+                overlap += 1
+        state, previous = improved, misfit
     raise ArithmeticError(f"the kriging system is still off by {misfit} after {_MAX_SWEEPS} sweeps")
 
 
+def solve_nodes(
+    i: np.ndarray, j: np.ndarray, rhs: np.ndarray, mesh: Mesh, model: Spherical, tolerance=1e-10
+) -> np.ndarray:
+    """Solve the system of one task's nodes, however many, to within `tolerance` of `rhs`."""
+    if len(i) <= DENSE_SAMPLES:
+        return np.linalg.solve(_covariance_matrix(i, j, mesh, model), rhs)
+    multiply, solution = _multiplier(i, j, mesh, model, np.float64), np.zeros_like(rhs)
+    for _ in range(_MAX_SWEEPS):
+        misfit = rhs - np.apply_along_axis(multiply, 0, solution)
+        worst = np.abs(misfit).max(axis=0)
+        if worst.max() <= tolerance:
+            return solution
+        goals = np.maximum(_SINGLE_PRECISION * worst, tolerance / 2)
+        solution += _solve_block(i, j, misfit, goals, mesh, model)
+    raise ArithmeticError(f"a kriging system of {len(i)} samples is still off by {worst.max()}")
+
+
 def _sweep(
     state: DataFrame,
     rhs: RightHandSides,
@@ -96,8 +125,10 @@ def _solve_block(
     i: np.ndarray, j: np.ndarray, rhs: np.ndarray, goals: np.ndarray, mesh: Mesh, model: Spherical
 ) -> np.ndarray:
     """Solve the system of some nodes until no entry of a column is off by more than its goal."""
+    if np.all(np.abs(rhs) <= goals):
+        return np.zeros_like(rhs)
     if len(i) <= _DIRECT_SAMPLES:
-        return np.linalg.solve(model.covariance(mesh.metres(i[:, None] - i, j[:, None] - j)), rhs)
+        return np.linalg.solve(_covariance_matrix(i, j, mesh, model), rhs)
 
     # Single precision is enough for a correction, as the next sweep measures the misfit in double.
     multiply = _multiplier(i, j, mesh, model, np.float32)
@@ -119,6 +150,13 @@ def _solve_block(
     return np.column_stack(list(map(conjugate_gradients, rhs.T, goals)))
 
 
+def _covariance_matrix(i: np.ndarray, j: np.ndarray, mesh: Mesh, model: Spherical) -> np.ndarray:
+    """Looked up by the steps between nodes, of which only those within the range differ."""
+    rows, columns = (min(np.ptp(k), n + 1) for k, n in zip((i, j), mesh.reach(model.range_m)))
+    table = model.covariance(mesh.metres(*np.ogrid[: rows + 1, : columns + 1]))
+    return table[np.minimum(abs(i[:, None] - i), rows), np.minimum(abs(j[:, None] - j), columns)]
+
+
 def _preconditioner(
     i: np.ndarray, j: np.ndarray, mesh: Mesh, model: Spherical
 ) -> Callable[[np.ndarray], np.ndarray]:
