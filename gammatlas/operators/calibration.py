@@ -1,22 +1,27 @@
 """Relative detector gains from the places that several detectors have visited."""
 
+import math
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.functions.counts import weighted_mean
-from gammatlas.functions.numeric import double_array
 from gammatlas.geometry import CELL, Grid
 from gammatlas.operators.components import least_linked
-from gammatlas.operators.groups import Arrays, summarize
-from gammatlas.operators.summaries import gamma_totals, pooled_mean
+from gammatlas.operators.groups import Arrays, map_batches, summarize
+from gammatlas.operators.summaries import gamma_totals, pooled_mean, with_statistics
 from gammatlas.sources.workspace import materialize
 
-# The model has a parameter per cell, and a square of them is added up across tasks.
-_MAX_CELLS = 1024
+# Second derivatives are summed between patches of cells, of which a grid has this many per side.
+_PATCHES_PER_SIDE = 16
 _MAX_STEPS = 100
 _CONVERGED_STEP = 1e-3
 
+# A Newton step is accepted once it leaves this share of the shortfall's energy.
+_STEP_ACCURACY = 1e-6
+
 
 def calibrate_gains(readings: DataFrame, grid: Grid) -> DataFrame:
     """Per detector: `n_readings`, `n_cells` and its `gain` in the model count = gain × cell level.
@@ -26,21 +31,21 @@ def calibrate_gains(readings: DataFrame, grid: Grid) -> DataFrame:
     takes a few passes over one row per detector, even where a single reading links two crowds
     and scaling gains and levels in turn would need thousands.
     """
-    rows, columns = grid.shape
-    if rows * columns > _MAX_CELLS:
-        raise ValueError(f"calibration needs a grid of at most {_MAX_CELLS} cells")
-    detectors = materialize(_cell_profiles(readings, grid))
-    levels, groups = _fit_levels(detectors, rows * columns)
-
-    exposure = F.zip_with("visits", double_array(levels), lambda n, level: n * level)
-    raw_gain = F.col("gamma_sum") / F.aggregate(exposure, F.lit(0.0), lambda a, b: a + b)
-    group = double_array(groups)[F.col("a_cell")]
-    unscaled = detectors.withColumns({"gain": raw_gain, "group": group})
-    scales = unscaled.groupBy("group").agg(weighted_mean("gain", "n_readings").alias("scale"))
-    # There are no more groups than cells.
-    return unscaled.join(F.broadcast(scales), "group").select(
-        "detector_id", "n_readings", "n_cells", (F.col("gain") / F.col("scale")).alias("gain")
-    )
+    detectors = materialize(_visited_cells(readings, grid))
+    groups = _linked_cells(detectors, math.prod(grid.shape))
+    levels = _fit_levels(detectors, _patches(grid))
+
+    def unscaled(batch: Arrays) -> Arrays:
+        firsts = np.cumsum(batch["n_cells"]) - batch["n_cells"]
+        exposure = np.add.reduceat(batch["visits"] * levels[batch["cells"]], firsts)
+        group = groups[batch["cells"][firsts]]
+        return {**batch, "gain": batch["gamma_sum"] / exposure, "group": group}
+
+    described = ["detector_id", "n_readings", "n_cells"]
+    schema = f"{detectors.select(*described).schema.toDDL()}, gain double, group bigint"
+    gains = map_batches(detectors, unscaled, schema, ragged=True)
+    scaled = with_statistics(gains, {"scale": weighted_mean("gain", "n_readings")}, by=["group"])
+    return scaled.select(*described, (F.col("gain") / F.col("scale")).alias("gain"))
 
 
 def calibrated_means(readings: DataFrame, gains: DataFrame, grid: Grid) -> DataFrame:
@@ -59,59 +64,108 @@ def calibrated_means(readings: DataFrame, gains: DataFrame, grid: Grid) -> DataF
     )
 
 
-def _cell_profiles(readings: DataFrame, grid: Grid) -> DataFrame:
-    """One row per detector, with its `visits` and `counts` as arrays over all cells."""
-    (rows, columns), key = grid.shape, grid.cell()
-    cells = F.sequence(F.lit(0), F.lit(rows * columns - 1))
-
-    def dense(name: str) -> Column:
-        return F.transform(cells, lambda cell: F.coalesce(F.col("by_cell")[cell][name], F.lit(0)))
-
-    entry = F.struct("cell", F.struct("n_readings", "gamma_sum"))
+def _visited_cells(readings: DataFrame, grid: Grid) -> DataFrame:
+    """One row per detector, with arrays of the `cells` it was in, its `visits` and `counts`."""
+    key = grid.cell()
+    cell = (key["lat_key"].cast("long") * grid.shape[1] + key["lon_key"]).alias("cell")
+    arrays = {"cells": "cell", "visits": "n_readings", "counts": "gamma_sum"}
     return (
         readings.where(grid.box.covers())
-        .groupBy("detector_id", (key["lat_key"] * columns + key["lon_key"]).alias("cell"))
+        .groupBy("detector_id", cell)
         .agg(*gamma_totals())
         .groupBy("detector_id")
         .agg(
             F.sum("n_readings").alias("n_readings"),
             F.sum("gamma_sum").alias("gamma_sum"),
             F.count("*").alias("n_cells"),
-            F.min("cell").alias("a_cell"),
-            F.map_from_entries(F.collect_list(entry)).alias("by_cell"),
+            F.collect_list(F.struct(*arrays.values())).alias("entries"),
         )
-        .withColumns({"visits": dense("n_readings"), "counts": dense("gamma_sum")})
-        .drop("by_cell")
+        .withColumns({name: F.col("entries")[field] for name, field in arrays.items()})
+        .drop("entries")
     )
 
 
-def _fit_levels(detectors: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """The level of every cell, and the first cell of the group that it is linked to."""
-    levels, cells = np.ones(n_cells), np.arange(n_cells)
+def _linked_cells(detectors: DataFrame, n_cells: int) -> np.ndarray:
+    """For every cell, the first one that a chain of detectors links it to."""
+    cells = np.arange(n_cells)
+
+    def of_batch(batch: Arrays) -> np.ndarray:
+        lasts = batch["cells"][np.cumsum(batch["n_cells"]) - 1]
+        return least_linked(cells, batch["cells"], np.repeat(lasts, batch["n_cells"])).astype(float)
+
+    def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return least_linked(cells, np.tile(cells, 2), np.append(one, other).astype(int)).astype(float)
+
+    return summarize(detectors, of_batch, merge, cells.astype(float), ragged=True).astype(int)
+
+
+def _patches(grid: Grid) -> np.ndarray:
+    """The patch of every cell. On a small grid each cell is one."""
+    row, column = (np.arange(n) * min(n, _PATCHES_PER_SIDE) // n for n in grid.shape)
+    return np.add.outer(row * (column[-1] + 1), column).ravel()
+
+
+def _fit_levels(detectors: DataFrame, patches: np.ndarray) -> np.ndarray:
+    levels = np.ones(len(patches))
     for _ in range(_MAX_STEPS):
-        overlap, shortfall = _derivatives(detectors, levels)
-        groups = least_linked(cells, *np.nonzero(overlap))
-        curvature = np.diag(overlap.sum(axis=1)) - overlap
-        # Only ratios of levels matter within a group, so its first cell is held still.
-        free, step = groups != cells, np.zeros(n_cells)
-        step[free] = np.linalg.solve(curvature[np.ix_(free, free)], shortfall[free])
+        step = _newton_step(detectors, levels, patches)
         size = np.ptp(step)
         levels = levels * np.exp(step if size <= 1 else step * np.log1p(size) / size)
         if size < _CONVERGED_STEP:
-            return levels, groups
+            return levels
     raise ArithmeticError(f"gains did not converge in {_MAX_STEPS} steps")
 
 
-def _derivatives(detectors: DataFrame, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How strongly detectors tie each two cells, and each cell's counts less those expected."""
+def _newton_step(detectors: DataFrame, levels: np.ndarray, patches: np.ndarray) -> np.ndarray:
+    """The change of the log levels that removes each cell's shortfall of expected counts.
 
-    def of_batch(batch: Arrays) -> np.ndarray:
-        exposure = batch["visits"] * levels
-        shares = exposure / exposure.sum(axis=1, keepdims=True)
-        expected = shares * batch["counts"].sum(axis=1, keepdims=True)
-        return np.vstack([expected.T @ shares, np.sum(batch["counts"] - expected, axis=0)])
-
-    nothing = np.zeros((len(levels) + 1, len(levels)))
-    sums = summarize(detectors.select("visits", "counts"), of_batch, np.add, nothing)
-    np.fill_diagonal(sums[:-1], 0)
-    return sums[:-1], sums[-1]
+    It is solved directly between patches. Where these hold several cells, that guides conjugate
+    gradients, each step of which is one more pass over the detectors.
+    """
+    n_cells, n_patches = len(patches), patches[-1] + 1
+
+    def total(term: Callable[..., np.ndarray], size: int) -> np.ndarray:
+        def of_batch(batch: Arrays) -> np.ndarray:
+            detector = np.repeat(np.arange(len(batch["n_cells"])), batch["n_cells"])
+            exposure = batch["visits"] * levels[batch["cells"]]
+            shares = exposure / np.bincount(detector, exposure)[detector]
+            return term(batch, detector, shares, shares * batch["gamma_sum"][detector])
+
+        return summarize(detectors, of_batch, np.add, np.zeros(size), ragged=True)
+
+    def derivatives(batch, detector, shares, expected) -> np.ndarray:
+        by_patch = np.zeros((detector[-1] + 1, n_patches))
+        np.add.at(by_patch, (detector, patches[batch["cells"]]), shares)
+        per_cell = (np.bincount(batch["cells"], x, n_cells) for x in (batch["counts"], expected))
+        return np.concatenate([*per_cell, ((by_patch.T * batch["gamma_sum"]) @ by_patch).ravel()])
+
+    sums = total(derivatives, 2 * n_cells + n_patches**2)
+    counted, foreseen, ties = np.split(sums, [n_cells, 2 * n_cells])
+    ties = ties.reshape(n_patches, n_patches) * (1 - np.eye(n_patches))
+    # Only ratios of levels matter within a group, so the curvature is singular.
+    inverse = np.linalg.pinv(np.diag(ties.sum(axis=1)) - ties, rtol=1e-13, hermitian=True)
+
+    def between_patches(misfit: np.ndarray) -> np.ndarray:
+        return (inverse @ np.bincount(patches, misfit))[patches]
+
+    misfit, step, direction, energy = counted - foreseen, np.zeros(n_cells), 0.0, 1.0
+    if n_patches == n_cells:
+        return between_patches(misfit)
+
+    def curved(batch, detector, shares, expected) -> np.ndarray:
+        moves = direction[batch["cells"]]
+        relative = moves - np.bincount(detector, shares * moves)[detector]
+        return np.bincount(batch["cells"], expected * relative, n_cells)
+
+    goal = None
+    for _ in range(_MAX_STEPS):
+        guess = between_patches(misfit) + misfit / np.maximum(foreseen, 1)
+        previous, energy = energy, misfit @ guess
+        goal = goal or max(_STEP_ACCURACY * energy, 1e-24 * counted.sum())
+        if energy <= goal:
+            break
+        direction = guess + energy / previous * direction
+        response = total(curved, n_cells)
+        length = energy / (direction @ response)
+        step, misfit = step + length * direction, misfit - length * response
+    return step

@@ -87,13 +87,15 @@ def answer_targets(
     return _dealt_evenly(both, keys).applyInArrow(run, result)
 
 
-def map_batches(rows: DataFrame, kernel: Callable[[Arrays], Arrays], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, kernel: Callable[[Arrays], Arrays], schema: str, ragged: bool = False
+) -> DataFrame:
     """The `schema` columns that `kernel` returns for each batch of rows, without any shuffle."""
     answer_types = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
         for batch in batches:
-            yield from to_table(kernel(to_arrays(batch)), answer_types).to_batches()
+            yield from to_table(kernel(to_arrays(batch, ragged)), answer_types).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -120,12 +122,13 @@ def summarize(
     kernel: Callable[[Arrays], np.ndarray],
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray],
     empty: np.ndarray,
+    ragged: bool = False,
 ) -> np.ndarray:
     """Reduce all rows to one small array shaped like `empty`, by merging each batch's summary."""
 
     def folding(rows: DataFrame, summaries_of: Callable) -> DataFrame:
         def fold(batches):
-            parts = (part for batch in batches for part in summaries_of(to_arrays(batch)))
+            parts = (part for batch in batches for part in summaries_of(to_arrays(batch, ragged)))
             summary = reduce(merge, parts, empty)
             if summary is not empty:
                 yield pa.record_batch({"summary": [summary.ravel()]})
@@ -151,15 +154,19 @@ def concatenate(pieces: Sequence[Arrays]) -> Arrays:
     return {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
 
 
-def to_arrays(rows: pa.Table | pa.RecordBatch) -> Arrays:
-    """Arrow columns as NumPy arrays. Lists of equal length become the rows of a matrix."""
+def to_arrays(rows: pa.Table | pa.RecordBatch, ragged: bool = False) -> Arrays:
+    """Arrow columns as NumPy arrays.
+
+    Lists become the rows of a matrix, or are laid end to end if their lengths may be `ragged`.
+    """
     arrays = {}
     for name, column in zip(rows.column_names, rows.columns):
         if isinstance(column, pa.ChunkedArray):
             column = column.combine_chunks()
         if pa.types.is_list(column.type):
             entries = column.flatten().to_numpy(zero_copy_only=False)
-            arrays[name] = entries.reshape(len(column), len(entries) // max(len(column), 1))
+            shape = len(column), len(entries) // max(len(column), 1)
+            arrays[name] = entries if ragged else entries.reshape(shape)
         else:
             arrays[name] = column.to_numpy(zero_copy_only=False)
     return arrays

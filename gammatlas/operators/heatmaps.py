@@ -10,8 +10,8 @@ from gammatlas.functions.counts import background_count
 from gammatlas.geometry import CELL, Grid
 from gammatlas.operators.groups import Arrays, map_groups
 
-# Filling a map takes time cubic in its columns, and memory for a square of them per row.
-_MAX_FILLED_SIDE = 256
+# A filled cell differs from the mean of its neighbours by at most this share of the largest value.
+_FILL_TOLERANCE = 1e-13
 
 
 def grid_mean(
@@ -64,8 +64,6 @@ def filled_heatmaps(readings: DataFrame, grid: Grid, by: Sequence[str]) -> DataF
     which is the smoothest surface through the measurements.
     """
     shape = grid.shape
-    if max(shape) > _MAX_FILLED_SIDE:
-        raise ValueError(f"cannot fill a map of {shape} cells; use IDW or kriging for fine maps")
 
     def fill(_: dict, visited: Arrays) -> Arrays:
         counts, means = np.zeros(shape, np.int64), np.zeros(shape)
@@ -85,19 +83,31 @@ def filled_heatmaps(readings: DataFrame, grid: Grid, by: Sequence[str]) -> DataF
 
 
 def _harmonic_fill(values: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Solve Laplace's equation around the known cells by eliminating one row after another."""
+    """Solve Laplace's equation around the known cells, in a few arrays of the map's size.
+
+    Conjugate gradients are guided by the solution for a map without known cells, which a Fourier
+    transform of its mirror images gives at once.
+    """
     rows, columns = values.shape
-    beside = np.eye(columns, k=1) + np.eye(columns, k=-1)
-    offset, coupling = np.zeros(columns), np.zeros((columns, columns))
-    in_terms_of_next = []
-    for row in range(rows):
-        free = ~known[row]
-        n_neighbours = beside.sum(axis=1) + (row > 0) + (row < rows - 1)
-        balance = np.diag(n_neighbours) - beside - coupling
-        inverse = np.linalg.inv(np.where(free[:, None], balance, np.eye(columns)))
-        offset, coupling = inverse @ np.where(free, offset, values[row]), inverse * free
-        in_terms_of_next.append((offset, coupling))
-    filled = np.zeros((rows + 1, columns))
-    for row, (offset, coupling) in reversed(list(enumerate(in_terms_of_next))):
-        filled[row] = offset + coupling @ filled[row + 1]
-    return np.where(known, values, filled[:rows])
+    waves = np.ix_(np.fft.fftfreq(2 * rows), np.fft.rfftfreq(2 * columns))
+    stiffness = sum(4 * np.sin(np.pi * wave) ** 2 for wave in waves) + known.mean()
+
+    def shortfall(surface: np.ndarray) -> np.ndarray:
+        framed = np.pad(surface, 1, "edge")
+        beside = framed[:-2, 1:-1] + framed[2:, 1:-1] + framed[1:-1, :-2] + framed[1:-1, 2:]
+        return (beside - 4 * surface) * ~known
+
+    def guess_from(misfit: np.ndarray) -> np.ndarray:
+        mirrored = np.pad(misfit, ((0, rows), (0, columns)), "symmetric")
+        return np.fft.irfft2(np.fft.rfft2(mirrored) / stiffness)[:rows, :columns] * ~known
+
+    filled = np.where(known, values, values[known].mean())
+    misfit, direction, energy = shortfall(filled), 0.0, 1.0
+    while np.abs(misfit).max() > _FILL_TOLERANCE * np.abs(values).max():
+        guess = guess_from(misfit)
+        previous, energy = energy, np.sum(misfit * guess)
+        direction = guess + energy / previous * direction
+        response = -shortfall(direction)
+        length = energy / np.sum(direction * response)
+        filled, misfit = filled + length * direction, misfit - length * response
+    return filled
