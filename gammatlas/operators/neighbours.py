@@ -1,13 +1,14 @@
 """Finding what lies near what: lattice sites in reach, close nodes, and nearest samples."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.geometry import GLOBE, NODE, Lattice, Mesh, Plane
 from gammatlas.operators.lookup import Lookup
-from gammatlas.sources.workspace import materialize, materialize_and_measure
+from gammatlas.sources.workspace import materialize, materialize_and_measure, release
 
 # Searches are widened by this share, so that rounding cannot hide a point on their rim.
 _SLACK = 1.000001
@@ -52,6 +53,18 @@ def sites_in_reach(points: DataFrame, lattice: Lattice, plane: Plane, radius_m:
     )
 
 
+def diagonal_sites_in_reach(
+    points: DataFrame, lattice: Lattice, plane: Plane, radius_m: float
+) -> DataFrame:
+    """Each point once per site `i` of the lattice's diagonal that is at most `radius_m` away."""
+    lat, lon = F.col("lat"), F.col("lon")
+    row, reach = (lat - lattice.south) / lattice.step, radius_m * _SLACK / plane.lat_m / lattice.step
+    first = F.greatest(F.ceil(row - reach), F.lit(0)).cast("int")
+    last = F.least(F.floor(row + reach), F.lit(min(lattice.rows, lattice.columns) - 1)).cast("int")
+    near = points.withColumn("i", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return near.where(plane.length(lat - lattice.lat("i"), lon - lattice.lon("i")) <= radius_m)
+
+
 def coverage(readings: DataFrame, lattice: Lattice, plane: Plane, radius_m: float) -> DataFrame:
     """Every site with the `n_readings` and `n_detectors` in reach, and `nearest_m`."""
     patch = (F.floor(F.col(axis) / (16 * lattice.step)) for axis in ("lat", "lon"))
@@ -140,6 +153,7 @@ def _search(
     Every position descends a pyramid of cells that know their sample count and bounding box. On
     each level it works out how far it can possibly have to look, and drops the cells beyond. So it
     meets a few cells per level, however dense the samples are and however close it is to a crowd.
+    It stops on the first level where none of its own cells is crowded.
     """
     samples = materialize(samples)
     finest_m = radius_m * _SLACK / 2 ** (_LEVEL_BITS * _DEPTHS[-1])
@@ -158,11 +172,12 @@ def _search(
         if depth <= deepest:
             break
     depth = min(depth, deepest)
+    levels = range(depth + 1)
 
     near_m, far_m = distance_bounds(plane)
     bounded = (
-        in_cells(positions, "lat", "lon", range(depth + 1))
-        .join(cells.where(F.col("n") >= k), _CELL, "left")
+        Lookup(cells.where(F.col("n") >= k), _CELL)
+        .join(in_cells(positions, "lat", "lon", levels), "left")
         .groupBy(*positions.columns)
         .agg(F.least(F.min(far_m), F.lit(float(radius_m))).alias("bound_m"))
     )
@@ -172,22 +187,32 @@ def _search(
     by_far = per_position.orderBy("far_m")
     enough_within_m = F.min(F.when(F.col("n_within") >= k, F.col("far_m")))
     all_cells = by_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    for level in range(depth + 1):
-        frontier = (
-            frontier.join(_below_parents(cells, level), ["cell_row", "cell_col"])
+    goes_on = (F.max("n").over(all_cells) > _LEAF_SAMPLES) & (F.col("level") < depth)
+    children, arrivals = Lookup(_below_parents(cells), _CELL), []
+    release(cells)
+    for level in levels:
+        reached, n_going_on = materialize_and_measure(
+            children.join(frontier.withColumn("level", F.lit(level)))
             .withColumns({"near_m": near_m, "far_m": far_m})
             .where(F.col("near_m") <= F.col("bound_m"))
             .withColumn("n_within", F.sum("n").over(by_far))
             .withColumn("bound_m", F.least("bound_m", enough_within_m.over(all_cells)))
             .where(F.col("near_m") <= F.col("bound_m"))
-            .select(*bounded.columns, "child.*")
+            .select(*bounded.columns, "level", "child.*", goes_on.alias("goes_on")),
+            F.count_if("goes_on"),
         )
+        arrivals.append(reached.where(~F.col("goes_on")))
+        frontier = reached.where("goes_on")
+        if not n_going_on:
+            break
 
-    leaves = in_cells(samples, "sample_lat", "sample_lon", [depth])
+    arrived = reduce(lambda one, other: one.union(other), arrivals)
+    wanted = Lookup(arrived.select(*_CELL).distinct(), _CELL)
+    leaves = Lookup(wanted.join(in_cells(samples, "sample_lat", "sample_lon", levels)), _CELL)
     distance = plane.length(F.col("lat") - F.col("sample_lat"), F.col("lon") - F.col("sample_lon"))
     closest_first = per_position.orderBy("distance_m", "sample_lat", "sample_lon")
     return (
-        frontier.join(leaves, ["cell_row", "cell_col"])
+        leaves.join(arrived)
         .withColumn("distance_m", distance)
         .where(F.col("distance_m") <= F.col("bound_m"))
         .withColumn("place", F.row_number().over(closest_first))
@@ -209,8 +234,8 @@ def _pyramid(samples_in_cells: DataFrame) -> tuple[DataFrame, int]:
     return materialize_and_measure(cells, F.coalesce(depth, F.lit(0)))
 
 
-def _below_parents(cells: DataFrame, level: int) -> DataFrame:
-    """The cells of a level as `child`, keyed by their parent. A top cell is its own parent."""
-    parent = {axis: F.shiftright(axis, _LEVEL_BITS if level else 0) for axis in _CELL[1:]}
-    on_level = cells.where(F.col("level") == level).drop("level")
-    return on_level.withColumns({"child": F.struct(*parent), **parent})
+def _below_parents(cells: DataFrame) -> DataFrame:
+    """Each cell as `child`, keyed by its level and its parent. A top cell is its own parent."""
+    bits = F.when(F.col("level") > 0, _LEVEL_BITS).otherwise(0)
+    parent = {axis: F.call_function("shiftright", F.col(axis), bits) for axis in _CELL[1:]}
+    return cells.withColumns({"child": F.struct(*parent), **parent})

@@ -114,11 +114,12 @@ def nothing_is_small(monkeypatch):
 
 
 @pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("n_partitions", [1, 32])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_flood_of_copies_is_joined_by_many_tasks(spark, how):
+def test_a_flood_of_copies_is_joined_by_many_tasks(spark, how, n_partitions):
     number = F.col("id")
     key = F.when(number % 3 == 0, 8).when(number % 3 == 1, number).cast("int")
-    rows = spark.range(30_000, numPartitions=32).select(key.alias("key"))
+    rows = spark.range(30_000, numPartitions=n_partitions).select(key.alias("key"))
     table = spark.range(0, 30_000, 2).select(number.alias("key"), (-number).alias("value"))
     with defaults(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = lookup.Lookup(table, ["key"]).join(rows, how)
@@ -127,6 +128,36 @@ def test_a_flood_of_copies_is_joined_by_many_tasks(spark, how):
     assert_same_rows(joined.collect(), rows.join(table, "key", how).collect())
 
 
+def test_rows_get_the_same_serial_in_whatever_order_they_arrive(spark):
+    rows = spark.range(100, numPartitions=1).select(F.col("id") % 7)
+    one, other = (lookup.with_serial(rows.sortWithinPartitions(F.rand(k)), "n") for k in (1, 2))
+    assert_same_rows(one.collect(), other.collect())
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_cell_with_a_third_of_the_sites_is_searched_by_many_tasks(spark, tables, monkeypatch):
+    chance, join, largest_shares = random.Random(13), lookup.salted_join, []
+
+    def anywhere() -> tuple[float, float]:
+        return chance.uniform(40.11, 40.116), chance.uniform(-88.23, -88.223)
+
+    def measured_join(*arguments):
+        joined = join(*arguments)
+        per_task = joined.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+        largest_shares.append(per_task.max() / per_task.sum())
+        return joined
+
+    crowd = [(40.1121 + k * 1e-9, -88.227) for k in range(1000)]
+    sites = [(k, *place) for k, place in enumerate(crowd + [anywhere() for _ in range(2000)])]
+    folder = tables(readings=[Reading("A", *anywhere()) for _ in range(2000)], target_sites=sites)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.adaptive.enabled", "false")
+    wide.conf.set("spark.sql.shuffle.partitions", "24")
+    monkeypatch.setattr(lookup, "salted_join", measured_join)
+    assert_matches_sql(JOBS["nearest_samples"](wide, folder), folder, SQL["nearest_samples"])
+    assert len(largest_shares) >= 4 and max(largest_shares) < 0.15
+
+
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     "job",
