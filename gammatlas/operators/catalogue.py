@@ -2,11 +2,12 @@
 
 Each stage removes one innocent reason for a high count: weather and instrument sensitivity, then
 places that are always hot, then faults of one instrument. What is left is linked into sources.
+The records are scanned twice: once for totals per visit to a cell, and once for the alarms.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.functions import clock
@@ -14,7 +15,7 @@ from gammatlas.functions.counts import background_count, exceeds, weighted_mean
 from gammatlas.functions.numeric import any_of, quotient
 from gammatlas.geometry import CELL, Grid, Plane
 from gammatlas.operators.components import connected_components
-from gammatlas.operators.filters import below, on_globe, valid_counts
+from gammatlas.operators.filters import on_globe, valid_counts
 from gammatlas.operators.lookup import Lookup
 from gammatlas.operators.neighbours import in_adjacent_cells
 from gammatlas.operators.spectra import is_sound, total_counts
@@ -33,14 +34,18 @@ class SearchRules:
 
     # Poisson deviations above the usual level of the place.
     sigmas: float = 5
-    # Stonework reaches at most this multiple of the typical count.
-    stonework_ratio: float = 3
+    # A place that is hot on this share of at least so many days is stonework, at any strength.
+    stonework_share: float = 0.75
+    stonework_days: int = 4
+    # On less evidence, a place's usual level is at most this multiple of the typical count.
+    unproven_ratio: float = 3
     # Alarms count only with another, from a different second or detector, in their cell and slot.
     slot_s: int = 120
     # A detector that alarms in this share of so many cells in an hour carries the cause with it.
     faulty_share: float = 0.8
     faulty_cells: int = 30
-    # Sightings in neighbouring cells and periods of this length are of one source.
+    # Sightings in neighbouring cells and periods of this length are one stay of a source. Stays at
+    # one place are of the same source, unless the place was visited and found quiet between them.
     period_s: int = 12 * clock.HOUR
     min_alarms: int = 4
 
@@ -70,24 +75,43 @@ def catalogue_sources(
     rules: SearchRules = SearchRules(),
 ) -> DataFrame:
     """One row per source, with its place, its active period and the evidence for it."""
-    dated = with_weather(records.withColumn("utc_day", clock.utc_day()), weather, UNKNOWN)
-    records, typical = materialize_and_measure(dated, F.avg(background_count(cap)))
-    factors = _factors(below(records, cap), typical)
-    adjusted = factors.join(records, "left").fillna({"factor": 1.0}).withColumns(grid.cell())
-    levels = _place_levels(adjusted, F.lit(typical) * rules.stonework_ratio)
-    judged = (
-        levels.join(adjusted, "left")
-        .withColumn("usual", F.greatest("level", F.lit(typical)) * F.col("factor"))
-        .withColumn("is_alarm", exceeds("gamma_cps", "usual", rules.sigmas))
+    timed = records.withColumns({**grid.cell(), "hour": quotient("epoch_s", clock.HOUR)})
+    per_visit = timed.groupBy(*CELL, "hour", "detector_id").agg(
+        *gamma_totals(),
+        F.max("gamma_cps").alias("max_gamma"),
+        F.count(background_count(cap)).alias("n_background"),
+        F.sum(background_count(cap)).alias("background_sum"),
     )
-    sources = _describe(_with_source(_without_faults(judged, rules), rules), plane)
+    mean_background = F.try_divide(F.sum("background_sum"), F.sum("n_background"))
+    visits, typical = materialize_and_measure(per_visit, mean_background)
+
+    def dated(rows: DataFrame) -> DataFrame:
+        day = clock.utc_day(F.col("hour") * clock.HOUR)
+        return with_weather(rows.withColumn("utc_day", day), weather, UNKNOWN)
+
+    def adjusted(rows: DataFrame) -> DataFrame:
+        return factors.join(dated(rows), "left").fillna({"factor": 1.0})
+
+    def judged(rows: DataFrame, count: str) -> DataFrame:
+        usual = F.greatest("level", F.lit(typical)) * F.col("factor")
+        placed = levels.join(adjusted(rows), "left").withColumn("usual", usual)
+        return placed.withColumn("is_alarm", exceeds(count, "usual", rules.sigmas))
+
+    factors = _factors(dated(visits), typical)
+    levels = _place_levels(adjusted(visits), F.lit(typical).cast("double"), rules)
+    judged_visits = judged(visits, "max_gamma")
+    sightings = _without_faults(judged(timed, "gamma_cps").where("is_alarm"), judged_visits, rules)
+    in_stays = materialize(_with_source(sightings, rules))
+    links = _unbroken_stays(_describe(in_stays, plane).withColumns(grid.cell()), judged_visits)
+    sources = _describe(_relabelled(in_stays, links), plane).drop("source")
     return sources.where(F.col("n_alarms") >= rules.min_alarms)
 
 
-def _factors(background: DataFrame, typical: float | None) -> Lookup:
+def _factors(visits: DataFrame, typical: float | None) -> Lookup:
     """The `factor` by which each kind of weather and each detector raise the typical count."""
     causes = ["weather", "detector_id"]
-    totals = materialize(background.groupBy(*causes).agg(*gamma_totals()))
+    sums = F.sum("n_background").alias("n_readings"), F.sum("background_sum").alias("gamma_sum")
+    totals = materialize(visits.where("n_background > 0").groupBy(*causes).agg(*sums))
     seen = F.sum(F.col("gamma_sum") / typical) + _PRIOR_READINGS
     expected = F.sum(F.col("n_readings") * F.col("factor")) + _PRIOR_READINGS
     factors = totals.withColumn("factor", F.lit(1.0))
@@ -97,18 +121,29 @@ def _factors(background: DataFrame, typical: float | None) -> Lookup:
     return Lookup(factors.select(*causes, "factor"), causes)
 
 
-def _place_levels(records: DataFrame, ceiling: Column) -> Lookup:
-    """Per cell, the highest `level` in or beside it that holds on most days, as stonework's does.
+def _place_levels(visits: DataFrame, typical: Column, rules: SearchRules) -> Lookup:
+    """Per cell, the highest `level` in or beside it that holds on most days.
 
-    Taking in the neighbours forgives a position that is a few metres off. A cell seen on one day
-    only gets the benefit of the doubt for itself alone, and none can claim more than `ceiling`.
+    That is the mean count of its median day or, for stonework, the peak that a passing detector
+    shows there day after day. Taking in the neighbours forgives a position that is a few metres
+    off. A cell seen on one day only gets the benefit of the doubt for itself alone.
     """
-    lower_median = F.percentile_approx("level", 0.5)
+    lasting_peak = F.percentile_approx("peak", 1 - rules.stonework_share)
+    is_stonework = (F.count("*") >= rules.stonework_days) & exceeds(
+        lasting_peak, typical, rules.sigmas
+    )
+    median = F.least(F.percentile_approx("mean", 0.5), typical * rules.unproven_ratio)
     levels = (
-        records.groupBy(*CELL, "utc_day")
-        .agg(F.avg(F.col("gamma_cps") / F.col("factor")).alias("level"))
+        visits.groupBy(*CELL, "utc_day")
+        .agg(
+            (F.sum(F.col("gamma_sum") / F.col("factor")) / F.sum("n_readings")).alias("mean"),
+            F.percentile_approx(F.col("max_gamma") / F.col("factor"), 0.5).alias("peak"),
+        )
         .groupBy(*CELL)
-        .agg(F.least(lower_median, ceiling).alias("level"), F.count("*").alias("n_days"))
+        .agg(
+            F.greatest(median, F.when(is_stonework, lasting_peak)).alias("level"),
+            F.count("*").alias("n_days"),
+        )
         .withColumn("home", F.struct(*CELL))
     )
     applies = (F.col("n_days") > 1) | (F.col("home") == F.struct(*CELL))
@@ -116,22 +151,14 @@ def _place_levels(records: DataFrame, ceiling: Column) -> Lookup:
     return Lookup(offered.groupBy(*CELL).agg(F.max("level").alias("level")), CELL)
 
 
-def _without_faults(judged: DataFrame, rules: SearchRules) -> DataFrame:
+def _without_faults(alarms: DataFrame, visits: DataFrame, rules: SearchRules) -> DataFrame:
     """The distinct alarms, less lone spikes and those of detectors that are high everywhere."""
     shift, voxel = ["detector_id", "hour"], [*CELL, "slot"]
-    timed = judged.withColumns(
-        {"hour": quotient("epoch_s", clock.HOUR), "slot": quotient("epoch_s", rules.slot_s)}
-    )
-    alarms = timed.where("is_alarm").select(*EXPORT_COLUMNS, *voxel, "hour", "usual")
-    alarms = materialize(alarms.distinct())
+    slot = quotient("epoch_s", rules.slot_s).alias("slot")
+    alarms = materialize(alarms.select(*EXPORT_COLUMNS, *CELL, slot, "hour", "usual").distinct())
     is_high_everywhere = F.count_if("is_alarm") >= rules.faulty_share * F.count("*")
-    faulty = (
-        timed.groupBy(*shift, *CELL)
-        .agg(F.max("is_alarm").alias("is_alarm"))
-        .groupBy(*shift)
-        .agg(((F.count("*") >= rules.faulty_cells) & is_high_everywhere).alias("is_faulty"))
-        .where("is_faulty")
-    )
+    is_faulty = (F.count("*") >= rules.faulty_cells) & is_high_everywhere
+    faulty = visits.groupBy(*shift).agg(is_faulty.alias("is_faulty")).where("is_faulty")
     is_repeated = any_of(F.min(name) < F.max(name) for name in ("detector_id", "epoch_s"))
     repeated = alarms.groupBy(*voxel).agg(is_repeated.alias("is_repeated")).where("is_repeated")
     from_sound_detectors = Lookup(faulty, shift).join(alarms, "anti")
@@ -144,20 +171,45 @@ def _with_source(sightings: DataFrame, rules: SearchRules) -> DataFrame:
         **{f"double_{key}": F.shiftright(key, 1) for key in CELL},
         "period": quotient("epoch_s", rules.period_s),
     }
-    vertex = F.xxhash64(*axes)
-    placed = sightings.withColumns(axes).withColumn("vertex", vertex)
-    occupied = placed.select(*axes, "vertex").distinct()
+    voxel = F.xxhash64(*axes)
+    placed = sightings.withColumns(axes).withColumn("source", voxel)
+    occupied = placed.select(*axes, "source").distinct()
     touching = in_adjacent_cells(occupied, list(axes)).join(occupied, list(axes), "semi")
-    components = connected_components(touching.select("vertex", vertex))
-    linked = Lookup(components, ["vertex"]).join(placed, "left")
-    return linked.withColumn("source", F.coalesce("component", "vertex"))
+    return _relabelled(placed, touching.select("source", voxel))
+
+
+def _unbroken_stays(stays: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each stay with the next one in or beside its cell, if no quiet hour there parts the two."""
+
+    def event(rows: DataFrame, hour: Column, kind: int) -> DataFrame:
+        return rows.select(*CELL, hour.alias("hour"), F.lit(kind).alias("kind"), "source")
+
+    begins, is_quiet, ends = range(3)
+    hours = visits.groupBy(*CELL, "hour").agg(F.bool_or("is_alarm").alias("is_alarm"))
+    quiet = hours.where(~F.col("is_alarm")).join(stays, list(CELL), "semi")
+    events = (
+        event(in_adjacent_cells(stays, CELL), quotient("first_s", clock.HOUR), begins)
+        .union(event(quiet.withColumn("source", F.lit(None)), F.col("hour"), is_quiet))
+        .union(event(stays, quotient("last_s", clock.HOUR), ends))
+    )
+    # A cell has a few events per hour of the calendar, however many readings it has.
+    following = F.lead("source").over(Window.partitionBy(*CELL).orderBy("hour", "kind", "source"))
+    followed = events.withColumn("next", following).where(F.col("kind") == ends)
+    return followed.select("source", "next").dropna()
+
+
+def _relabelled(sightings: DataFrame, links: DataFrame) -> DataFrame:
+    """Give one `source` to all sightings whose sources the pairs in `links` connect."""
+    merged = Lookup(connected_components(links).toDF("source", "merged"), ["source"])
+    linked = merged.join(sightings, "left")
+    return linked.withColumn("source", F.coalesce("merged", "source")).drop("merged")
 
 
 def _describe(sightings: DataFrame, plane: Plane) -> DataFrame:
     # Counts fall with the square of distance, so the highest ones say most about the position.
     closeness = F.pow(F.col("gamma_cps") - F.col("usual"), 2)
     n_detectors = F.count_distinct("detector_id")
-    described = sightings.groupBy("source").agg(
+    return sightings.groupBy("source").agg(
         *(F.round(weighted_mean(axis, closeness), 6).alias(axis) for axis in ("lat", "lon")),
         F.round(plane.length(F.stddev_pop("lat"), F.stddev_pop("lon")), 1).alias("spread_m"),
         F.min("epoch_s").alias("first_s"),
@@ -168,4 +220,3 @@ def _describe(sightings: DataFrame, plane: Plane) -> DataFrame:
         F.round(F.avg("usual"), 1).alias("usual_gamma"),
         (n_detectors > 1).alias("confirmed"),
     )
-    return described.drop("source")
