@@ -17,6 +17,9 @@ from gammatlas.operators.groups import spread
 from gammatlas.operators.summaries import gamma_totals
 from gammatlas.sources.workspace import materialize_and_measure
 
+WHITE = (255, 255, 255, 255)
+GREEN_CHANNEL = 1
+
 
 def rasterize_points(
     points: DataFrame, canvas: Canvas, *aggregates: Column, lon: str = "x", lat: str = "y"
@@ -59,12 +62,13 @@ def rasterize_rectangles(rectangles: DataFrame, canvas: Canvas) -> DataFrame:
 def running_totals(cells: DataFrame, value: str, sizes: Mapping[str, int]) -> DataFrame:
     """The summed-area table of a sparse grid: `value` totalled over all cells up to each one.
 
-    `sizes` gives the length of the two axes. Cells whose total is zero are left out.
+    `sizes` gives the length of the two axes. Cells whose total is zero are left out. The result
+    is spread by the first axis, so a step along those lines needs no shuffle of its own.
     """
     first, second = sizes
     for axis, line in ((first, second), (second, first)):
         along = Window.partitionBy(line).orderBy(axis)
-        runs = cells.where(F.col(axis) < sizes[axis]).select(
+        runs = spread(cells.where(F.col(axis) < sizes[axis]), line).select(
             line,
             axis,
             (F.lead(axis, default=sizes[axis]).over(along) - 1).alias("run_end"),
@@ -120,19 +124,34 @@ def paint_heat(pixels: DataFrame, ramp: Sequence[Colour] = HEAT_RAMP) -> DataFra
 
 
 def paint_points(
-    pixels: DataFrame, colour: Colour = (255, 255, 255, 255), fading_channel: int | None = 1
+    pixels: DataFrame, colour: Colour = WHITE, fading_channel: int | None = GREEN_CHANNEL
 ) -> DataFrame:
-    """Add `rgba`: `colour`, with one channel (green) fading to 0 at the highest `n_points`."""
-    channels = list(colour)
-    if fading_channel is not None:
-        pixels, most = materialize_and_measure(pixels, F.max("n_points"))
-        channels[fading_channel] -= quotient(colour[fading_channel] * F.col("n_points"), most)
-    return pixels.withColumn("rgba", rgba(*channels))
+    """Add `rgba`: `colour`, with one channel fading to 0 at the highest `n_points`."""
+    if fading_channel is None:
+        return pixels.withColumn("rgba", rgba(*colour))
+    pixels, most = materialize_and_measure(pixels, F.max("n_points"))
+    return pixels.withColumn("rgba", _point_colour(colour, fading_channel, most))
 
 
-def overlay(back: DataFrame, front: DataFrame) -> DataFrame:
-    """The pixels of either layer with the columns of both, and `rgba` blended front over back."""
-    layers = back.withColumnRenamed("rgba", "back").join(
-        front.withColumnRenamed("rgba", "front"), list(PIXEL), "full"
+def overlay(back: DataFrame, value: str, points: DataFrame) -> DataFrame:
+    """The pixels of either layer, with the `heat` of `value` in `back`, `n_points` and `rgba`.
+
+    The points are painted over the heat. A pixel that one layer lacks has 0 in its column.
+    """
+    both = back.select(*PIXEL, value).unionByName(points, allowMissingColumns=True)
+    merged = both.groupBy(*PIXEL).agg(*(F.max(name).alias(name) for name in (value, "n_points")))
+    pixels, hottest, most = materialize_and_measure(merged, F.max(value), F.max("n_points"))
+    layers = pixels.select(*PIXEL, (F.col(value) / hottest).alias("heat"), "n_points").withColumns(
+        {
+            "back": F.when(F.isnotnull("heat"), ramp_colour("heat", HEAT_RAMP)),
+            "front": F.when(F.isnotnull("n_points"), _point_colour(WHITE, GREEN_CHANNEL, most)),
+        }
     )
-    return layers.withColumn("rgba", source_over("front", "back")).drop("front", "back")
+    blended = layers.withColumn("rgba", source_over("front", "back")).drop("front", "back")
+    return blended.fillna({"heat": 0.0, "n_points": 0})
+
+
+def _point_colour(colour: Colour, fading_channel: int, most: int | None) -> Column:
+    channels = list(colour)
+    channels[fading_channel] -= quotient(colour[fading_channel] * F.col("n_points"), most)
+    return rgba(*channels)

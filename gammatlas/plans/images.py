@@ -12,7 +12,7 @@ from gammatlas.operators.rectangles import order_corners
 from gammatlas.presets import CAMPUS, MAINLAND
 from gammatlas.sources.images import png_tiles, write_tiles
 from gammatlas.sources.tables import Source, read_archive, read_table
-from gammatlas.sources.workspace import materialize, output_folder
+from gammatlas.sources.workspace import output_folder
 
 BLUR_RADIUS = 5
 
@@ -28,7 +28,7 @@ def scatter_map(
 ) -> DataFrame:
     """Draw and save all map points, turning from white to magenta where they crowd."""
     canvas = Canvas(area, width, height)
-    pixels = _scatter_layer(spark, source, canvas)
+    pixels = rasters.paint_points(_scatter_layer(spark, source, canvas))
     write_tiles(png_tiles(pixels, canvas), output_folder(spark, output, "scatter_map"))
     channels = (F.col("rgba")[k].alias(name) for k, name in enumerate(CHANNELS))
     return pixels.select(*PIXEL, "n_points", *channels)
@@ -45,7 +45,7 @@ def rectangle_heat_map(
 ) -> DataFrame:
     """Draw and save the density of the map's rectangles as a blurred, coloured heat image."""
     canvas = Canvas(area, width, height)
-    pixels = _heat_layer(spark, source, canvas)
+    pixels = rasters.paint_heat(rasters.with_heat(_heat_layer(spark, source, canvas), "intensity"))
     write_tiles(png_tiles(pixels, canvas), output_folder(spark, output, "rectangle_heat_map"))
     return pixels.drop("rgba")
 
@@ -63,8 +63,8 @@ def heat_scatter_overlay(
     canvas = Canvas(area, width, height)
     heat, scatter = _heat_layer(spark, source, canvas), _scatter_layer(spark, source, canvas)
     top_layer = F.when(F.col("n_points") > 0, "scatter").otherwise("heat").alias("top_layer")
-    combined = rasters.overlay(heat, scatter).fillna({"heat": 0.0, "n_points": 0})
-    pixels = materialize(combined.select(*PIXEL, "heat", "n_points", top_layer, "rgba"))
+    combined = rasters.overlay(heat, "intensity", scatter)
+    pixels = combined.select(*PIXEL, "heat", "n_points", top_layer, "rgba")
     write_tiles(png_tiles(pixels, canvas), output_folder(spark, output, "heat_scatter_overlay"))
     return pixels
 
@@ -103,13 +103,11 @@ def radiation_png_tiles(
 
 
 def _scatter_layer(spark: SparkSession, source: Source, canvas: Canvas) -> DataFrame:
-    points = read_table(spark, source, "map_points")
-    return rasters.paint_points(rasters.rasterize_points(points, canvas))
+    return rasters.rasterize_points(read_table(spark, source, "map_points"), canvas)
 
 
 def _heat_layer(spark: SparkSession, source: Source, canvas: Canvas) -> DataFrame:
     rectangles = order_corners(read_table(spark, source, "map_boxes"))
     covered = rasters.rasterize_rectangles(rectangles, canvas)
     layers = {"n_covering": "intensity"}
-    blurred = rasters.blur(covered, canvas, BLUR_RADIUS, layers, keep=["n_covering"])
-    return rasters.paint_heat(rasters.with_heat(blurred, "intensity"))
+    return rasters.blur(covered, canvas, BLUR_RADIUS, layers, keep=["n_covering"])
