@@ -1,13 +1,14 @@
 """The command line: one subcommand per job, with an option for each of its settings."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
+import typing
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from gammatlas.geometry import Box, Period
 from gammatlas.plans import (
     activity,
     alarms,
@@ -100,32 +101,36 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
 
 def _add_setting(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     add, flag = command.add_argument, "--" + setting.name.replace("_", "-")
-    default = f"default: {setting.default}"
+    default, kind = f"default: {setting.default}", _kind_of(setting)
     if setting.name == "output":
         add("output", help="the folder that the job saves to")
     elif setting.name == "sites":
         add("--site", dest="sites", type=float, nargs=2, action="append", metavar=("LAT", "LON"))
-    elif setting.annotation is Box:
-        add(flag, type=float, nargs=4, metavar=("SOUTH", "NORTH", "WEST", "EAST"), help=default)
-    elif setting.annotation is Period:
-        add(flag, type=int, nargs=2, metavar=("AFTER_S", "BEFORE_S"), help=default)
-    elif setting.annotation is Schedule:
+    elif kind is Schedule:
         add("--files-per-batch", type=int, default=Schedule.files_per_batch)
         add("--every-s", type=int, help="keep running, and look for new files this often")
+    elif dataclasses.is_dataclass(kind):
+        fields = dataclasses.fields(kind)
+        names = tuple(field.name.upper() for field in fields)
+        add(flag, type=fields[0].type, nargs=len(fields), metavar=names, help=default)
     else:
-        kind = setting.annotation if setting.annotation in (int, float) else str
-        add(flag, type=kind, help=default)
+        add(flag, type=kind if kind in (int, float) else str, help=default)
+
+
+def _kind_of(setting: inspect.Parameter) -> type:
+    """The type of a setting's values, apart from None."""
+    return (typing.get_args(setting.annotation) or [setting.annotation])[0]
 
 
 def _settings(job: Callable, options: argparse.Namespace) -> dict:
     """The keyword arguments for `job` that the options give."""
     settings = {}
     for setting in _settings_of(job):
-        value, kind = getattr(options, setting.name, None), setting.annotation
+        value, kind = getattr(options, setting.name, None), _kind_of(setting)
         if kind is Schedule:
             settings[setting.name] = Schedule(options.files_per_batch, options.every_s)
         elif value is not None:
-            settings[setting.name] = kind(*value) if kind in (Box, Period) else value
+            settings[setting.name] = kind(*value) if dataclasses.is_dataclass(kind) else value
     return settings
 
 

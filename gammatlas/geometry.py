@@ -40,6 +40,11 @@ class Box:
         lat, lon = as_column(lat), as_column(lon)
         return lat.between(self.south, self.north) & lon.between(self.west, self.east)
 
+    def encloses(self, other: "Box") -> bool:
+        """Whether no part of `other` lies outside this box."""
+        in_rows = self.south <= other.south and other.north <= self.north
+        return in_rows and self.west <= other.west and other.east <= self.east
+
     def widened(self, degrees: float) -> "Box":
         """The box with each side moved outwards."""
         return Box(

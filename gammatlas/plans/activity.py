@@ -56,7 +56,8 @@ def detector_profiles(spark: SparkSession, source: Source, *, area: Box = CAMPUS
 def detector_describe(spark: SparkSession, source: Source, *, area: Box = CAMPUS) -> DataFrame:
     """Describe every column of the busiest detector's labelled readings, as text for a reader."""
     readings = summaries.of_busiest_detector(extract(read_archive(spark, source), area))
-    return with_labels(readings.select(*EXPORT_COLUMNS)).describe()
+    labelled = with_labels(readings.select(*EXPORT_COLUMNS))
+    return labelled.withColumn("utc_day", F.col("utc_day").cast("string")).describe()
 
 
 def busiest_detector_track(spark: SparkSession, source: Source, *, area: Box = CAMPUS) -> DataFrame:
@@ -84,7 +85,7 @@ def approx_daily_coverage(
     spark: SparkSession, source: Source, *, period: Period = ALL_TIME
 ) -> DataFrame:
     """Estimate how many metre-sized spots the fleet visited each day, and up to each day."""
-    return distinct_spots(on_globe(extract(read_archive(spark, source), period=period)), METRE_MESH)
+    return distinct_spots(on_globe(extract(read_archive(spark, source, period))), METRE_MESH)
 
 
 def frequent_positions(spark: SparkSession, source: Source, *, one_in: int = 1000) -> DataFrame:

@@ -62,7 +62,7 @@ def local_background_anomalies(
     spark: SparkSession, source: Source, *, period: Period = ALL_TIME, sigmas: float = SIGMAS
 ) -> DataFrame:
     """Report the ten-metre cells that hold alarms against their own background."""
-    readings = extract(read_archive(spark, source), CAMPUS, period)
+    readings = extract(read_archive(spark, source, period), CAMPUS)
     return alarms.cell_anomalies(readings, FINE_GRID, BACKGROUND_CAP, sigmas)
 
 
@@ -75,7 +75,7 @@ def kriged_background_alarms(
     """
     archive = read_archive(spark, source)
     history = extract(archive, area, Period(ALL_TIME.after_s, period.after_s + 1), BACKGROUND_CAP)
-    tested = materialize(extract(archive, area, period).select(*_READING))
+    tested = materialize(extract(read_archive(spark, source, period), area).select(*_READING))
     positions = tested.groupBy("lat", "lon").agg(F.max("gamma_cps").alias("peak"))
     samples = mesh_samples(history, TEN_METRE_MESH)
     alarming = (
@@ -92,7 +92,7 @@ def detector_day_alarm_rates(
     spark: SparkSession, source: Source, *, area: Box = CAMPUS, period: Period = ALL_TIME
 ) -> DataFrame:
     """Apply the three-sigma rule per detector and day, so gain and weather raise no alarms."""
-    readings = identified(extract(read_archive(spark, source), area, period))
+    readings = identified(extract(read_archive(spark, source, period), area))
     return alarms.alarm_rates(with_utc_day(readings), ["detector_id", "utc_day"])
 
 

@@ -22,14 +22,18 @@ def busiest_detector_heatmap(
     area: Box = CENTRAL_LAWN,
     step: float = COARSE_GRID.step,
     detector_id: str | None = None,
+    region: Box | None = None,
+    cap: int = BACKGROUND_CAP,
 ) -> DataFrame:
     """Save the busiest campus detector's mean background per cell of the central lawn.
 
     One instrument's map is free of differences in gain. Positions are rounded to about a metre
-    before they are tested against the area and binned.
+    before they are tested against the area and binned. The detector is the busiest of `region`,
+    which by default is the campus if the area lies on it, and else the area itself.
     """
+    background = _one_detector(spark, source, detector_id, region or _region_of(area), cap)
     # The test on raw coordinates drops nothing that rounds into the area, and reaches the scan.
-    near = within(_one_detector(spark, source, detector_id), area.widened(0.00001))
+    near = within(background, area.widened(0.00001))
     rounded = "rounded_lat", "rounded_lon"
     readings = within(with_rounded_position(near), area, *rounded)
     cells = materialize(grid_mean(readings, Grid(area, step), *rounded))
@@ -45,9 +49,12 @@ def busiest_detector_position_means(
     area: Box = CENTRAL_LAWN,
     step: float = COARSE_GRID.step,
     detector_id: str | None = None,
+    region: Box | None = None,
+    cap: int = BACKGROUND_CAP,
 ) -> DataFrame:
     """Save the busiest campus detector's mean background at each position on the central lawn."""
-    readings = within(_one_detector(spark, source, detector_id), area)
+    background = _one_detector(spark, source, detector_id, region or _region_of(area), cap)
+    readings = within(background, area)
     positions = materialize(grid_mean(readings, Grid(area, step), snap=False))
     write_text(positions, output_folder(spark, output, "busiest_detector_position_means"))
     return positions
@@ -60,9 +67,10 @@ def fleet_heatmap(
     area: Box = CAMPUS,
     period: Period = ALL_TIME,
     step: float = COARSE_GRID.step,
+    cap: int = BACKGROUND_CAP,
 ) -> DataFrame:
     """Map the mean background that all detectors saw, for any area, period and cell size."""
-    readings = extract(read_archive(spark, source), area, period, BACKGROUND_CAP)
+    readings = extract(read_archive(spark, source, period), area, cap=cap)
     return grid_mean(readings, Grid(area, step))
 
 
@@ -87,16 +95,27 @@ def heatmap_pyramid(
 
 
 def gap_filled_daily_heatmaps(
-    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = CAMPUS,
+    period: Period = ALL_TIME,
+    step: float = COARSE_GRID.step,
 ) -> DataFrame:
     """Complete each day's heat map by spreading cell means smoothly into unvisited cells."""
-    readings = extract(read_archive(spark, source), CAMPUS, period, BACKGROUND_CAP)
-    return filled_heatmaps(with_utc_day(readings), COARSE_GRID, ["utc_day"])
+    readings = extract(read_archive(spark, source, period), area, cap=BACKGROUND_CAP)
+    return filled_heatmaps(with_utc_day(readings), Grid(area, step), ["utc_day"])
+
 
+def _region_of(area: Box) -> Box:
+    return CAMPUS if CAMPUS.encloses(area) else area
 
-def _one_detector(spark: SparkSession, source: Source, detector_id: str | None) -> DataFrame:
-    """The background readings of the named detector, or else of the busiest one on campus."""
-    readings = extract(read_archive(spark, source), CAMPUS)
+
+def _one_detector(
+    spark: SparkSession, source: Source, detector_id: str | None, region: Box, cap: int
+) -> DataFrame:
+    """The readings below `cap` in `region`, of the named detector or else of the busiest one."""
+    readings = extract(read_archive(spark, source), region)
     if detector_id is None:
-        return below(of_busiest_detector(readings), BACKGROUND_CAP)
-    return below(for_detector(readings, detector_id), BACKGROUND_CAP)
+        return below(of_busiest_detector(readings), cap)
+    return below(for_detector(readings, detector_id), cap)

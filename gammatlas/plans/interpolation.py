@@ -13,8 +13,7 @@ from gammatlas.operators.summaries import compare_estimates, statistic
 from gammatlas.presets import (
     BACKGROUND_CAP,
     CAMPUS,
-    CAMPUS_PLANE,
-    MAP_LATTICE,
+    MAP_STEP,
     MAPPED_AREA,
     MARCH_11,
     METRE_MESH,
@@ -22,6 +21,8 @@ from gammatlas.presets import (
     SAMPLING_SEED,
     STANDARD_MODEL,
     TEN_METRE_MESH,
+    lattice_for,
+    plane_for,
 )
 from gammatlas.sources.tables import Source, read_archive, read_table
 from gammatlas.sources.workspace import materialize
@@ -29,37 +30,56 @@ from gammatlas.sources.workspace import materialize
 _EXPONENTS = (1, 2, 3, 4)
 
 
-def lattice_coverage(spark: SparkSession, source: Source, *, radius_m: float = 30) -> DataFrame:
+def lattice_coverage(
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = MAPPED_AREA,
+    step: float = MAP_STEP,
+    radius_m: float = 30,
+) -> DataFrame:
     """Show how well readings support each site of the prediction lattice, to find gaps."""
-    readings = _background(spark, source, MAPPED_AREA)
-    return neighbours.coverage(readings, MAP_LATTICE, CAMPUS_PLANE, radius_m)
+    readings = _background(spark, source, area)
+    return neighbours.coverage(readings, lattice_for(area, step), plane_for(area), radius_m)
 
 
 def nearest_samples(
-    spark: SparkSession, source: Source, *, k: int = 8, radius_m: float = 50
+    spark: SparkSession, source: Source, *, area: Box = CAMPUS, k: int = 8, radius_m: float = 50
 ) -> DataFrame:
     """Find for every requested site the nearest positions at which background was measured."""
-    samples = neighbours.position_samples(_background(spark, source, CAMPUS))
+    samples = neighbours.position_samples(_background(spark, source, area))
     sites = read_table(spark, source, "target_sites")
-    return neighbours.nearest(sites, samples, CAMPUS_PLANE, k, radius_m).select(
+    return neighbours.nearest(sites, samples, plane_for(area), k, radius_m).select(
         "site_id", "place", "sample_lat", "sample_lon", "distance_m", "n_readings", "avg_gamma"
     )
 
 
 def idw_surface(
-    spark: SparkSession, source: Source, *, radius_m: float = 30, power: float = 2
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = MAPPED_AREA,
+    step: float = MAP_STEP,
+    radius_m: float = 30,
+    power: float = 2,
 ) -> DataFrame:
     """Map the long-term background on the prediction lattice from all readings in reach."""
-    readings = _background(spark, source, MAPPED_AREA)
-    return idw.idw_on_lattice(readings, MAP_LATTICE, CAMPUS_PLANE, radius_m, power)
+    readings = _background(spark, source, area)
+    return idw.idw_on_lattice(readings, lattice_for(area, step), plane_for(area), radius_m, power)
 
 
 def idw_at_sites(
-    spark: SparkSession, source: Source, *, k: int = 12, radius_m: float = 50, power: float = 2
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = CAMPUS,
+    k: int = 12,
+    radius_m: float = 50,
+    power: float = 2,
 ) -> DataFrame:
     """Estimate the background at every requested site from its nearest measured positions."""
-    readings, sites = _background(spark, source, CAMPUS), read_table(spark, source, "target_sites")
-    return idw.idw_from_nearest(readings, sites, CAMPUS_PLANE, k, radius_m, power)
+    readings, sites = _background(spark, source, area), read_table(spark, source, "target_sites")
+    return idw.idw_from_nearest(readings, sites, plane_for(area), k, radius_m, power)
 
 
 def idw_power_selection(
@@ -101,4 +121,4 @@ def interpolation_holdout_errors(
 def _background(
     spark: SparkSession, source: Source, area: Box, period: Period | None = None
 ) -> DataFrame:
-    return extract(read_archive(spark, source), area, period, BACKGROUND_CAP)
+    return extract(read_archive(spark, source, period), area, cap=BACKGROUND_CAP)

@@ -10,8 +10,8 @@ from gammatlas.operators.cleaning import with_utc_day
 from gammatlas.operators.filters import extract, within
 from gammatlas.operators.kriging.joint import JointKriging
 from gammatlas.operators.kriging.local import fit_group_models, krige_groups, krige_nearby
-from gammatlas.operators.kriging.model import mesh_samples, with_model, with_position
-from gammatlas.operators.neighbours import sites_in_reach
+from gammatlas.operators.kriging.model import Spherical, mesh_samples, with_model, with_position
+from gammatlas.operators.neighbours import diagonal_sites_in_reach
 from gammatlas.operators.rasters import paint_heat, with_heat
 from gammatlas.operators.tiles import assign_tiles, tile_lattices
 from gammatlas.operators.variogram import MODEL
@@ -19,18 +19,19 @@ from gammatlas.presets import (
     ALL_TIME,
     BACKGROUND_CAP,
     CAMPUS,
-    CAMPUS_PLANE,
-    CENTRAL_LATTICE,
-    MAP_LATTICE,
+    CENTRAL_SITES,
+    MAP_STEP,
     MAPPED_AREA,
     MARCH_11,
     METRE_MESH,
     NEIGHBOURHOOD_M,
     NINE_TILES,
-    SOUTH_WEST_LATTICE,
+    SOUTH_WEST_SITES,
     STANDARD_MODEL,
     TEN_METRE_MESH,
     TILE_HALO,
+    lattice_for,
+    plane_for,
 )
 from gammatlas.sources.images import png_tiles, write_tiles
 from gammatlas.sources.tables import Source, read_archive, read_table, sites_from_pairs
@@ -44,89 +45,132 @@ _ESTIMATE = ("prediction", "variance")
 
 
 def kriging_day_lattice(
-    spark: SparkSession, source: Source, *, area: Box = MAPPED_AREA, period: Period = MARCH_11
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = MAPPED_AREA,
+    period: Period = MARCH_11,
+    step: float = 0.001,
+    cap: int = BACKGROUND_CAP,
+    model: Spherical | None = None,
 ) -> DataFrame:
-    """Fit a model to one day, and krige a small lattice of sites from all of its samples."""
-    kriging = JointKriging(_samples(spark, source, area, period), TEN_METRE_MESH)
-    model = kriging.fit_model(_FIT_LAG_M, _FIT_RANGES_M)
-    sites = SOUTH_WEST_LATTICE.sites(spark)
+    """Krige a small lattice of sites from all samples of one day, by default with a fitted model."""
+    mesh = _mesh(area)
+    kriging = JointKriging(_samples(spark, source, area, period, mesh, cap), mesh)
+    model = model or kriging.fit_model(_FIT_LAG_M, _FIT_RANGES_M)
+    sites = lattice_for(area, step, SOUTH_WEST_SITES).sites(spark)
     estimates = with_model(kriging.predict(sites, model, with_variance=True), model)
     return estimates.select(*sites.columns, "n_samples", *MODEL, *_ESTIMATE)
 
 
 def kriging_full_resolution(
-    spark: SparkSession, source: Source, *, area: Box = MAPPED_AREA, period: Period = MARCH_11
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = MAPPED_AREA,
+    period: Period = MARCH_11,
+    step: float = MAP_STEP,
+    cap: int = BACKGROUND_CAP,
+    model: Spherical = STANDARD_MODEL,
 ) -> DataFrame:
     """Krige a whole day from samples a metre apart, as one system without tile seams."""
-    kriging = JointKriging(_samples(spark, source, area, period, METRE_MESH), METRE_MESH)
-    return kriging.predict(MAP_LATTICE.sites(spark), STANDARD_MODEL).drop("lat", "lon")
+    mesh = _mesh(area, METRE_MESH)
+    kriging = JointKriging(_samples(spark, source, area, period, mesh, cap), mesh)
+    return kriging.predict(lattice_for(area, step).sites(spark), model).drop("lat", "lon")
 
 
 def kriging_transect(
-    spark: SparkSession, source: Source, *, radius_m: float = NEIGHBOURHOOD_M
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = CENTRAL_SITES,
+    step: float = 0.0005,
+    radius_m: float = NEIGHBOURHOOD_M,
 ) -> DataFrame:
     """Krige the unfiltered archive along a diagonal, with a model fitted around each site."""
+    lattice, mesh = Lattice.over(area, step), _mesh(area)
     # No reading outside this box can round to a sample in reach of a site.
-    surroundings = CENTRAL_LATTICE.box.widened(CAMPUS_PLANE.degrees_spanning(radius_m) + 0.0001)
+    surroundings = lattice.box.widened(mesh.plane.degrees_spanning(radius_m) + 0.0001)
     readings = within(read_archive(spark, source), surroundings).dropna(subset=["gamma_cps"])
-    samples = with_position(mesh_samples(readings, TEN_METRE_MESH), TEN_METRE_MESH)
-    in_reach = sites_in_reach(samples, CENTRAL_LATTICE, CAMPUS_PLANE, radius_m)
-    nearby = materialize(in_reach.where(F.col("i") == F.col("j")))
-    models = fit_group_models(nearby, ["i"], TEN_METRE_MESH, radius_m, _FIT_RANGES_M)
-    sites = CENTRAL_LATTICE.diagonal(spark)
-    estimates = krige_groups(sites.join(models, "i", "left"), nearby, ["i"], TEN_METRE_MESH)
+    samples = with_position(mesh_samples(readings, mesh), mesh)
+    nearby = materialize(diagonal_sites_in_reach(samples, lattice, mesh.plane, radius_m))
+    models = fit_group_models(nearby, ["i"], mesh, min(radius_m, _FIT_LAG_M), _FIT_RANGES_M)
+    sites = lattice.diagonal(spark)
+    estimates = krige_groups(sites.join(models, "i", "left"), nearby, ["i"], mesh)
     return estimates.select(*sites.columns, "n_samples", *MODEL, *_ESTIMATE)
 
 
 def tiled_kriging_surface(
-    spark: SparkSession, source: Source, *, period: Period = MARCH_11
+    spark: SparkSession,
+    source: Source,
+    *,
+    period: Period = MARCH_11,
+    step: float = MAP_STEP,
+    model: Spherical = STANDARD_MODEL,
 ) -> DataFrame:
     """Krige a whole day onto a fine lattice, each tile from its own samples and a margin."""
     samples = with_position(_samples(spark, source, MAPPED_AREA, period), TEN_METRE_MESH)
-    sites = with_model(tile_lattices(spark, NINE_TILES, MAP_LATTICE.step), STANDARD_MODEL)
+    sites = with_model(tile_lattices(spark, NINE_TILES, step), model)
     tiled = assign_tiles(samples, NINE_TILES, TILE_HALO)
     return krige_groups(sites, tiled, TILE, TEN_METRE_MESH).drop(*MODEL)
 
 
 def kriging_at_sites(
-    spark: SparkSession, source: Source, *, sites: Sequence[tuple[float, float]] | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    sites: Sequence[tuple[float, float]] | None = None,
+    area: Box = CAMPUS,
+    model: Spherical = STANDARD_MODEL,
 ) -> DataFrame:
     """Estimate the long-term background at the requested sites, or at given (lat, lon) pairs."""
     if sites is None:
         targets = read_table(spark, source, "target_sites")
     else:
         targets = sites_from_pairs(spark, sites)
-    return _krige(targets, _samples(spark, source, CAMPUS)).drop("lat", "lon")
+    return _krige(targets, _samples(spark, source, area), area, model).drop("lat", "lon")
 
 
 def kriging_at_observed_positions(
-    spark: SparkSession, source: Source, *, area: Box = MAPPED_AREA, period: Period = MARCH_11
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = MAPPED_AREA,
+    period: Period = MARCH_11,
+    model: Spherical = STANDARD_MODEL,
 ) -> DataFrame:
     """Krige a day back onto the positions where it was measured, beside what was observed."""
-    readings = extract(read_archive(spark, source), area, period, BACKGROUND_CAP)
+    readings = extract(read_archive(spark, source, period), area, cap=BACKGROUND_CAP)
     readings = materialize(readings.select("lat", "lon", "gamma_cps"))
     positions = readings.groupBy("lat", "lon").agg(F.avg("gamma_cps").alias("observed"))
-    return _krige(positions, mesh_samples(readings, TEN_METRE_MESH))
+    return _krige(positions, mesh_samples(readings, TEN_METRE_MESH), area, model)
 
 
 def kriging_cross_validation(
-    spark: SparkSession, source: Source, *, area: Box = CAMPUS
+    spark: SparkSession, source: Source, *, area: Box = CAMPUS, model: Spherical = STANDARD_MODEL
 ) -> DataFrame:
     """Measure the accuracy of kriging by predicting every sample from its neighbours alone."""
     samples = materialize(_samples(spark, source, area))
     observed = F.col("value").alias("observed")
     targets = with_position(samples, TEN_METRE_MESH).select("lat", "lon", observed)
-    return _krige(targets, samples, leave_out_own=True)
+    return _krige(targets, samples, area, model, leave_out_own=True)
 
 
 def daily_kriged_maps(
-    spark: SparkSession, source: Source, *, period: Period = ALL_TIME
+    spark: SparkSession,
+    source: Source,
+    *,
+    area: Box = MAPPED_AREA,
+    period: Period = ALL_TIME,
+    step: float = 0.0005,
+    model: Spherical = STANDARD_MODEL,
 ) -> DataFrame:
     """Map the central campus for every day by ordinary kriging, which sparse days can support."""
-    readings = extract(read_archive(spark, source), MAPPED_AREA, period, BACKGROUND_CAP)
+    readings = extract(read_archive(spark, source, period), area, cap=BACKGROUND_CAP)
     samples = materialize(mesh_samples(with_utc_day(readings), TEN_METRE_MESH, ["utc_day"]))
-    sites = CENTRAL_LATTICE.sites_for_each(samples.select("utc_day").distinct())
-    return _krige(sites, samples, degree=0, by=["utc_day"]).drop("lat", "lon")
+    days = samples.select("utc_day").distinct()
+    sites = lattice_for(area, step, CENTRAL_SITES).sites_for_each(days)
+    return _krige(sites, samples, area, model, degree=0, by=["utc_day"]).drop("lat", "lon")
 
 
 def kriged_map_image(
@@ -136,14 +180,15 @@ def kriged_map_image(
     *,
     area: Box = CAMPUS,
     step: float = 0.00005,
+    model: Spherical = STANDARD_MODEL,
 ) -> DataFrame:
     """Draw and save the long-term background, with a pixel every `step` degrees.
 
     Ordinary kriging keeps the rim of the measured ground from running wild. Pixels without a sample
     in reach stay clear.
     """
-    lattice = Lattice.over(area, step)
-    surface = _krige(lattice.sites(spark), _samples(spark, source, area), degree=0).dropna()
+    lattice, samples = Lattice.over(area, step), _samples(spark, source, area)
+    surface = _krige(lattice.sites(spark), samples, area, model, degree=0).dropna()
     position = F.col("j").alias("px"), (lattice.rows - 1 - F.col("i")).alias("py")
     pixels = with_heat(surface.select(*position, "lat", "lon", *_ESTIMATE), "prediction")
     tiles = png_tiles(paint_heat(pixels), Canvas(lattice.box, lattice.columns, lattice.rows))
@@ -151,16 +196,22 @@ def kriged_map_image(
     return pixels
 
 
+def _mesh(area: Box, like: Mesh = TEN_METRE_MESH) -> Mesh:
+    return Mesh(like.places, plane_for(area))
+
+
 def _samples(
     spark: SparkSession,
     source: Source,
     area: Box,
     period: Period | None = None,
     mesh: Mesh = TEN_METRE_MESH,
+    cap: int = BACKGROUND_CAP,
 ) -> DataFrame:
-    return mesh_samples(extract(read_archive(spark, source), area, period, BACKGROUND_CAP), mesh)
+    return mesh_samples(extract(read_archive(spark, source, period), area, cap=cap), mesh)
 
 
-def _krige(targets: DataFrame, samples: DataFrame, **options) -> DataFrame:
-    mesh, model = TEN_METRE_MESH, STANDARD_MODEL
-    return krige_nearby(targets, samples, mesh, model, NEIGHBOURHOOD_M, **options)
+def _krige(
+    targets: DataFrame, samples: DataFrame, area: Box, model: Spherical, **options
+) -> DataFrame:
+    return krige_nearby(targets, samples, _mesh(area), model, NEIGHBOURHOOD_M, **options)

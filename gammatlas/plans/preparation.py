@@ -79,7 +79,7 @@ def area_period_extract(
     period: Period = JANUARY_TO_APRIL,
 ) -> DataFrame:
     """Save the readings of one area and period as text, for a source-search exercise."""
-    readings = extract(read_archive(spark, source), area, period).select(*EXPORT_COLUMNS)
+    readings = extract(read_archive(spark, source, period), area).select(*EXPORT_COLUMNS)
     write_text(readings, output_folder(spark, output, "area_period_extract"))
     return readings
 
@@ -94,7 +94,7 @@ def day_sample(
     seed: int = SAMPLING_SEED,
 ) -> DataFrame:
     """Draw a repeatable tenth of one day's readings, and report the counts before and after."""
-    readings = extract(read_archive(spark, source), area, period)
+    readings = extract(read_archive(spark, source, period), area)
     counts = sampling.sample_report(readings, fraction, seed).first().asDict()
     _log.info("sampled %(sample_size)d of %(population)d readings", counts)
     drawn = sampling.sample(readings, fraction, seed).select(*EXPORT_COLUMNS)

@@ -49,7 +49,7 @@ def tile_day_variogram(
     max_lag_m: int = MAX_LAG_M,
 ) -> DataFrame:
     """Compute the semivariogram of one tile on one day, with its fitted spherical model."""
-    readings = extract(read_archive(spark, source), area, period, BACKGROUND_CAP)
+    readings = extract(read_archive(spark, source, period), area, cap=BACKGROUND_CAP)
     return _models(readings, max_lag_m).select(F.inline("bins"), *MODEL)
 
 
@@ -62,7 +62,7 @@ def variogram_sample_sweep(
     seed: int = SAMPLING_SEED,
 ) -> DataFrame:
     """Fit the model to 1%, 10% and all of one day's readings, to see what sampling costs."""
-    readings = extract(read_archive(spark, source), area, period)
+    readings = extract(read_archive(spark, source, period), area)
     samples = nested_samples(readings, _SAMPLE_PERCENTAGES, seed)
     shares = spark.range(1).select(F.explode(F.lit(list(_SAMPLE_PERCENTAGES))).alias("sample_pct"))
     models = _models(samples, MAX_LAG_M, ["sample_pct"])
@@ -111,7 +111,7 @@ def daily_variogram_models(
     spark: SparkSession, source: Source, *, area: Box = MAPPED_AREA, period: Period = ALL_TIME
 ) -> DataFrame:
     """Fit a spherical model to every day, to see how stable the spatial structure is."""
-    readings = with_utc_day(extract(read_archive(spark, source), area, period, BACKGROUND_CAP))
+    readings = with_utc_day(extract(read_archive(spark, source, period), area, cap=BACKGROUND_CAP))
     return _models(readings, MAX_LAG_M, ["utc_day"]).drop("bins")
 
 
@@ -119,7 +119,7 @@ def tile_variogram_curves(
     spark: SparkSession, source: Source, *, period: Period = MARCH_11
 ) -> DataFrame:
     """Fit a spherical model to each of the nine tiles on one day, and tabulate its curve."""
-    readings = extract(read_archive(spark, source), MAPPED_AREA, period, BACKGROUND_CAP)
+    readings = extract(read_archive(spark, source, period), MAPPED_AREA, cap=BACKGROUND_CAP)
     models = _models(with_tile(readings, NINE_TILES), MAX_LAG_M, TILE).where(F.col("n_pairs") > 0)
     curves = variogram.model_curves(models, range(0, 2 * MAX_LAG_M + 1, _CURVE_STEP_M))
     return curves.select(*TILE, "h_m", "n_pairs", *MODEL, "semivariance")
@@ -127,7 +127,7 @@ def tile_variogram_curves(
 
 def variogram_cloud(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """List each day's close pairs of ten-metre samples, with their distance and disagreement."""
-    readings = with_utc_day(extract(read_archive(spark, source), CAMPUS, period, BACKGROUND_CAP))
+    readings = with_utc_day(extract(read_archive(spark, source, period), CAMPUS, cap=BACKGROUND_CAP))
     samples = materialize(mesh_samples(readings, TEN_METRE_MESH, ["utc_day"]))
     ends = (
         TEN_METRE_MESH.degrees(f"{index}_{end}").alias(f"{axis}_{end}")
@@ -148,7 +148,7 @@ def approx_archive_variogram(
 
 
 def _nodes(spark: SparkSession, source: Source, area: Box, period: Period) -> DataFrame:
-    readings = extract(read_archive(spark, source), area, period, BACKGROUND_CAP)
+    readings = extract(read_archive(spark, source, period), area, cap=BACKGROUND_CAP)
     return node_moments(readings, METRE_MESH)
 
 

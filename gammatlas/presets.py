@@ -47,13 +47,25 @@ NINE_TILES = Tiling(
 # The degrees by which a tile reaches into its neighbours.
 TILE_HALO = 0.0005
 
-# Prediction sites over the whole mapped area, its south-west tile and the central campus.
-MAP_LATTICE = Lattice.over(Box(40.109028, 40.116430, -88.23033, -88.223750), 0.0001)
-SOUTH_WEST_LATTICE = Lattice.over(Box(40.109028, 40.111495, -88.23033, -88.228137), 0.001)
-CENTRAL_LATTICE = Lattice.over(Box(40.109880, 40.114380, -88.228750, -88.224250), 0.0005)
+# Where prediction sites lie: over the whole mapped area, its south-west tile and the central campus.
+MAP_SITES = Box(40.109028, 40.116430, -88.23033, -88.223750)
+SOUTH_WEST_SITES = Box(40.109028, 40.111495, -88.23033, -88.228137)
+CENTRAL_SITES = Box(40.109880, 40.114380, -88.228750, -88.224250)
+MAP_STEP = 0.0001
 
 # The semivariogram of jobs that fit none, and how far kriging looks around a site.
 STANDARD_MODEL = Spherical(nugget=1.0, psill=4.0, range_m=30.0)
 NEIGHBOURHOOD_M = 50
 
 SAMPLING_SEED = 1234
+
+
+def plane_for(area: Box) -> Plane:
+    """The flat map of an area: that of the campus at its latitude, and else one of its own."""
+    middle = (area.south + area.north) / 2
+    return CAMPUS_PLANE if abs(middle - MAP_ORIGIN[0]) < 0.1 else Plane.at(middle)
+
+
+def lattice_for(area: Box, step: float, on_mapped_area: Box = MAP_SITES) -> Lattice:
+    """Sites `step` degrees apart over `area`. The study's own area has its sites in a set place."""
+    return Lattice.over(on_mapped_area if area == MAPPED_AREA else area, step)

@@ -33,6 +33,15 @@ def test_points_are_drawn_from_csv_columns_and_the_result_is_saved(tmp_path):
 
 
 def test_listed_sites_are_kriged_and_shown(awkward, capsys):
-    main(["kriging_at_sites", awkward, "--site", "40.1119", "-88.2271", "--site", "0", "0"])
+    settings = "--site 40.1119 -88.2271 --site 0 0 --model 2 9 40".split()
+    main(["kriging_at_sites", awkward, *settings])
     shown = capsys.readouterr().out
     assert "prediction" in shown and shown.count("NULL") == 2
+
+
+def test_a_region_and_a_cap_reach_the_job(tmp_path):
+    records = tmp_path / "records.csv"
+    records.write_text(f"A,1.5,2.5,120,0,{NOON}\n" + f"A,5,5,40,0,{NOON}\nB,1.5,2.5,9,0,{NOON}\n" * 2)
+    settings = "--area 1 2 2 3 --step 1 --region 0 9 0 9 --cap 200".split()
+    main(["busiest_detector_heatmap", str(records), str(tmp_path / "out"), *settings])
+    assert lines_in(tmp_path / "out") == ["[0,0,120.0]"]

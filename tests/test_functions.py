@@ -12,7 +12,7 @@ from gammatlas import presets
 from gammatlas.functions import clock
 from gammatlas.functions.colours import HEAT_RAMP, ramp_colour, rgba, source_over
 from gammatlas.functions.numeric import double_array, round_coordinate, to_double
-from gammatlas.geometry import Canvas, Grid, Plane
+from gammatlas.geometry import Canvas, Grid, Lattice, Plane
 from tests.brute_force import round_as_printed
 
 
@@ -85,10 +85,12 @@ def test_the_campus_is_one_pixel_of_the_mainland(evaluate):
 
 
 def test_lattices_include_their_far_side_and_have_exact_decimals(spark):
-    lattices = presets.MAP_LATTICE, presets.SOUTH_WEST_LATTICE, presets.CENTRAL_LATTICE
+    central = Lattice.over(presets.CENTRAL_SITES, 0.0005)
+    whole = presets.lattice_for(presets.MAPPED_AREA, presets.MAP_STEP)
+    lattices = whole, Lattice.over(presets.SOUTH_WEST_SITES, 0.001), central
     assert [(each.rows, each.columns) for each in lattices] == [(75, 66), (3, 3), (10, 10)]
-    assert max(presets.CENTRAL_LATTICE.sites(spark).collect()) == (9, 9, 40.11438, -88.22425)
-    assert max(presets.CENTRAL_LATTICE.diagonal(spark).collect()) == (9, 40.11438, -88.22425)
+    assert max(central.sites(spark).collect()) == (9, 9, 40.11438, -88.22425)
+    assert max(central.diagonal(spark).collect()) == (9, 40.11438, -88.22425)
 
 
 def test_campus_plane_is_the_tangent_plane_at_its_origin():

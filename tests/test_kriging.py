@@ -4,8 +4,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from gammatlas.geometry import Mesh, Plane
+from gammatlas.geometry import Box, Mesh, Plane
 from gammatlas.operators import surroundings
+from gammatlas.operators.kriging import solver
 from gammatlas.operators.kriging.joint import JointKriging
 from gammatlas.operators.kriging.local import krige_nearby
 from gammatlas.operators.kriging.model import Spherical
@@ -79,6 +80,38 @@ def test_joint_system_converges_without_a_nugget_across_many_blocks(spark):
     assert_estimates(result, expected, tolerance=1e-4)
 
 
+def test_a_hundred_variances_with_a_given_model_in_another_area(spark, tables):
+    chance = np.random.default_rng(2)
+    places = chance.uniform((40.11, 7.0), (40.1118, 7.0018), (400, 2))
+    folder = tables(readings=[Reading("A", *at, chance.integers(20, 150)) for at in places])
+    settings = {"area": Box(40.11, 40.1118, 7.0, 7.0018), "step": 0.0002, "cap": 120}
+    result = kriging.kriging_day_lattice(spark, folder, model=Spherical(2, 9, 40), **settings)
+    result, known = result.toPandas(), brute.samples(brute.readings(folder, "gamma_cps < 120"))
+    assert len(result) == 100 and (result.lat.max(), result.lon.max()) == (40.1118, 7.0018)
+    expected = brute.krige(known, result, (2, 9, 40))
+    np.testing.assert_allclose(result[ESTIMATE], expected, rtol=1e-4, atol=1e-5)
+
+
+def test_a_system_too_large_for_its_matrix_has_the_same_solution(monkeypatch):
+    chance = np.random.default_rng(3)
+    i, j = np.nonzero(chance.random((50, 50)) < 0.6)
+    mesh = Mesh(4, Plane(111195.0, 85044.0))
+    system = i, j, chance.normal(size=(len(i), 2)), mesh, Spherical(0, 5, 90)
+    dense = solver.solve_nodes(*system)
+    monkeypatch.setattr(solver, "DENSE_SAMPLES", 0)
+    np.testing.assert_allclose(solver.solve_nodes(*system), dense, atol=1e-8)
+
+
+def test_a_neighbourhood_of_thousands_of_nodes(spark):
+    chance = np.random.default_rng(4)
+    i, j = np.nonzero(chance.random((50, 50)) < 0.1)
+    known = pd.DataFrame({"node_i": i, "node_j": j, "value": chance.normal(40, 6, len(i))})
+    site = pd.DataFrame({"lat": [0.00253], "lon": [0.00248]})
+    inputs = (spark.createDataFrame(rows) for rows in (site, known))
+    result = krige_nearby(*inputs, Mesh(4, Plane(111195.0, 85044.0)), Spherical(1, 4, 30), 400)
+    assert_estimates(result.toPandas(), brute.krige(known.assign(lat=i / 1e4, lon=j / 1e4), site))
+
+
 def test_transect(spark, data):
     on_globe = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND gamma_cps IS NOT NULL"
     known = brute.samples(brute.readings(data, on_globe))

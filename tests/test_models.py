@@ -4,9 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from gammatlas.geometry import Box
+from gammatlas.operators.calibration import calibrate_gains
 from gammatlas.plans import background, source_search
 from gammatlas.plans.heatmaps import calibrated_heatmap, gap_filled_daily_heatmaps
 from gammatlas.plans.spectra import spectrum_anomaly_scores
+from gammatlas.presets import FINE_GRID
 from tests import brute_force as brute
 from tests.awkward import awkward_tables
 from tests.brute_force import BACKGROUND, CAMPUS, MAPPED, PLAUSIBLE
@@ -69,6 +72,17 @@ def test_gains_follow_a_single_linking_reading_and_keep_groups_apart(spark, tabl
     assert gains == pytest.approx({"low": 0.5, "high": 1.5, "alone": 1})
 
 
+def test_gains_are_recovered_on_a_grid_of_thousands_of_cells(spark):
+    chance = np.random.default_rng(4)
+    gains, levels = chance.integers(1, 4, 12), chance.integers(10, 30, FINE_GRID.shape)
+    detector, i, j = (chance.integers(n, size=3000) for n in (12, 70, 70))
+    position = {"lat": 40.109078 + i / 1e4, "lon": -88.230288 + j / 1e4}
+    rows = {"detector_id": detector.astype(str), "gamma_cps": gains[detector] * levels[i, j]}
+    found = calibrate_gains(spark.createDataFrame(pd.DataFrame(rows | position)), FINE_GRID).toPandas()
+    expected = gains[found.detector_id.astype(int)] / gains[detector].mean()
+    np.testing.assert_allclose(found.gain, expected, rtol=1e-5)
+
+
 def test_calibration_removes_the_mark_of_a_sensitive_detector_from_the_map(spark, tables):
     low = [Reading("low", lat, gamma_cps=30) for lat in (40.110, 40.112)]
     high = [Reading("high", lat, gamma_cps=50) for lat in (40.112, 40.114)]
@@ -92,6 +106,15 @@ def test_filled_cells_are_the_mean_of_their_neighbours(spark, small_data):
         np.testing.assert_array_equal(cells.n_readings, measured["size"].fillna(0))
 
 
+def test_a_large_map_between_two_measured_edges_is_a_ramp(spark, tables):
+    edges = [Reading("A", k + 0.5, x, count) for k in range(3) for x, count in ((0.1, 1), (75.1, 76))]
+    readings = [row._replace(lat=row.lat / 4) for row in edges]
+    settings = {"area": Box(0, 0.7, 0, 75.2), "step": 0.25}
+    cells = gap_filled_daily_heatmaps(spark, tables(readings=readings), **settings).toPandas()
+    assert len(cells) == 3 * 301
+    np.testing.assert_allclose(cells.gamma, 1 + cells.lon_key / 4, rtol=1e-8)
+
+
 def test_located_sources_fit_as_well_as_the_best_candidate(spark, small_data):
     inside = query(small_data, f"FROM readings JOIN source_trials ON {INSIDE_TRIAL}")
     inside = inside[inside.gamma_cps > 0]

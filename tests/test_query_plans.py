@@ -5,8 +5,6 @@ import re
 import pytest
 
 from gammatlas.cli import JOBS
-from gammatlas.operators.filters import during
-from gammatlas.presets import MARCH_11
 
 
 @pytest.fixture
@@ -26,9 +24,12 @@ def test_filters_and_columns_reach_the_scan(spark, small_fleet, plan_of):
     assert "ReadSchema: struct<lat:double,lon:double,gamma_cps:int,epoch_s:bigint>" in plan
 
 
-def test_a_period_skips_the_other_days_of_a_stored_table(spark, awkward, plan_of):
-    stored = JOBS["clean_labelled_readings"](spark, awkward)
-    (days,) = re.findall("PartitionFilters: (.*)", plan_of(during(stored, MARCH_11)))
+@pytest.mark.parametrize("table", ["versioned", "plain"])
+def test_a_one_day_job_skips_the_other_days(spark, awkward, tmp_path, plan_of, table):
+    stored = JOBS["clean_labelled_readings"](spark, awkward, str(tmp_path / "versioned"))
+    stored.write.partitionBy("utc_day").parquet(str(tmp_path / "plain"))
+    plan = plan_of(JOBS["full_day_variogram"](spark, str(tmp_path / table)))
+    (days,) = re.findall("PartitionFilters: (.*)", plan)
     assert ">= 2016-03-11" in days and "<= 2016-03-12" in days
 
 

@@ -1,5 +1,6 @@
 """Summaries that SQL cannot state exactly, and options that no job uses by default."""
 
+from gammatlas.geometry import Box
 from gammatlas.operators.alarms import above_poisson_trigger
 from gammatlas.plans import activity
 from gammatlas.plans.heatmaps import busiest_detector_heatmap
@@ -31,6 +32,7 @@ def test_the_busiest_detector_is_described(spark, tables):
         ("min", "10", "12:00:10"),
         ("max", "30", "12:00:30"),
     ]
+    assert [row.utc_day for row in rows] == ["3", None, None, "2016-03-11", "2016-03-11"]
 
 
 def test_a_named_detector_is_mapped_in_place_of_the_busiest(spark, tables):
@@ -38,6 +40,15 @@ def test_a_named_detector_is_mapped_in_place_of_the_busiest(spark, tables):
     assert busiest_detector_heatmap(spark, folder, detector_id="B").collect() == [(1, 1, 50.0)]
 
 
+def test_a_map_off_campus_has_its_own_busiest_detector_and_cap(spark, tables):
+    abroad = [Reading(name, 1.5, 2.5, count) for name, count in zip("BBC", (40, 120, 70))]
+    folder = tables(readings=[*abroad, *[Reading()] * 9, *[Reading("C", 5.0, 5.0)] * 3])
+    place = {"area": Box(1, 2, 2, 3), "step": 1.0}
+    for settings, mean in (({}, 40), ({"cap": 200}, 80), ({"region": Box(0, 9, 0, 9)}, 70)):
+        cells = busiest_detector_heatmap(spark, folder, **place, **settings)
+        assert cells.collect() == [(0, 0, mean)]
+
+
 def test_alarms_can_be_relative_to_a_group_that_may_be_null(spark):
     rows = [(None, count) for count in (10, 10, 10, 34)] + [("A", 200)] * 4
     readings = spark.createDataFrame(rows, "detector_id string, gamma_cps int")
