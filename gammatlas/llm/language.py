@@ -22,7 +22,7 @@ from gammatlas.llm.batches import (
     row_sums,
     rows_of,
 )
-from gammatlas.llm.documents import with_fields
+from gammatlas.llm.documents import body, with_fields
 from gammatlas.llm.scripts import N_SCRIPTS, WordFinder, Words
 
 UNDETERMINED = "und"
@@ -78,7 +78,8 @@ def train_language_model(docs: DataFrame, label: str = "lang") -> LanguageModel:
         which, feature = np.nonzero(counts)
         return {"language": present[which], "feature": feature, "count": counts[which, feature]}
 
-    partial = flat_map_texts(labelled, count, "language int, feature int, count double", _SLICE_BYTES)
+    schema = "language int, feature int, count double"
+    partial = flat_map_texts(labelled, count, schema, _SLICE_BYTES)
     summed = partial.groupBy("feature", "language").agg(F.sum("count")).toArrow()
     feature, language, total = (column.to_numpy() for column in summed.columns)
     counts = np.zeros((n_buckets + N_SCRIPTS, len(languages)))
@@ -108,8 +109,13 @@ def identify_language(
     return with_fields(docs, _prediction(docs.sparkSession, model, switch_penalty))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows, unchanged, to which `identify_language` gives at least `min_score` above 0."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The rows, unchanged, whose score in `identify_language` is above 0 and at least `min_score`.
+
+    A model that knows no language cannot judge any, and rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(body().rlike(r"\p{L}"))
     score = _prediction(docs.sparkSession, model, SWITCH_PENALTY)["score"]
     return docs.where((score > 0) & (score >= min_score))
 

@@ -62,7 +62,7 @@ def test_odd_rows(spark, model):
     assert [(row.lang_pred, row.score) for row in found if row.doc_id == 20] == [("aa", 0)]
     kept = keep_identified(rows, model)
     assert kept.dtypes == rows.dtypes
-    assert [row.doc_id for row in kept.collect()] == [r.doc_id for r in found if r.score >= 0.3]
+    assert [row.doc_id for row in kept.collect()] == [r.doc_id for r in found if r.score >= 0.5]
 
 
 def test_tables_without_rows_or_letters(spark, model):
@@ -71,6 +71,7 @@ def test_tables_without_rows_or_letters(spark, model):
         labelled = identify_language(frame(spark, docs), known)
         assert labelled.select("lang_pred", "score").collect() == [("und", 0)] * len(docs)
     assert identify_language(frame(spark, []), model).isEmpty()
+    assert keep_identified(frame(spark, ODD_DOCS[:7]), untrained).count() == 3
 
 
 def test_held_out_accuracy_on_a_corpus(spark, corpus):
