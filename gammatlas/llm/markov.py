@@ -53,9 +53,10 @@ def _transitions(string: Column) -> Column:
     states = F.transform(characters, lambda one: F.position(one, F.lit(ALPHABET)))
 
     def numbered(states: Column) -> Column:
-        return F.transform(
-            states, lambda state, at: F.coalesce(F.get(states, at - 1), F.lit(0)) * _N_STATES + state
-        )
+        def step(state: Column, at: Column) -> Column:
+            return F.coalesce(F.get(states, at - 1), F.lit(0)) * _N_STATES + state
+
+        return F.transform(states, step)
 
     return let(states, numbered)
 

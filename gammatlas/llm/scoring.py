@@ -43,7 +43,8 @@ def score_documents(
     """
     heads = [model.score_head("text").alias(f"head_{k}") for k, model in enumerate(models.values())]
     kept = F.struct(*(column_named(name) for name in keep if name not in models)).alias("kept")
-    stored = materialize(docs.select(kept, *heads).withColumn("row", F.monotonically_increasing_id()))
+    numbered = docs.select(kept, *heads).withColumn("row", F.monotonically_increasing_id())
+    stored = materialize(numbered)
 
     scored, results = stored, []
     for k, (name, model) in enumerate(models.items()):

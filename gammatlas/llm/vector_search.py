@@ -99,7 +99,8 @@ class PartitionIndex:
 
     def _neighbour_graph(self, points: np.ndarray) -> np.ndarray:
         """For each of `points`, the numbers of those nearest to it."""
-        shared, degree = per_worker(self._spark, np.asarray, points), min(_GRAPH_DEGREE, len(points))
+        shared = per_worker(self._spark, np.asarray, points)
+        degree = min(_GRAPH_DEGREE, len(points))
 
         def nearest(batch: Arrays) -> Arrays:
             blocks = _blocks(batch["id"], len(shared()))
@@ -161,7 +162,8 @@ class PartitionIndex:
             queries, rows = ({c: tile[c][chosen] for c in tile} for chosen in (asking, ~asking))
             return _top_hits(queries, rows, k)
 
-        slices = {"row_slice": n_slices(self._sizes), "query_slice": n_slices(self._per_part(visits))}
+        n_visits = self._per_part(visits)
+        slices = {"row_slice": n_slices(self._sizes), "query_slice": n_slices(n_visits)}
         rows = dealt(self._rows, "row_slice", "query_slice").withColumn("is_query", F.lit(False))
         queries = dealt(visits, "query_slice", "row_slice").withColumn("is_query", F.lit(True))
         hits = map_groups(rows.unionByName(queries), [*slices, "part"], compare, _HITS)

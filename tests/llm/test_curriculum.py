@@ -46,7 +46,7 @@ def test_each_source_keeps_pace_with_its_schedule(spark):
 
 
 def test_odd_rows_are_mixed_alike_however_they_are_partitioned(spark):
-    docs = [*ODD_DOCS, *(Doc(50, "a b c", "en", source) for source in ("", "Z", "é", "😀", "\uffee"))]
+    docs = [*ODD_DOCS, *(Doc(50, "a b c", "en", name) for name in ("", "Z", "é", "😀", "\uffee"))]
     schedule = repeating([(5,), (4, 0), (0, 2, 0)])
     mix, again = (Curriculum(frame(spark, rows), schedule) for rows in (docs, docs[::-1]))
     report, ordered = mix.report().collect(), mix.in_training_order(position=None)

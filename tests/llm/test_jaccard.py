@@ -19,7 +19,8 @@ from tests.support import assert_same_rows
 
 def shingles(text: str | None, n_words: int) -> set:
     found = words(text)
-    return {tuple(found[at : at + n_words]) for at in range(max(len(found) - n_words, 0) + 1)} - {()}
+    starts = range(max(len(found) - n_words, 0) + 1)
+    return {tuple(found[at : at + n_words]) for at in starts if found}
 
 
 def is_link(one: set, other: set, percent: int) -> bool:
@@ -80,7 +81,8 @@ def test_allocation_alone_finds_every_similar_pair(spark, monkeypatch, n_words,
     docs = {doc.text: doc for doc in borderline_docs(n_words, seed=percent)}.values()
     sets = {doc.doc_id: shingles(doc.text, n_words) for doc in docs}
     links = JaccardJoin(frame(spark, docs), n_words, percent / 100, slice_entries=3).links()
-    expected = [[a, b] for a, b in combinations(sorted(sets), 2) if is_link(sets[a], sets[b], percent)]
+    pairs = combinations(sorted(sets), 2)
+    expected = [[a, b] for a, b in pairs if is_link(sets[a], sets[b], percent)]
     assert len(expected) > 200 and sorted(map(sorted, links.collect())) == expected
 
 
@@ -94,7 +96,8 @@ def test_a_crowd_of_near_copies_is_linked_without_meeting_itself(spark):
 
 
 def test_odd_rows(spark):
-    docs = [*ODD_DOCS, Doc(30, " ONE\n"), Doc(31, "é"), Doc(32, "É"), Doc(33, ODD_DOCS[7].text[99:])]
+    texts = [" ONE\n", "é", "É", ODD_DOCS[7].text[99:]]
+    docs = [*ODD_DOCS, *(Doc(*numbered) for numbered in enumerate(texts, 30))]
     rows = frame(spark, docs)
     join = JaccardJoin(rows)
     assert_same_rows(join.components().collect(), all_pairs_components(docs))

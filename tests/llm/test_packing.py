@@ -21,6 +21,8 @@ from tests.llm.support import (
     stored_docs,
 )
 
+FLOOD = [Doc(11, prose(9, 1))] * 200
+
 
 def in_sequence_order(pieces, window: int) -> list:
     """The pieces, after checking that they fill numbered sequences without gaps."""
@@ -52,7 +54,7 @@ def test_cuts_fall_between_documents_or_else_between_sentences(spark):
     assert lengths == [(1, 4), (1, 8), (1, 7), (2, 6), (3, 7)]
 
 
-@pytest.mark.parametrize("docs", [ODD_DOCS + [Doc(11, prose(9, 1))] * 200, []], ids=["odd", "empty"])
+@pytest.mark.parametrize("docs", [ODD_DOCS + FLOOD, []], ids=["odd", "empty"])
 def test_the_sequences_spell_out_all_documents_however_they_are_partitioned(spark, docs):
     def packed(rows) -> list:
         return in_sequence_order(close_gaps(pack(rows, WORD_BPE, 1, 100, block_bytes=2000)), 100)
@@ -69,14 +71,15 @@ def test_a_sorted_table_is_packed_in_its_stored_order(spark, tmp_path):
     rows.repartitionByRange(4, -rows.doc_id).sortWithinPartitions(-rows.doc_id).write.parquet(
         str(tmp_path / "sorted")
     )
-    for table, expected in ((spark.read.parquet(str(tmp_path / "sorted")), -1), (rows, 1)):
+    for table, step in ((spark.read.parquet(str(tmp_path / "sorted")), -1), (rows, 1)):
         pieces = pack(in_stored_order(table), WORD_BPE, 1, order="position")
-        assert [row.doc_id for row in in_sequence_order(pieces, 2048)] == list(range(50))[::expected]
+        assert [row.doc_id for row in in_sequence_order(pieces, 2048)] == list(range(50))[::step]
 
 
 def test_report_on_a_corpus(spark, corpus):
     docs = stored_docs(corpus)
-    ids = {d.doc_id: np.array([*own, 1], "<u4") for d, own in zip(docs, library_ids(docs, WORD_BPE))}
+    encoded = zip(docs, library_ids(docs, WORD_BPE))
+    ids = {doc.doc_id: np.array([*own, 1], "<u4") for doc, own in encoded}
     pieces, used = in_sequence_order(packed_sequences(spark, corpus), 2048), dict.fromkeys(ids, 0)
     for piece in pieces:
         assert (piece.start, piece.doc_tokens) == (used[piece.doc_id], len(ids[piece.doc_id]))

@@ -1,6 +1,7 @@
 """The stages of the corpus pipeline, each on what the one before it wrote."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -29,7 +30,8 @@ def test_every_decision_takes_effect(spark):
     assert not {1, 2, 3, 7} & {doc.doc_id for doc in identified}
     assert_same_rows(distinct, {doc for doc in identified if doc.doc_id not in (200, 2**63 - 2)})
     text = prose(50, 201) + " [REDACTED] last"
-    assert set(redacted) ^ set(distinct) == {leaking, leaking._replace(text=text, n_chars=len(text))}
+    sealed = leaking._replace(text=text, n_chars=len(text))
+    assert set(redacted) ^ set(distinct) == {leaking, sealed}
     assert set(mixed) <= set(redacted) and max(Counter(mixed).values()) == 3
     packed = b"".join(row.ids for row in sorted(pieces, key=lambda r: (r.sequence_id, r.offset)))
     expected = [one for ids in library_ids(mixed, WORD_BPE) for one in [*ids, 1]]
@@ -39,7 +41,7 @@ def test_every_decision_takes_effect(spark):
 @pytest.mark.parametrize("docs", [[], [Doc(7, "Just one text.")]], ids=["empty", "single"])
 def test_a_run_leaves_only_its_result_in_the_shared_folder(spark, tmp_path, docs):
     frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
-    shared = type(tmp_path)(spark.conf.get("spark.checkpoint.dir"))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
     pieces = corpus_pipeline.run(spark, str(tmp_path))
     assert pieces.select("doc_id", "length").collect() == [(7, 5)] * len(docs)

@@ -74,7 +74,7 @@ def test_scores_do_not_depend_on_how_much_of_a_model_is_broadcast(spark):
 def test_the_bytes_after_any_context_have_probability_one_together(spark):
     model = train_ppm(frame(spark, [Doc(1, "abracadabra"), Doc(2, "cabra")]), order=2)
     contexts = [b"ab", b"ra", b"za", b"zz", b"\xff\xff"]
-    items = [(int.from_bytes(b"\x01" + c) << 8 | symbol,) for c in contexts for symbol in range(256)]
+    items = [(int.from_bytes(b"\x01" + c) << 8 | byte,) for c in contexts for byte in range(256)]
     found = model.probabilities(spark.createDataFrame(items, "item bigint")).toPandas()
     np.testing.assert_allclose((10**found.log10).groupby(found["item"] // 256).sum(), [1] * 5)
 

@@ -16,9 +16,9 @@ from gammatlas.llm.tokenizing import Encoder, PieceMemo, read_tokenizer
 from tests.llm.support import BYTE_BPE, ODD_DOCS, WORD_BPE, frame, library_ids, stored_docs
 from tests.support import assert_same_rows
 
-FRAGMENTS = st.sampled_from(
-    [*" \t\n\r\x1c\x85\xa0\u180e\u2003\u3000\u0301.,'<aZéΣİ1世😀", "  ", "'s", "the", "<|endoftext|>"]
-)
+SPACES = " \t\n\r\x1c\x85\xa0\u180e\u2003\u3000"
+MARKS = "\x01\u0301.,'<"
+FRAGMENTS = st.sampled_from([*SPACES, *MARKS, *"aZéΣİ1世😀", "  ", "'s", "the", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(FRAGMENTS | st.characters(codec="utf-8"), max_size=14).map("".join))
 
 
@@ -64,13 +64,15 @@ def test_a_tokenizer_that_cannot_work_in_pieces_is_refused(tmp_path):
 @pytest.mark.parametrize("docs", [ODD_DOCS, []], ids=["odd", "empty"])
 def test_odd_rows(spark, docs):
     counted = count_tokens(frame(spark, docs), BYTE_BPE).select("doc_id", "n_tokens", "row")
-    expected = [(doc.doc_id, len(ids), "row") for doc, ids in zip(docs, library_ids(docs, BYTE_BPE))]
+    lengths = map(len, library_ids(docs, BYTE_BPE))
+    expected = [(doc.doc_id, length, "row") for doc, length in zip(docs, lengths)]
     assert_same_rows(counted.collect(), expected)
 
 
 def test_broken_bytes_count_as_the_replacement_character(spark):
     texts = F.array(F.lit(b"a\xff").cast("string"), F.lit("a\ufffd"))
-    broken, mended = count_tokens(spark.range(1).select(F.explode(texts).alias("text")), BYTE_BPE).select("n_tokens").collect()
+    docs = spark.range(1).select(F.explode(texts).alias("text"))
+    broken, mended = count_tokens(docs, BYTE_BPE).select("n_tokens").collect()
     assert broken == mended
 
 

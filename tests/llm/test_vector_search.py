@@ -28,7 +28,8 @@ def clustered(n_rows: int) -> np.ndarray:
     chance = np.random.default_rng(1)
     centres = chance.normal(size=(40, 16))[chance.integers(40, size=n_rows)]
     lengths = chance.uniform(0.8, 1.2, (n_rows, 1))
-    return (routing.directions(centres + 0.3 * chance.normal(size=centres.shape)) * lengths).astype("f4")
+    points = routing.directions(centres + 0.3 * chance.normal(size=centres.shape))
+    return (points * lengths).astype(np.float32)
 
 
 def test_parts_are_balanced_and_cut_few_edges():
