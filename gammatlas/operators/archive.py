@@ -104,7 +104,8 @@ class StoredHeatmap:
         """Apply the files not seen before, by time of arrival, in so many even updates."""
         self._catch_up()
         files = lines.groupBy("file_path").agg(
-            _checksum("line_no", "raw_text").alias("checksum"), F.min("received_at").alias("arrival")
+            _checksum("line_no", "raw_text").alias("checksum"),
+            F.min("received_at").alias("arrival"),
         )
         if self._ledger.has():
             files = files.join(self._ledger.read().select(*_FILE).distinct(), _FILE, "anti")

@@ -94,7 +94,8 @@ def _linked_cells(detectors: DataFrame, n_cells: int) -> np.ndarray:
         return least_linked(cells, batch["cells"], np.repeat(lasts, batch["n_cells"])).astype(float)
 
     def merge(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        return least_linked(cells, np.tile(cells, 2), np.append(one, other).astype(int)).astype(float)
+        firsts = np.append(one, other).astype(int)
+        return least_linked(cells, np.tile(cells, 2), firsts).astype(float)
 
     return summarize(detectors, of_batch, merge, cells.astype(float), ragged=True).astype(int)
 

@@ -160,7 +160,7 @@ def _solve_system(
     """
     if not has_full_rank(sample_drift):
         return np.full((2, len(target_drift)), np.nan)
-    # Orthonormal drift terms keep the system well conditioned even if the samples form a thin cloud.
+    # Orthonormal drift terms keep the system well conditioned even for a thin cloud of samples.
     drift, triangle = np.linalg.qr(sample_drift)
     wanted_drift = np.linalg.solve(triangle.T, target_drift.T)
     correlations = model.covariance(to_targets_m).T / model.sill

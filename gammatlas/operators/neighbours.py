@@ -58,7 +58,8 @@ def diagonal_sites_in_reach(
 ) -> DataFrame:
     """Each point once per site `i` of the lattice's diagonal that is at most `radius_m` away."""
     lat, lon = F.col("lat"), F.col("lon")
-    row, reach = (lat - lattice.south) / lattice.step, radius_m * _SLACK / plane.lat_m / lattice.step
+    row = (lat - lattice.south) / lattice.step
+    reach = radius_m * _SLACK / plane.lat_m / lattice.step
     first = F.greatest(F.ceil(row - reach), F.lit(0)).cast("int")
     last = F.least(F.floor(row + reach), F.lit(min(lattice.rows, lattice.columns) - 1)).cast("int")
     near = points.withColumn("i", F.explode(F.when(first <= last, F.sequence(first, last))))

@@ -54,7 +54,7 @@ def kriging_day_lattice(
     cap: int = BACKGROUND_CAP,
     model: Spherical | None = None,
 ) -> DataFrame:
-    """Krige a small lattice of sites from all samples of one day, by default with a fitted model."""
+    """Krige a small lattice of sites from all samples of a day, by default with a fitted model."""
     mesh = _mesh(area)
     kriging = JointKriging(_samples(spark, source, area, period, mesh, cap), mesh)
     model = model or kriging.fit_model(_FIT_LAG_M, _FIT_RANGES_M)

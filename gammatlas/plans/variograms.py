@@ -127,7 +127,8 @@ def tile_variogram_curves(
 
 def variogram_cloud(spark: SparkSession, source: Source, *, period: Period = ALL_TIME) -> DataFrame:
     """List each day's close pairs of ten-metre samples, with their distance and disagreement."""
-    readings = with_utc_day(extract(read_archive(spark, source, period), CAMPUS, cap=BACKGROUND_CAP))
+    archive = read_archive(spark, source, period)
+    readings = with_utc_day(extract(archive, CAMPUS, cap=BACKGROUND_CAP))
     samples = materialize(mesh_samples(readings, TEN_METRE_MESH, ["utc_day"]))
     ends = (
         TEN_METRE_MESH.degrees(f"{index}_{end}").alias(f"{axis}_{end}")

@@ -47,7 +47,7 @@ NINE_TILES = Tiling(
 # The degrees by which a tile reaches into its neighbours.
 TILE_HALO = 0.0005
 
-# Where prediction sites lie: over the whole mapped area, its south-west tile and the central campus.
+# Where prediction sites lie: over the mapped area, its south-west tile and the central campus.
 MAP_SITES = Box(40.109028, 40.116430, -88.23033, -88.223750)
 SOUTH_WEST_SITES = Box(40.109028, 40.111495, -88.23033, -88.228137)
 CENTRAL_SITES = Box(40.109880, 40.114380, -88.228750, -88.224250)

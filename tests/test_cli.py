@@ -41,7 +41,7 @@ def test_listed_sites_are_kriged_and_shown(awkward, capsys):
 
 def test_a_region_and_a_cap_reach_the_job(tmp_path):
     records = tmp_path / "records.csv"
-    records.write_text(f"A,1.5,2.5,120,0,{NOON}\n" + f"A,5,5,40,0,{NOON}\nB,1.5,2.5,9,0,{NOON}\n" * 2)
+    records.write_text("A,1.5,2.5,120\n" + "A,5,5,40\nB,1.5,2.5,9\n" * 2)
     settings = "--area 1 2 2 3 --step 1 --region 0 9 0 9 --cap 200".split()
     main(["busiest_detector_heatmap", str(records), str(tmp_path / "out"), *settings])
     assert lines_in(tmp_path / "out") == ["[0,0,120.0]"]

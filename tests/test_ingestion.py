@@ -68,7 +68,8 @@ def test_a_folder_of_csv_files_is_stored_by_day_with_a_quarantine(spark, tmp_pat
     days = sorted(folder.name for folder in output.glob("readings/data/*/utc_day=*"))
     assert days == ["utc_day=2016-03-11", "utc_day=2016-03-12"]
     quarantined = VersionedTable(spark, str(output / "quarantine")).read()
-    assert quarantined.drop("file_path", "line_id").collect() == [("one.csv", 2, lines[1], "position")]
+    (rejected,) = quarantined.drop("file_path", "line_id").collect()
+    assert rejected == ("one.csv", 2, lines[1], "position")
 
     ingestion.read_spectrum_records(spark, str(uploads), str(output / "spectra"))
     (record,) = spark.read.parquet(str(output / "spectra")).collect()
@@ -98,11 +99,11 @@ def test_files_of_one_name_are_each_stored_once(spark, phones, tmp_path):
     assert sorted(row.detector_id for row in stored) == ["A", "B", "C", "D"]
 
 
-def test_files_of_one_name_and_time_enter_the_map_once_in_two_updates(spark, phones, empty, tmp_path):
+def test_files_of_one_name_and_time_make_two_updates_once(spark, phones, empty, tmp_path):
     inputs = Inputs(empty, {"upload_lines": str(phones)})
     for _ in range(2):
-        (cell,) = ingestion.incremental_heatmap_update(spark, inputs, str(tmp_path / "out")).collect()
-        assert cell[2:] == (3, 3, 50)
+        cells = ingestion.incremental_heatmap_update(spark, inputs, str(tmp_path / "out"))
+        assert [cell[2:] for cell in cells.collect()] == [(3, 3, 50)]
         assert VersionedTable(spark, str(tmp_path / "out" / "cells")).version == 2
 
 

@@ -78,7 +78,8 @@ def test_gains_are_recovered_on_a_grid_of_thousands_of_cells(spark):
     detector, i, j = (chance.integers(n, size=3000) for n in (12, 70, 70))
     position = {"lat": 40.109078 + i / 1e4, "lon": -88.230288 + j / 1e4}
     rows = {"detector_id": detector.astype(str), "gamma_cps": gains[detector] * levels[i, j]}
-    found = calibrate_gains(spark.createDataFrame(pd.DataFrame(rows | position)), FINE_GRID).toPandas()
+    readings = spark.createDataFrame(pd.DataFrame(rows | position))
+    found = calibrate_gains(readings, FINE_GRID).toPandas()
     expected = gains[found.detector_id.astype(int)] / gains[detector].mean()
     np.testing.assert_allclose(found.gain, expected, rtol=1e-5)
 
@@ -107,8 +108,8 @@ def test_filled_cells_are_the_mean_of_their_neighbours(spark, small_data):
 
 
 def test_a_large_map_between_two_measured_edges_is_a_ramp(spark, tables):
-    edges = [Reading("A", k + 0.5, x, count) for k in range(3) for x, count in ((0.1, 1), (75.1, 76))]
-    readings = [row._replace(lat=row.lat / 4) for row in edges]
+    edges = (0.1, 1), (75.1, 76)
+    readings = [Reading("A", lat, *edge) for lat in (0.1, 0.35, 0.6) for edge in edges]
     settings = {"area": Box(0, 0.7, 0, 75.2), "step": 0.25}
     cells = gap_filled_daily_heatmaps(spark, tables(readings=readings), **settings).toPandas()
     assert len(cells) == 3 * 301
