@@ -22,6 +22,7 @@ BLOCK_BYTES = 8 << 20
 # The first key of each block is broadcast. Blocks grow as needed to keep that below 32 MB.
 _MAX_BLOCKS = 1 << 22
 _ROW_BYTES = 64
+_TASKS_PER_PARTITION = 4
 _LAST_KEY = 2**63 - 1
 
 
@@ -86,7 +87,7 @@ def map_in_order(
 
     has_crowded_key = len(np.unique(first_keys)) < len(first_keys)
     numbered = with_serial(keyed, "n") if has_crowded_key else keyed.withColumn("n", F.lit(0))
-    n_tasks = min(shuffle_width(docs.sparkSession), len(first_keys) + 1)
+    n_tasks = min(_TASKS_PER_PARTITION * shuffle_width(docs.sparkSession), len(first_keys) + 1)
     blocks = numbered.select(*keyed.columns, block_of("key", "n").alias("block"))
     return blocks.repartitionById(n_tasks, "block").groupBy("block").applyInArrow(run, schema)
 

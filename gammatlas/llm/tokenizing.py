@@ -5,7 +5,7 @@ ends, and a worker remembers what it found for the pieces that it has met.
 """
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gammatlas.llm.batches import Split, as_binary, as_bytes
+from gammatlas.llm.batches import Split, as_binary, as_bytes, as_lists
 
 MEMO_BYTES = 48 << 20
 
@@ -24,8 +24,9 @@ _ASCII_SPACES = b" \t\n\v\f\r"
 _WIDE_SPACES = (0xC285, 0xC2A0, 0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380)
 
 _SENTENCE_END = r"""[.!?。！？]["')\]»”]*\s*$"""
-_PIECES_PER_CALL = 1024
-_TRIAL_TEXT = " It's one,two.  Étés\n\nof 1,234.5  x.\r\nУже 世界 é...'t \t"
+_PIECES_PER_CALL = 256
+_SEPARATOR = " \x01 "
+_TRIAL_TEXT = " It's one,two.  Étés\n\nof 1,234.5 \u00a0x.\r\nУже 世界 e\u0301...'t \t"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,7 +52,10 @@ class PieceMemo:
     """Remembers the results of a function of pieces, in about `capacity` bytes."""
 
     def __init__(
-        self, compute: Callable[[list[str]], list], kind: pa.DataType, capacity: int = MEMO_BYTES
+        self,
+        compute: Callable[[list[str]], Sequence],
+        kind: pa.DataType,
+        capacity: int = MEMO_BYTES,
     ):
         self._compute, self._kind, self._capacity = compute, kind, capacity
         self._pieces, self._results = pa.array([], pa.string()), pa.array([], kind)
@@ -122,6 +126,7 @@ class Encoder(PieceCutter):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._memo = PieceMemo(self._encode_pieces, pa.list_(pa.uint32()))
+        (self._separator_ids,) = self._ids_of([_SEPARATOR])
 
     def encode(self, texts: pa.Array, end_id: int, find_sentences: bool = False) -> Encoded:
         """The ids of each text, followed by `end_id`."""
@@ -134,8 +139,20 @@ class Encoder(PieceCutter):
         end_ids_before = np.searchsorted(pieces.offsets[1:], firsts, "right")
         return Encoded(ids, offsets, ids_before[firsts] + end_ids_before)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        encodings = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+    def _encode_pieces(self, pieces: list[str]) -> Sequence:
+        """The library spends half its time per text, so pieces go as one text where they can.
+
+        That takes a tokenizer which drops white space, and pieces without the separating word.
+        """
+        if len(self._separator_ids) == 1:
+            ids = np.array(self._ids_of([_SEPARATOR.join([*pieces, ""])])[0], np.uint32)
+            ends = np.flatnonzero(ids == self._separator_ids[0])
+            if len(ends) == len(pieces):
+                return as_lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+        return self._ids_of(pieces)
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
 
