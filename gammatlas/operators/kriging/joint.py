@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gammatlas.geometry import NODE, Mesh
 from gammatlas.operators.filters import on_globe
-from gammatlas.operators.groups import Arrays, map_batches, summarize
+from gammatlas.operators.groups import Arrays, map_batches
 from gammatlas.operators.kriging.model import Spherical, with_sill
 from gammatlas.operators.kriging.solver import solve_covariance
 from gammatlas.operators.surroundings import Stencil, from_surroundings
@@ -97,14 +97,7 @@ class JointKriging:
         return joined.select(*predicted.columns, "variance")
 
     def _solve(self, system: "_System") -> tuple[DataFrame, np.ndarray]:
-        """The samples with their solutions, and the product of each right-hand side with each."""
-        solved = solve_covariance(self._samples, system.right_hand_sides, self._mesh, system.model)
-        return solved, summarize(
-            solved,
-            lambda batch: system.right_hand_sides(batch).T @ batch["solution"],
-            np.add,
-            np.zeros((_TARGETS.start + len(system.places),) * 2),
-        )
+        return solve_covariance(self._samples, system.right_hand_sides, self._mesh, system.model)
 
     def _variances(self, system: "_System", products: np.ndarray) -> DataFrame:
         lat, lon = np.reshape(system.places, (-1, 2)).T

@@ -7,6 +7,7 @@ Sarkis, 1999). The matrix is never stored: on a mesh, multiplying by it is a con
 """
 
 import logging
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -23,7 +24,7 @@ _log = logging.getLogger(__name__)
 
 # The side of a block and the first overlap, in ranges and at least in nodes.
 _BLOCK_RANGES, _MIN_BLOCK_NODES = 5, 32
-_OVERLAP_RANGES, _MIN_OVERLAP_NODES = 2, 48
+_OVERLAP_RANGES, _MIN_OVERLAP_NODES = 2, 16
 
 # The overlap widens after a sweep that leaves more than this share of the misfit.
 _SLOW_SHRINKAGE = 0.25
@@ -50,26 +51,29 @@ RightHandSides = Callable[[Arrays], np.ndarray]
 
 def solve_covariance(
     samples: DataFrame, rhs: RightHandSides, mesh: Mesh, model: Spherical, tolerance: float = 1e-7
-) -> DataFrame:
+) -> tuple[DataFrame, np.ndarray]:
     """Add the array `solution`, for which covariance × solution is within `tolerance` of `rhs`.
 
-    A sweep measures the misfit of the solution that it starts from. That solution is returned if
-    it proves good enough, and is otherwise released.
+    The pass that proves this also finds the product of each right-hand side with each solution,
+    which is returned beside the samples.
     """
     overlap = max(_OVERLAP_RANGES, _MIN_OVERLAP_NODES // max(*mesh.reach(model.range_m), 1))
     state, previous = samples.select(*NODE, "value"), None
     for _ in range(_MAX_SWEEPS):
-        swept = _sweep(state, rhs, mesh, model, overlap, tolerance)
-        improved, misfit = materialize_and_measure(swept, F.coalesce(F.max("misfit"), F.lit(0.0)))
+        replaced, swept = state, _sweep(state, rhs, mesh, model, overlap, tolerance)
+        state, misfit = materialize_and_measure(swept, F.max("misfit"))
         if previous is not None:
-            if misfit <= tolerance:
-                _log.info("the kriging system is solved to a misfit of %.1e", misfit)
-                release(improved)
-                return state
-            release(state)
-            if misfit > _SLOW_SHRINKAGE * previous:
-                overlap += 1
-        state, previous = improved, misfit
+            release(replaced)
+        # The misfit was taken before this sweep, which shrank it about as much as the last did.
+        shrinkage = misfit / previous if previous else 1
+        if misfit * shrinkage <= tolerance:
+            measured, products = _measure(state, rhs, mesh, model)
+            _log.info("the kriging system is off by %.1e", measured)
+            if measured <= tolerance:
+                return state, products
+        if previous and shrinkage > _SLOW_SHRINKAGE:
+            overlap += 1
+        previous = misfit
     raise ArithmeticError(f"the kriging system is still off by {misfit} after {_MAX_SWEEPS} sweeps")
 
 
@@ -100,7 +104,7 @@ def _sweep(
 ) -> DataFrame:
     """Improve the solution in every block, and report the `misfit` that it had before."""
     rows, columns = mesh.reach(model.range_m)
-    size = max(_MIN_BLOCK_NODES, _BLOCK_RANGES * max(rows, columns))
+    size = _block_nodes((rows, columns))
     # Misfits in the overlap depend on the samples one range further out.
     blocking = Blocking(size, ((overlap + 1) * rows, (overlap + 1) * columns))
     reduction = max(_FADING**overlap, _SINGLE_PRECISION)
@@ -113,7 +117,7 @@ def _sweep(
             misfit -= np.apply_along_axis(multiply, 0, solution)
         solved = block.within(overlap * rows, overlap * columns)
         i, j = block.row[solved], block.column[solved]
-        goals = np.maximum(reduction * np.abs(misfit[solved]).max(axis=0), tolerance / 2)
+        goals = np.maximum(reduction * np.abs(misfit[solved]).max(axis=0), tolerance / 5)
         solution[solved] += _solve_block(i, j, misfit[solved], goals, mesh, model)
         result = {**block.nodes, "solution": solution, "misfit": np.abs(misfit).max(axis=1)}
         return {name: values[block.owned] for name, values in result.items()}
@@ -121,6 +125,30 @@ def _sweep(
     return map_blocks(state, blocking, improve, _SCHEMA)
 
 
+def _measure(
+    state: DataFrame, rhs: RightHandSides, mesh: Mesh, model: Spherical
+) -> tuple[float, np.ndarray]:
+    """The largest misfit in double precision, and the right-hand sides times the solutions."""
+    reach = mesh.reach(model.range_m)
+
+    def measure(block: Block) -> Arrays:
+        multiply = _multiplier(block.row, block.column, mesh, model, np.float64)
+        wanted, solution = rhs(block.nodes)[block.owned], block.nodes["solution"]
+        misfit = np.abs(wanted - np.apply_along_axis(multiply, 0, solution)[block.owned]).max()
+        part = (wanted.T @ solution[block.owned]).ravel()
+        return {"entry": np.arange(len(part)), "part": part, "misfit": np.full(len(part), misfit)}
+
+    schema = "entry int, part double, misfit double"
+    per_block = map_blocks(state, Blocking(_block_nodes(reach), reach), measure, schema)
+    totals = per_block.groupBy("entry").agg(F.sum("part"), F.max("misfit")).collect()
+    _, products, misfits = np.array(sorted(totals), float).T
+    return misfits.max(), products.reshape(-1, math.isqrt(len(products)))
+
+
+def _block_nodes(reach: tuple[int, int]) -> int:
+    return max(_MIN_BLOCK_NODES, _BLOCK_RANGES * max(reach))
+
+
 def _solve_block(
     i: np.ndarray, j: np.ndarray, rhs: np.ndarray, goals: np.ndarray, mesh: Mesh, model: Spherical
 ) -> np.ndarray:

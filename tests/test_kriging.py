@@ -14,6 +14,7 @@ from gammatlas.operators.sampling import split
 from gammatlas.plans import kriging
 from gammatlas.plans.alarms import kriged_background_alarms
 from gammatlas.plans.interpolation import interpolation_holdout_errors
+from gammatlas.sources import files
 from tests import brute_force as brute
 from tests.brute_force import BACKGROUND, CAMPUS, MAPPED, MARCH_11, PLAUSIBLE
 from tests.support import Reading, assert_same_rows, query
@@ -92,6 +93,21 @@ def test_a_hundred_variances_with_a_given_model_in_another_area(spark, tables):
     np.testing.assert_allclose(result[ESTIMATE], expected, rtol=1e-4, atol=1e-5)
 
 
+def test_no_task_holds_all_samples_and_old_sweeps_are_removed(spark, fleet, monkeypatch):
+    states, shares, map_blocks = [], [], solver.map_blocks
+
+    def watched(state, blocking, *arguments):
+        sizes = blocking.copies(state).groupBy("block_i", "block_j").count().toPandas()["count"]
+        shares.append(sizes.max() / state.count())
+        states.append(state.inputFiles()[0])
+        return map_blocks(state, blocking, *arguments)
+
+    monkeypatch.setattr(solver, "map_blocks", watched)
+    kriging.kriging_day_lattice(spark, fleet, model=Spherical(8.8, 67, 80))
+    assert max(shares) < 0.9
+    assert [files.exists(spark, file) for file in states[-3:]] == [False, False, True]
+
+
 def test_a_system_too_large_for_its_matrix_has_the_same_solution(monkeypatch):
     chance = np.random.default_rng(3)
     i, j = np.nonzero(chance.random((50, 50)) < 0.6)
