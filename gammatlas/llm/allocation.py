@@ -10,26 +10,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.llm.segments import PARITY_WORDS, Segmentation
-from gammatlas.operators.groups import spread
-from gammatlas.operators.lookup import Lookup
+from gammatlas.operators.lookup import Lookup, salted_join
 from gammatlas.sources.workspace import materialize
 
 SLICE_ENTRIES = 256
 
+_MEMBER = ["set_id", "is_visitor"]
+_LIST = ["signature", "of_deletions"]
+_SET = ["set_id", "label", "n_shingles"]
+
+
+def still_open(entries: DataFrame) -> DataFrame:
+    """The `entries` of those members that cannot get all the units they need for nothing.
+
+    Here and below, `entries` leaves out the signatures that only one label has.
+    """
+    lost = F.max(2 - F.col("is_deletion").cast("int")).alias("lost")
+    member = [*_MEMBER, "needed", "n_segments"]
+    per_member = entries.groupBy(*member, "segment").agg(lost).groupBy(*member).sum("lost")
+    short = per_member.where(2 * F.col("n_segments") - F.col("sum(lost)") < F.col("needed"))
+    return Lookup(short.select(*_MEMBER), _MEMBER).join(entries, "semi")
+
 
 def candidate_pairs(
-    entries: DataFrame, segmentation: Segmentation, slice_entries: int = SLICE_ENTRIES
+    entries: DataFrame, parities: Lookup, segmentation: Segmentation, slice_entries: int
 ) -> DataFrame:
     """Pairs `a`, `b` of sets with different labels, among them all that are similar.
 
-    `entries` needs only those whose signature occurs under several labels. Lists are cut into
-    slices of about `slice_entries`. The entries of a list's most frequent label get slices of their
-    own, which sets of that label skip, so a large group that is linked already never meets itself.
+    Lists are cut into slices of about `slice_entries`. The entries of a list's most frequent label
+    get slices of their own, which sets of that label skip, so a large group that is linked already
+    never meets itself.
     """
     per_label = entries.groupBy("signature", F.col("is_deletion").alias("of_deletions"), "label")
     lists = Lookup(
         per_label.count()
-        .groupBy("signature", "of_deletions")
+        .groupBy(*_LIST)
         .agg(
             F.max_by("label", "count").alias("main_label"),
             F.max("count").alias("n_main"),
@@ -40,19 +55,8 @@ def candidate_pairs(
     listed = lists.join(entries)
     is_main = F.col("label") == F.col("main_label")
     main_slices, other_slices = (F.ceil(F.col(n) / slice_entries) for n in ("n_main", "n_other"))
-    facts = F.struct("n_shingles", "set_id", "label", "parities")
-
-    dealt = F.xxhash64("set_id")
-    own_slice = F.when(is_main, -1 - F.pmod(dealt, main_slices)).otherwise(
-        F.pmod(dealt, other_slices)
-    )
-    is_indexed = (F.col("is_visitor") == 0) & (F.col("is_deletion") == F.col("of_deletions"))
-    keys = ["signature", "of_deletions", "slice"]
-    index = listed.where(is_indexed).withColumn("slice", own_slice).select(*keys, facts.alias("b"))
-
     probes = listed.where(~(F.col("is_deletion") & F.col("of_deletions"))).withColumns(
         {
-            "a": facts,
             "unit": (F.col("is_deletion") | F.col("of_deletions")).cast("int"),
             "cost": F.col("n_other") + F.when(is_main, 0).otherwise(F.col("n_main")),
             "first_slice": F.when(is_main, 0).otherwise(-main_slices),
@@ -60,18 +64,27 @@ def candidate_pairs(
         }
     )
     chosen = materialize(_cheapest(probes.where(F.col("cost") > 0), segmentation))
-    asking = chosen.withColumn("slice", F.explode(F.sequence("first_slice", "last_slice")))
-    met = Lookup(index, keys).join(spread(asking, "a.set_id", *keys))
+
+    def side(rows: DataFrame, slices: Column, name: str) -> DataFrame:
+        described = F.struct(*_SET, "parities").alias(name)
+        return parities.join(rows).select(*_LIST, slices.alias("slice"), described)
+
+    is_indexed = (F.col("is_visitor") == 0) & (F.col("is_deletion") == F.col("of_deletions"))
+    read = Lookup(chosen.select(*_LIST).distinct(), _LIST).join(listed.where(is_indexed), "semi")
+    in_main, in_other = (F.pmod(F.xxhash64("set_id"), n) for n in (main_slices, other_slices))
+    index = side(read, F.when(is_main, -1 - in_main).otherwise(in_other), "b")
+    asking = side(chosen, F.explode(F.sequence("first_slice", "last_slice")), "a")
+    met = salted_join(asking, index, [*_LIST, "slice"])
     pairs = met.where(_may_link(F.col("a"), F.col("b"), segmentation))
     return pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
 def _cheapest(probes: DataFrame, segmentation: Segmentation) -> DataFrame:
     """The probes of the units that each member takes. Segments without a probe cost nothing."""
-    lists = F.struct("unit", "signature", "of_deletions", "first_slice", "last_slice")
+    lists = F.struct("unit", *_LIST, "first_slice", "last_slice")
     per_segment = (
-        probes.repartition("set_id", "is_visitor")
-        .groupBy("set_id", "is_visitor", "a", "needed", "n_segments", "segment")
+        probes.repartition(*_MEMBER)
+        .groupBy(*_SET, "is_visitor", "needed", "n_segments", "segment")
         .agg(
             F.sum(F.col("cost") * (1 - F.col("unit"))).alias("exact"),
             F.sum(F.col("cost") * F.col("unit")).alias("nearby"),
@@ -83,13 +96,13 @@ def _cheapest(probes: DataFrame, segmentation: Segmentation) -> DataFrame:
     prices = F.array(F.least("exact", mean), F.greatest("nearby", mean))
     units = per_segment.select("*", F.posexplode(prices).alias("unit", "price"))
 
-    member = Window.partitionBy("set_id", "is_visitor")
+    member = Window.partitionBy(*_MEMBER)
     n_free = 2 * F.col("n_segments") - F.count("*").over(member)
     held = n_free + F.row_number().over(member.orderBy("price", "segment", "unit")) - 1
-    size = F.col("a.n_shingles")
+    size = F.col("n_shingles")
     is_needed = (F.col("held") < F.col("needed")) & segmentation.is_close(F.col("held"), size, size)
     of_unit = F.filter("lists", lambda one: one["unit"] == F.col("unit"))
-    return units.withColumn("held", held).where(is_needed).select("a", F.inline(of_unit))
+    return units.withColumn("held", held).where(is_needed).select(*_SET, F.inline(of_unit))
 
 
 def _may_link(asker: Column, entry: Column, segmentation: Segmentation) -> Column:

@@ -21,13 +21,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gammatlas.llm.allocation import SLICE_ENTRIES, candidate_pairs
+from gammatlas.llm.allocation import SLICE_ENTRIES, candidate_pairs, still_open
 from gammatlas.llm.batches import as_lists, flat_map_texts, map_texts
 from gammatlas.llm.documents import WORD, body, other_columns, restored_columns, with_fields
 from gammatlas.llm.segments import PARITY_WORDS, Segmentation
 from gammatlas.operators.components import connected_components
-from gammatlas.operators.groups import spread
-from gammatlas.operators.lookup import Lookup
+from gammatlas.operators.lookup import Lookup, salted_join
 from gammatlas.sources.workspace import materialize, release
 
 _ENTRY_TYPES = {
@@ -60,16 +59,18 @@ class JaccardJoin:
     ):
         self._docs, self._segmentation = docs, Segmentation(n_words, threshold)
         self._sets = self._distinct_texts()
-        suspects = Lookup(self._suspects(), ["set_id"])
+        suspects = materialize(self._suspects())
         columns = ["set_id", "rank", "is_visitor", "needed", "signature"]
-        entries = materialize(self._entries(spread(suspects.table, "set_id"), columns))
+        entries = materialize(self._entries(suspects, columns))
         to_leaders = self._verified(_leader_pairs(entries), suspects)
-        unsettled = _unsettled(entries, connected_components(to_leaders)).join(suspects.table)
+        unsettled = _unsettled(entries, connected_components(to_leaders)).join(suspects)
         release(entries)
-        contested = self._contested_neighbourhoods(spread(unsettled, "set_id"))
-        candidates = candidate_pairs(contested, self._segmentation, slice_entries)
-        self._links = to_leaders.union(self._verified(candidates, suspects))
-        release(contested, suspects.table)
+
+        contested = self._contested_neighbourhoods(unsettled)
+        rest = materialize(Lookup(contested.select("set_id").distinct(), ["set_id"]).join(suspects))
+        pairs = candidate_pairs(contested, self._parities(rest), self._segmentation, slice_entries)
+        self._links = to_leaders.union(self._verified(pairs, rest))
+        release(contested, suspects, rest)
 
     def components(self) -> DataFrame:
         """For every row its `doc_id`, `n_shingles`, and `component_id`: its group's least id.
@@ -78,10 +79,10 @@ class JaccardJoin:
         """
         firsts = self._first_of_groups().select("set_id", F.col("first.doc_id").alias("first_id"))
         least_id = F.coalesce("first_id", "others.doc_id").alias("least_id")
-        per_text = self._sets.join(firsts, "set_id", "left").select("digest", "n_shingles", least_id)
+        per_text = self._sets.join(firsts, "set_id", "left")
         rows = materialize(self._docs.select("doc_id", _digest()))
         return (
-            Lookup(per_text, ["digest"])
+            Lookup(per_text.select("digest", "n_shingles", least_id), ["digest"])
             .join(rows, "left")
             .select(
                 "doc_id",
@@ -116,9 +117,10 @@ class JaccardJoin:
         worded = self._docs.where(body().rlike(WORD))
         rows = worded.select(_digest(), "text", other_columns(self._docs).alias("others"))
         doc_id = F.col("others.doc_id")
-        first = F.min_by("others", F.struct(doc_id.isNull(), doc_id, F.col("others").cast("string")))
-        texts = rows.groupBy("digest").agg(F.first("text").alias("text"), first.alias("others"))
-        sets = with_fields(texts, map_texts("text", profile, "n_shingles bigint, needed array<int>"))
+        order = F.struct(doc_id.isNull(), doc_id, F.col("others").cast("string"))
+        first = F.first("text").alias("text"), F.min_by("others", order).alias("others")
+        profiles = map_texts("text", profile, "n_shingles bigint, needed array<int>")
+        sets = with_fields(rows.groupBy("digest").agg(*first), profiles)
         return materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     def _suspects(self) -> DataFrame:
@@ -137,20 +139,22 @@ class JaccardJoin:
 
     def _contested_neighbourhoods(self, sets: DataFrame) -> DataFrame:
         """The entries, deletions included, that match a whole subset and span several labels."""
+        columns = ["set_id", "label", "n_shingles", "signature", *_ENTRY_TYPES]
+        entries = materialize(self._entries(sets, columns, neighbourhoods=True))
+        is_contested = (F.min("label") < F.max("label")) & ~F.bool_and("is_deletion")
+        contested = materialize(still_open(_in_lists(entries, is_contested)))
+        release(entries)
+        return contested
+
+    def _parities(self, sets: DataFrame) -> Lookup:
         segmentation = self._segmentation
 
         def parities(texts: pa.Array) -> dict:
             words = segmentation.parities(texts).ravel()
             return {"parities": as_lists(words, PARITY_WORDS * np.arange(len(texts) + 1))}
 
-        columns = ["set_id", "label", "signature", *_ENTRY_TYPES]
-        entries = materialize(self._entries(sets, columns, neighbourhoods=True))
-        is_contested = (F.min("label") < F.max("label")) & ~F.bool_and("is_deletion")
         described = with_fields(sets, map_texts("text", parities, "parities array<bigint>"))
-        facts = Lookup(described.select("set_id", "n_shingles", "parities"), ["set_id"])
-        contested = materialize(facts.join(_in_lists(entries, is_contested)))
-        release(entries)
-        return contested
+        return Lookup(described.select("set_id", "parities"), ["set_id"])
 
     def _entries(
         self, sets: DataFrame, columns: Sequence[str], neighbourhoods: bool = False
@@ -166,7 +170,7 @@ class JaccardJoin:
         schema = ", ".join(f"{name} {_ENTRY_TYPES.get(name, 'bigint')}" for name in columns)
         return flat_map_texts(sets.select("text", *copied), expand, schema, _SLICE_BYTES)
 
-    def _verified(self, pairs: DataFrame, texts: Lookup) -> DataFrame:
+    def _verified(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
         """Those of the pairs `a`, `b` of sets whose texts reach the threshold."""
         segmentation = self._segmentation
 
@@ -177,9 +181,9 @@ class JaccardJoin:
             sizes = ((len(a) + len(b) - 2 * len(a & b), len(a), len(b)) for a, b in sets)
             return pa.array([segmentation.is_close(*three) for three in sizes], pa.bool_())
 
-        pairs = spread(materialize(pairs), "a", "b").sortWithinPartitions("b")
+        pairs, texts = materialize(pairs), sets.select("set_id", "text")
         for end in ("a", "b"):
-            spelled = texts.join(pairs.withColumn("set_id", F.col(end)))
+            spelled = salted_join(pairs.withColumn("set_id", F.col(end)), texts, ["set_id"])
             pairs = spelled.select(*pairs.columns, F.col("text").cast("binary").alias(f"of_{end}"))
         return materialize(pairs.where(are_similar("of_a", "of_b")).select("a", "b"))
 
