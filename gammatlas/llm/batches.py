@@ -21,6 +21,7 @@ from gammatlas.llm.documents import body
 SLICE_BYTES = 2 << 20
 
 _ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
 
 Built = TypeVar("Built")
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -48,6 +49,7 @@ def map_texts(
         answers = (to_batch(kernel(texts[part]), kind) for part in _slices(texts, slice_bytes))
         return pa.concat_arrays([pa.array([], kind), *(one.to_struct_array() for one in answers)])
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, returned)(body(text))
 
 
@@ -65,6 +67,7 @@ def flat_map_texts(
             for part in _slices(batch["text"], slice_bytes):
                 yield to_batch(kernel(batch[part]), kind)
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.withColumn("text", body()).mapInArrow(run, schema)
 
 
@@ -145,6 +148,16 @@ def runs(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], counts) + np.arange(offsets[-1])
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower the session's size of Arrow batches, unless its owner has chosen one.
+
+    A task holds several copies of a batch outside the heap, which at the usual 64 MB is most of an
+    executor's overhead. The setting stays, because results are computed after they are returned.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _slices(texts: pa.Array, slice_bytes: int) -> list[slice]:
     """Runs of whole texts that start within the same `slice_bytes`."""
     starts = offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]
