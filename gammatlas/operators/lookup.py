@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from gammatlas.functions.numeric import double_array
-from gammatlas.session import shuffle_width
 from gammatlas.sources.workspace import materialize_and_measure
 
 BROADCAST_BYTES = 32 << 20
@@ -20,6 +19,7 @@ BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 _BUCKETS_PER_TASK = 8
+_MIN_PART_ROWS = 64
 
 
 class Lookup:
@@ -44,11 +44,11 @@ def salted_join(
     A first pass counts the rows in a fixed number of hash buckets. A bucket of more than twice the
     usual size is dealt to several tasks, each with a copy of its part of the table.
     """
-    n_buckets = _BUCKETS_PER_TASK * shuffle_width(rows.sparkSession)
+    n_buckets = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     typed_keys = (F.col(key).cast(table.schema[key].dataType) for key in keys)
     bucket = F.pmod(F.hash(*typed_keys), F.lit(n_buckets))
     counts = dict(rows.groupBy(bucket).count().collect())
-    part_rows = max(2 * sum(counts.values()) / n_buckets, 1)
+    part_rows = max(2 * sum(counts.values()) / n_buckets, _MIN_PART_ROWS)
     parts = [math.ceil(counts.get(number, 1) / part_rows) for number in range(n_buckets)]
     if max(parts) == 1:
         return rows.join(table.hint("merge"), list(keys), how)
