@@ -6,40 +6,31 @@ Each segment thus offers two units of difference, and a set has ruled out all un
 it holds one unit more than they can differ by. It takes the units whose lists are shortest.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gammatlas.llm.segments import PARITY_WORDS, Segmentation
+from gammatlas.operators.groups import Arrays, map_groups
 from gammatlas.operators.lookup import Lookup, salted_join
+from gammatlas.session import shuffle_width
 from gammatlas.sources.workspace import materialize
 
 SLICE_ENTRIES = 256
 
-_MEMBER = ["set_id", "is_visitor"]
+_ENTRIES_PER_BUCKET = 200_000
 _LIST = ["signature", "of_deletions"]
 _SET = ["set_id", "label", "n_shingles"]
 
 
-def still_open(entries: DataFrame) -> DataFrame:
-    """The `entries` of those members that cannot get all the units they need for nothing.
-
-    Here and below, `entries` leaves out the signatures that only one label has.
-    """
-    lost = F.max(2 - F.col("is_deletion").cast("int")).alias("lost")
-    member = [*_MEMBER, "needed", "n_segments"]
-    per_member = entries.groupBy(*member, "segment").agg(lost).groupBy(*member).sum("lost")
-    short = per_member.where(2 * F.col("n_segments") - F.col("sum(lost)") < F.col("needed"))
-    return Lookup(short.select(*_MEMBER), _MEMBER).join(entries, "semi")
-
-
 def candidate_pairs(
     entries: DataFrame, parities: Lookup, segmentation: Segmentation, slice_entries: int
 ) -> DataFrame:
     """Pairs `a`, `b` of sets with different labels, among them all that are similar.
 
-    Lists are cut into slices of about `slice_entries`. The entries of a list's most frequent label
-    get slices of their own, which sets of that label skip, so a large group that is linked already
-    never meets itself.
+    `entries` needs only those whose signature occurs under several labels. Lists are cut into
+    slices of about `slice_entries`. The entries of a list's most frequent label get slices of their
+    own, which sets of that label skip, so a large group that is linked already never meets itself.
     """
     per_label = entries.groupBy("signature", F.col("is_deletion").alias("of_deletions"), "label")
     lists = Lookup(
@@ -63,7 +54,8 @@ def candidate_pairs(
             "last_slice": other_slices - 1,
         }
     )
-    chosen = materialize(_cheapest(probes.where(F.col("cost") > 0), segmentation))
+    n_buckets = max(shuffle_width(entries.sparkSession), entries.count() // _ENTRIES_PER_BUCKET)
+    chosen = materialize(_cheapest(probes.where(F.col("cost") > 0), segmentation, n_buckets))
 
     def side(rows: DataFrame, slices: Column, name: str) -> DataFrame:
         described = F.struct(*_SET, "parities").alias(name)
@@ -79,30 +71,32 @@ def candidate_pairs(
     return pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
 
-def _cheapest(probes: DataFrame, segmentation: Segmentation) -> DataFrame:
+def _cheapest(probes: DataFrame, segmentation: Segmentation, n_buckets: int) -> DataFrame:
     """The probes of the units that each member takes. Segments without a probe cost nothing."""
-    lists = F.struct("unit", *_LIST, "first_slice", "last_slice")
-    per_segment = (
-        probes.repartition(*_MEMBER)
-        .groupBy(*_SET, "is_visitor", "needed", "n_segments", "segment")
-        .agg(
-            F.sum(F.col("cost") * (1 - F.col("unit"))).alias("exact"),
-            F.sum(F.col("cost") * F.col("unit")).alias("nearby"),
-            F.collect_list(lists).alias("lists"),
-        )
-    )
-    # The second unit counts only after the first, so where it is cheaper the two share the cost.
-    mean = (F.col("exact") + F.col("nearby")) / 2
-    prices = F.array(F.least("exact", mean), F.greatest("nearby", mean))
-    units = per_segment.select("*", F.posexplode(prices).alias("unit", "price"))
-
-    member = Window.partitionBy(*_MEMBER)
-    n_free = 2 * F.col("n_segments") - F.count("*").over(member)
-    held = n_free + F.row_number().over(member.orderBy("price", "segment", "unit")) - 1
-    size = F.col("n_shingles")
-    is_needed = (F.col("held") < F.col("needed")) & segmentation.is_close(F.col("held"), size, size)
-    of_unit = F.filter("lists", lambda one: one["unit"] == F.col("unit"))
-    return units.withColumn("held", held).where(is_needed).select(*_SET, F.inline(of_unit))
+
+    def choose(_: dict, rows: Arrays) -> Arrays:
+        member = np.unique(2 * rows["set_id"] + rows["is_visitor"], return_inverse=True)[1]
+        places = (member << 32) + rows["segment"]
+        _, first, segment = np.unique(places, return_index=True, return_inverse=True)
+        unit = 2 * segment + rows["unit"]
+        exact, nearby = np.bincount(unit, rows["cost"], 2 * len(first)).reshape(-1, 2).T
+        # The second unit counts only after the first, so where it is cheaper they share the cost.
+        mean = (exact + nearby) / 2
+        prices = np.column_stack([np.minimum(exact, mean), np.maximum(nearby, mean)]).ravel()
+
+        owner = np.repeat(member[first], 2)
+        n_dearer = np.bincount(owner).cumsum()[owner] - np.argsort(np.lexsort([prices, owner]))
+        held_before = 2 * rows["n_segments"] - n_dearer[unit]
+        # A set looks for its smaller partners only, as each larger one looks for it.
+        reach = segmentation.max_distance(rows["n_shingles"], rows["n_shingles"])
+        is_taken = held_before < np.minimum(rows["needed"], reach + 1)
+        return {name: values[is_taken] for name, values in rows.items()}
+
+    kept = probes.select(*_SET, *_LIST, "first_slice", "last_slice").schema
+    bucket = F.pmod(F.xxhash64("set_id"), F.lit(n_buckets)).alias("bucket")
+    used = ["is_visitor", "needed", "n_segments", "segment", "unit", "cost", bucket]
+    chosen = map_groups(probes.select(*kept.names, *used), ["bucket"], choose, kept.toDDL())
+    return chosen.drop("bucket")
 
 
 def _may_link(asker: Column, entry: Column, segmentation: Segmentation) -> Column:

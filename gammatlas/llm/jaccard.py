@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gammatlas.llm.allocation import SLICE_ENTRIES, candidate_pairs, still_open
+from gammatlas.llm.allocation import SLICE_ENTRIES, candidate_pairs
 from gammatlas.llm.batches import as_lists, flat_map_texts, map_texts
 from gammatlas.llm.documents import WORD, body, other_columns, restored_columns, with_fields
 from gammatlas.llm.segments import PARITY_WORDS, Segmentation
@@ -142,7 +142,7 @@ class JaccardJoin:
         columns = ["set_id", "label", "n_shingles", "signature", *_ENTRY_TYPES]
         entries = materialize(self._entries(sets, columns, neighbourhoods=True))
         is_contested = (F.min("label") < F.max("label")) & ~F.bool_and("is_deletion")
-        contested = materialize(still_open(_in_lists(entries, is_contested)))
+        contested = materialize(_in_lists(entries, is_contested))
         release(entries)
         return contested
 

@@ -13,14 +13,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from gammatlas.llm.batches import Columns, lower_words, offsets_of, rows_of, runs
+from gammatlas.llm.batches import Columns, as_bytes, offsets_of, rows_of, runs
 
 PARITY_WORDS = 16
 
 _BAND_GROWTH = Fraction(3, 2)
 _LARGEST_SET = 2**31
+_SHORT_WORD = 16
 
 # With more segments than the pigeonhole needs, a set can do without its empty and common ones.
 _SPARE_SEGMENTS = 1.2
@@ -72,17 +74,15 @@ class Segmentation:
 
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The sets of `texts` as ragged ascending hashes, and their offsets."""
-        words, spare = lower_words(texts), self.n_words - 1
-        spelled = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        of_word = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
-        padded = np.insert(of_word[words.indices], np.repeat(words.offsets[1:], spare), 0)
+        (words, word_offsets), spare = _hashed_words(texts), self.n_words - 1
+        padded = np.insert(words, np.repeat(word_offsets[1:], spare), 0)
         rolled = np.zeros(len(padded) - spare, np.uint64)
         for skip in range(self.n_words):
             rolled *= _GOLDEN
             rolled += padded[skip : skip + len(rolled)]
-        n_words = np.diff(words.offsets)
+        n_words = np.diff(word_offsets)
         counts = np.maximum(n_words - spare, np.minimum(n_words, 1))
-        hashes = _mixed(rolled[runs(words.offsets[:-1] + spare * np.arange(len(texts)), counts)])
+        hashes = _mixed(rolled[runs(word_offsets[:-1] + spare * np.arange(len(texts)), counts)])
 
         offsets = offsets_of(counts)
         for start, stop in pairwise(offsets.tolist()):
@@ -142,6 +142,25 @@ class Segmentation:
         return np.packbits(odd).view(np.int64).reshape(-1, PARITY_WORDS)
 
 
+def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of every word with A to Z in lower case, and the offsets of the texts.
+
+    Nearly all words fit into two 64-bit numbers, which are read straight from the bytes.
+    """
+    data, offsets = as_bytes(pc.ascii_lower(texts))
+    data = np.insert(data, np.repeat(offsets, _SHORT_WORD), ord(" "))
+    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    lengths = (ends - starts).view(np.uint64)
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = _mixed((eights[starts] << 64 - 8 * np.minimum(lengths, 8)) + lengths * _GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = _mixed(hashes[longer] ^ eights[ends[longer] - 8])
+    for word in longer[lengths[longer] > _SHORT_WORD].tolist():
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : ends[word]])
+    return hashes, np.searchsorted(starts, offsets + _SHORT_WORD * np.arange(len(offsets)))
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values ^ (values >> 30)) * _MIX_1
     values = (values ^ (values >> 27)) * _MIX_2

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,8 @@ from gammatlas.operators import lookup
 from tests.llm.support import ODD_DOCS, Doc, frame, in_id_order, sql_rows, words
 from tests.support import assert_same_rows
 
+FRAGMENTS = st.sampled_from([*"aAé \n\0", "b" * 7, "b" * 8])
+
 
 def shingles(text: str | None, n_words: int) -> set:
     found = words(text)
@@ -67,6 +70,17 @@ def test_sets_that_can_be_similar_share_a_band_with_enough_units(size, share, pe
     assert np.all(members.needed[together] > segmentation.max_distance(size, larger))
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.lists(FRAGMENTS).map("".join), min_size=1))
+def test_hashed_sets_overlap_as_the_sets_of_words_do(texts):
+    hashes, offsets = Segmentation(2, 0.8).hashed_sets(pa.array(texts))
+    hashed = [set(own) for own in np.split(hashes, offsets[1:-1])]
+    spelled = [shingles(text, 2) for text in texts]
+    assert [len(a & b) for a in hashed for b in hashed] == [
+        len(a & b) for a in spelled for b in spelled
+    ]
+
+
 def test_pairs_around_the_threshold_when_nothing_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     docs = borderline_docs(5, seed=1)
