@@ -93,18 +93,6 @@ def to_batch(columns: Columns, fields: pa.Schema | pa.StructType) -> pa.RecordBa
     return pa.record_batch(arrays, pa.schema(list(fields)))
 
 
-def lower_words(texts: pa.Array) -> Split:
-    """The words between ASCII white space, with A to Z in lower case."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    encoded = lists.flatten().dictionary_encode()
-    indices, offsets = encoded.indices.to_numpy(), lists.offsets.to_numpy()
-    # Arrow reports an empty word wherever a text begins or ends with white space.
-    blanks = np.flatnonzero(indices == pc.index(encoded.dictionary, "").as_py())
-    return Split(
-        encoded.dictionary, np.delete(indices, blanks), offsets - np.searchsorted(blanks, offsets)
-    )
-
-
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, without a copy, and their offsets."""
     texts = texts.cast(pa.large_binary())

@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gammatlas.llm.batches import Split, flat_map_texts, lower_words, map_texts, per_worker
+from gammatlas.llm.batches import Split, flat_map_texts, map_texts, per_worker
 from gammatlas.llm.scoring import HEAD_BYTES, head_fields, head_scores, most_frequent
 from gammatlas.operators.lookup import salted_join
 from gammatlas.sources.workspace import materialize_and_measure
@@ -63,8 +63,7 @@ def train_unigram(docs: DataFrame, head_bytes: int = HEAD_BYTES) -> Unigram:
 
     def count(batch: pa.RecordBatch) -> dict:
         words = _tokens(batch["text"])
-        counts = np.bincount(words.indices, minlength=len(words.distinct))
-        return {"item": words.distinct.filter(counts > 0), "count": counts[counts > 0]}
+        return {"item": words.distinct, "count": np.bincount(words.indices)}
 
     partial = flat_map_texts(docs.select("text"), count, "item string, count bigint", _SLICE_BYTES)
     summed = partial.groupBy("item").agg(F.sum("count").alias("count"))
@@ -73,4 +72,7 @@ def train_unigram(docs: DataFrame, head_bytes: int = HEAD_BYTES) -> Unigram:
 
 
 def _tokens(texts: pa.Array) -> Split:
-    return lower_words(pc.binary_join_element_wise(texts.cast(pa.string()), _END, " "))
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts.cast(pa.string())), _END, " ")
+    lists = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+    encoded = lists.flatten().dictionary_encode()
+    return Split(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())

@@ -47,7 +47,7 @@ class Trie:
 
 
 def test_scores_do_not_depend_on_how_much_of_a_model_is_broadcast(spark):
-    training = [*ODD_DOCS[:5], *ODD_DOCS[8:], Doc(20, prose(3000, 5))]
+    training = [*ODD_DOCS[:5], *ODD_DOCS[8:], Doc(20, prose(3000, 5)), Doc(21, " The END end")]
     known = frame(spark, training)
     models = {
         "score": train_ppm(known, order=3, head_bytes=2000),
