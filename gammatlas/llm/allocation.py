@@ -33,17 +33,16 @@ def candidate_pairs(
     own, which sets of that label skip, so a large group that is linked already never meets itself.
     """
     per_label = entries.groupBy("signature", F.col("is_deletion").alias("of_deletions"), "label")
-    lists = Lookup(
+    lists = (
         per_label.count()
         .groupBy(*_LIST)
         .agg(
-            F.max_by("label", "count").alias("main_label"),
+            F.max_by("label", F.shiftleft("count", 32) + F.hash("label")).alias("main_label"),
             F.max("count").alias("n_main"),
             (F.sum("count") - F.max("count")).alias("n_other"),
-        ),
-        ["signature"],
+        )
     )
-    listed = lists.join(entries)
+    listed = materialize(salted_join(entries, lists, ["signature"]))
     is_main = F.col("label") == F.col("main_label")
     main_slices, other_slices = (F.ceil(F.col(n) / slice_entries) for n in ("n_main", "n_other"))
     probes = listed.where(~(F.col("is_deletion") & F.col("of_deletions"))).withColumns(

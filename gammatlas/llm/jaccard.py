@@ -198,9 +198,10 @@ class JaccardJoin:
 
 def _leader_pairs(entries: DataFrame) -> DataFrame:
     """Each set `a` with the set `b` that has the lowest rank in most of its lists."""
-    lists = entries.groupBy("signature").agg(F.min_by("set_id", "rank").alias("b"), F.count("*"))
-    leaders = Lookup(lists.toDF("signature", "b", "n").where("n > 1").drop("n"), ["signature"])
-    followers = leaders.join(entries.select("signature", F.col("set_id").alias("a")))
+    leader, size = F.min_by("set_id", "rank").alias("b"), F.count("*").alias("n")
+    leaders = entries.groupBy("signature").agg(leader, size).where("n > 1").drop("n")
+    listed = entries.select("signature", F.col("set_id").alias("a"))
+    followers = salted_join(listed, leaders, ["signature"])
     votes = followers.where("a != b").groupBy("a", "b").count()
     return votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
@@ -219,7 +220,7 @@ def _unsettled(entries: DataFrame, groups: DataFrame) -> Lookup:
 def _in_lists(entries: DataFrame, condition: Column) -> DataFrame:
     """The entries whose signature's list meets an aggregate `condition`."""
     lists = entries.groupBy("signature").agg(condition.alias("holds")).where("holds")
-    return Lookup(lists.select("signature"), ["signature"]).join(entries, "semi")
+    return salted_join(entries, lists.select("signature"), ["signature"], "semi")
 
 
 def _digest() -> Column:
