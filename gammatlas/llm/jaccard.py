@@ -4,8 +4,8 @@
 
 1. Identical texts become one set.
 2. A set that has enough segments to itself is similar to no other. That settles most of a corpus.
-3. Each set that is left is compared with one leader of its index lists. That links a group of
-   near copies, of any size, at one comparison per member.
+3. Each set that is left is compared with the leaders of its index lists. That links a group of
+   near copies, of any size, at one or two comparisons per member.
 4. A set whose group has enough of its segments to itself has no partner outside the group.
 5. The rest are indexed with their one-deletion neighbourhoods, and `allocation` finds every pair
    between groups that may be similar.
@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.llm.allocation import SLICE_ENTRIES, candidate_pairs
@@ -38,6 +38,9 @@ _ENTRY_TYPES = {
 }
 _SLICE_BYTES = 1 << 20
 
+# A second leader is tried if it leads this share of the lists that the first one leads.
+_MIN_VOTE_SHARE = 0.25
+
 
 class JaccardJoin:
     """The groups of documents that are linked, directly or in a chain, by similar texts.
@@ -197,13 +200,19 @@ class JaccardJoin:
 
 
 def _leader_pairs(entries: DataFrame) -> DataFrame:
-    """Each set `a` with the set `b` that has the lowest rank in most of its lists."""
+    """Each set `a` with the two sets `b` that have the lowest rank in most of its lists.
+
+    The first may be a text that shares no more than a long passage with all copies of `a`.
+    """
     leader, size = F.min_by("set_id", "rank").alias("b"), F.count("*").alias("n")
     leaders = entries.groupBy("signature").agg(leader, size).where("n > 1").drop("n")
     listed = entries.select("signature", F.col("set_id").alias("a"))
     followers = salted_join(listed, leaders, ["signature"])
     votes = followers.where("a != b").groupBy("a", "b").count()
-    return votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    by_votes = Window.partitionBy("a").orderBy(F.desc("count"), "b")
+    is_strong = F.col("count") >= _MIN_VOTE_SHARE * F.first("count").over(by_votes)
+    is_tried = (F.row_number().over(by_votes) <= 2) & is_strong
+    return votes.withColumn("is_tried", is_tried).where("is_tried").select("a", "b")
 
 
 def _unsettled(entries: DataFrame, groups: DataFrame) -> Lookup:

@@ -103,9 +103,10 @@ def test_allocation_alone_finds_every_similar_pair(spark, monkeypatch, n_words,
 def test_a_crowd_of_near_copies_is_linked_without_meeting_itself(spark):
     text = [f"w{k}" for k in range(150)]
     docs = [Doc(k, " ".join([*text[: k % 150], f"x{k}", *text[k % 150 :]])) for k in range(1200)]
-    join = JaccardJoin(frame(spark, docs + [Doc(5000, "the same words")] * 600))
+    passage = Doc(4000, " ".join(text[:119]))
+    join = JaccardJoin(frame(spark, [*docs, passage, *[Doc(5000, "the same words")] * 600]))
     sizes = join.components().groupBy("component_id").count()
-    assert dict(sizes.collect()) == {0: 1200, 5000: 600}
+    assert dict(sizes.collect()) == {0: 1200, 4000: 1, 5000: 600}
     assert join.links().count() < 2 * len(docs)
 
 
