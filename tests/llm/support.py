@@ -42,7 +42,7 @@ ODD_DOCS = [
     Doc(6, "\ufeff世界。\n😀 😀\u3000 привет, мир  <|endoftext|> a<|startoftext|>b"),
     Doc(7, "12 345 ... ?!"),
     Doc(8, prose(25_000, 1), "en", "books"),
-    Doc(9, "ab" * 3000),
+    Doc(9, "ta" * 3000),
     *[Doc(10, prose(40, 2))] * 3,
     Doc(10, prose(30, 3)),
     Doc(2**63 - 2, prose(40, 2), "de", "books"),
