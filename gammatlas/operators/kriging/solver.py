@@ -38,6 +38,9 @@ _DIRECT_SAMPLES = 1200
 _FADING = 0.05
 _SINGLE_PRECISION = 1e-5
 
+# Where two inexact block solutions meet, their misfits grow by up to this factor.
+_SEAM_GROWTH = 20
+
 _MAX_COARSE_NODES = 700
 
 # A system with many right-hand sides is worth its matrix up to this size, which takes 128 MB.
@@ -108,6 +111,7 @@ def _sweep(
     # Misfits in the overlap depend on the samples one range further out.
     blocking = Blocking(size, ((overlap + 1) * rows, (overlap + 1) * columns))
     reduction = max(_FADING**overlap, _SINGLE_PRECISION)
+    finest = tolerance / _SEAM_GROWTH
 
     def improve(block: Block) -> Arrays:
         misfit = rhs(block.nodes)
@@ -117,7 +121,7 @@ def _sweep(
             misfit -= np.apply_along_axis(multiply, 0, solution)
         solved = block.within(overlap * rows, overlap * columns)
         i, j = block.row[solved], block.column[solved]
-        goals = np.maximum(reduction * np.abs(misfit[solved]).max(axis=0), tolerance / 5)
+        goals = np.maximum(reduction * np.abs(misfit[solved]).max(axis=0), finest)
         solution[solved] += _solve_block(i, j, misfit[solved], goals, mesh, model)
         result = {**block.nodes, "solution": solution, "misfit": np.abs(misfit).max(axis=1)}
         return {name: values[block.owned] for name, values in result.items()}
