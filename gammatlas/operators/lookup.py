@@ -19,7 +19,6 @@ BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
 _BUCKETS_PER_TASK = 8
-_MIN_PART_ROWS = 64
 
 
 class Lookup:
@@ -37,25 +36,32 @@ class Lookup:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    min_part_rows: int = 64,
 ) -> DataFrame:
     """An 'inner', 'left', 'semi' or 'anti' join that no crowded key of `rows` can hold up.
 
     A first pass counts the rows in a fixed number of hash buckets. A bucket of more than twice the
-    usual size is dealt to several tasks, each with a copy of its part of the table.
+    usual size, and more than `min_part_rows`, is dealt to several tasks. Only its part of the table
+    is copied for them.
     """
     n_buckets = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     typed_keys = (F.col(key).cast(table.schema[key].dataType) for key in keys)
     bucket = F.pmod(F.hash(*typed_keys), F.lit(n_buckets))
     counts = dict(rows.groupBy(bucket).count().collect())
-    part_rows = max(2 * sum(counts.values()) / n_buckets, _MIN_PART_ROWS)
+    part_rows = max(2 * sum(counts.values()) / n_buckets, min_part_rows)
     parts = [math.ceil(counts.get(number, 1) / part_rows) for number in range(n_buckets)]
     if max(parts) == 1:
         return rows.join(table.hint("merge"), list(keys), how)
 
     n_salts = double_array(parts)[bucket].cast("int")
     dealt = with_serial(rows, "salt").withColumn("salt", (F.col("salt") % n_salts).cast("int"))
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    further = F.explode(F.sequence(F.lit(1), n_salts - 1))
+    copies = table.where(n_salts > 1).withColumn("salt", further)
+    copied = table.withColumn("salt", F.lit(0)).union(copies)
     return dealt.join(copied.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
