@@ -16,7 +16,7 @@ from gammatlas.operators.lookup import Lookup, salted_join
 from gammatlas.session import shuffle_width
 from gammatlas.sources.workspace import materialize
 
-SLICE_ENTRIES = 256
+SLICE_ENTRIES = 1024
 
 _ENTRIES_PER_BUCKET = 200_000
 _LIST = ["signature", "of_deletions"]
@@ -65,7 +65,7 @@ def candidate_pairs(
     in_main, in_other = (F.pmod(F.xxhash64("set_id"), n) for n in (main_slices, other_slices))
     index = side(read, F.when(is_main, -1 - in_main).otherwise(in_other), "b")
     asking = side(chosen, F.explode(F.sequence("first_slice", "last_slice")), "a")
-    met = salted_join(asking, index, [*_LIST, "slice"])
+    met = salted_join(asking, index, [*_LIST, "slice"], min_part_rows=slice_entries)
     pairs = met.where(_may_link(F.col("a"), F.col("b"), segmentation))
     return pairs.select(F.col("a.set_id").alias("a"), F.col("b.set_id").alias("b")).distinct()
 
