@@ -46,7 +46,9 @@ def map_texts(
     kind = to_arrow_type(returned)
 
     def run(texts: pa.Array) -> pa.Array:
-        answers = (to_batch(kernel(texts[part]), kind) for part in _slices(texts, slice_bytes))
+        answers = [to_batch(kernel(texts[part]), kind) for part in _slices(texts, slice_bytes)]
+        # What Arrow keeps for reuse would add to whatever NumPy needs next in this worker.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays([pa.array([], kind), *(one.to_struct_array() for one in answers)])
 
     _prefer_small_batches(SparkSession.active())
@@ -66,6 +68,7 @@ def flat_map_texts(
         for batch in batches:
             for part in _slices(batch["text"], slice_bytes):
                 yield to_batch(kernel(batch[part]), kind)
+        pa.default_memory_pool().release_unused()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.withColumn("text", body()).mapInArrow(run, schema)

@@ -31,7 +31,9 @@ BOUNDARY = 0xFF
 _ALPHABET = 256
 _ESCAPE_COUNT = 0.5
 _ENTRY_BYTES = 16
-_COUNTING_SLICE_BYTES = 4 << 20
+
+# Every byte of a slice becomes several 64-bit numbers.
+_SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ class Ppm:
             items, offsets = leaves_of(texts, order, normalize)
             return head_scores(log10[index.get_indexer(items)], offsets, pa.array(items))
 
-        return map_texts(text, score, head_fields("bigint"))
+        return map_texts(text, score, head_fields("bigint"), _SLICE_BYTES)
 
     def score_rest(self, items: DataFrame) -> DataFrame:
         """See `scoring.Model`."""
@@ -110,7 +112,7 @@ def train_ppm(
         return {"item": items, "count": counts}
 
     schema = "item bigint, count bigint"
-    partial = flat_map_texts(docs.select("text"), count, schema, _COUNTING_SLICE_BYTES)
+    partial = flat_map_texts(docs.select("text"), count, schema, _SLICE_BYTES)
     leaves = materialize(partial.groupBy("item").agg(F.sum("count").alias("count")))
     extensions = _suffixes(leaves, order).where(F.col("length") > 1).select("node").distinct()
     inner = extensions.groupBy(_shorter("node").alias("node")).count()

@@ -15,7 +15,6 @@ from gammatlas.sources.workspace import materialize_and_measure
 
 # Words are in lower case, so none of them can be mistaken for this.
 _END = "END"
-_SLICE_BYTES = 8 << 20
 _ENTRY_BYTES = 16
 
 
@@ -45,7 +44,7 @@ class Unigram:
             items = pa.DictionaryArray.from_arrays(words.indices, words.distinct)
             return head_scores(log10[words.indices], words.offsets, items)
 
-        return map_texts(text, score, head_fields("string"), _SLICE_BYTES)
+        return map_texts(text, score, head_fields("string"))
 
     def score_rest(self, items: DataFrame) -> DataFrame:
         """See `scoring.Model`."""
@@ -65,7 +64,7 @@ def train_unigram(docs: DataFrame, head_bytes: int = HEAD_BYTES) -> Unigram:
         words = _tokens(batch["text"])
         return {"item": words.distinct, "count": np.bincount(words.indices)}
 
-    partial = flat_map_texts(docs.select("text"), count, "item string, count bigint", _SLICE_BYTES)
+    partial = flat_map_texts(docs.select("text"), count, "item string, count bigint")
     summed = partial.groupBy("item").agg(F.sum("count").alias("count"))
     counts, n_tokens, n_distinct = materialize_and_measure(summed, F.sum("count"), F.count("*"))
     return Unigram(counts, n_tokens or 0, n_distinct, head_bytes)
