@@ -56,28 +56,39 @@ def encode(values: np.ndarray) -> list[Level]:
         bitmap = np.pad(flags, (0, -len(flags) % (_BLOCK_BITS // 8))).view("<u8")
         per_block = np.bitwise_count(bitmap).reshape(-1, _BLOCK_WORDS).sum(axis=1, dtype="<i8")
         levels.append(Level(width, _packed(values, width), bitmap, per_block.cumsum() - per_block))
-        values = higher[higher > 0]
+        values = higher.compress(higher > 0)
     return [*levels, Level(last, _packed(values, last), np.empty(0, "<u8"), np.empty(0, "<i8"))]
 
 
-def values_at(levels: list[Level], places: np.ndarray, adjacent: bool = False) -> np.ndarray:
-    """The values at any `places`, touching no others. A run of `adjacent` ones needs one rank."""
+def values_at(levels: list[Level], places: np.ndarray) -> np.ndarray:
+    """The values at any `places`, touching no others."""
     level, *deeper = levels
     values = level.chunks_at(places)
-    longer = np.flatnonzero(level.goes_on(places)) if deeper else ()
-    if len(longer):
-        if adjacent:
-            onward = level.rank(places[:1]) + np.arange(len(longer))
-        else:
-            onward = level.rank(places[longer])
-        values[longer] |= values_at(deeper, onward, adjacent) << level.width
+    if deeper:
+        longer = np.flatnonzero(level.goes_on(places))
+        values[longer] |= values_at(deeper, level.rank(places[longer])) << level.width
+    return values
+
+
+def values_from(levels: list[Level], start: int, count: int) -> np.ndarray:
+    """`count` adjacent values. They are adjacent on every level, which takes one rank each."""
+    level, *deeper = levels
+    groups = slice(start // 8, (start + count + 7) // 8)
+    wanted = slice(start % 8, start % 8 + count)
+    packed = level.chunks[:-1].reshape(-1, level.width)[groups]
+    values = _unpacked(packed)[wanted]
+    if deeper and count:
+        flags = np.unpackbits(level.bitmap.view(np.uint8)[groups], bitorder="little")
+        longer = np.flatnonzero(flags[wanted].view(bool))
+        onward = level.rank(np.array([start]))[0]
+        values[longer] |= values_from(deeper, onward, len(longer)) << level.width
     return values
 
 
 def best_widths(values: np.ndarray) -> list[int]:
     """The chunk width of each level, chosen from the highest bit downwards."""
-    per_length = np.bincount(np.frexp(values | 1)[1], minlength=2)
-    n_bits, n_longer = len(per_length) - 1, len(values) - per_length.cumsum()
+    n_bits = int(values.max(initial=1)).bit_length()
+    n_longer = [len(values), *(np.count_nonzero(values >= 1 << bit) for bit in range(1, n_bits))]
     best = {n_bits: (0, [])}
     for bit in reversed(range(n_bits)):
         choices = []
@@ -97,3 +108,11 @@ def _packed(values: np.ndarray, width: int) -> np.ndarray:
     for slot in range(8):
         words |= groups[:, slot].astype("<u8") << (slot * width)
     return np.pad(words.view(np.uint8).reshape(-1, 8)[:, :width].ravel(), (0, 1))
+
+
+def _unpacked(groups: np.ndarray) -> np.ndarray:
+    """The inverse, for rows of bytes that hold eight chunks each."""
+    width = groups.shape[1]
+    words = np.pad(groups, ((0, 0), (0, 8 - width))).view("<u8")
+    shifts = width * np.arange(8, dtype=np.uint64)
+    return (words >> shifts).astype(np.uint32).ravel() & ((1 << width) - 1)

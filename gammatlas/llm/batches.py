@@ -104,6 +104,11 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+
+
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The memory of each row of ragged `values` as one binary value, without a copy."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)]

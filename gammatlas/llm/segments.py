@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gammatlas.llm.batches import Columns, as_bytes, offsets_of, rows_of, runs
+from gammatlas.llm.batches import Columns, as_bytes, is_space, offsets_of, rows_of, runs
 
 PARITY_WORDS = 16
 
@@ -149,8 +149,7 @@ def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     data, offsets = as_bytes(pc.ascii_lower(texts))
     data = np.insert(data, np.repeat(offsets, _SHORT_WORD), ord(" "))
-    is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
-    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    starts, ends = (np.flatnonzero(np.diff(is_space(data))) + 1).reshape(-1, 2).T
     lengths = (ends - starts).view(np.uint64)
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = _mixed((eights[starts] << 64 - 8 * np.minimum(lengths, 8)) + lengths * _GOLDEN)

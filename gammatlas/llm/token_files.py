@@ -80,7 +80,7 @@ def shard_content(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> by
     """The file for documents with the given ragged `ids`."""
     counts = np.bincount(ids)
     by_frequency = np.argsort(-counts, kind="stable")
-    levels = codes.encode(np.argsort(by_frequency).astype(np.uint32)[ids])
+    levels = codes.encode(np.argsort(by_frequency).astype(np.uint32).take(ids))
     arrays = [
         doc_ids.fill_null(0).to_numpy().astype("<i8"),
         np.asarray(doc_ids.is_null()),
@@ -123,8 +123,8 @@ class Shard:
 
     def tokens_between(self, start: int, stop: int) -> np.ndarray:
         """The ids from `start` up to `stop`, which count as in a slice."""
-        places = np.arange(*slice(start, stop).indices(len(self)))
-        return self._vocabulary[codes.values_at(self._levels, places, adjacent=True)]
+        places = range(len(self))[start:stop]
+        return self._vocabulary.take(codes.values_from(self._levels, places.start, len(places)))
 
     def documents(self, first_token: int) -> Iterator[pa.RecordBatch]:
         """The rows of `read_token_files`, for a shard that begins at `first_token` of all."""

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gammatlas.llm.batches import Split, as_binary, as_bytes, as_lists
+from gammatlas.llm.batches import Split, as_binary, as_bytes, as_lists, is_space
 
 MEMO_BYTES = 48 << 20
 
@@ -98,11 +98,10 @@ class PieceCutter:
         """Cut before the space that leads a word, and between a letter and a comma or full stop."""
         data, offsets = as_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        marks = np.flatnonzero(data <= ord("."))
-        spaces = marks[np.isin(data[marks], list(_ASCII_SPACES))]
-        following = (data.take(spaces + step, mode="clip") for step in (1, 2))
-        is_cut[spaces] = self._opens_word[*following]
-        stops = marks[np.isin(data[marks], list(b",."))]
+        spaces = np.flatnonzero(is_space(data))
+        next_two = np.ndarray(len(data), ">u2", np.pad(data, (0, 3)), offset=1, strides=(1,))
+        is_cut[spaces] = self._opens_word.take(next_two[spaces])
+        stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
         previous = data[stops - 1] | 0x20
         is_cut[stops] = (previous >= ord("a")) & (previous <= ord("z"))
         is_cut[offsets] = True

@@ -28,8 +28,8 @@ def test_any_value_can_be_fetched_by_itself(size, n_bits, seed):
     values = chance.integers(2 ** chance.integers(n_bits + 1, size=size)).astype(np.uint32)
     levels, places = codes.encode(values), chance.permutation(size)
     np.testing.assert_array_equal(codes.values_at(levels, places), values[places])
-    run = np.arange(size // 3, size)
-    np.testing.assert_array_equal(codes.values_at(levels, run, adjacent=True), values[run])
+    start = size // 3
+    np.testing.assert_array_equal(codes.values_from(levels, start, size - start), values[start:])
 
 
 def test_small_values_take_few_bits():
