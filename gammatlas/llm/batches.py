@@ -3,6 +3,8 @@
 Ragged data are a flat array beside `offsets`: row i holds `values[offsets[i]:offsets[i + 1]]`.
 """
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple, TypeVar
@@ -47,8 +49,7 @@ def map_texts(
 
     def run(texts: pa.Array) -> pa.Array:
         answers = [to_batch(kernel(texts[part]), kind) for part in _slices(texts, slice_bytes)]
-        # What Arrow keeps for reuse would add to whatever NumPy needs next in this worker.
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
         return pa.concat_arrays([pa.array([], kind), *(one.to_struct_array() for one in answers)])
 
     _prefer_small_batches(SparkSession.active())
@@ -68,7 +69,7 @@ def flat_map_texts(
         for batch in batches:
             for part in _slices(batch["text"], slice_bytes):
                 yield to_batch(kernel(batch[part]), kind)
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
     _prefer_small_batches(rows.sparkSession)
     return rows.withColumn("text", body()).mapInArrow(run, schema)
@@ -90,6 +91,13 @@ def per_worker(spark: SparkSession, build: Callable[..., Built], *data) -> Calla
     return get
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system, or an idle worker would hold it beside the JVM's heap."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def to_batch(columns: Columns, fields: pa.Schema | pa.StructType) -> pa.RecordBatch:
     """The named `fields` of `columns`, cast to their types."""
     arrays = [pa.array(columns[field.name]).cast(field.type) for field in fields]

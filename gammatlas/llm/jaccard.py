@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gammatlas.llm.allocation import SLICE_ENTRIES, candidate_pairs
-from gammatlas.llm.batches import as_lists, flat_map_texts, map_texts
+from gammatlas.llm.batches import as_lists, flat_map_texts, give_back_memory, map_texts
 from gammatlas.llm.documents import WORD, body, other_columns, restored_columns, with_fields
 from gammatlas.llm.segments import PARITY_WORDS, Segmentation
 from gammatlas.operators.components import connected_components
@@ -182,7 +182,9 @@ class JaccardJoin:
             shingles = lru_cache(maxsize=4)(segmentation.shingles)
             sets = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(ones, others))
             sizes = ((len(a) + len(b) - 2 * len(a & b), len(a), len(b)) for a, b in sets)
-            return pa.array([segmentation.is_close(*three) for three in sizes], pa.bool_())
+            verdicts = [segmentation.is_close(*three) for three in sizes]
+            give_back_memory()
+            return pa.array(verdicts, pa.bool_())
 
         pairs, texts = materialize(pairs), sets.select("set_id", "text")
         for end in ("a", "b"):
