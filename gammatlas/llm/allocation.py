@@ -62,8 +62,10 @@ def candidate_pairs(
 
     is_indexed = (F.col("is_visitor") == 0) & (F.col("is_deletion") == F.col("of_deletions"))
     read = Lookup(chosen.select(*_LIST).distinct(), _LIST).join(listed.where(is_indexed), "semi")
-    in_main, in_other = (F.pmod(F.xxhash64("set_id"), n) for n in (main_slices, other_slices))
-    index = side(read, F.when(is_main, -1 - in_main).otherwise(in_other), "b")
+    # A filter on the slice may be tried on rows that are in no list, and so have no slices.
+    n_slices = F.greatest(F.when(is_main, main_slices).otherwise(other_slices), F.lit(1))
+    dealt = F.pmod(F.xxhash64("set_id"), n_slices)
+    index = side(read, F.when(is_main, -1 - dealt).otherwise(dealt), "b")
     asking = side(chosen, F.explode(F.sequence("first_slice", "last_slice")), "a")
     met = salted_join(asking, index, [*_LIST, "slice"], min_part_rows=slice_entries)
     pairs = met.where(_may_link(F.col("a"), F.col("b"), segmentation))
