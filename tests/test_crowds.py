@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from gammatlas.cli import JOBS
 from gammatlas.operators import lookup
+from gammatlas.operators.alarms import above_rolling_baseline
 from gammatlas.operators.components import connected_components, label_touching, least_linked
+from gammatlas.operators.filters import extract
 from gammatlas.operators.rectangles import count_points
 from gammatlas.plain_sql import statements
+from gammatlas.presets import ALL_TIME
 from gammatlas.session import defaults
 from gammatlas.sources.tables import read_table
 from tests.support import NOON, Reading, assert_matches_sql, assert_same_rows
@@ -172,3 +175,48 @@ def test_a_cell_with_a_third_of_the_sites_is_searched_by_many_tasks(spark, table
 )
 def test_tables_too_large_to_broadcast_are_shuffled(spark, awkward, job):
     assert_matches_sql(JOBS[job](spark, awkward), awkward, SQL[job])
+
+
+def spiky_readings(spark, n_readings: int, n_partitions: int, second):
+    """One detector's readings at the given `second` of their number. One in twenty is high."""
+    gamma = F.when(F.col("id") % 20 == 19, 500).otherwise(40)
+    return spark.range(n_readings, numPartitions=n_partitions).select(
+        F.lit("A").alias("detector_id"), (second + NOON).alias("epoch_s"), gamma.alias("gamma_cps")
+    )
+
+
+def rows_per_task(rows):
+    return rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+
+
+@pytest.mark.parametrize("n_readings", [40_000, 200_000])
+def test_a_longer_time_line_takes_more_tasks_and_not_larger_ones(spark, n_readings):
+    readings = spiky_readings(spark, n_readings, 1, F.col("id"))
+    per_task = rows_per_task(above_rolling_baseline(readings, 2, 2, task_rows=5000))
+    assert per_task.sum() == n_readings / 20 and per_task.max() < 2 * 5000 / 20
+
+
+def test_readings_of_a_stuck_clock_get_their_baseline_in_many_tasks(spark):
+    readings = spiky_readings(spark, 40_000, 8, F.least("id", F.lit(15)))
+    per_task = rows_per_task(above_rolling_baseline(readings, 60, 10, task_rows=5000))
+    assert per_task.sum() == 40_000 / 20 and per_task.max() < 2 * 5000 / 20
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
+@pytest.mark.parametrize("task_rows", [1, 4000, 100_000], ids=["all", "some", "none"])
+def test_baselines_cross_the_borders_of_crowded_stretches(
+    spark, tables, monkeypatch, task_rows, broadcast_bytes
+):
+    chance, borders = random.Random(14), [NOON // 6000 * 6000 + 6000 * k for k in range(4)]
+
+    def reading(detector: str | None, second: int) -> Reading:
+        return Reading(detector, gamma_cps=chance.choice([35, 40, 45, 50, 90]), epoch_s=second)
+
+    usual = [border + chance.randrange(-70, 70) for border in borders for _ in range(200)]
+    stuck = [borders[0], borders[2] - 61] * 1200
+    rows = [reading(detector, second) for detector in ("A", "a", None) for second in usual]
+    folder = tables(readings=rows + [reading("A", second) for second in stuck])
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    readings = extract(read_table(spark, folder, "readings"), period=ALL_TIME).drop("neutron_cps")
+    result = above_rolling_baseline(readings, 60, 10, task_rows)
+    assert_matches_sql(result, folder, SQL["rolling_baseline_alarms"])

@@ -43,6 +43,7 @@ def test_a_one_day_job_skips_the_other_days(spark, awkward, tmp_path, plan_of, t
         ("approx_cell_quartiles", 2),
         ("detector_day_alarm_rates", 2),
         ("detector_profiles", 1),
+        ("rolling_baseline_alarms", 1),
         ("sigma_clipped_background", 2),
         ("top_detectors", 1),
     ],
