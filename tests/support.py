@@ -102,7 +102,7 @@ def connect(folder: str, sql: str) -> duckdb.DuckDBPyConnection:
     They are loaded through Arrow, as DuckDB infers from Parquet statistics that there is no NaN.
     """
     connection = duckdb.connect()
-    for name in TABLES.keys() & re.findall(r"\w+", sql):
+    for name in {*TABLES, "documents"}.intersection(re.findall(r"\w+", sql)):
         connection.from_arrow(pq.read_table(Path(folder) / f"{name}.parquet")).create(name)
     return connection
 
