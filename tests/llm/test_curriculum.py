@@ -71,3 +71,21 @@ def test_report_on_a_corpus(spark, corpus):
     assert (report.taken <= 3 * report["size"]).all()
     sources = report.groupby(report.doc_id.map({doc.doc_id: doc.source for doc in docs}))
     np.testing.assert_allclose(sources.taken.sum(), sources.target.first(), rtol=0.02)
+
+
+def taken_per_source(spark, sizes: list[int], target: int) -> set[int]:
+    """The numbers of words taken from twelve sources that each hold documents of these sizes."""
+    docs = [Doc(k, "w " * sizes[k // 12], "en", f"s{k % 12}") for k in range(12 * len(sizes))]
+    mix = Curriculum(frame(spark, docs), repeating([(1,)]), share=target / sum(sizes))
+    used = mix.report().where("taken > 0").toPandas().sort_values("first_position")
+    assert list(used.taken) == list(used["size"])
+    assert list(used.first_position) == list(used.taken.cumsum() - used.taken)
+    return set(used.taken.groupby(used.doc_id % 12).sum())
+
+
+def test_short_documents_fill_the_gap_that_a_long_one_leaves(spark):
+    assert taken_per_source(spark, [900] * 3 + [10] * 40, target=300) == {300}
+
+
+def test_one_document_fills_the_gap_where_several_would_miss_by_more(spark):
+    assert taken_per_source(spark, [60, 60, 110], target=100) == {110, 120}
