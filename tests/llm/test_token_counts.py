@@ -1,9 +1,11 @@
 """Counts and ids that are found piece by piece, against the library's for whole texts."""
 
 import json
+import tracemalloc
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from gammatlas.llm.queries import token_counts
 from gammatlas.llm.token_counts import TokenCounter, count_tokens, merged_length
 from gammatlas.llm.tokenizing import Encoder, PieceMemo, read_tokenizer
-from tests.llm.support import BYTE_BPE, ODD_DOCS, WORD_BPE, frame, library_ids, stored_docs
+from tests.llm.support import BYTE_BPE, ODD_DOCS, WORD_BPE, frame, library_ids, prose, stored_docs
 from tests.support import assert_same_rows
 
 SPACES = " \t\n\r\x1c\x85\xa0\u180e\u2003\u3000"
@@ -53,6 +55,34 @@ def test_a_memo_computes_a_piece_again_only_after_it_was_full(capacity, n_comput
     assert len(computed) == n_computed
 
 
+def test_a_memo_grows_without_being_copied():
+    memo, pool = PieceMemo(lambda new: new, pa.string()), pa.default_memory_pool()
+    pieces = pa.array([f"{number:0100d}" for number in range(50_000)])
+    memo.results_of(pieces)
+    asked, before = ["new", pieces[7].as_py()], pool.total_bytes_allocated()
+    assert memo.results_of(pa.array(asked)).to_pylist() == asked
+    assert pool.total_bytes_allocated() - before < pieces.nbytes / 4
+    assert memo.results_of(pa.array([*asked, "newer"])).to_pylist() == [*asked, "newer"]
+
+
+def test_a_block_is_encoded_like_its_parts_in_little_more_memory_than_two_copies_of_its_ids():
+    encoder = Encoder(read_tokenizer(WORD_BPE))
+    texts = ["", prose(300, 1), "It is on the mat. So is he,\nand so am I" * 100]
+    once, block = encoder.encode(pa.array(texts), 1, find_sentences=True), pa.array(texts * 1500)
+    tracemalloc.start()
+    try:
+        whole = encoder.encode(block, 1, find_sentences=True)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    firsts = len(once.ids) * np.arange(1500)[:, None]
+    assert np.array_equal(whole.ids, np.tile(once.ids, 1500))
+    assert np.array_equal(whole.offsets, np.unique(firsts + once.offsets))
+    inside = np.setdiff1d(once.sentence_ends, once.offsets)
+    assert np.array_equal(np.setdiff1d(whole.sentence_ends, whole.offsets), (firsts + inside).flat)
+    assert peak < 2.5 * whole.ids.nbytes
+
+
 def test_a_tokenizer_that_cannot_work_in_pieces_is_refused(tmp_path):
     definition = json.loads(Path(BYTE_BPE).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
