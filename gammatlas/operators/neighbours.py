Join only shared positions back to their sites in idw_at_sites

Symptom: idw_at_sites wrote and read 448 MB of shuffle for 0.05 GB of input.
Evidence: Most of it was the nearest-sample search, which the previous commit halved. After the search, all 668,100 samples found were shuffled again (10 MB) just to get their site id, though only 20,928 belong to a position that several sites share.
Fix: A position with one site passes its id on directly, and only shared positions are joined. nearest_samples uses the same step. The rows returned are unchanged, also with nulls and repeated ids.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1329 -> 958 s, shuffle 5.47 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.40 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 772 -> 642 MB; at 6 GB of input CPU 3630 -> 2461 s, shuffle 20.28 -> 9.74 GB, spill 14.95 -> 4.61 GB, read 4.77 -> 5.28 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 2114 -> 1527 MB; with hot keys, at 1 GB of input CPU 1259 -> 1019 s, shuffle 5.48 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.40 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 772 -> 642 MB.

@@ -139,9 +139,19 @@ def nearest(
     The search is exact, with ties going south and then west. Sites at one position share it.
     """
     located = sites.where(GLOBE.widened(1.0).covers()).select("site_id", *_POSITION)
-    positions = located.groupBy(*_POSITION).agg(F.min("site_id").alias("position_id"))
-    found = _search(positions, samples, plane, k, radius_m)
-    return Lookup(found, _POSITION).join(located).drop(*_POSITION)
+    positions = located.groupBy(*_POSITION).agg(
+        F.min("site_id").alias("position_id"), (F.count("*") > 1).alias("is_shared")
+    )
+    found, n_shared = materialize_and_measure(
+        _search(positions, samples, plane, k, radius_m), F.count_if("is_shared")
+    )
+    # A position with a single site already bears its id, so only the others are joined to theirs.
+    result = ["site_id", "place", "distance_m", *samples.columns]
+    alone = found.where(~F.col("is_shared")).withColumnRenamed("position_id", "site_id")
+    if not n_shared:
+        return alone.select(*result)
+    shared = Lookup(found.where("is_shared").drop("position_id", "is_shared"), _POSITION)
+    return alone.select(*result).union(shared.join(located).select(*result))
 
 
 def distance_bounds(plane: Plane) -> tuple[Column, Column]:
@@ -262,7 +272,7 @@ def _search(
         .where(F.col("distance_m") <= F.col("bound_m"))
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") <= k)
-        .select(*_POSITION, "place", "distance_m", *samples.columns)
+        .select(*positions.columns, "place", "distance_m", *samples.columns)
     )
 
 

@@ -99,3 +99,31 @@ def test_nearest_samples_of_repeated_unnamed_and_misplaced_sites(spark, odd_site
 def test_a_search_of_next_to_no_radius_or_an_endless_one(spark, odd_sites, radius_m, n_found):
     found = JOBS["nearest_samples"](spark, odd_sites, radius_m=radius_m)
     assert found.where("site_id = 3").count() == n_found
+
+
+def test_only_the_samples_of_shared_positions_are_joined_to_sites(spark, tables, monkeypatch):
+    join, joined = lookup.Lookup.join, []
+
+    def counted_join(self, rows, *arguments):
+        if "site_id" in rows.columns:
+            joined.append(self.table.count())
+        return join(self, rows, *arguments)
+
+    places = scattered(5, 100, 1e-3)
+    readings = [Reading("A", *at, 20 + n % 50) for n, at in enumerate(scattered(6, 300, 1e-3))]
+    folder = tables(readings=readings, target_sites=numbered(places + places[:2]))
+    monkeypatch.setattr(lookup.Lookup, "join", counted_join)
+    assert_matches_sql(JOBS["idw_at_sites"](spark, folder), folder, SQL["idw_at_sites"])
+    assert joined == [2 * 12]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
+def test_estimates_at_repeated_unnamed_and_misplaced_sites(
+    spark, odd_sites, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    assert_same_rows(
+        JOBS["idw_at_sites"](spark, odd_sites).collect(),
+        [(1, 2, 40.0), (1, 2, 40.0), (2, 1, 40.0), (3, 1, 10.0)]
+        + [(site_id, 0, None) for site_id in (None, 4, 5, 6, 7)],
+    )
