Sum up readings where they are read in lattice_coverage

Symptom: lattice_coverage wrote and read 193 MB of shuffle for 0.05 GB of input.
Evidence: Nearly every reading was shuffled twice, to merge repeats (64 MB) and to gather a detector's track (69 MB), and then came a row per site and detector (58 MB).
Fix: Aggregate counts and distances per site in the scan, and count detectors in a second scan from one row per detector and tile of 4 by 4 sites. Tracks are still gathered first if the first scan finds them scattered over its tasks. The rows returned are unchanged, also with nulls and repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 872 -> 662 s, shuffle 2.21 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.85 GB, longest task 58 -> 40 s, peak JVM execution memory of a task 470 -> 168 MB; at 6 GB of input CPU 4760 -> 3058 s, shuffle 14.01 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 2.54 -> 5.08 GB, longest task 42 -> 53 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 1 GB of input CPU 810 -> 674 s, shuffle 2.17 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.88 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 470 -> 168 MB.

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from gammatlas.functions.numeric import quotient
 from gammatlas.geometry import GLOBE, NODE, Lattice, Mesh, Plane
 from gammatlas.operators.lookup import Lookup
 from gammatlas.sources.workspace import materialize, materialize_and_measure, release
@@ -17,6 +18,9 @@ _SLACK = 1.000001
 # For the same reason, the sides of a cell are moved outwards by so many degrees.
 _MARGIN = 1e-12
 
+# Detectors are counted for square tiles of a lattice, with so many sites along a side.
+_TILE_SITES = 4
+
 # Each level of the search pyramid has cells a quarter as wide as the level above.
 _LEVEL_BITS = 2
 _TOP_LEVELS = (0, 1, 2)
@@ -73,28 +77,61 @@ def diagonal_sites_in_reach(
 
 
 def coverage(readings: DataFrame, lattice: Lattice, plane: Plane, radius_m: float) -> DataFrame:
-    """Every site with the `n_readings` and `n_detectors` in reach, and `nearest_m`."""
-    patch = (F.floor(F.col(axis) / (16 * lattice.step)) for axis in ("lat", "lon"))
-    # Keeping a detector's patch of ground in one task lets its sites be summed before the shuffle.
-    stops = (
-        readings.groupBy("detector_id", "lat", "lon")
-        .agg(F.count("*").alias("n_readings"))
-        .withColumn("patch", F.hash("detector_id", *patch))
-        .hint("rebalance", "patch")
+    """Every site with the `n_readings` and `n_detectors` in reach, and `nearest_m`.
+
+    Tasks sum up the readings where they read them. That leaves few rows as long as a task has
+    whole stretches of each detector's track; if it has not, the tracks are gathered first.
+    """
+
+    def patch(n_sites: int) -> Column:
+        square = (F.floor(F.col(axis) / (n_sites * lattice.step)) for axis in _POSITION)
+        return F.hash("detector_id", *square)
+
+    stops, layout = readings.select("detector_id", *_POSITION), Observation()
+    visit = F.xxhash64(F.spark_partition_id(), patch(_TILE_SITES))
+    observed = stops.withColumn("visit", visit).observe(
+        layout, F.count("*").alias("n_readings"), F.approx_count_distinct("visit").alias("n_visits")
     )
-    supported = (
-        sites_in_reach(stops, lattice, plane, radius_m)
-        .groupBy("i", "j", "detector_id")
-        .agg(F.sum("n_readings").alias("n_readings"), F.min("distance_m").alias("nearest_m"))
+    totals, n_supported = materialize_and_measure(
+        sites_in_reach(observed, lattice, plane, radius_m)
         .groupBy("i", "j")
-        .agg(
-            F.sum("n_readings").alias("n_readings"),
-            F.count("detector_id").alias("n_detectors"),
-            F.min("nearest_m").alias("nearest_m"),
+        .agg(F.count("*").alias("n_readings"), F.min("distance_m").alias("nearest_m")),
+        F.count("*"),
+    )
+
+    # A task turns all its readings of one detector on one tile into a row per tile in reach.
+    tiles_in_reach = (1 + 2 * plane.degrees_spanning(radius_m) / (_TILE_SITES * lattice.step)) ** 2
+    stops = stops.where(F.col("detector_id").isNotNull())
+    if n_supported and layout.get["n_visits"] * tiles_in_reach > layout.get["n_readings"]:
+        stops = stops.distinct().withColumn("patch", patch(16)).hint("rebalance", "patch")
+    detectors = _count_detectors(sites_in_reach(stops, lattice, plane, radius_m))
+    return (
+        lattice.sites(readings.sparkSession)
+        .join(totals, ["i", "j"], "left")
+        .join(detectors, ["i", "j"], "left")
+        .select("i", "j", *_POSITION, "n_readings", "n_detectors", "nearest_m")
+        .fillna({"n_readings": 0, "n_detectors": 0})
+    )
+
+
+def _count_detectors(in_reach: DataFrame) -> DataFrame:
+    """`n_detectors` per site `i`, `j`, from one shuffled row per detector and tile, not site."""
+    seated = in_reach.select(
+        "detector_id",
+        *((quotient(axis, _TILE_SITES) * _TILE_SITES).alias(axis) for axis in ("i", "j")),
+        _seat(F.col("i"), F.col("j"), _TILE_SITES).alias("seat"),
+    )
+    reached = F.array(*(F.bool_or(F.col("seat") == seat) for seat in range(_TILE_SITES**2)))
+    return (
+        seated.groupBy("detector_id", "i", "j")
+        .agg(reached.alias("reached"))
+        .select("i", "j", F.posexplode("reached").alias("seat", "reached"))
+        .groupBy(
+            (F.col("i") + quotient("seat", _TILE_SITES)).cast("int").alias("i"),
+            (F.col("j") + F.col("seat") % _TILE_SITES).cast("int").alias("j"),
         )
+        .agg(F.count_if("reached").alias("n_detectors"))
     )
-    sites = lattice.sites(readings.sparkSession).join(supported, ["i", "j"], "left")
-    return sites.fillna({"n_readings": 0, "n_detectors": 0})
 
 
 def close_pairs(

@@ -5,6 +5,7 @@ All readings and sites here are made up for the tests.
 
 import math
 import random
+import re
 
 import pytest
 
@@ -127,3 +128,26 @@ def test_estimates_at_repeated_unnamed_and_misplaced_sites(
         [(1, 2, 40.0), (1, 2, 40.0), (2, 1, 40.0), (3, 1, 10.0)]
         + [(site_id, 0, None) for site_id in (None, 4, 5, 6, 7)],
     )
+
+
+@pytest.mark.parametrize(("n_detectors", "is_gathered"), [(2, False), (2000, True)])
+def test_coverage_shuffles_readings_only_if_tasks_lack_whole_tracks(
+    spark, tables, capsys, n_detectors, is_gathered
+):
+    places = enumerate(scattered(7, 2000, 1e-3))
+    folder = tables(readings=[Reading(f"D{n % n_detectors}", *at) for n, at in places])
+    result = JOBS["lattice_coverage"](spark, folder)
+    result.explain()
+    keys = " ".join(re.findall(r"hashpartitioning\((.*)\)", capsys.readouterr().out))
+    assert keys and bool(re.search("lat#|patch#", keys)) == is_gathered
+    assert_matches_sql(result, folder, SQL["lattice_coverage"])
+
+
+@pytest.mark.parametrize("n_copies", [1, 50])
+def test_coverage_by_repeated_unnamed_and_misplaced_readings(spark, tables, n_copies):
+    readings = [Reading(name, 40.109028, -88.23023) for name in ("A", "a", "A ", "", None)]
+    readings += [Reading(None), Reading(lat=None), Reading(lon=math.nan), Reading(gamma_cps=None)]
+    folder = tables(readings=readings * n_copies)
+    result = JOBS["lattice_coverage"](spark, folder)
+    assert result.where("i = 0 AND j = 1").first()[4:] == (5 * n_copies, 4, 0.0)
+    assert_matches_sql(result, folder, SQL["lattice_coverage"])
